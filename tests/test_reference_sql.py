@@ -1,0 +1,31 @@
+"""Every job with reference SQL returns what the SQL returns, on two data folders.
+
+The SQL states each job's result in plain DuckDB over the raw tables; the Spark
+jobs compute it with their own plans (pre-aggregation, broadcast lookups,
+multiplicity counts). Both run on the small scale and on the folder with
+nulls, repeated rows and repeated keys.
+"""
+
+from __future__ import annotations
+
+import pytest
+
+from tests.compare import assert_same_rows, duckdb_rows
+from tripstar import runs
+from tripstar.plans.sql import reference_names, reference_sql
+
+# Jobs whose result order is part of their definition.
+ORDERED = {"pickup_borough_month", "dropoff_borough_month", "summary_borough_month",
+           "summary_zone_month", "trips_per_day", "trips_per_borough",
+           "reconcile_borough_month", "build_dim_date"}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", reference_names())
+def test_job_matches_reference_sql(spark, name, folder):
+    from tests.conftest import data_root
+    data_dir = f"{data_root()}/{folder}"
+    df = getattr(runs, name)(spark, data_dir)
+    cols, want = duckdb_rows(data_dir, reference_sql(name))
+    assert df.columns == cols
+    assert_same_rows(df.collect(), want, ordered=name in ORDERED)

@@ -36,8 +36,13 @@ def weekday_name(d: str | Column) -> Column:
 
 
 def round2(x: str | Column) -> Column:
-    """Round to two decimals, halves away from zero."""
-    return F.round(col(x), 2)
+    """Round to two decimals, halves away from zero.
+
+    Rounds the scaled binary value (``round(x * 100) / 100``) rather than the
+    shortest decimal text of ``x``, so a mean such as 2.675 (stored as
+    2.67499...) gives 2.67, as SQL engines that round doubles numerically do.
+    """
+    return F.round(col(x) * 100, 0) / 100
 
 
 def ratio(numerator: str | Column, denominator: str | Column) -> Column:

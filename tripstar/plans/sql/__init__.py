@@ -1,0 +1,34 @@
+"""Reference SQL for the jobs, in DuckDB's dialect, used to test them.
+
+Each ``<job>.sql`` states in plain SQL what the job of that name returns, over
+the raw tables registered as views under their own names (``trip_records``,
+``zone_lookup``, ``incoming_trips``, ``trip_events``). ``star.sql`` is the
+common prefix: the star schema and the summary as common table expressions.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_HERE = Path(__file__).resolve().parent
+_PREFIX = "star"
+
+
+def reference_sql(name: str) -> str:
+    """The complete statement for job ``name``: the star prefix and its body.
+
+    A body is either a plain ``SELECT`` or starts with ``,`` to add common table
+    expressions of its own after the star schema's.
+    """
+    body = (_HERE / f"{name}.sql").read_text().strip()
+    prefix = (_HERE / f"{_PREFIX}.sql").read_text().strip()
+    return f"{prefix}\n{body}"
+
+
+def reference_names() -> list[str]:
+    """Names of all jobs that have reference SQL."""
+    return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem != _PREFIX)
+
+
+def all_reference_sql() -> dict[str, str]:
+    return {name: reference_sql(name) for name in reference_names()}

@@ -1,0 +1,2 @@
+SELECT pickup_date_key, pickup_zone_key, trip_count, distance_sum, distance_count
+FROM aggregate_trip_day_zone

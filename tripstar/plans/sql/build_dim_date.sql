@@ -1,0 +1 @@
+SELECT date_key, date_day, year, month, day, weekday FROM dim_date ORDER BY date_key

@@ -1,0 +1 @@
+SELECT zone_key, Borough, Zone, service_zone FROM dim_zone

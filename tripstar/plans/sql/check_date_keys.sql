@@ -1,0 +1,3 @@
+SELECT COUNT(*) AS date_rows, COUNT(DISTINCT date_key) AS distinct_date_keys,
+       MIN(date_day) AS first_date, MAX(date_day) AS last_date
+FROM dim_date

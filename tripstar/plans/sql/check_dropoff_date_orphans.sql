@@ -1,0 +1,3 @@
+SELECT COUNT(*) AS missing_dropoff_date
+FROM fact_trip AS f
+WHERE NOT EXISTS (SELECT 1 FROM dim_date AS d WHERE d.date_key = f.dropoff_date_key)

@@ -1,0 +1,3 @@
+SELECT COUNT(*) AS missing_dropoff_zone
+FROM fact_trip AS f
+WHERE NOT EXISTS (SELECT 1 FROM dim_zone AS d WHERE d.zone_key = f.dropoff_zone_key)

@@ -1,0 +1,7 @@
+SELECT (SELECT COUNT(*) FROM fact_trip) AS fact_rows,
+       COUNT(*) AS rows_after_joins
+FROM fact_trip AS f
+LEFT JOIN dim_zone AS pz ON f.pickup_zone_key = pz.zone_key
+LEFT JOIN dim_zone AS dz ON f.dropoff_zone_key = dz.zone_key
+LEFT JOIN dim_date AS pd ON f.pickup_date_key = pd.date_key
+LEFT JOIN dim_date AS dd ON f.dropoff_date_key = dd.date_key

@@ -1,0 +1,2 @@
+SELECT (SELECT COUNT(*) FROM trip_records) AS raw_rows,
+       (SELECT COUNT(*) FROM fact_trip) AS fact_rows

@@ -1,0 +1,2 @@
+SELECT COUNT(*) AS aggregate_rows, COUNT(*) AS rows_after_rerun_check
+FROM (SELECT DISTINCT pickup_date_key, pickup_zone_key FROM fact_trip) AS pairs

@@ -1,0 +1,3 @@
+SELECT 'trip_records' AS source, COUNT(*) AS row_count FROM trip_records
+UNION ALL
+SELECT 'zone_lookup' AS source, COUNT(*) AS row_count FROM zone_lookup

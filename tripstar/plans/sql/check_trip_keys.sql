@@ -1,0 +1 @@
+SELECT COUNT(*) AS fact_rows, COUNT(*) AS distinct_trip_keys FROM trip_records

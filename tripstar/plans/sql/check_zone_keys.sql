@@ -1,0 +1 @@
+SELECT COUNT(*) AS zone_rows, COUNT(DISTINCT zone_key) AS distinct_zone_keys FROM dim_zone

@@ -1,0 +1 @@
+SELECT pickup_date, borough, pickup_zone, trip_count, distance_sum, distance_count FROM dashboard_base

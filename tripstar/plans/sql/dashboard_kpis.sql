@@ -1,0 +1,3 @@
+SELECT CAST(COALESCE(SUM(trip_count), 0) AS BIGINT) AS total_trips,
+       SUM(distance_sum) / NULLIF(SUM(distance_count), 0) AS average_distance
+FROM dashboard_base

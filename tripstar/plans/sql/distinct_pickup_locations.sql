@@ -1,0 +1 @@
+SELECT COUNT(DISTINCT PULocationID) AS location_count FROM trip_records

@@ -1,0 +1,27 @@
+SELECT 'pickup_zone' AS role,
+       COUNT(*) AS orphan_rows,
+       COUNT(*) FILTER (WHERE f.pickup_zone_key IS NULL) AS null_key_rows,
+       COUNT(*) FILTER (WHERE f.pickup_zone_key IS NOT NULL) AS unknown_key_rows
+FROM fact_trip AS f
+WHERE NOT EXISTS (SELECT 1 FROM dim_zone AS d WHERE d.zone_key = f.pickup_zone_key)
+UNION ALL
+SELECT 'dropoff_zone' AS role,
+       COUNT(*) AS orphan_rows,
+       COUNT(*) FILTER (WHERE f.dropoff_zone_key IS NULL) AS null_key_rows,
+       COUNT(*) FILTER (WHERE f.dropoff_zone_key IS NOT NULL) AS unknown_key_rows
+FROM fact_trip AS f
+WHERE NOT EXISTS (SELECT 1 FROM dim_zone AS d WHERE d.zone_key = f.dropoff_zone_key)
+UNION ALL
+SELECT 'pickup_date' AS role,
+       COUNT(*) AS orphan_rows,
+       COUNT(*) FILTER (WHERE f.pickup_date_key IS NULL) AS null_key_rows,
+       COUNT(*) FILTER (WHERE f.pickup_date_key IS NOT NULL) AS unknown_key_rows
+FROM fact_trip AS f
+WHERE NOT EXISTS (SELECT 1 FROM dim_date AS d WHERE d.date_key = f.pickup_date_key)
+UNION ALL
+SELECT 'dropoff_date' AS role,
+       COUNT(*) AS orphan_rows,
+       COUNT(*) FILTER (WHERE f.dropoff_date_key IS NULL) AS null_key_rows,
+       COUNT(*) FILTER (WHERE f.dropoff_date_key IS NOT NULL) AS unknown_key_rows
+FROM fact_trip AS f
+WHERE NOT EXISTS (SELECT 1 FROM dim_date AS d WHERE d.date_key = f.dropoff_date_key)

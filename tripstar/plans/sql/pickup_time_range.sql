@@ -1,0 +1,3 @@
+SELECT MIN(tpep_pickup_datetime) AS first_pickup,
+       MAX(tpep_pickup_datetime) AS last_pickup
+FROM trip_records

@@ -1,0 +1,3 @@
+SELECT (SELECT COUNT(*) FROM trip_records) AS rows_before,
+       (SELECT COUNT(*) FROM trip_records AS t
+        LEFT JOIN zone_lookup AS z ON t.PULocationID = z.LocationID) AS rows_after

@@ -1,0 +1 @@
+SELECT COUNT(*) AS trip_count FROM trip_records

@@ -1,0 +1,4 @@
+SELECT COUNT(*) AS unmatched_count
+FROM trip_records AS t
+LEFT JOIN zone_lookup AS z ON t.PULocationID = z.LocationID
+WHERE z.LocationID IS NULL

@@ -1,0 +1,4 @@
+SELECT 'dim_zone' AS table_name, COUNT(*) AS row_count FROM dim_zone
+UNION ALL SELECT 'dim_date', COUNT(*) FROM dim_date
+UNION ALL SELECT 'fact_trip', COUNT(*) FROM fact_trip
+UNION ALL SELECT 'aggregate_trip_day_zone', COUNT(*) FROM aggregate_trip_day_zone

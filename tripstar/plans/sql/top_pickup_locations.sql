@@ -1,0 +1,5 @@
+SELECT PULocationID, COUNT(*) AS trip_count
+FROM trip_records
+GROUP BY PULocationID
+ORDER BY trip_count DESC, PULocationID ASC NULLS LAST
+LIMIT 10

@@ -1,0 +1,6 @@
+SELECT PULocationID, COUNT(*) AS trip_count,
+       ROUND(AVG(trip_distance), 2) AS avg_distance
+FROM trip_records
+GROUP BY PULocationID
+ORDER BY trip_count DESC, PULocationID ASC NULLS LAST
+LIMIT 10

@@ -1,0 +1,5 @@
+SELECT pickup_zone, CAST(SUM(trip_count) AS BIGINT) AS trip_count
+FROM dashboard_base
+GROUP BY pickup_zone
+ORDER BY trip_count DESC, pickup_zone
+LIMIT 20

@@ -1,0 +1,6 @@
+SELECT z.Borough, z.Zone, COUNT(*) AS trip_count
+FROM trip_records AS t
+INNER JOIN zone_lookup AS z ON t.PULocationID = z.LocationID
+GROUP BY z.Borough, z.Zone
+ORDER BY trip_count DESC, z.Borough ASC NULLS LAST, z.Zone ASC NULLS LAST
+LIMIT 20

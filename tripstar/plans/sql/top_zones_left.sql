@@ -1,0 +1,6 @@
+SELECT t.PULocationID, z.Borough, z.Zone, COUNT(*) AS trip_count
+FROM trip_records AS t
+LEFT JOIN zone_lookup AS z ON t.PULocationID = z.LocationID
+GROUP BY t.PULocationID, z.Borough, z.Zone
+ORDER BY trip_count DESC, t.PULocationID ASC NULLS LAST, z.Borough ASC NULLS LAST, z.Zone ASC NULLS LAST
+LIMIT 20

@@ -1,0 +1,11 @@
+SELECT f.pickup_zone_key, f.dropoff_zone_key, f.passenger_count, f.trip_distance,
+       f.fare_amount, f.total_amount, f.tpep_pickup_datetime, f.tpep_dropoff_datetime,
+       pz.Borough AS pickup_borough, pz.Zone AS pickup_zone,
+       dz.Borough AS dropoff_borough, dz.Zone AS dropoff_zone,
+       pd.date_day AS pickup_date, pd.weekday AS pickup_weekday,
+       dd.date_day AS dropoff_date, dd.weekday AS dropoff_weekday
+FROM fact_trip AS f
+LEFT JOIN dim_zone AS pz ON f.pickup_zone_key = pz.zone_key
+LEFT JOIN dim_zone AS dz ON f.dropoff_zone_key = dz.zone_key
+LEFT JOIN dim_date AS pd ON f.pickup_date_key = pd.date_key
+LEFT JOIN dim_date AS dd ON f.dropoff_date_key = dd.date_key

@@ -1,0 +1,4 @@
+SELECT borough, CAST(SUM(trip_count) AS BIGINT) AS trip_count
+FROM dashboard_base
+GROUP BY borough
+ORDER BY trip_count DESC, borough

@@ -1,0 +1,5 @@
+SELECT pickup_date, CAST(SUM(trip_count) AS BIGINT) AS trip_count
+FROM dashboard_base
+WHERE pickup_date IS NOT NULL
+GROUP BY pickup_date
+ORDER BY pickup_date
