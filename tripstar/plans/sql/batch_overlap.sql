@@ -1,0 +1,19 @@
+, incoming_model AS (
+    SELECT tpep_pickup_datetime, tpep_dropoff_datetime, PULocationID, DOLocationID,
+           CAST(passenger_count AS BIGINT) AS passenger_count,
+           trip_distance, fare_amount, total_amount
+    FROM incoming_trips
+)
+SELECT n.*
+FROM incoming_model AS n
+WHERE EXISTS (
+    SELECT 1 FROM trip_records AS t
+    WHERE t.tpep_pickup_datetime IS NOT DISTINCT FROM n.tpep_pickup_datetime
+      AND t.tpep_dropoff_datetime IS NOT DISTINCT FROM n.tpep_dropoff_datetime
+      AND t.PULocationID IS NOT DISTINCT FROM n.PULocationID
+      AND t.DOLocationID IS NOT DISTINCT FROM n.DOLocationID
+      AND t.passenger_count IS NOT DISTINCT FROM n.passenger_count
+      AND t.trip_distance IS NOT DISTINCT FROM n.trip_distance
+      AND t.fare_amount IS NOT DISTINCT FROM n.fare_amount
+      AND t.total_amount IS NOT DISTINCT FROM n.total_amount
+)

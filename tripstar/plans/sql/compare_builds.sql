@@ -1,0 +1,66 @@
+, incoming_fact AS (
+    SELECT PULocationID AS pickup_zone_key,
+           DOLocationID AS dropoff_zone_key,
+           CAST(strftime(CAST(tpep_pickup_datetime AS DATE), '%Y%m%d') AS INTEGER) AS pickup_date_key,
+           CAST(strftime(CAST(tpep_dropoff_datetime AS DATE), '%Y%m%d') AS INTEGER) AS dropoff_date_key,
+           CAST(passenger_count AS BIGINT) AS passenger_count, trip_distance, fare_amount, total_amount,
+           tpep_pickup_datetime, tpep_dropoff_datetime
+    FROM incoming_trips
+),
+fact_b AS (
+    SELECT * FROM fact_trip UNION ALL SELECT * FROM incoming_fact
+),
+dates_b AS (
+    SELECT CAST(tpep_pickup_datetime AS DATE) AS d FROM fact_b
+    UNION ALL
+    SELECT CAST(tpep_dropoff_datetime AS DATE) AS d FROM fact_b
+),
+calendar_b AS (
+    SELECT CAST(unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS DATE) AS date_day
+    FROM dates_b
+),
+dim_date_b AS (
+    SELECT CAST(strftime(date_day, '%Y%m%d') AS INTEGER) AS date_key, date_day,
+           CAST(year(date_day) AS INTEGER) AS year, CAST(month(date_day) AS INTEGER) AS month,
+           CAST(day(date_day) AS INTEGER) AS day, dayname(date_day) AS weekday
+    FROM calendar_b
+),
+summary_b AS (
+    SELECT pickup_date_key, pickup_zone_key, COUNT(*) AS trip_count,
+           SUM(trip_distance) AS distance_sum, COUNT(trip_distance) AS distance_count
+    FROM fact_b
+    GROUP BY pickup_date_key, pickup_zone_key
+),
+summary_pairs AS (
+    SELECT a.pickup_date_key AS a_key, b.pickup_date_key AS b_key,
+           a.trip_count IS NOT NULL AND b.trip_count IS NOT NULL
+           AND ((a.distance_sum IS NULL AND b.distance_sum IS NULL)
+                OR abs(a.distance_sum - b.distance_sum)
+                   <= 1e-9 * greatest(abs(a.distance_sum), abs(b.distance_sum))) AS same,
+           a.trip_count AS a_n, b.trip_count AS b_n
+    FROM aggregate_trip_day_zone AS a
+    FULL OUTER JOIN summary_b AS b
+      ON a.pickup_date_key IS NOT DISTINCT FROM b.pickup_date_key
+     AND a.pickup_zone_key IS NOT DISTINCT FROM b.pickup_zone_key
+     AND a.trip_count = b.trip_count
+     AND a.distance_count = b.distance_count
+)
+SELECT 'dim_zone' AS table_name,
+       (SELECT COUNT(*) FROM dim_zone) AS rows_a,
+       (SELECT COUNT(*) FROM dim_zone) AS rows_b,
+       CAST(0 AS BIGINT) AS only_in_a, CAST(0 AS BIGINT) AS only_in_b
+UNION ALL
+SELECT 'dim_date',
+       (SELECT COUNT(*) FROM dim_date), (SELECT COUNT(*) FROM dim_date_b),
+       (SELECT COUNT(*) FROM (SELECT * FROM dim_date EXCEPT ALL SELECT * FROM dim_date_b)),
+       (SELECT COUNT(*) FROM (SELECT * FROM dim_date_b EXCEPT ALL SELECT * FROM dim_date))
+UNION ALL
+SELECT 'fact_trip',
+       (SELECT COUNT(*) FROM fact_trip), (SELECT COUNT(*) FROM fact_b),
+       (SELECT COUNT(*) FROM (SELECT * FROM fact_trip EXCEPT ALL SELECT * FROM fact_b)),
+       (SELECT COUNT(*) FROM (SELECT * FROM fact_b EXCEPT ALL SELECT * FROM fact_trip))
+UNION ALL
+SELECT 'aggregate_trip_day_zone',
+       (SELECT COUNT(*) FROM aggregate_trip_day_zone), (SELECT COUNT(*) FROM summary_b),
+       (SELECT COUNT(*) FROM summary_pairs WHERE a_n IS NOT NULL AND NOT coalesce(same, false)),
+       (SELECT COUNT(*) FROM summary_pairs WHERE b_n IS NOT NULL AND NOT coalesce(same, false))

@@ -1,0 +1,3 @@
+SELECT '2026-03' AS source_month, COUNT(*) AS raw_rows, COUNT(*) AS fact_rows FROM trip_records
+UNION ALL
+SELECT '2026-04' AS source_month, COUNT(*) AS raw_rows, COUNT(*) AS fact_rows FROM incoming_trips

@@ -1,0 +1,15 @@
+, both_files AS (
+    SELECT CAST(strftime(CAST(tpep_pickup_datetime AS DATE), '%Y%m%d') AS INTEGER) AS pickup_date_key,
+           PULocationID AS pickup_zone_key, trip_distance
+    FROM trip_records
+    UNION ALL
+    SELECT CAST(strftime(CAST(tpep_pickup_datetime AS DATE), '%Y%m%d') AS INTEGER) AS pickup_date_key,
+           PULocationID AS pickup_zone_key, trip_distance
+    FROM incoming_trips
+)
+SELECT pickup_date_key, pickup_zone_key,
+       COUNT(*) AS trip_count,
+       SUM(trip_distance) AS distance_sum,
+       COUNT(trip_distance) AS distance_count
+FROM both_files
+GROUP BY pickup_date_key, pickup_zone_key

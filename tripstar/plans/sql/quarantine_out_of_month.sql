@@ -1,0 +1,7 @@
+SELECT *,
+       CASE WHEN tpep_pickup_datetime IS NULL THEN 'missing_pickup'
+            ELSE 'outside_month' END AS reason
+FROM incoming_trips
+WHERE tpep_pickup_datetime IS NULL
+   OR tpep_pickup_datetime < TIMESTAMP '2026-04-01 00:00:00'
+   OR tpep_pickup_datetime >= TIMESTAMP '2026-05-01 00:00:00'

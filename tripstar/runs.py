@@ -14,9 +14,17 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from tripstar import sources
-from tripstar.plans import analyses, checks, dashboard, explore, model, warehouse
+from tripstar.plans import (
+    analyses,
+    checks,
+    dashboard,
+    explore,
+    incremental,
+    model,
+    warehouse,
+)
 from tripstar.session import run_dir, shared_dir
-from tripstar.tables import TRIPS, TRIPS_MONTH, ZONES, Star
+from tripstar.tables import INCOMING, INCOMING_MONTH, TRIPS, TRIPS_MONTH, ZONES, Star
 
 
 def _star(spark: SparkSession, data_dir: str) -> Star:
@@ -128,7 +136,6 @@ def trip_star_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stable_trip_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stable keys over the loaded and the incoming monthly file together."""
-    from tripstar.tables import INCOMING
     s = _star(spark, data_dir)
     files = [s.path(TRIPS), s.path(INCOMING)]
     keyed = [model.stable_trip_keys(sources.read_trips(spark, f, with_position=True))
@@ -293,3 +300,68 @@ def dashboard_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
                                     warehouse.read_table(spark, m, "dim_zone"),
                                     warehouse.read_table(spark, m, "dim_date"))
     return dashboard.dashboard_datasets(base)
+
+
+# Monthly loads.
+
+def _incoming(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sources.read_trips(spark, _star(spark, data_dir).path(INCOMING))
+
+
+def validate_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate the incoming April file against the loaded file's schema."""
+    s = _star(spark, data_dir)
+    return incremental.validate_batch(_incoming(spark, data_dir), INCOMING_MONTH,
+                                      s.trips.schema)
+
+
+def batch_schema_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = _star(spark, data_dir)
+    return incremental.batch_schema_diff(_incoming(spark, data_dir), s.trips)
+
+
+def batch_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = _star(spark, data_dir)
+    return incremental.batch_overlap(_incoming(spark, data_dir), s.trips)
+
+
+def quarantine_out_of_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return incremental.quarantine_out_of_month(_incoming(spark, data_dir), INCOMING_MONTH)
+
+
+def merge_summary_partials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the summaries built separately from the loaded and the incoming file."""
+    s = _star(spark, data_dir)
+    incoming_fact = model.build_fact_trip(_incoming(spark, data_dir), keyed=False)
+    return incremental.merge_summary_partials(
+        s.summary, model.build_day_zone_aggregate(incoming_fact))
+
+
+def _month_files(s: Star) -> dict[str, str]:
+    return {TRIPS_MONTH: s.path(TRIPS), INCOMING_MONTH: s.path(INCOMING)}
+
+
+def rebuild_multi_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild over both monthly files read as one source; the published summary."""
+    s = _star(spark, data_dir)
+    return incremental.rebuild_multi_month(spark, run_dir(spark, "warehouse"),
+                                           s.path(ZONES), _month_files(s))
+
+
+def load_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build March from the loaded file, then load the incoming file as April."""
+    s = _star(spark, data_dir)
+    root = run_dir(spark, "warehouse")
+    _rebuild(spark, data_dir, root)
+    return incremental.load_month(spark, root, s.path(INCOMING), INCOMING_MONTH)
+
+
+def compare_builds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the March-only build with the build after loading April."""
+    s = _star(spark, data_dir)
+    root = run_dir(spark, "warehouse")
+    _rebuild(spark, data_dir, root)
+    before = warehouse.latest_manifest(spark, root)
+    incremental.load_month(spark, root, s.path(INCOMING), INCOMING_MONTH)
+    after = warehouse.latest_manifest(spark, root)
+    return incremental.compare_builds(spark, before, after)
