@@ -1,0 +1,22 @@
+, validated_events AS (
+    SELECT event_id, received_at, producer, VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, PULocationID, DOLocationID, passenger_count, trip_distance, fare_amount, total_amount,
+           CASE WHEN tpep_pickup_datetime IS NULL THEN 'missing_pickup_time'
+                WHEN PULocationID IS NULL THEN 'missing_pickup_zone'
+                WHEN tpep_pickup_datetime > received_at THEN 'pickup_after_receipt'
+           END AS reason
+    FROM trip_events
+),
+first_deliveries AS (
+    SELECT event_id, received_at, producer, VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, PULocationID, DOLocationID, passenger_count, trip_distance, fare_amount, total_amount,
+           row_number() OVER (PARTITION BY event_id ORDER BY received_at) AS delivery_rank
+    FROM validated_events
+    WHERE reason IS NULL
+)
+SELECT CAST(strftime(CAST(tpep_pickup_datetime AS DATE), '%Y%m%d') AS INTEGER) AS pickup_date_key,
+       PULocationID AS pickup_zone_key,
+       COUNT(*) AS trip_count,
+       SUM(trip_distance) AS distance_sum,
+       COUNT(trip_distance) AS distance_count
+FROM first_deliveries
+WHERE delivery_rank = 1
+GROUP BY 1, 2

@@ -1,0 +1,10 @@
+, validated_events AS (
+    SELECT event_id, received_at, producer, VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, PULocationID, DOLocationID, passenger_count, trip_distance, fare_amount, total_amount,
+           CASE WHEN tpep_pickup_datetime IS NULL THEN 'missing_pickup_time'
+                WHEN PULocationID IS NULL THEN 'missing_pickup_zone'
+                WHEN tpep_pickup_datetime > received_at THEN 'pickup_after_receipt'
+           END AS reason
+    FROM trip_events
+)
+SELECT event_id, received_at, producer, VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, PULocationID, DOLocationID, passenger_count, trip_distance, fare_amount, total_amount, reason IS NULL AS is_valid, reason
+FROM validated_events

@@ -13,7 +13,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripstar import sources
+from tripstar import sources, streaming
 from tripstar.plans import (
     analyses,
     checks,
@@ -24,7 +24,15 @@ from tripstar.plans import (
     warehouse,
 )
 from tripstar.session import run_dir, shared_dir
-from tripstar.tables import INCOMING, INCOMING_MONTH, TRIPS, TRIPS_MONTH, ZONES, Star
+from tripstar.tables import (
+    EVENTS,
+    INCOMING,
+    INCOMING_MONTH,
+    TRIPS,
+    TRIPS_MONTH,
+    ZONES,
+    Star,
+)
 
 
 def _star(spark: SparkSession, data_dir: str) -> Star:
@@ -365,3 +373,50 @@ def compare_builds(spark: SparkSession, data_dir: str) -> DataFrame:
     incremental.load_month(spark, root, s.path(INCOMING), INCOMING_MONTH)
     after = warehouse.latest_manifest(spark, root)
     return incremental.compare_builds(spark, before, after)
+
+
+# Streaming over the trip events.
+
+def _events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streaming.event_stream(spark, _star(spark, data_dir).path(EVENTS))
+
+
+def _valid_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    validated = streaming.validate_events(_events(spark, data_dir))
+    return validated.where("is_valid").drop("is_valid", "reason")
+
+
+def _finish(queries) -> None:
+    for q in queries:
+        q.awaitTermination()
+        if q.exception() is not None:
+            raise q.exception()
+
+
+def stream_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream every delivery through validation; all deliveries with their verdict."""
+    events = _events(spark, data_dir)
+    out = run_dir(spark, "stream")
+    _finish([streaming.start_validation(events, out)])
+    return streaming.read_validated(spark, out, streaming.validate_events(events).schema)
+
+
+def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream valid deliveries through deduplication; each event's earliest delivery."""
+    out = run_dir(spark, "stream")
+    _finish([streaming.start_dedup(_valid_events(spark, data_dir), out)])
+    return streaming.read_dedup(spark, out)
+
+
+def stream_day_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream valid deliveries into the day-by-zone table; its final content."""
+    out = run_dir(spark, "stream")
+    _finish([streaming.start_day_zone(_valid_events(spark, data_dir), out)])
+    return streaming.read_day_zone(spark, out)
+
+
+def stream_trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole streaming job (quarantine and table); the stored table."""
+    out = run_dir(spark, "stream")
+    _finish(streaming.start_trip_summary(_events(spark, data_dir), out))
+    return streaming.read_day_zone(spark, out)

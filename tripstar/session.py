@@ -14,10 +14,10 @@ from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
-# Settings a batch session should carry whatever the scale: adaptive execution
+# Settings a session should carry whatever the scale: adaptive execution
 # re-plans joins and coalesces small shuffle partitions at runtime, skew-join
-# handling splits a hot key's partition, and a time zone is fixed so that
-# timestamp casts for streaming watermarks do not depend on the host.
+# handling splits a hot key's partition, the time zone is fixed so that no
+# result depends on the host, and streaming state lives in RocksDB on disk.
 BATCH_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -25,6 +25,8 @@ BATCH_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
