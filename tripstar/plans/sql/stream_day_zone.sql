@@ -8,7 +8,11 @@
 ),
 first_deliveries AS (
     SELECT event_id, received_at, producer, VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, PULocationID, DOLocationID, passenger_count, trip_distance, fare_amount, total_amount,
-           row_number() OVER (PARTITION BY event_id ORDER BY received_at) AS delivery_rank
+           row_number() OVER (
+               PARTITION BY event_id
+               ORDER BY received_at, producer, VendorID, tpep_pickup_datetime, tpep_dropoff_datetime,
+                        PULocationID, DOLocationID, passenger_count, trip_distance, fare_amount,
+                        total_amount) AS delivery_rank
     FROM validated_events
     WHERE reason IS NULL
 )

@@ -28,6 +28,7 @@ from __future__ import annotations
 
 import os
 
+import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -149,13 +150,26 @@ def read_quarantine(spark: SparkSession, out_root: str, schema: T.StructType) ->
     return _read_batches(spark, f"{out_root}/quarantine", schema)
 
 
+def delivery_order(columns: list[str]) -> list[str]:
+    """Columns that order an event's deliveries: ``received_at`` first.
+
+    Deliveries received at the same instant are ordered by their remaining
+    columns in table order, NULLs last, so the choice of the earliest
+    delivery never depends on the order rows arrive in.
+    """
+    return ["received_at"] + [c for c in columns if c not in ("event_id", "received_at")]
+
+
 def dedup_events(valid_events: DataFrame) -> DataFrame:
     """Each event once, as its earliest delivery, across all micro-batches.
 
-    A per-``event_id`` flag is the only state; deliveries of an already seen
+    The earliest delivery is the first under :func:`delivery_order`. A
+    per-``event_id`` flag is the only state; deliveries of an already seen
     event produce nothing. The per-group function is defined here so that it
     is shipped to the executors by value.
     """
+    order = delivery_order(valid_events.columns)
+
     def first_delivery(key, batches, state: GroupState):
         if state.exists:
             return
@@ -163,9 +177,8 @@ def dedup_events(valid_events: DataFrame) -> DataFrame:
         for b in batches:
             if len(b) == 0:
                 continue
-            candidate = b.loc[[b["received_at"].idxmin()]]
-            if best is None or candidate["received_at"].iloc[0] < best["received_at"].iloc[0]:
-                best = candidate
+            pool = b if best is None else pd.concat([best, b], ignore_index=True)
+            best = pool.sort_values(order, na_position="last", kind="stable").head(1)
         if best is not None:
             state.update((True,))
             yield best
@@ -178,12 +191,17 @@ def dedup_events(valid_events: DataFrame) -> DataFrame:
 def earliest_deliveries(valid_events: DataFrame) -> DataFrame:
     """Batch form of :func:`dedup_events`: each event's earliest delivery.
 
+    Deliveries are ordered as in :func:`delivery_order`; each sort key is
+    paired with its NULL flag so that NULLs sort last.
+
     For replaying stored deliveries (repairs, audits). ``min_by`` over a struct
     of the columns runs with partial aggregation, so a hot event id is reduced
     before the shuffle.
     """
     cols = [c for c in valid_events.columns if c != "event_id"]
-    first = F.min_by(F.struct(*cols), F.col("received_at")).alias("_first")
+    rank = F.struct(*[x for c in delivery_order(valid_events.columns)
+                      for x in (F.col(c).isNull(), F.col(c))])
+    first = F.min_by(F.struct(*cols), rank).alias("_first")
     return (valid_events.groupBy("event_id").agg(first)
             .select("event_id", *[F.col(f"_first.{c}").alias(c) for c in cols]))
 
