@@ -134,18 +134,20 @@ def describe_schema(spark: SparkSession, sources: Mapping[str, DataFrame]) -> Da
     return spark.createDataFrame(rows, _DESCRIBE_SCHEMA)
 
 
-def _files(spark: SparkSession, name: str, path: str) -> list[tuple[str, int]]:
-    """Path and byte length of every data file under ``path``.
+def _listing(spark: SparkSession, name: str, path: str) -> tuple[int, int]:
+    """Number of files under ``path`` and their total size in bytes.
 
-    Uses the binary-file source without its content column, so only the
-    listing is read.
+    The file index lists every file, empty ones included; the binary-file
+    source, read without its content column, gives the sizes (its scan skips
+    empty files, which add nothing to the total).
     """
     try:
-        listing = (spark.read.format("binaryFile").load(path)
-                   .select("path", "length").collect())
+        listing = spark.read.format("binaryFile").load(path)
+        n_files = len(listing.inputFiles())
+        total = listing.agg(F.sum("length")).first()[0] or 0
     except AnalysisException as err:
         raise SourceError(f"source {name!r} is missing: {path}") from err
-    return [(r["path"], r["length"]) for r in listing]
+    return n_files, total
 
 
 _CHECK_SCHEMA = T.StructType([
@@ -163,10 +165,10 @@ def check_sources(spark: SparkSession, sources: Mapping[str, str]) -> DataFrame:
     """
     counts = []
     for name, path in sources.items():
-        files = _files(spark, name, path)
-        if not files:
+        n_files, total = _listing(spark, name, path)
+        if n_files == 0:
             raise SourceError(f"source {name!r} is missing: no files at {path}")
-        if sum(length for _, length in files) == 0:
+        if total == 0:
             raise SourceError(f"source {name!r} is zero bytes long: {path}")
         try:
             n = read_source(spark, path).count()
