@@ -28,13 +28,13 @@ from __future__ import annotations
 
 import os
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tripstar.functions import date_key
 
@@ -160,32 +160,50 @@ def delivery_order(columns: list[str]) -> list[str]:
     return ["received_at"] + [c for c in columns if c not in ("event_id", "received_at")]
 
 
-def dedup_events(valid_events: DataFrame) -> DataFrame:
-    """Each event once, as its earliest delivery, across all micro-batches.
+def earliest_per_batch(valid_events: DataFrame) -> DataFrame:
+    """Within each micro-batch, keep each event's earliest delivery.
 
-    The earliest delivery is the first under :func:`delivery_order`. A
-    per-``event_id`` flag is the only state; deliveries of an already seen
-    event produce nothing. The per-group function is defined here so that it
-    is shipped to the executors by value.
+    The deliveries are hash-partitioned by ``event_id`` and each partition is
+    reduced with vectorised Arrow sorts: every Arrow batch is first cut down
+    to one row per event, then the reduced batches are merged the same way.
+    Memory is bounded by the distinct events of a partition, so a heavily
+    redelivered event costs no more than any other. The function is defined
+    here so that it travels to the executors by value.
     """
     order = delivery_order(valid_events.columns)
+    sort_keys = [("event_id", "ascending")] + [(c, "ascending") for c in order]
+
+    def first_per_event(table: pa.Table) -> pa.Table:
+        table = table.sort_by(sort_keys, null_placement="at_end")
+        n = table.num_rows
+        if n <= 1:
+            return table
+        ids = table.column("event_id")
+        changed = pc.not_equal(ids.slice(1), ids.slice(0, n - 1)).combine_chunks()
+        return table.filter(pa.concat_arrays([pa.array([True]), changed]))
+
+    def reduce_partition(batches):
+        reduced = [first_per_event(pa.Table.from_batches([b])) for b in batches if b.num_rows]
+        if reduced:
+            yield from first_per_event(pa.concat_tables(reduced)).to_batches()
+
+    spark = valid_events.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return (valid_events.repartition(partitions, "event_id")
+            .mapInArrow(reduce_partition, valid_events.schema))
 
-    def first_delivery(key, batches, state: GroupState):
-        if state.exists:
-            return
-        best = None
-        for b in batches:
-            if len(b) == 0:
-                continue
-            pool = b if best is None else pd.concat([best, b], ignore_index=True)
-            best = pool.sort_values(order, na_position="last", kind="stable").head(1)
-        if best is not None:
-            state.update((True,))
-            yield best
-
-    return valid_events.groupBy("event_id").applyInPandasWithState(
-        first_delivery, valid_events.schema, "seen boolean", "append",
-        GroupStateTimeout.NoTimeout)
+
+def dedup_events(valid_events: DataFrame) -> DataFrame:
+    """Each event once, as its earliest delivery, across all micro-batches.
+
+    The earliest delivery is the first under :func:`delivery_order`. Each
+    micro-batch is first reduced to one delivery per event
+    (:func:`earliest_per_batch`); the state store then drops events seen in
+    earlier micro-batches, keeping only event ids as state. Because the queue
+    lands deliveries in received order, an event's first micro-batch holds its
+    earliest delivery.
+    """
+    return earliest_per_batch(valid_events).dropDuplicates(["event_id"])
 
 
 def earliest_deliveries(valid_events: DataFrame) -> DataFrame:
