@@ -15,9 +15,8 @@ Design rules kept throughout:
 from __future__ import annotations
 
 import weakref
-from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest dimension we broadcast, in rows. The zone list has a few hundred rows
@@ -76,37 +75,48 @@ def dense_keys(df: DataFrame, key: str, file_col: str, index_col: str,
                key_base: int = 0, max_files: int = 200_000) -> DataFrame:
     """Add ``key``: ``key_base`` + 1..N, dense over all rows, from file positions.
 
-    Rows are numbered by (file, position in file): each file's row count comes
-    from a metadata-only pass, a running sum over the per-file counts gives each
-    file its offset, and the (small, size-checked) offset table is broadcast to
-    the scan. No global sort or single-partition window touches the rows.
+    Rows are numbered by (file, position in file). One metadata-only pass
+    counts each file's rows; the per-file offsets (a running sum in path
+    order, one row per file) are broadcast back to the scan. No sort or
+    single-partition window touches the rows themselves.
 
     With more than ``max_files`` files the offsets are not broadcast; the key is
     then ``key_base`` + ``monotonically_increasing_id()`` + 1, unique but not
     dense. Either way the key depends only on the input files, so a rerun over
     the same files gives the same keys.
     """
-    per_file = df.groupBy(file_col).agg(F.count(F.lit(1)).alias("_rows"))
-    if not fits_broadcast(per_file, max_files):
+    spark = df.sparkSession
+    per_file = (df.groupBy(file_col).agg(F.count(F.lit(1)).alias("_rows"))
+                .limit(max_files + 1).collect())
+    if len(per_file) > max_files:
         return df.withColumn(
             key, (F.lit(key_base) + F.monotonically_increasing_id() + 1).cast("bigint"))
-    # One row per file: ordering all files in one partition is cheap.
-    offsets = per_file.select(
-        F.col(file_col).alias("_file"),
-        F.coalesce(F.sum("_rows").over(
-            Window.orderBy(file_col).rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0)).alias("_offset"),
-    )
-    keyed = df.join(F.broadcast(offsets), df[file_col] == offsets["_file"], "inner")
+    offsets, running = [], 0
+    for row in sorted(per_file, key=lambda r: r[file_col]):
+        offsets.append((row[file_col], running))
+        running += row["_rows"]
+    table = spark.createDataFrame(offsets, "_file string, _offset bigint")
+    keyed = df.join(F.broadcast(table), df[file_col] == table["_file"], "inner")
     return keyed.withColumn(
         key, (F.lit(key_base) + F.col("_offset") + F.col(index_col) + 1).cast("bigint")
     ).drop("_file", "_offset")
 
 
-def only_in_first(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Rows of ``a`` not matched in ``b`` as multisets (``EXCEPT ALL``)."""
-    return a.exceptAll(b)
+def multiset_difference_counts(a: DataFrame, b: DataFrame) -> dict[str, int]:
+    """Rows of each side and rows missing from the other, as multisets, in one pass.
 
-
-def aligned(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.select(*[F.col(c) for c in columns])
+    Both sides are stacked with a side tag and grouped by every column (NULL
+    equals NULL); identical rows collapse before the shuffle.
+    """
+    tagged = (a.withColumn("_side", F.lit(0))
+              .unionByName(b.select(*a.columns).withColumn("_side", F.lit(1))))
+    per_row = tagged.groupBy(*a.columns).agg(
+        F.count_if(F.col("_side") == 0).alias("_a"),
+        F.count_if(F.col("_side") == 1).alias("_b"))
+    row = per_row.agg(
+        F.coalesce(F.sum("_a"), F.lit(0)).alias("rows_a"),
+        F.coalesce(F.sum("_b"), F.lit(0)).alias("rows_b"),
+        F.coalesce(F.sum(F.greatest(F.col("_a") - F.col("_b"), F.lit(0))), F.lit(0)).alias("only_a"),
+        F.coalesce(F.sum(F.greatest(F.col("_b") - F.col("_a"), F.lit(0))), F.lit(0)).alias("only_b"),
+    ).first()
+    return {k: int(row[k]) for k in ("rows_a", "rows_b", "only_a", "only_b")}

@@ -234,7 +234,7 @@ def reconcile_borough_month(fact: DataFrame, summary: DataFrame, dim_zone: DataF
               F.asc_nulls_last("pickup_borough"))
 
 
-_REPORT_SCHEMA = T.StructType([
+REPORT_SCHEMA = T.StructType([
     T.StructField("check_name", T.StringType(), False),
     T.StructField("passed", T.BooleanType(), False),
     T.StructField("null_key_only", T.BooleanType(), False),
@@ -247,38 +247,69 @@ def _close(a, b) -> bool:
     return abs(a - b) <= SUM_TOLERANCE + 1e-9
 
 
-def build_check_report(raw_rows: int, dim_zone: DataFrame, dim_date: DataFrame,
-                       fact: DataFrame, summary: DataFrame) -> DataFrame:
-    """One pass/fail row per build check, in the order a rebuild runs them.
+def check_measures(raw_rows: int, dim_zone: DataFrame, dim_date: DataFrame,
+                   fact: DataFrame, summary: DataFrame) -> dict:
+    """Every measure the build checks need, as plain values.
 
-    ``raw_rows`` is the raw trip count the fact must equal. ``null_key_only``
-    marks a failed orphan check whose orphans all have NULL keys: a strict
-    rebuild accepts those. Only one-row measures reach the driver.
+    Six small jobs: one per dimension, the trip-key uniqueness shuffle, one
+    scan of the fact for everything else on the fact side (:func:`fact_profile`),
+    and two over the summary. Only one-row results reach the driver.
     """
-    spark = fact.sparkSession
     zk = check_zone_keys(dim_zone).first()
     dk = check_date_keys(dim_date).first()
     tk = check_trip_keys(fact).first()
-    prof = fact_profile(fact, dim_zone, dim_date).first()
+    prof = fact_profile(fact, dim_zone, dim_date).first().asDict()
     grain = check_aggregate_grain(summary).first()["duplicate_groups"]
-    st = _summary_totals(summary).first()
-    fact_sum = None if prof["distance_sum"] is None else round(prof["distance_sum"], 2)
-
+    st = summary.agg(F.count(F.lit(1)).alias("summary_rows"),
+                     F.sum("trip_count").cast("bigint").alias("aggregate_trip_count"),
+                     F.sum("distance_count").cast("bigint").alias("aggregate_distance_count"),
+                     F.sum("distance_sum").alias("aggregate_distance_sum")).first()
+    return {
+        "raw_rows": raw_rows,
+        "zone_rows": zk["zone_rows"], "distinct_zone_keys": zk["distinct_zone_keys"],
+        "date_rows": dk["date_rows"], "distinct_date_keys": dk["distinct_date_keys"],
+        "distinct_trip_keys": tk["distinct_trip_keys"],
+        "duplicate_groups": grain,
+        "summary_rows": st["summary_rows"],
+        "aggregate_trip_count": st["aggregate_trip_count"] or 0,
+        "aggregate_distance_count": st["aggregate_distance_count"] or 0,
+        "aggregate_distance_sum": st["aggregate_distance_sum"],
+        **prof,
+    }
+
+
+def report_rows(m: dict) -> list[tuple[str, bool, bool]]:
+    """(check_name, passed, null_key_only) for each build check, from its measures."""
+    fact_sum = None if m["distance_sum"] is None else round(m["distance_sum"], 2)
+    agg_sum = (None if m["aggregate_distance_sum"] is None
+               else round(m["aggregate_distance_sum"], 2))
     rows = [
-        ("zone_keys", zk["zone_rows"] == zk["distinct_zone_keys"], False),
-        ("date_keys", dk["date_rows"] == dk["distinct_date_keys"], False),
-        ("trip_keys", tk["fact_rows"] == tk["distinct_trip_keys"], False),
-        ("raw_vs_fact", raw_rows == prof["fact_rows"], False),
+        ("zone_keys", m["zone_rows"] == m["distinct_zone_keys"], False),
+        ("date_keys", m["date_rows"] == m["distinct_date_keys"], False),
+        ("trip_keys", m["fact_rows"] == m["distinct_trip_keys"], False),
+        ("raw_vs_fact", m["raw_rows"] == m["fact_rows"], False),
     ]
     for role, _, _, _ in ROLES:
-        orphans, nulls = prof[f"{role}_orphans"], prof[f"{role}_null_keys"]
+        orphans, nulls = m[f"{role}_orphans"], m[f"{role}_null_keys"]
         rows.append((f"{role}_orphans", orphans == 0, orphans > 0 and orphans == nulls))
     rows += [
-        ("join_fanout", prof["fact_rows"] == prof["rows_after_joins"], False),
-        ("aggregate_grain", grain == 0, False),
+        ("join_fanout", m["fact_rows"] == m["rows_after_joins"], False),
+        ("aggregate_grain", m["duplicate_groups"] == 0, False),
         ("aggregate_totals",
-         prof["fact_rows"] == (st["aggregate_trip_count"] or 0)
-         and prof["distance_count"] == (st["aggregate_distance_count"] or 0)
-         and _close(fact_sum, st["aggregate_distance_sum"]), False),
+         m["fact_rows"] == m["aggregate_trip_count"]
+         and m["distance_count"] == m["aggregate_distance_count"]
+         and _close(fact_sum, agg_sum), False),
     ]
-    return spark.createDataFrame(rows, _REPORT_SCHEMA)
+    return rows
+
+
+def build_check_report(raw_rows: int, dim_zone: DataFrame, dim_date: DataFrame,
+                       fact: DataFrame, summary: DataFrame) -> DataFrame:
+    """One pass/fail row per build check, in the order a rebuild runs them.
+
+    ``raw_rows`` is the raw trip count the fact must equal. ``null_key_only``
+    marks a failed orphan check whose orphans all have NULL keys: a strict
+    rebuild accepts those.
+    """
+    m = check_measures(raw_rows, dim_zone, dim_date, fact, summary)
+    return fact.sparkSession.createDataFrame(report_rows(m), REPORT_SCHEMA)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripstar.functions import null_safe_on
+from tripstar.operators import multiset_difference_counts
 from tripstar.plans import model, warehouse
 from tripstar.session import new_id
 from tripstar.sources import TRIP_MODEL_COLUMNS, check_sources, model_trips
@@ -165,8 +166,7 @@ def load_month(spark: SparkSession, root: str, batch_path: str | Sequence[str],
     first = batch_path if isinstance(batch_path, str) else batch_path[0]
     check_sources(spark, {f"trips {month}": first})
     load_id = new_id()
-    trips = warehouse.tagged_trips(spark, {month: batch_path})
-    loaded = warehouse.write_month_loads(spark, root, trips, load_id)
+    loaded = warehouse.write_month_loads(spark, root, {month: batch_path}, load_id)
     months = {**current.months, **loaded}
     dim_zone = spark.read.parquet(current.dim_zone)
     manifest = warehouse.assemble_build(spark, root, load_id, dim_zone, months)
@@ -193,10 +193,6 @@ _COMPARE_SCHEMA = "table_name string, rows_a bigint, rows_b bigint, only_in_a bi
 SUM_RELATIVE_TOLERANCE = 1e-9
 
 
-def _only_counts(a: DataFrame, b: DataFrame) -> tuple[int, int]:
-    return a.exceptAll(b).count(), b.exceptAll(a).count()
-
-
 def _summary_only_counts(a: DataFrame, b: DataFrame) -> tuple[int, int]:
     """Multiset differences of two summaries, sums compared within a relative tolerance.
 
@@ -237,10 +233,11 @@ def compare_builds(spark: SparkSession, a: warehouse.Manifest,
         ta, tb = warehouse.read_table(spark, a, table), warehouse.read_table(spark, b, table)
         if table == "fact_trip":
             ta, tb = ta.drop("trip_key", "source_month"), tb.drop("trip_key", "source_month")
-            tb = tb.select(*ta.columns)
         if table == "aggregate_trip_day_zone":
             only_a, only_b = _summary_only_counts(ta, tb)
+            out.append((table, a.row_counts.get(table, ta.count()),
+                        b.row_counts.get(table, tb.count()), only_a, only_b))
         else:
-            only_a, only_b = _only_counts(ta, tb.select(*ta.columns))
-        out.append((table, ta.count(), tb.count(), only_a, only_b))
+            d = multiset_difference_counts(ta, tb)
+            out.append((table, d["rows_a"], d["rows_b"], d["only_a"], d["only_b"]))
     return spark.createDataFrame(out, _COMPARE_SCHEMA)

@@ -26,7 +26,7 @@ from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -92,7 +92,7 @@ class Manifest:
                    row_counts=d.get("row_counts", {}))
 
     def month_paths(self, table: str) -> list[str]:
-        return [f"{self.root}/{table}/source_month={m}/load_id={v.load_id}"
+        return [month_dir(self.root, table, m, v.load_id)
                 for m, v in sorted(self.months.items())]
 
 
@@ -157,21 +157,15 @@ def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
     return read_table(spark, latest_manifest(spark, root), table)
 
 
-def tagged_trips(spark: SparkSession, trip_files: Mapping[str, str | Sequence[str]]) -> DataFrame:
-    """Raw trips of several monthly files as one frame with positions.
+def month_trips(spark: SparkSession, month: str, paths: str | Sequence[str]) -> DataFrame:
+    """Raw trips of one monthly file with positions and its ``source_month``.
 
     Columns are matched by name ignoring case and cast to the model's types,
     so files whose schemas drift (a renamed or retyped column, an added one)
-    read as one source; each row carries its file's ``source_month``.
+    read as one source.
     """
-    frames = []
-    for month, paths in trip_files.items():
-        df = model.model_trips(read_trips(spark, paths, with_position=True))
-        frames.append(df.withColumn("source_month", F.lit(month)))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    df = model.model_trips(read_trips(spark, paths, with_position=True))
+    return df.withColumn("source_month", F.lit(month))
 
 
 def month_key_base(month: str) -> int:
@@ -186,55 +180,49 @@ def month_key_base(month: str) -> int:
     return (year * 12 + mon) * 10**12
 
 
-def _partial_summary(fact: DataFrame) -> DataFrame:
-    return fact.groupBy("source_month", *model.SUMMARY_KEYS).agg(
-        F.count(F.lit(1)).alias("trip_count"),
-        F.sum("trip_distance").alias("distance_sum"),
-        F.count("trip_distance").alias("distance_count"))
+def month_dir(root: str, table: str, month: str, load_id: str) -> str:
+    """Folder of one monthly load of ``table``; its path carries the month and load."""
+    return f"{root}/{table}/source_month={month}/load_id={load_id}"
 
 
-def write_month_loads(spark: SparkSession, root: str, trips: DataFrame,
+def write_month_loads(spark: SparkSession, root: str,
+                      trip_files: Mapping[str, str | Sequence[str]],
                       load_id: str) -> dict[str, MonthLoad]:
-    """Write the fact and partial summary of every month in ``trips`` under ``load_id``.
-
-    ``trips`` carries positions and a ``source_month``. Keys are dense per
-    month from that month's key base. Returns what the manifest records per
-    month: row counts and date bounds, from one pass over the stored fact.
+    """Write the fact and partial summary of each monthly file under ``load_id``.
+
+    Each month is written straight into its own folder, so no partitioned
+    write has to sort rows by month. Keys are dense per month from that
+    month's key base. The fact is written in one pass over the raw file; its
+    date bounds are observed during that write (a minimum and a maximum are
+    unaffected by retried tasks). The partial summary comes from one pass over
+    the stored fact, and the month's fact row count from it. Raw rows are
+    counted from the raw file on its own, so the build checks compare two
+    independent counts.
     """
-    months = [r["source_month"] for r in trips.select("source_month").distinct().collect()]
-    facts = []
-    for m in months:
-        month_rows = trips.where(F.col("source_month") == m)
-        facts.append(model.build_fact_trip(month_rows, key_base=month_key_base(m)))
-    fact = facts[0]
-    for f in facts[1:]:
-        fact = fact.unionByName(f)
-    (fact.withColumn("load_id", F.lit(load_id))
-     .write.mode("append").partitionBy("source_month", "load_id")
-     .parquet(f"{root}/fact_trip"))
-
-    stored = (spark.read.option("basePath", f"{root}/fact_trip")
-              .parquet(*[f"{root}/fact_trip/source_month={m}/load_id={load_id}"
-                         for m in months]))
-    (_partial_summary(stored).withColumn("load_id", F.lit(load_id))
-     .write.mode("append").partitionBy("source_month", "load_id")
-     .parquet(f"{root}/summary_partial"))
-
-    raw = trips.groupBy("source_month").agg(F.count(F.lit(1)).alias("raw_rows"))
-    stats = stored.groupBy("source_month").agg(
-        F.count(F.lit(1)).alias("fact_rows"),
-        F.min(F.least(F.to_date("tpep_pickup_datetime"),
-                      F.to_date("tpep_dropoff_datetime"))).alias("lo"),
-        F.max(F.greatest(F.to_date("tpep_pickup_datetime"),
-                         F.to_date("tpep_dropoff_datetime"))).alias("hi"),
-    ).join(raw, "source_month", "full").collect()
-    return {
-        r["source_month"]: MonthLoad(
-            load_id=load_id, raw_rows=r["raw_rows"] or 0, fact_rows=r["fact_rows"] or 0,
-            first_date=r["lo"].isoformat() if r["lo"] else None,
-            last_date=r["hi"].isoformat() if r["hi"] else None)
-        for r in stats
-    }
+    loads = {}
+    for month, paths in trip_files.items():
+        obs = Observation(f"bounds {month} {load_id}")
+        fact = model.build_fact_trip(month_trips(spark, month, paths),
+                                     key_base=month_key_base(month))
+        fact_dir = month_dir(root, "fact_trip", month, load_id)
+        (fact.drop("source_month")
+         .observe(obs,
+                  F.min(F.least(F.to_date("tpep_pickup_datetime"),
+                                F.to_date("tpep_dropoff_datetime"))).alias("lo"),
+                  F.max(F.greatest(F.to_date("tpep_pickup_datetime"),
+                                   F.to_date("tpep_dropoff_datetime"))).alias("hi"))
+         .write.mode("overwrite").parquet(fact_dir))
+        partial_dir = month_dir(root, "summary_partial", month, load_id)
+        write_table(model.build_day_zone_aggregate(spark.read.parquet(fact_dir)), partial_dir)
+        fact_rows = spark.read.parquet(partial_dir).agg(F.sum("trip_count")).first()[0]
+        bounds = obs.get
+        lo, hi = bounds.get("lo"), bounds.get("hi")
+        loads[month] = MonthLoad(
+            load_id=load_id, raw_rows=read_trips(spark, paths).count(),
+            fact_rows=int(fact_rows or 0),
+            first_date=lo.isoformat() if lo else None,
+            last_date=hi.isoformat() if hi else None)
+    return loads
 
 
 def calendar_for(spark: SparkSession, months: Mapping[str, MonthLoad]) -> DataFrame:
@@ -274,17 +262,18 @@ def verify_and_publish(spark: SparkSession, manifest: Manifest,
     """
     tables = {t: read_table(spark, manifest, t) for t in TABLES}
     raw_rows = sum(v.raw_rows for v in manifest.months.values())
-    report = checks.build_check_report(raw_rows, tables["dim_zone"], tables["dim_date"],
-                                       tables["fact_trip"], tables["aggregate_trip_day_zone"])
-    failed = [r["check_name"] for r in report.collect()
-              if not r["passed"] and not r["null_key_only"]]
+    measures = checks.check_measures(raw_rows, tables["dim_zone"], tables["dim_date"],
+                                     tables["fact_trip"], tables["aggregate_trip_day_zone"])
+    report_rows = checks.report_rows(measures)
+    failed = [name for name, passed, null_only in report_rows if not passed and not null_only]
     if strict and failed:
         raise BuildError(f"build {manifest.build_id} not published; failed checks: {failed}")
+    report = spark.createDataFrame(report_rows, checks.REPORT_SCHEMA)
     manifest.row_counts = {
-        "dim_zone": tables["dim_zone"].count(),
-        "dim_date": tables["dim_date"].count(),
-        "fact_trip": sum(v.fact_rows for v in manifest.months.values()),
-        "aggregate_trip_day_zone": tables["aggregate_trip_day_zone"].count(),
+        "dim_zone": measures["zone_rows"],
+        "dim_date": measures["date_rows"],
+        "fact_trip": measures["fact_rows"],
+        "aggregate_trip_day_zone": measures["summary_rows"],
     }
     publish(spark, manifest)
     counts = spark.createDataFrame(
@@ -308,9 +297,8 @@ def rebuild_warehouse(spark: SparkSession, root: str, zone_path: str,
                           **{f"trips {m}": p if isinstance(p, str) else p[0]
                              for m, p in trip_files.items()}})
     build_id = new_id()
-    trips = tagged_trips(spark, trip_files)
     dim_zone = model.build_dim_zone(read_source(spark, zone_path))
-    months = write_month_loads(spark, root, trips, build_id)
+    months = write_month_loads(spark, root, trip_files, build_id)
     manifest = assemble_build(spark, root, build_id, dim_zone, months)
     _, counts = verify_and_publish(spark, manifest, strict)
     return counts
