@@ -313,3 +313,41 @@ def build_check_report(raw_rows: int, dim_zone: DataFrame, dim_date: DataFrame,
     """
     m = check_measures(raw_rows, dim_zone, dim_date, fact, summary)
     return fact.sparkSession.createDataFrame(report_rows(m), REPORT_SCHEMA)
+
+
+CONTROL_TOTALS_SCHEMA = T.StructType([
+    T.StructField("raw_rows", T.LongType(), False),
+    T.StructField("fact_rows", T.LongType(), False),
+    T.StructField("zone_rows", T.LongType(), False),
+    T.StructField("distinct_zone_keys", T.LongType(), False),
+    T.StructField("date_rows", T.LongType(), False),
+    T.StructField("summary_rows", T.LongType(), False),
+    T.StructField("duplicate_summary_grains", T.LongType(), False),
+    T.StructField("summary_trip_count", T.LongType(), False),
+    T.StructField("summary_distance_sum", T.DoubleType(), True),
+    T.StructField("unmatched_pickup_zone", T.LongType(), False),
+    T.StructField("unmatched_dropoff_zone", T.LongType(), False),
+    T.StructField("unmatched_pickup_date", T.LongType(), False),
+    T.StructField("unmatched_dropoff_date", T.LongType(), False),
+    T.StructField("rows_after_joins", T.LongType(), False),
+])
+
+
+def control_totals(raw_rows: int, dim_zone: DataFrame, dim_date: DataFrame,
+                   fact: DataFrame, summary: DataFrame) -> DataFrame:
+    """The run report of one build: its control totals in one row.
+
+    Raw and fact rows, zone rows and distinct keys, calendar days, summary
+    rows and duplicate summary grains, the summary's summed trips and
+    distance (rounded to cents), fact rows without a pickup or dropoff zone
+    or date, and the rows after looking up all four roles. These are the
+    figures to record with every build and to compare between builds.
+    """
+    m = check_measures(raw_rows, dim_zone, dim_date, fact, summary)
+    dist = m["aggregate_distance_sum"]
+    row = (m["raw_rows"], m["fact_rows"], m["zone_rows"], m["distinct_zone_keys"],
+           m["date_rows"], m["summary_rows"], m["duplicate_groups"],
+           m["aggregate_trip_count"], None if dist is None else round(dist, 2),
+           m["pickup_zone_orphans"], m["dropoff_zone_orphans"],
+           m["pickup_date_orphans"], m["dropoff_date_orphans"], m["rows_after_joins"])
+    return fact.sparkSession.createDataFrame([row], CONTROL_TOTALS_SCHEMA)

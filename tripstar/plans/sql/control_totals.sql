@@ -1,0 +1,28 @@
+, lookups AS (
+    SELECT COUNT(*) AS rows_after_joins
+    FROM fact_trip AS f
+    LEFT JOIN dim_zone AS pz ON f.pickup_zone_key = pz.zone_key
+    LEFT JOIN dim_zone AS dz ON f.dropoff_zone_key = dz.zone_key
+    LEFT JOIN dim_date AS pd ON f.pickup_date_key = pd.date_key
+    LEFT JOIN dim_date AS dd ON f.dropoff_date_key = dd.date_key
+)
+SELECT (SELECT COUNT(*) FROM trip_records) AS raw_rows,
+       (SELECT COUNT(*) FROM fact_trip) AS fact_rows,
+       (SELECT COUNT(*) FROM dim_zone) AS zone_rows,
+       (SELECT COUNT(DISTINCT zone_key) FROM dim_zone) AS distinct_zone_keys,
+       (SELECT COUNT(*) FROM dim_date) AS date_rows,
+       (SELECT COUNT(*) FROM aggregate_trip_day_zone) AS summary_rows,
+       (SELECT COUNT(*) FROM (
+           SELECT pickup_date_key, pickup_zone_key FROM aggregate_trip_day_zone
+           GROUP BY pickup_date_key, pickup_zone_key HAVING COUNT(*) > 1)) AS duplicate_summary_grains,
+       (SELECT CAST(SUM(trip_count) AS BIGINT) FROM aggregate_trip_day_zone) AS summary_trip_count,
+       (SELECT ROUND(SUM(distance_sum), 2) FROM aggregate_trip_day_zone) AS summary_distance_sum,
+       (SELECT COUNT(*) FROM fact_trip AS f WHERE NOT EXISTS (
+           SELECT 1 FROM dim_zone AS z WHERE z.zone_key = f.pickup_zone_key)) AS unmatched_pickup_zone,
+       (SELECT COUNT(*) FROM fact_trip AS f WHERE NOT EXISTS (
+           SELECT 1 FROM dim_zone AS z WHERE z.zone_key = f.dropoff_zone_key)) AS unmatched_dropoff_zone,
+       (SELECT COUNT(*) FROM fact_trip AS f WHERE NOT EXISTS (
+           SELECT 1 FROM dim_date AS d WHERE d.date_key = f.pickup_date_key)) AS unmatched_pickup_date,
+       (SELECT COUNT(*) FROM fact_trip AS f WHERE NOT EXISTS (
+           SELECT 1 FROM dim_date AS d WHERE d.date_key = f.dropoff_date_key)) AS unmatched_dropoff_date,
+       (SELECT rows_after_joins FROM lookups) AS rows_after_joins

@@ -420,3 +420,9 @@ def stream_trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "stream")
     _finish(streaming.start_trip_summary(_events(spark, data_dir), out))
     return streaming.read_day_zone(spark, out)
+
+
+def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The control totals of a build over the loaded trip file."""
+    s = _star(spark, data_dir)
+    return checks.control_totals(s.trips.count(), s.dim_zone, s.dim_date, s.fact, s.summary)
