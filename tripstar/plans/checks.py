@@ -241,10 +241,11 @@ REPORT_SCHEMA = T.StructType([
 ])
 
 
-def _close(a, b) -> bool:
+def sums_close(a, b) -> bool:
+    """Two sums agree to the cent (NULL only equals NULL)."""
     if a is None or b is None:
         return a is None and b is None
-    return abs(a - b) <= SUM_TOLERANCE + 1e-9
+    return abs(round(a, 2) - round(b, 2)) <= SUM_TOLERANCE + 1e-9
 
 
 def check_measures(raw_rows: int, dim_zone: DataFrame, dim_date: DataFrame,
@@ -280,9 +281,6 @@ def check_measures(raw_rows: int, dim_zone: DataFrame, dim_date: DataFrame,
 
 def report_rows(m: dict) -> list[tuple[str, bool, bool]]:
     """(check_name, passed, null_key_only) for each build check, from its measures."""
-    fact_sum = None if m["distance_sum"] is None else round(m["distance_sum"], 2)
-    agg_sum = (None if m["aggregate_distance_sum"] is None
-               else round(m["aggregate_distance_sum"], 2))
     rows = [
         ("zone_keys", m["zone_rows"] == m["distinct_zone_keys"], False),
         ("date_keys", m["date_rows"] == m["distinct_date_keys"], False),
@@ -298,7 +296,7 @@ def report_rows(m: dict) -> list[tuple[str, bool, bool]]:
         ("aggregate_totals",
          m["fact_rows"] == m["aggregate_trip_count"]
          and m["distance_count"] == m["aggregate_distance_count"]
-         and _close(fact_sum, agg_sum), False),
+         and sums_close(m["distance_sum"], m["aggregate_distance_sum"]), False),
     ]
     return rows
 

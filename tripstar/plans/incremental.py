@@ -157,9 +157,9 @@ def load_month(spark: SparkSession, root: str, batch_path: str | Sequence[str],
     model's types; columns the model lacks are not loaded. The month's fact
     and partial summary are written to new folders (other months' folders are
     reused as they are), the summary is re-merged from all months' partials,
-    the calendar is extended to the new dates, the checks (raw against fact,
-    summary totals and the rest) run on the result, and a new build is
-    published. Loading the same month again replaces it with identical
+    the calendar is extended to the new dates, the new month is checked (raw
+    against fact, keys, orphans, summary totals) together with the merged
+    summary's totals, and a new build is published. Loading the same month again replaces it with identical
     content, keys included. Returns one row per month now in the warehouse.
     """
     current = warehouse.latest_manifest(spark, root)
@@ -170,7 +170,7 @@ def load_month(spark: SparkSession, root: str, batch_path: str | Sequence[str],
     months = {**current.months, **loaded}
     dim_zone = spark.read.parquet(current.dim_zone)
     manifest = warehouse.assemble_build(spark, root, load_id, dim_zone, months)
-    warehouse.verify_and_publish(spark, manifest, strict)
+    warehouse.verify_month_and_publish(spark, manifest, month, strict)
     rows = [(m, v.raw_rows, v.fact_rows) for m, v in sorted(months.items())]
     return spark.createDataFrame(rows, "source_month string, raw_rows bigint, fact_rows bigint")
 
@@ -221,18 +221,52 @@ def _summary_only_counts(a: DataFrame, b: DataFrame) -> tuple[int, int]:
     return row["only_a"], row["only_b"]
 
 
+def _compare_facts(spark: SparkSession, a: warehouse.Manifest,
+                   b: warehouse.Manifest) -> tuple[int, int, int, int]:
+    """Fact rows of both builds and their multiset differences.
+
+    Month folders are written once, so a month both builds read from the
+    same folder holds the same rows in both: it is counted from the manifests
+    and only the other months are compared row by row, without trip key and
+    month tag.
+    """
+    shared = {m for m, v in a.months.items()
+              if m in b.months and b.months[m].load_id == v.load_id}
+    rows_a = sum(v.fact_rows for v in a.months.values())
+    rows_b = sum(v.fact_rows for v in b.months.values())
+
+    def differing(m: warehouse.Manifest) -> DataFrame | None:
+        paths = [warehouse.month_dir(m.root, "fact_trip", month, v.load_id)
+                 for month, v in sorted(m.months.items()) if month not in shared]
+        if not paths:
+            return None
+        return spark.read.parquet(*paths).drop("trip_key")
+
+    da, db = differing(a), differing(b)
+    if da is None and db is None:
+        return rows_a, rows_b, 0, 0
+    if da is None or db is None:
+        present = da if da is not None else db
+        n = present.count()
+        return rows_a, rows_b, (n if da is not None else 0), (n if db is not None else 0)
+    d = multiset_difference_counts(da, db)
+    return rows_a, rows_b, d["only_a"], d["only_b"]
+
+
 def compare_builds(spark: SparkSession, a: warehouse.Manifest,
                    b: warehouse.Manifest) -> DataFrame:
     """Row counts and multiset differences of two builds, table by table.
 
-    Fact rows are compared without the surrogate key and the month tag;
-    summary sums within a relative 1e-9.
+    Fact rows are compared without the surrogate key and the month tag, and
+    only for months the builds hold in different folders; summary sums
+    within a relative 1e-9.
     """
     out = []
     for table in warehouse.TABLES:
         ta, tb = warehouse.read_table(spark, a, table), warehouse.read_table(spark, b, table)
         if table == "fact_trip":
-            ta, tb = ta.drop("trip_key", "source_month"), tb.drop("trip_key", "source_month")
+            out.append(("fact_trip", *_compare_facts(spark, a, b)))
+            continue
         if table == "aggregate_trip_day_zone":
             only_a, only_b = _summary_only_counts(ta, tb)
             out.append((table, a.row_counts.get(table, ta.count()),

@@ -281,6 +281,59 @@ def verify_and_publish(spark: SparkSession, manifest: Manifest,
     return report, counts
 
 
+def verify_month_and_publish(spark: SparkSession, manifest: Manifest, month: str,
+                             strict: bool) -> tuple[DataFrame, DataFrame]:
+    """Check one newly loaded month plus the merged summary, then publish.
+
+    Month folders never change after they are checked, so a load re-checks
+    only what it wrote: the new month's fact against its raw row count, its
+    keys (unique within the month and inside the month's key range, which
+    keeps them apart from every other month), its orphans and lookups, and
+    its partial summary's grain and totals; then the merged summary's totals
+    against the sum of all months' partials. The work grows with the month,
+    not with the warehouse.
+    """
+    load = manifest.months[month]
+    fact = spark.read.parquet(month_dir(manifest.root, "fact_trip", month, load.load_id))
+    partial = spark.read.parquet(month_dir(manifest.root, "summary_partial", month,
+                                           load.load_id))
+    dim_zone = read_table(spark, manifest, "dim_zone")
+    dim_date = read_table(spark, manifest, "dim_date")
+    summary = read_table(spark, manifest, "aggregate_trip_day_zone")
+    measures = checks.check_measures(load.raw_rows, dim_zone, dim_date, fact, partial)
+    rows = checks.report_rows(measures)
+
+    base = month_key_base(month)
+    keys = fact.agg(F.min("trip_key").alias("lo"), F.max("trip_key").alias("hi")).first()
+    in_range = keys["lo"] is None or (keys["lo"] > base and keys["hi"] < base + 10**12)
+    rows.append(("trip_key_range", bool(in_range), False))
+
+    partials = read_table(spark, manifest, "summary_partial")
+    totals = partials.agg(F.sum("trip_count").alias("n"), F.sum("distance_count").alias("c"),
+                          F.sum("distance_sum").alias("s")).first()
+    merged = summary.agg(F.count(F.lit(1)).alias("rows"), F.sum("trip_count").alias("n"),
+                         F.sum("distance_count").alias("c"),
+                         F.sum("distance_sum").alias("s")).first()
+    same = (totals["n"] == merged["n"] and totals["c"] == merged["c"]
+            and checks.sums_close(totals["s"], merged["s"]))
+    rows.append(("merged_summary_totals", bool(same), False))
+
+    failed = [name for name, passed, null_only in rows if not passed and not null_only]
+    if strict and failed:
+        raise BuildError(f"build {manifest.build_id} not published; failed checks: {failed}")
+    manifest.row_counts = {
+        "dim_zone": measures["zone_rows"],
+        "dim_date": measures["date_rows"],
+        "fact_trip": sum(v.fact_rows for v in manifest.months.values()),
+        "aggregate_trip_day_zone": merged["rows"],
+    }
+    publish(spark, manifest)
+    report = spark.createDataFrame(rows, checks.REPORT_SCHEMA)
+    counts = spark.createDataFrame(
+        [(t, manifest.row_counts[t]) for t in TABLES], _COUNTS_SCHEMA)
+    return report, counts
+
+
 def rebuild_warehouse(spark: SparkSession, root: str, zone_path: str,
                       trip_files: Mapping[str, str | Sequence[str]],
                       strict: bool = False) -> DataFrame:
