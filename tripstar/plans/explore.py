@@ -166,3 +166,12 @@ def explore_raw_sources(trips: DataFrame, zones: DataFrame) -> DataFrame:
     for p in parts:
         out = out.unionByName(p)
     return out
+
+
+def trips_without_dropoff_time(trips: DataFrame) -> DataFrame:
+    """Raw trips with a NULL dropoff time, all columns unchanged.
+
+    These are the trips whose dropoff date key is NULL in the fact, and so the
+    orphans the dropoff-date check reports and accepts.
+    """
+    return trips.where(F.col("tpep_dropoff_datetime").isNull())

@@ -1,0 +1 @@
+SELECT * FROM trip_records

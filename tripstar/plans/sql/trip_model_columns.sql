@@ -1,0 +1,3 @@
+SELECT tpep_pickup_datetime, tpep_dropoff_datetime, PULocationID, DOLocationID,
+       passenger_count, trip_distance, fare_amount, total_amount
+FROM trip_records

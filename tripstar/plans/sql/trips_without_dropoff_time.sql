@@ -1,0 +1 @@
+SELECT * FROM trip_records WHERE tpep_dropoff_datetime IS NULL

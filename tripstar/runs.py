@@ -426,3 +426,18 @@ def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The control totals of a build over the loaded trip file."""
     s = _star(spark, data_dir)
     return checks.control_totals(s.trips.count(), s.dim_zone, s.dim_date, s.fact, s.summary)
+
+
+def raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loaded trip file as stored: every row and column, schema from the file."""
+    return _star(spark, data_dir).trips
+
+
+def trip_model_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight model columns of the loaded trip file, typed as the warehouse stores them."""
+    return sources.model_trips(_star(spark, data_dir).trips)
+
+
+def trips_without_dropoff_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw trips whose dropoff time is missing: the rows behind dropoff-date orphans."""
+    return explore.trips_without_dropoff_time(_star(spark, data_dir).trips)
