@@ -23,32 +23,43 @@ from pyspark.sql import functions as F
 # and a calendar one row per day; a million rows of either is tens of MB.
 BROADCAST_MAX_ROWS = 1_000_000
 
-_checked: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+# Row counts known without counting (frames generated with a known size), and
+# bounds already counted: both per frame object.
+_known_rows: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+_at_most: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+
+
+def record_rows(df: DataFrame, rows: int) -> DataFrame:
+    """Record that ``df`` has exactly ``rows`` rows (known from how it was built)."""
+    _known_rows[df] = rows
+    return df
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     """True when ``df`` has at most ``max_rows`` rows.
 
-    Counts at most ``max_rows + 1`` rows, and remembers the answer per frame.
+    Uses a recorded row count when there is one; otherwise counts at most
+    ``max_rows + 1`` rows once and remembers the answer for this frame.
     """
-    key = (max_rows,)
-    cached = _checked.get(df)
-    if cached is not None and key in cached:
-        return cached[key]
-    ok = df.limit(max_rows + 1).count() <= max_rows
-    _checked.setdefault(df, {})[key] = ok
-    return ok
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint if its size was checked to fit, else unchanged."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+    if df in _known_rows:
+        return _known_rows[df] <= max_rows
+    seen = _at_most.setdefault(df, {})
+    if max_rows not in seen:
+        seen[max_rows] = df.limit(max_rows + 1).count() <= max_rows
+    return seen[max_rows]
 
 
 def lookup(fact: DataFrame, dim: DataFrame, on: Column, how: str = "left",
-           max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join a large frame to a dimension, broadcasting the dimension when it fits."""
-    return fact.join(small_side(dim, max_rows), on, how)
+           small: bool | None = None) -> DataFrame:
+    """Join a large frame to a dimension, broadcasting the dimension when it fits.
+
+    ``small`` is the caller's size verdict for the dimension this frame was
+    derived from (by projection, filter or grouping, which never add rows);
+    without it the frame itself is checked.
+    """
+    if small is None:
+        small = fits_broadcast(dim)
+    return fact.join(F.broadcast(dim) if small else dim, on, how)
 
 
 def key_counts(dim: DataFrame, key: str, name: str, count_col: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripstar.functions import UNKNOWN_MONTH_LABEL, ratio, round2
-from tripstar.operators import lookup, top_k
+from tripstar.operators import fits_broadcast, lookup, top_k
 
 
 def _month_order(count_col: str, label_col: str) -> list[Column]:
@@ -39,8 +39,10 @@ def _fact_role_month(fact: DataFrame, dim_zone: DataFrame, dim_date: DataFrame,
                     F.count(measure).alias("_cnt")))
     zones = dim_zone.select(F.col("zone_key").alias("_zk"), F.col("Borough").alias(label))
     dates = dim_date.select(F.col("date_key").alias("_dk"), "year", "month")
-    joined = lookup(partial, zones, partial[zone_key] == zones["_zk"], "inner")
-    joined = lookup(joined, dates, joined[date_key] == dates["_dk"], "inner")
+    joined = lookup(partial, zones, partial[zone_key] == zones["_zk"], "inner",
+                    small=fits_broadcast(dim_zone))
+    joined = lookup(joined, dates, joined[date_key] == dates["_dk"], "inner",
+                    small=fits_broadcast(dim_date))
     return (joined.groupBy(label, "year", "month")
             .agg(F.sum("_n").cast("bigint").alias("trip_count"),
                  round2(ratio(F.sum("_sum"), F.sum("_cnt"))).alias(mean_name))
@@ -74,8 +76,10 @@ def _summary_month(summary: DataFrame, dim_zone: DataFrame, dim_date: DataFrame,
                    label_src: str, label: str) -> DataFrame:
     dates = dim_date.select(F.col("date_key").alias("_dk"), "year", "month")
     zones = dim_zone.select(F.col("zone_key").alias("_zk"), F.col(label_src).alias("_label"))
-    joined = lookup(summary, dates, summary["pickup_date_key"] == dates["_dk"], "left")
-    joined = lookup(joined, zones, joined["pickup_zone_key"] == zones["_zk"], "left")
+    joined = lookup(summary, dates, summary["pickup_date_key"] == dates["_dk"], "left",
+                    small=fits_broadcast(dim_date))
+    joined = lookup(joined, zones, joined["pickup_zone_key"] == zones["_zk"], "left",
+                    small=fits_broadcast(dim_zone))
     grouped = joined.groupBy("year", "month", "_label").agg(
         F.sum("trip_count").cast("bigint").alias("trip_count"),
         round2(ratio(F.sum("distance_sum"), F.sum("distance_count"))).alias("avg_distance"),

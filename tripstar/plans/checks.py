@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripstar.functions import round2
-from tripstar.operators import count_rows, key_counts, lookup
+from tripstar.operators import count_rows, fits_broadcast, key_counts, lookup
 
 # Each orphan role: (role name, fact key column, dimension, dimension key).
 ROLES = (
@@ -66,7 +66,7 @@ def _orphans(fact: DataFrame, fact_key: str, dim: DataFrame, dim_key: str,
              name: str) -> DataFrame:
     keys = dim.select(F.col(dim_key).alias("_k"))
     missing = lookup(fact.select(fact_key), keys, F.col(fact_key) == F.col("_k"),
-                     "left_anti")
+                     "left_anti", small=fits_broadcast(dim))
     return count_rows(missing, name)
 
 
@@ -103,11 +103,12 @@ def fact_profile(fact: DataFrame, dim_zone: DataFrame, dim_date: DataFrame) -> D
     """
     copies = {"zone": key_counts(dim_zone, "zone_key", "_k", "_copies"),
               "date": key_counts(dim_date, "date_key", "_k", "_copies")}
-    out = fact.select(*{c for _, c, _, _ in ROLES}, "trip_distance")
+    small = {"zone": fits_broadcast(dim_zone), "date": fits_broadcast(dim_date)}
+    out = fact.select(*sorted({c for _, c, _, _ in ROLES}), "trip_distance")
     for role, fact_key, dim, _ in ROLES:
         d = copies[dim].select(F.col("_k").alias(f"_{role}_k"),
                                F.col("_copies").alias(f"_{role}_copies"))
-        out = lookup(out, d, out[fact_key] == d[f"_{role}_k"], "left")
+        out = lookup(out, d, out[fact_key] == d[f"_{role}_k"], "left", small=small[dim])
     fanout: Column = F.lit(1).cast("bigint")
     aggs = [F.count(F.lit(1)).alias("fact_rows"),
             F.count("trip_distance").alias("distance_count"),
@@ -193,8 +194,10 @@ def _borough_month_side(measures: DataFrame, dim_zone: DataFrame, dim_date: Data
     dates = dim_date.select(F.col("date_key").alias("_dk"), "year", "month")
     zones = dim_zone.select(F.col("zone_key").alias("_zk"),
                             F.col("Borough").alias("pickup_borough"))
-    j = lookup(measures, dates, measures["pickup_date_key"] == dates["_dk"], "left")
-    j = lookup(j, zones, j["pickup_zone_key"] == zones["_zk"], "left")
+    j = lookup(measures, dates, measures["pickup_date_key"] == dates["_dk"], "left",
+               small=fits_broadcast(dim_date))
+    j = lookup(j, zones, j["pickup_zone_key"] == zones["_zk"], "left",
+               small=fits_broadcast(dim_zone))
     return j.groupBy("year", "month", "pickup_borough").agg(
         F.sum("trip_count").cast("bigint").alias(f"{prefix}_trip_count"),
         F.sum("distance_count").cast("bigint").alias(f"{prefix}_distance_count"),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstar.functions import UNKNOWN_DASHBOARD_LABEL, ratio
-from tripstar.operators import lookup, top_k
+from tripstar.operators import fits_broadcast, lookup, top_k
 
 
 def dashboard_base(summary: DataFrame, dim_zone: DataFrame, dim_date: DataFrame) -> DataFrame:
@@ -24,8 +24,10 @@ def dashboard_base(summary: DataFrame, dim_zone: DataFrame, dim_date: DataFrame)
     """
     dates = dim_date.select(F.col("date_key").alias("_dk"), F.col("date_day").alias("pickup_date"))
     zones = dim_zone.select(F.col("zone_key").alias("_zk"), "Borough", "Zone")
-    j = lookup(summary, dates, summary["pickup_date_key"] == dates["_dk"], "left")
-    j = lookup(j, zones, j["pickup_zone_key"] == zones["_zk"], "left")
+    j = lookup(summary, dates, summary["pickup_date_key"] == dates["_dk"], "left",
+               small=fits_broadcast(dim_date))
+    j = lookup(j, zones, j["pickup_zone_key"] == zones["_zk"], "left",
+               small=fits_broadcast(dim_zone))
     return j.select(
         "pickup_date",
         F.coalesce("Borough", F.lit(UNKNOWN_DASHBOARD_LABEL)).alias("borough"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripstar.functions import round2
-from tripstar.operators import count_rows, key_counts, lookup, top_k
+from tripstar.operators import count_rows, fits_broadcast, key_counts, lookup, top_k
 
 
 def raw_row_count(trips: DataFrame) -> DataFrame:
@@ -69,7 +69,8 @@ def top_zones_left(trips: DataFrame, zones: DataFrame, k: int = 20) -> DataFrame
     """
     counts = pickup_counts(trips)
     labels = _zone_labels(zones)
-    joined = lookup(counts, labels, counts["PULocationID"] == labels["_loc"], "left")
+    joined = lookup(counts, labels, counts["PULocationID"] == labels["_loc"], "left",
+                    small=fits_broadcast(zones))
     grouped = joined.groupBy("PULocationID", "Borough", "Zone").agg(
         F.sum("trip_count").cast("bigint").alias("trip_count"))
     return top_k(grouped, k, F.desc("trip_count"), F.asc_nulls_last("PULocationID"),
@@ -84,7 +85,8 @@ def top_zones_inner(trips: DataFrame, zones: DataFrame, k: int = 20) -> DataFram
     """
     counts = pickup_counts(trips)
     labels = _zone_labels(zones)
-    joined = lookup(counts, labels, counts["PULocationID"] == labels["_loc"], "inner")
+    joined = lookup(counts, labels, counts["PULocationID"] == labels["_loc"], "inner",
+                    small=fits_broadcast(zones))
     grouped = joined.groupBy("Borough", "Zone").agg(
         F.sum("trip_count").cast("bigint").alias("trip_count"))
     return top_k(grouped, k, F.desc("trip_count"),
@@ -95,7 +97,8 @@ def raw_unmatched_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """One row: trips whose pickup id is NULL or not in the zone list."""
     ids = zones.select(F.col("LocationID").alias("_loc"))
     missing = lookup(trips.select("PULocationID"), ids,
-                     F.col("PULocationID") == F.col("_loc"), "left_anti")
+                     F.col("PULocationID") == F.col("_loc"), "left_anti",
+                     small=fits_broadcast(zones))
     return count_rows(missing, "unmatched_count")
 
 
@@ -107,7 +110,8 @@ def raw_join_row_counts(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """
     mult = key_counts(zones, "LocationID", "_loc", "_copies")
     joined = lookup(trips.select("PULocationID"), mult,
-                    F.col("PULocationID") == F.col("_loc"), "left")
+                    F.col("PULocationID") == F.col("_loc"), "left",
+                    small=fits_broadcast(zones))
     return joined.agg(
         F.count(F.lit(1)).alias("rows_before"),
         F.sum(F.coalesce(F.col("_copies"), F.lit(1))).cast("bigint").alias("rows_after"),

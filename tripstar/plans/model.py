@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripstar.functions import date_key, strict_int, weekday_name
-from tripstar.operators import dense_keys, lookup
+from tripstar.operators import dense_keys, fits_broadcast, lookup, record_rows
 from tripstar.sources import (
     ROW_INDEX,
     SOURCE_FILE,
@@ -77,19 +77,19 @@ def calendar(spark: SparkSession, first: date | None, last: date | None) -> Data
     before any join uses it; empty when either bound is missing.
     """
     if first is None or last is None:
-        return spark.createDataFrame([], DIM_DATE_SCHEMA)
+        return record_rows(spark.createDataFrame([], DIM_DATE_SCHEMA), 0)
     n_days = (last - first).days + 1
     parts = max(1, min(64, n_days // 50_000))
     days = spark.range(0, n_days, 1, parts).select(
         F.date_add(F.lit(first), F.col("id").cast("int")).alias("date_day"))
-    return days.select(
+    return record_rows(days.select(
         date_key("date_day").alias("date_key"),
         F.col("date_day"),
         F.year("date_day").alias("year"),
         F.month("date_day").alias("month"),
         F.dayofmonth("date_day").alias("day"),
         weekday_name("date_day").alias("weekday"),
-    )
+    ), n_days)
 
 
 def build_dim_date(trips: DataFrame) -> DataFrame:
@@ -190,12 +190,13 @@ def trip_star_view(fact: DataFrame, dim_zone: DataFrame, dim_date: DataFrame) ->
     listed twice in a dimension multiplies the row, an unmatched or NULL key
     keeps it once with NULL attributes.
     """
+    zones_small, dates_small = fits_broadcast(dim_zone), fits_broadcast(dim_date)
     out = fact
     for role in ("pickup", "dropoff"):
         z = _role_zone(dim_zone, role)
-        out = lookup(out, z, out[f"{role}_zone_key"] == z[f"_{role}_zone_key"])
+        out = lookup(out, z, out[f"{role}_zone_key"] == z[f"_{role}_zone_key"], small=zones_small)
         d = _role_date(dim_date, role)
-        out = lookup(out, d, out[f"{role}_date_key"] == d[f"_{role}_date_key"])
+        out = lookup(out, d, out[f"{role}_date_key"] == d[f"_{role}_date_key"], small=dates_small)
     return out.select(
         "pickup_zone_key", "dropoff_zone_key", "passenger_count", "trip_distance",
         "fare_amount", "total_amount", "tpep_pickup_datetime", "tpep_dropoff_datetime",
