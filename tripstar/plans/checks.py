@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripstar.functions import round2
+from tripstar.plans.model import build_day_zone_aggregate
 from tripstar.operators import count_rows, fits_broadcast, key_counts, lookup
 
 # Each orphan role: (role name, fact key column, dimension, dimension key).
@@ -215,10 +216,9 @@ def reconcile_borough_month(fact: DataFrame, summary: DataFrame, dim_zone: DataF
     first reduced to per-(day, zone) partial sums, so the lookups never touch
     individual trips.
     """
-    fact_partial = fact.groupBy("pickup_date_key", "pickup_zone_key").agg(
-        F.count(F.lit(1)).alias("trip_count"),
-        F.count("trip_distance").alias("distance_count"),
-        F.sum("trip_distance").alias("distance_sum"))
+    # Same aggregation as the summary build, so that when the summary is derived
+    # from this very fact Spark computes the partial sums once and reuses them.
+    fact_partial = build_day_zone_aggregate(fact)
     a = _borough_month_side(summary, dim_zone, dim_date, "aggregate").alias("a")
     f = _borough_month_side(fact_partial, dim_zone, dim_date, "fact").alias("f")
     keys = ("year", "month", "pickup_borough")
