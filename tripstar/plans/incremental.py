@@ -164,9 +164,11 @@ def load_month(spark: SparkSession, root: str, batch_path: str | Sequence[str],
     """
     current = warehouse.latest_manifest(spark, root)
     first = batch_path if isinstance(batch_path, str) else batch_path[0]
-    check_sources(spark, {f"trips {month}": first})
+    counted = check_sources(spark, {f"trips {month}": first}).first()["row_count"]
+    single = isinstance(batch_path, str) or len(batch_path) == 1
     load_id = new_id()
-    loaded = warehouse.write_month_loads(spark, root, {month: batch_path}, load_id)
+    loaded = warehouse.write_month_loads(spark, root, {month: batch_path}, load_id,
+                                         {month: counted} if single else None)
     months = {**current.months, **loaded}
     dim_zone = spark.read.parquet(current.dim_zone)
     manifest = warehouse.assemble_build(spark, root, load_id, dim_zone, months)

@@ -186,40 +186,43 @@ def month_dir(root: str, table: str, month: str, load_id: str) -> str:
 
 
 def write_month_loads(spark: SparkSession, root: str,
-                      trip_files: Mapping[str, str | Sequence[str]],
-                      load_id: str) -> dict[str, MonthLoad]:
+                      trip_files: Mapping[str, str | Sequence[str]], load_id: str,
+                      raw_rows: Mapping[str, int] | None = None) -> dict[str, MonthLoad]:
     """Write the fact and partial summary of each monthly file under ``load_id``.
 
     Each month is written straight into its own folder, so no partitioned
     write has to sort rows by month. Keys are dense per month from that
     month's key base. The fact is written in one pass over the raw file; its
-    date bounds are observed during that write (a minimum and a maximum are
-    unaffected by retried tasks). The partial summary comes from one pass over
-    the stored fact, and the month's fact row count from it. Raw rows are
-    counted from the raw file on its own, so the build checks compare two
-    independent counts.
+    row count and date bounds are observed during that write (the observation
+    sits in the write's own stage, whose per-task metrics Spark applies once
+    per partition). The partial summary comes from one pass over the stored
+    fact. ``raw_rows`` are the raw files' row counts when the source check
+    already counted them; otherwise each file is counted on its own, so the
+    build checks always compare two independent counts.
     """
     loads = {}
     for month, paths in trip_files.items():
-        obs = Observation(f"bounds {month} {load_id}")
+        obs = Observation(f"load {month} {load_id}")
         fact = model.build_fact_trip(month_trips(spark, month, paths),
                                      key_base=month_key_base(month))
         fact_dir = month_dir(root, "fact_trip", month, load_id)
         (fact.drop("source_month")
          .observe(obs,
+                  F.count(F.lit(1)).alias("rows"),
                   F.min(F.least(F.to_date("tpep_pickup_datetime"),
                                 F.to_date("tpep_dropoff_datetime"))).alias("lo"),
                   F.max(F.greatest(F.to_date("tpep_pickup_datetime"),
                                    F.to_date("tpep_dropoff_datetime"))).alias("hi"))
          .write.mode("overwrite").parquet(fact_dir))
-        partial_dir = month_dir(root, "summary_partial", month, load_id)
-        write_table(model.build_day_zone_aggregate(spark.read.parquet(fact_dir)), partial_dir)
-        fact_rows = spark.read.parquet(partial_dir).agg(F.sum("trip_count")).first()[0]
-        bounds = obs.get
-        lo, hi = bounds.get("lo"), bounds.get("hi")
+        write_table(model.build_day_zone_aggregate(spark.read.parquet(fact_dir)),
+                    month_dir(root, "summary_partial", month, load_id))
+        seen = obs.get
+        lo, hi = seen.get("lo"), seen.get("hi")
+        raw = (raw_rows or {}).get(month)
         loads[month] = MonthLoad(
-            load_id=load_id, raw_rows=read_trips(spark, paths).count(),
-            fact_rows=int(fact_rows or 0),
+            load_id=load_id,
+            raw_rows=raw if raw is not None else read_trips(spark, paths).count(),
+            fact_rows=int(seen.get("rows") or 0),
             first_date=lo.isoformat() if lo else None,
             last_date=hi.isoformat() if hi else None)
     return loads
@@ -346,12 +349,15 @@ def rebuild_warehouse(spark: SparkSession, root: str, zone_path: str,
     Returns one row per published table with its row count. A rerun publishes
     a new build; nothing is appended to a previous one.
     """
-    check_sources(spark, {"zone_lookup": zone_path,
-                          **{f"trips {m}": p if isinstance(p, str) else p[0]
-                             for m, p in trip_files.items()}})
+    counted = check_sources(spark, {"zone_lookup": zone_path,
+                                    **{f"trips {m}": p if isinstance(p, str) else p[0]
+                                       for m, p in trip_files.items()}})
+    single = {m for m, p in trip_files.items() if isinstance(p, str) or len(p) == 1}
+    raw_rows = {r["source"][len("trips "):]: r["row_count"] for r in counted.collect()
+                if r["source"].startswith("trips ") and r["source"][len("trips "):] in single}
     build_id = new_id()
     dim_zone = model.build_dim_zone(read_source(spark, zone_path))
-    months = write_month_loads(spark, root, trip_files, build_id)
+    months = write_month_loads(spark, root, trip_files, build_id, raw_rows)
     manifest = assemble_build(spark, root, build_id, dim_zone, months)
     _, counts = verify_and_publish(spark, manifest, strict)
     return counts
