@@ -214,10 +214,14 @@ def profile_distance_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Builds the summary twice into the same table and counts it after each build."""
+    """Builds the summary twice into the same table and counts it after each build.
+
+    The table has its own folder, so the check never replaces files that the
+    summary build's result is still reading.
+    """
     s = _star(spark, data_dir)
     return warehouse.check_rerun(
-        s.summary, f"{tables_dir(spark, data_dir)}/aggregate_trip_day_zone")
+        s.summary, f"{tables_dir(spark, data_dir)}/rerun_check/aggregate_trip_day_zone")
 
 
 def reconcile_borough_month(spark: SparkSession, data_dir: str) -> DataFrame:
