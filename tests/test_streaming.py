@@ -8,6 +8,9 @@ checkpoint. Redeliveries straddle the runs.
 
 from __future__ import annotations
 
+import random
+from datetime import timedelta
+
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -107,3 +110,24 @@ def test_validation_reasons(spark):
 
 def test_read_day_zone_before_any_commit(spark, tmp_path):
     assert streaming.read_day_zone(spark, str(tmp_path)).count() == 0
+
+
+def test_hot_event_reduces_to_its_earliest_delivery(spark, sf0001):
+    # Deliveries made up for this test: event -1 takes a third of all rows,
+    # redelivered at shuffled times; two deliveries share its earliest instant.
+    rng = random.Random(5)
+    base = batch_valid(spark, f"{sf0001}/trip_events.parquet").limit(400)
+    rows = [r.asDict() for r in base.collect()]
+    hot = dict(rows[0], event_id=-1, trip_distance=1.25)
+    times = [hot["received_at"].replace(microsecond=0) + timedelta(seconds=rng.randint(0, 10_000))
+             for _ in range(200)]
+    first = min(times)
+    deliveries = [dict(hot, received_at=t) for t in times]
+    deliveries.append(dict(hot, received_at=first, trip_distance=None))
+    events = spark.createDataFrame(rows + deliveries, base.schema).repartition(4)
+    got = streaming.earliest_per_batch(events).where("event_id = -1").collect()
+    assert len(got) == 1
+    assert (got[0]["received_at"], got[0]["trip_distance"]) == (first, 1.25)
+    reduced = streaming.earliest_per_batch(events)
+    want = streaming.earliest_deliveries(events).select(*reduced.columns)
+    assert_same_rows(reduced.collect(), want.collect())

@@ -163,12 +163,14 @@ def delivery_order(columns: list[str]) -> list[str]:
 def earliest_per_batch(valid_events: DataFrame) -> DataFrame:
     """Within each micro-batch, keep each event's earliest delivery.
 
-    The deliveries are hash-partitioned by ``event_id`` and each partition is
-    reduced with vectorised Arrow sorts: every Arrow batch is first cut down
-    to one row per event, then the reduced batches are merged the same way.
-    Memory is bounded by the distinct events of a partition, so a heavily
-    redelivered event costs no more than any other. The function is defined
-    here so that it travels to the executors by value.
+    A partition is reduced with vectorised Arrow sorts: every Arrow batch is
+    cut down to one row per event, then the reduced batches are merged the
+    same way. This runs twice: on the incoming partitions, so that the shuffle
+    by ``event_id`` carries at most one row per event and input partition
+    however often an event was redelivered, and again after the shuffle,
+    where all rows of an event meet. Memory is bounded by the distinct events
+    of a partition. The function is defined here so that it travels to the
+    executors by value.
     """
     order = delivery_order(valid_events.columns)
     sort_keys = [("event_id", "ascending")] + [(c, "ascending") for c in order]
@@ -189,8 +191,10 @@ def earliest_per_batch(valid_events: DataFrame) -> DataFrame:
 
     spark = valid_events.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return (valid_events.repartition(partitions, "event_id")
-            .mapInArrow(reduce_partition, valid_events.schema))
+    schema = valid_events.schema
+    return (valid_events.mapInArrow(reduce_partition, schema)
+            .repartition(partitions, "event_id")
+            .mapInArrow(reduce_partition, schema))
 
 
 def dedup_events(valid_events: DataFrame) -> DataFrame:
