@@ -128,3 +128,19 @@ def test_preview_is_a_sub_multiset(spark, odd_dir):
     rows = preview.collect()
     assert len(rows) == 10
     assert preview.exceptAll(table).count() == 0
+
+
+def test_batch_overlap_with_hot_repeated_row(spark):
+    from datetime import datetime
+
+    from tests.test_edge_fixture import TRIP_SCHEMA
+    # Trips made up for this test: row a repeats 60 times in the new file (a
+    # third of it), row n has NULLs that must equal NULLs, row b is new only.
+    t = datetime(2026, 3, 31, 23, 0)
+    a = (t, t, 1, 2, 1, 2.0, 10.0, 12.0)
+    n = (t, None, None, 2, None, None, 5.0, 6.0)
+    b = (t, t, 3, 4, 1, 1.0, 7.0, 8.0)
+    loaded = spark.createDataFrame([a, a, n, (t, t, 9, 9, 1, 1.0, 1.0, 1.0)], TRIP_SCHEMA)
+    new = spark.createDataFrame([a] * 60 + [n] * 3 + [b] * 117, TRIP_SCHEMA).repartition(5)
+    got = Counter(tuple(r) for r in incremental.batch_overlap(new, loaded).collect())
+    assert got == {a: 60, n: 3}

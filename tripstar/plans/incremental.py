@@ -134,14 +134,22 @@ def batch_overlap(new: DataFrame, loaded: DataFrame) -> DataFrame:
 
     NULL equals NULL and values compare exactly. A repeated new row appears as
     often as it occurs; a new row matching several loaded rows appears once.
-    The loaded side is reduced to its distinct model rows first (partial
-    aggregation collapses repeats before the shuffle), then a left semi join
-    keeps the new rows; adaptive execution splits a skewed key's partition.
+
+    Both files are first reduced to their distinct model rows (partial
+    aggregation collapses repeats before any shuffle), so the join that finds
+    the matches has no hot key however often a row repeats. The matched rows,
+    usually few, then pick out the new file's rows with their repeats; once
+    their real size is known, adaptive execution broadcasts them.
     """
     n = model_trips(new).select(*MODEL_NAMES)
     seen = model_trips(loaded).select(*[F.col(c).alias(f"_l_{c}") for c in MODEL_NAMES]).distinct()
-    cond = null_safe_on([n[c] for c in MODEL_NAMES], [seen[f"_l_{c}"] for c in MODEL_NAMES])
-    return n.join(seen, cond, "left_semi")
+    distinct_new = n.distinct()
+    matched = distinct_new.join(
+        seen, null_safe_on([distinct_new[c] for c in MODEL_NAMES],
+                           [seen[f"_l_{c}"] for c in MODEL_NAMES]), "left_semi")
+    hits = matched.select(*[F.col(c).alias(f"_m_{c}") for c in MODEL_NAMES])
+    return n.join(hits, null_safe_on([n[c] for c in MODEL_NAMES],
+                                     [hits[f"_m_{c}"] for c in MODEL_NAMES]), "left_semi")
 
 
 def merge_summary_partials(*summaries: DataFrame) -> DataFrame:
