@@ -123,9 +123,6 @@ def fact_profile(fact: DataFrame, dim_zone: DataFrame, dim_date: DataFrame) -> D
     return out.agg(*aggs)
 
 
-_BREAKDOWN_SCHEMA = "role string, orphan_rows bigint, null_key_rows bigint, unknown_key_rows bigint"
-
-
 def orphan_breakdown(fact: DataFrame, dim_zone: DataFrame, dim_date: DataFrame) -> DataFrame:
     """All four orphan checks in one pass, split into NULL-key and unknown-key orphans.
 

@@ -25,11 +25,6 @@ from tripstar.sources import (
     model_trips,
 )
 
-FACT_COLUMNS = (
-    "trip_key", "pickup_zone_key", "dropoff_zone_key", "pickup_date_key",
-    "dropoff_date_key", "passenger_count", "trip_distance", "fare_amount",
-    "total_amount", "tpep_pickup_datetime", "tpep_dropoff_datetime",
-)
 SUMMARY_KEYS = ("pickup_date_key", "pickup_zone_key")
 SUMMARY_COLUMNS = SUMMARY_KEYS + ("trip_count", "distance_sum", "distance_count")
 

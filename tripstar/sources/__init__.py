@@ -27,9 +27,6 @@ TRIP_MODEL_COLUMNS: tuple[tuple[str, str], ...] = (
     ("total_amount", "double"),
 )
 
-# The zone list's columns.
-ZONE_COLUMNS: tuple[str, ...] = ("LocationID", "Borough", "Zone", "service_zone")
-
 # Columns added by :func:`read_trips` when positions are requested.
 SOURCE_FILE = "source_file"
 SOURCE_PATH = "source_path"

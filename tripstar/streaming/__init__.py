@@ -20,8 +20,8 @@ keyed by the batch id and overwritten on replay, which makes them exactly-once.
 
 Deduplication must hold however late a redelivery arrives, so the set of seen
 event ids is state without expiry; it grows with the number of distinct events.
-Use the RocksDB state store (see :data:`STREAM_CONF`) so that state lives on
-executor disks and in the checkpoint rather than in memory.
+Use the RocksDB state store (set in :data:`tripstar.session.BATCH_CONF`) so
+that state lives on executor disks and in the checkpoint rather than in memory.
 """
 
 from __future__ import annotations
@@ -38,12 +38,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripstar.functions import date_key
 
-# Session settings for the streaming jobs: state on local disk via RocksDB.
-STREAM_CONF = {
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-}
-
 # Validation rules, in the order they are tested; the first failure is the reason.
 REASONS = ("missing_pickup_time", "missing_pickup_zone", "pickup_after_receipt")
 
