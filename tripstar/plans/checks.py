@@ -252,19 +252,26 @@ def check_measures(raw_rows: int, dim_zone: DataFrame, dim_date: DataFrame,
                    fact: DataFrame, summary: DataFrame) -> dict:
     """Every measure the build checks need, as plain values.
 
-    Six small jobs: one per dimension, the trip-key uniqueness shuffle, one
+    Five small jobs: one per dimension, the trip-key uniqueness shuffle, one
     scan of the fact for everything else on the fact side (:func:`fact_profile`),
-    and two over the summary. Only one-row results reach the driver.
+    and one over the summary, grouped by its grain once for both the
+    duplicate-grain count and the totals. Only one-row results reach the
+    driver.
     """
     zk = check_zone_keys(dim_zone).first()
     dk = check_date_keys(dim_date).first()
     tk = check_trip_keys(fact).first()
     prof = fact_profile(fact, dim_zone, dim_date).first().asDict()
-    grain = check_aggregate_grain(summary).first()["duplicate_groups"]
-    st = summary.agg(F.count(F.lit(1)).alias("summary_rows"),
-                     F.sum("trip_count").cast("bigint").alias("aggregate_trip_count"),
-                     F.sum("distance_count").cast("bigint").alias("aggregate_distance_count"),
-                     F.sum("distance_sum").alias("aggregate_distance_sum")).first()
+    per_grain = summary.groupBy("pickup_date_key", "pickup_zone_key").agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum("trip_count").alias("_trips"),
+        F.sum("distance_count").alias("_dist_n"), F.sum("distance_sum").alias("_dist"))
+    st = per_grain.agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).alias("summary_rows"),
+        F.count_if(F.col("_rows") > 1).alias("duplicate_groups"),
+        F.sum("_trips").cast("bigint").alias("aggregate_trip_count"),
+        F.sum("_dist_n").cast("bigint").alias("aggregate_distance_count"),
+        F.sum("_dist").alias("aggregate_distance_sum")).first()
+    grain = st["duplicate_groups"]
     return {
         "raw_rows": raw_rows,
         "zone_rows": zk["zone_rows"], "distinct_zone_keys": zk["distinct_zone_keys"],

@@ -153,25 +153,34 @@ _CHECK_SCHEMA = T.StructType([
 ])
 
 
+def _diagnose(spark: SparkSession, name: str, path: str, err: Exception | None) -> SourceError:
+    """Name what is wrong with a source that could not be read or has no rows."""
+    n_files, total = _listing(spark, name, path)
+    if n_files == 0:
+        return SourceError(f"source {name!r} is missing: no files at {path}")
+    if total == 0:
+        return SourceError(f"source {name!r} is zero bytes long: {path}")
+    if err is not None:
+        return SourceError(f"source {name!r} is unreadable: {path}: {err}")
+    return SourceError(f"source {name!r} has no rows: {path}")
+
+
 def check_sources(spark: SparkSession, sources: Mapping[str, str]) -> DataFrame:
     """Confirm each named source exists, has bytes and has rows.
 
     Returns one row per source with its row count. Raises :class:`SourceError`
-    naming the first source that is missing, zero bytes long or has no rows,
-    so a build that calls this first never starts on a bad input.
+    naming the first source that is missing, zero bytes long, unreadable or
+    without rows, so a build that calls this first never starts on a bad
+    input. A readable source costs one count (Parquet answers it from file
+    footers); the file listing is consulted only to explain a failure.
     """
     counts = []
     for name, path in sources.items():
-        n_files, total = _listing(spark, name, path)
-        if n_files == 0:
-            raise SourceError(f"source {name!r} is missing: no files at {path}")
-        if total == 0:
-            raise SourceError(f"source {name!r} is zero bytes long: {path}")
         try:
             n = read_source(spark, path).count()
-        except AnalysisException as err:
-            raise SourceError(f"source {name!r} is unreadable: {path}") from err
+        except Exception as err:
+            raise _diagnose(spark, name, path, err) from err
         if n == 0:
-            raise SourceError(f"source {name!r} has no rows: {path}")
+            raise _diagnose(spark, name, path, None)
         counts.append((name, n))
     return spark.createDataFrame(counts, _CHECK_SCHEMA)
