@@ -144,3 +144,19 @@ def test_batch_overlap_with_hot_repeated_row(spark):
     new = spark.createDataFrame([a] * 60 + [n] * 3 + [b] * 117, TRIP_SCHEMA).repartition(5)
     got = Counter(tuple(r) for r in incremental.batch_overlap(new, loaded).collect())
     assert got == {a: 60, n: 3}
+
+
+def test_exploration_report_agrees_with_the_jobs(spark, odd_dir):
+    report = {(r["section"], r["item"]): r["value"]
+              for r in runs.explore_raw_sources(spark, odd_dir).collect()}
+    assert report[("trip_rows", "trip_count")] == str(runs.raw_row_count(spark, odd_dir).first()[0])
+    tr = runs.pickup_time_range(spark, odd_dir).first()
+    assert report[("pickup_time_range", "first_pickup")] == str(tr["first_pickup"])
+    assert report[("distinct_pickup_locations", "location_count")] == str(
+        runs.distinct_pickup_locations(spark, odd_dir).first()[0])
+    assert report[("unmatched_pickup_ids", "unmatched_count")] == str(
+        runs.raw_unmatched_zones(spark, odd_dir).first()[0])
+    jc = runs.raw_join_row_counts(spark, odd_dir).first()
+    assert report[("join_row_counts", "rows_after")] == str(jc["rows_after"])
+    top = runs.top_pickup_locations_distance(spark, odd_dir).collect()
+    assert sum(1 for k in report if k[0] == "top_pickup_locations") == len(top)

@@ -118,6 +118,30 @@ def raw_join_row_counts(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def raw_profile(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Every one-row exploration figure from a single scan of the trips.
+
+    Columns: ``trip_count``, ``first_pickup``, ``last_pickup``,
+    ``location_count``, ``unmatched_count``, ``rows_before`` and
+    ``rows_after``. The zone list is reduced to (id, copies), checked for size
+    and broadcast, so unmatched ids and the left lookup's row count come from
+    the same pass as the counts and the time range.
+    """
+    mult = key_counts(zones, "LocationID", "_loc", "_copies")
+    joined = lookup(trips.select("PULocationID", "tpep_pickup_datetime"), mult,
+                    F.col("PULocationID") == F.col("_loc"), "left",
+                    small=fits_broadcast(zones))
+    return joined.agg(
+        F.count(F.lit(1)).alias("trip_count"),
+        F.min("tpep_pickup_datetime").alias("first_pickup"),
+        F.max("tpep_pickup_datetime").alias("last_pickup"),
+        F.count_distinct("PULocationID").alias("location_count"),
+        F.count_if(F.col("_copies").isNull()).alias("unmatched_count"),
+        F.count(F.lit(1)).alias("rows_before"),
+        F.sum(F.coalesce(F.col("_copies"), F.lit(1))).cast("bigint").alias("rows_after"),
+    )
+
+
 _REPORT_SCHEMA = T.StructType([
     T.StructField("section", T.StringType(), False),
     T.StructField("item", T.StringType(), True),
@@ -125,24 +149,35 @@ _REPORT_SCHEMA = T.StructType([
 ])
 
 
-def _as_report(df: DataFrame, section: str, items: dict[str, str]) -> DataFrame:
-    """Unpivot named columns of a result into (section, item, value) rows."""
-    pairs = [F.struct(F.lit(item).alias("item"), F.col(c).cast("string").alias("value"))
-             for item, c in items.items()]
-    return df.select(F.lit(section).alias("section"),
-                     F.explode(F.array(*pairs)).alias("_p")).select(
-        "section", "_p.item", "_p.value")
-
-
 def explore_raw_sources(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """The whole exploration run as one long report: (section, item, value).
 
     Sections: row counts, pickup time range, distinct pickup ids, the busiest
     ids with mean distance, unmatched ids, join fan-out, and the schemas of
-    both sources. Every figure comes from the jobs above; the report stacks
-    them as text so one table holds the run.
+    both sources, stacked as text so one table holds the run. The trips are
+    scanned twice: once for every one-row figure (:func:`raw_profile`, whose
+    single row is computed once) and once for the busiest ids.
     """
     spark = trips.sparkSession
+    p = raw_profile(trips, zones).first()
+    zone_count = zones.count()
+
+    def text(v) -> str | None:
+        return None if v is None else str(v)
+
+    lines = [
+        ("trip_rows", "trip_count", text(p["trip_count"])),
+        ("zone_rows", "zone_count", text(zone_count)),
+        ("pickup_time_range", "first_pickup", text(p["first_pickup"])),
+        ("pickup_time_range", "last_pickup", text(p["last_pickup"])),
+        ("distinct_pickup_locations", "location_count", text(p["location_count"])),
+        ("unmatched_pickup_ids", "unmatched_count", text(p["unmatched_count"])),
+        ("join_row_counts", "rows_before", text(p["rows_before"])),
+        ("join_row_counts", "rows_after", text(p["rows_after"])),
+    ]
+    lines += [(f"schema_{name}", f.name, f.dataType.simpleString())
+              for name, df in (("trips", trips), ("zones", zones))
+              for f in df.schema.fields]
     busiest = top_pickup_locations_distance(trips).select(
         F.lit("top_pickup_locations").alias("section"),
         F.col("PULocationID").cast("string").alias("item"),
@@ -150,32 +185,4 @@ def explore_raw_sources(trips: DataFrame, zones: DataFrame) -> DataFrame:
                     F.lit("avg_distance"),
                     F.coalesce(F.col("avg_distance").cast("string"), F.lit("NULL"))
                     ).alias("value"))
-    parts = [
-        _as_report(raw_row_count(trips), "trip_rows", {"trip_count": "trip_count"}),
-        _as_report(count_rows(zones, "n"), "zone_rows", {"zone_count": "n"}),
-        _as_report(pickup_time_range(trips), "pickup_time_range",
-                   {"first_pickup": "first_pickup", "last_pickup": "last_pickup"}),
-        _as_report(distinct_pickup_locations(trips), "distinct_pickup_locations",
-                   {"location_count": "location_count"}),
-        busiest,
-        _as_report(raw_unmatched_zones(trips, zones), "unmatched_pickup_ids",
-                   {"unmatched_count": "unmatched_count"}),
-        _as_report(raw_join_row_counts(trips, zones), "join_row_counts",
-                   {"rows_before": "rows_before", "rows_after": "rows_after"}),
-    ]
-    schema_rows = [(f"schema_{name}", f.name, f.dataType.simpleString())
-                   for name, df in (("trips", trips), ("zones", zones))
-                   for f in df.schema.fields]
-    out = spark.createDataFrame(schema_rows, _REPORT_SCHEMA)
-    for p in parts:
-        out = out.unionByName(p)
-    return out
-
-
-def trips_without_dropoff_time(trips: DataFrame) -> DataFrame:
-    """Raw trips with a NULL dropoff time, all columns unchanged.
-
-    These are the trips whose dropoff date key is NULL in the fact, and so the
-    orphans the dropoff-date check reports and accepts.
-    """
-    return trips.where(F.col("tpep_dropoff_datetime").isNull())
+    return spark.createDataFrame(lines, _REPORT_SCHEMA).unionByName(busiest)
