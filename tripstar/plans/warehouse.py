@@ -157,6 +157,19 @@ def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
     return read_table(spark, latest_manifest(spark, root), table)
 
 
+def register_views(spark: SparkSession, root: str) -> Manifest:
+    """Register the newest published build's tables as temporary views.
+
+    ``dim_zone``, ``dim_date``, ``fact_trip`` and ``aggregate_trip_day_zone``
+    then answer ad hoc ``spark.sql`` queries; all four come from the same
+    build, resolved once. Returns that build's manifest.
+    """
+    manifest = latest_manifest(spark, root)
+    for table in TABLES:
+        read_table(spark, manifest, table).createOrReplaceTempView(table)
+    return manifest
+
+
 def month_trips(spark: SparkSession, month: str, paths: str | Sequence[str]) -> DataFrame:
     """Raw trips of one monthly file with positions and its ``source_month``.
 
