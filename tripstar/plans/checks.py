@@ -252,14 +252,23 @@ def check_measures(raw_rows: int, dim_zone: DataFrame, dim_date: DataFrame,
                    fact: DataFrame, summary: DataFrame) -> dict:
     """Every measure the build checks need, as plain values.
 
-    Five small jobs: one per dimension, the trip-key uniqueness shuffle, one
-    scan of the fact for everything else on the fact side (:func:`fact_profile`),
-    and one over the summary, grouped by its grain once for both the
+    Four small jobs: one over both dimensions, the trip-key uniqueness
+    shuffle, one scan of the fact for everything else on the fact side
+    (:func:`fact_profile`), and one over the summary, grouped by its grain once for both the
     duplicate-grain count and the totals. Only one-row results reach the
     driver.
     """
-    zk = check_zone_keys(dim_zone).first()
-    dk = check_date_keys(dim_date).first()
+    keys = (dim_zone.select(F.lit("zone").alias("_dim"), F.col("zone_key").alias("_key"),
+                            F.lit(None).cast("date").alias("_day"))
+            .unionByName(dim_date.select(F.lit("date").alias("_dim"),
+                                         F.col("date_key").alias("_key"),
+                                         F.col("date_day").alias("_day"))))
+    dims = {r["_dim"]: r for r in keys.groupBy("_dim").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("_key").alias("keys")).collect()}
+    zk = {"zone_rows": dims["zone"]["rows"] if "zone" in dims else 0,
+          "distinct_zone_keys": dims["zone"]["keys"] if "zone" in dims else 0}
+    dk = {"date_rows": dims["date"]["rows"] if "date" in dims else 0,
+          "distinct_date_keys": dims["date"]["keys"] if "date" in dims else 0}
     tk = check_trip_keys(fact).first()
     prof = fact_profile(fact, dim_zone, dim_date).first().asDict()
     per_grain = summary.groupBy("pickup_date_key", "pickup_zone_key").agg(
