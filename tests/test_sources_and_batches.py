@@ -160,3 +160,20 @@ def test_exploration_report_agrees_with_the_jobs(spark, odd_dir):
     assert report[("join_row_counts", "rows_after")] == str(jc["rows_after"])
     top = runs.top_pickup_locations_distance(spark, odd_dir).collect()
     assert sum(1 for k in report if k[0] == "top_pickup_locations") == len(top)
+
+
+def test_dense_keys_and_their_fallback(spark, sf0001, sf001):
+    from tripstar.operators import dense_keys
+
+    # Two files with the same name in different folders: numbered by full path.
+    trips = model.model_trips(sources.read_trips(
+        spark, [f"{sf0001}/trip_records.parquet", f"{sf001}/trip_records.parquet"],
+        with_position=True))
+    n = trips.count()
+    dense = dense_keys(trips, "k", sources.SOURCE_PATH, sources.ROW_INDEX, key_base=100)
+    r = dense.agg(F.min("k"), F.max("k"), F.count_distinct("k")).first()
+    assert tuple(r) == (101, 100 + n, n)
+    # More files than the offset table may hold: keys stay unique, not dense.
+    sparse = dense_keys(trips, "k", sources.SOURCE_PATH, sources.ROW_INDEX, max_files=1)
+    r = sparse.agg(F.count_distinct("k"), F.count_if(F.col("k").isNull())).first()
+    assert tuple(r) == (n, 0)
