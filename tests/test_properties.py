@@ -113,3 +113,19 @@ def test_partitioning_changes_nothing(spark, trips):
     cols = ["pickup_date_key", "pickup_zone_key", "trip_count", "distance_count"]
     assert one.select(*cols).exceptAll(many.select(*cols)).count() == 0
     assert many.select(*cols).exceptAll(one.select(*cols)).count() == 0
+
+
+@SETTINGS
+@given(first=st.lists(trip, min_size=0, max_size=15), second=st.lists(trip, min_size=0, max_size=15))
+def test_merged_summaries_equal_the_summary_of_all_rows(spark, first, second):
+    def summary(rows):
+        t, _ = frames(spark, rows, [(1, "North")])
+        return model.build_day_zone_aggregate(model.build_fact_trip(t, keyed=False))
+
+    merged = model.merge_summaries(summary(first), summary(second))
+    whole = summary(first + second).select(*merged.columns)
+    got = {(r[0], r[1]): (r[2], None if r[3] is None else round(r[3], 6), r[4])
+           for r in merged.collect()}
+    want = {(r[0], r[1]): (r[2], None if r[3] is None else round(r[3], 6), r[4])
+            for r in whole.collect()}
+    assert got == want
