@@ -71,45 +71,55 @@ def explore_raw_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the loaded trip file, every row counted."""
     return explore.raw_row_count(_star(spark, data_dir).trips)
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Any ten unchanged rows of the loaded trip file."""
     return explore.preview_rows(_star(spark, data_dir).trips)
 
 
 def pickup_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earliest and latest pickup time in the loaded trip file."""
     return explore.pickup_time_range(_star(spark, data_dir).trips)
 
 
 def distinct_pickup_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of distinct pickup zone ids in the loaded trip file."""
     return explore.distinct_pickup_locations(_star(spark, data_dir).trips)
 
 
 def top_pickup_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten pickup zone ids with the most trips."""
     return explore.top_pickup_locations(_star(spark, data_dir).trips)
 
 
 def top_pickup_locations_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten busiest pickup zone ids with their mean distance."""
     return explore.top_pickup_locations_distance(_star(spark, data_dir).trips)
 
 
 def top_zones_left(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty busiest (pickup id, borough, zone) groups, unlisted ids kept."""
     s = _star(spark, data_dir)
     return explore.top_zones_left(s.trips, s.zones)
 
 
 def top_zones_inner(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty busiest (borough, zone) groups over trips with a listed pickup id."""
     s = _star(spark, data_dir)
     return explore.top_zones_inner(s.trips, s.zones)
 
 
 def raw_unmatched_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips whose pickup zone id is NULL or not in the zone list."""
     s = _star(spark, data_dir)
     return explore.raw_unmatched_zones(s.trips, s.zones)
 
 
 def raw_join_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip rows before and after looking up the pickup zone."""
     s = _star(spark, data_dir)
     return explore.raw_join_row_counts(s.trips, s.zones)
 
@@ -117,27 +127,32 @@ def raw_join_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # Building the star schema (each build replaces its table).
 
 def build_dim_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the zone dimension, replacing the previous one."""
     s = _star(spark, data_dir)
     return _write_and_read(s.dim_zone, f"{tables_dir(spark, data_dir)}/dim_zone")
 
 
 def build_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the gap-free calendar, replacing the previous one."""
     s = _star(spark, data_dir)
     return _write_and_read(s.dim_date, f"{tables_dir(spark, data_dir)}/dim_date")
 
 
 def build_fact_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the trip fact with surrogate keys, replacing the previous one."""
     s = _star(spark, data_dir)
     return _write_and_read(s.fact, f"{tables_dir(spark, data_dir)}/fact_trip")
 
 
 def build_day_zone_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the day-by-zone summary, replacing the previous one."""
     s = _star(spark, data_dir)
     return _write_and_read(s.summary,
                            f"{tables_dir(spark, data_dir)}/aggregate_trip_day_zone")
 
 
 def trip_star_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fact row with zone labels and dates for pickup and dropoff."""
     s = _star(spark, data_dir)
     return model.trip_star_view(s.fact_measures, s.dim_zone, s.dim_date)
 
@@ -154,62 +169,75 @@ def stable_trip_key(spark: SparkSession, data_dir: str) -> DataFrame:
 # Checks.
 
 def check_zone_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zone dimension rows against distinct zone keys."""
     return checks.check_zone_keys(_star(spark, data_dir).dim_zone)
 
 
 def check_date_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar rows against distinct date keys, with its first and last day."""
     return checks.check_date_keys(_star(spark, data_dir).dim_date)
 
 
 def check_trip_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows against distinct trip keys."""
     return checks.check_trip_keys(_star(spark, data_dir).fact)
 
 
 def check_raw_vs_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw trip rows against fact rows."""
     s = _star(spark, data_dir)
     return checks.check_raw_vs_fact(s.trips, s.fact)
 
 
 def check_pickup_zone_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows whose pickup zone is NULL or not listed."""
     s = _star(spark, data_dir)
     return checks.check_pickup_zone_orphans(s.fact_measures, s.dim_zone)
 
 
 def check_dropoff_zone_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows whose dropoff zone is NULL or not listed."""
     s = _star(spark, data_dir)
     return checks.check_dropoff_zone_orphans(s.fact_measures, s.dim_zone)
 
 
 def check_pickup_date_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows whose pickup date is NULL or not in the calendar."""
     s = _star(spark, data_dir)
     return checks.check_pickup_date_orphans(s.fact_measures, s.dim_date)
 
 
 def check_dropoff_date_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows whose dropoff date is NULL or not in the calendar."""
     s = _star(spark, data_dir)
     return checks.check_dropoff_date_orphans(s.fact_measures, s.dim_date)
 
 
 def orphan_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All four orphan counts, split into NULL-key and unknown-key orphans."""
     s = _star(spark, data_dir)
     return checks.orphan_breakdown(s.fact_measures, s.dim_zone, s.dim_date)
 
 
 def check_join_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows against rows after looking up both zones and both dates."""
     s = _star(spark, data_dir)
     return checks.check_join_fanout(s.fact_measures, s.dim_zone, s.dim_date)
 
 
 def check_aggregate_grain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day-by-zone pairs held by more than one summary row."""
     return checks.check_aggregate_grain(_star(spark, data_dir).summary)
 
 
 def check_aggregate_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip count, distance count and distance sum of fact and summary."""
     s = _star(spark, data_dir)
     return checks.check_aggregate_totals(s.fact_measures, s.summary)
 
 
 def profile_distance_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows with a distance, a NULL distance and a zero distance."""
     return checks.profile_distance_nulls(_star(spark, data_dir).fact_measures)
 
 
@@ -225,11 +253,13 @@ def check_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_borough_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary and fact measures side by side per year, month and borough."""
     s = _star(spark, data_dir)
     return checks.reconcile_borough_month(s.fact_measures, s.summary, s.dim_zone, s.dim_date)
 
 
 def build_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One pass or fail line per build check."""
     s = _star(spark, data_dir)
     return checks.build_check_report(s.trips.count(), s.dim_zone, s.dim_date, s.fact, s.summary)
 
@@ -237,21 +267,25 @@ def build_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reports.
 
 def pickup_borough_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and mean distance per pickup borough and month, from the fact."""
     s = _star(spark, data_dir)
     return analyses.pickup_borough_month(s.fact_measures, s.dim_zone, s.dim_date)
 
 
 def dropoff_borough_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and mean total amount per dropoff borough and month, from the fact."""
     s = _star(spark, data_dir)
     return analyses.dropoff_borough_month(s.fact_measures, s.dim_zone, s.dim_date)
 
 
 def summary_borough_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and mean distance per month and pickup borough, from the summary."""
     s = _star(spark, data_dir)
     return analyses.summary_borough_month(s.summary, s.dim_zone, s.dim_date)
 
 
 def summary_zone_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first twenty rows of trips per month and zone name, from the summary."""
     s = _star(spark, data_dir)
     return analyses.summary_zone_month(s.summary, s.dim_zone, s.dim_date)
 
@@ -264,22 +298,27 @@ def _base(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_base(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary rows with pickup date and readable labels, for the dashboard."""
     return _base(spark, data_dir)
 
 
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total trips and the distance-weighted mean distance."""
     return dashboard.dashboard_kpis(_base(spark, data_dir))
 
 
 def trips_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per pickup date."""
     return dashboard.trips_per_day(_base(spark, data_dir))
 
 
 def trips_per_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per pickup borough label."""
     return dashboard.trips_per_borough(_base(spark, data_dir))
 
 
 def top_pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty busiest pickup zone names."""
     return dashboard.top_pickup_zones(_base(spark, data_dir))
 
 
@@ -328,16 +367,19 @@ def validate_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_schema_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Column-by-column schema comparison of the incoming file with the loaded one."""
     s = _star(spark, data_dir)
     return incremental.batch_schema_diff(_incoming(spark, data_dir), s.trips)
 
 
 def batch_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the incoming file already delivered in the loaded file."""
     s = _star(spark, data_dir)
     return incremental.batch_overlap(_incoming(spark, data_dir), s.trips)
 
 
 def quarantine_out_of_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the incoming file with a missing or out-of-month pickup."""
     return incremental.quarantine_out_of_month(_incoming(spark, data_dir), INCOMING_MONTH)
 
 
