@@ -147,3 +147,19 @@ def test_published_tables_answer_sql(spark, sf0001, scratch):
     assert_same_rows(by_sql.collect(), by_job.collect(), digits=2)
     n = spark.sql("SELECT COUNT(*) FROM fact_trip").first()[0]
     assert n == spark.read.parquet(p["trip_records"]).count()
+
+
+def test_list_and_read_earlier_builds(spark, sf0001, scratch):
+    p = paths(sf0001)
+    warehouse.rebuild_warehouse(spark, scratch, p["zone_lookup"], {MARCH: p["trip_records"]})
+    first = warehouse.latest_manifest(spark, scratch)
+    incremental.load_month(spark, scratch, p["incoming_trips"], APRIL)
+    builds = warehouse.list_builds(spark, scratch).collect()
+    assert [b["build_id"] for b in builds][1] == first.build_id
+    n_march = spark.read.parquet(p["trip_records"]).count()
+    n_april = spark.read.parquet(p["incoming_trips"]).count()
+    assert [b["fact_trip_rows"] for b in builds] == [n_march + n_april, n_march]
+    earlier = warehouse.build_manifest(spark, scratch, first.build_id)
+    assert warehouse.read_table(spark, earlier, "fact_trip").count() == n_march
+    with pytest.raises(warehouse.NoPublishedBuild):
+        warehouse.build_manifest(spark, scratch, "no-such-build")

@@ -119,14 +119,40 @@ def latest_manifest(spark: SparkSession, root: str) -> Manifest:
     Build ids sort by creation time. Raises :class:`NoPublishedBuild` when
     nothing was ever published.
     """
+    newest = _manifest_log(spark, root).orderBy(F.desc("build_id")).limit(1).collect()
+    if not newest:
+        raise NoPublishedBuild(f"no published build under {root}")
+    return Manifest.from_json(root, newest[0]["manifest"])
+
+
+def _manifest_log(spark: SparkSession, root: str) -> DataFrame:
     try:
         log = spark.read.schema(_MANIFEST_SCHEMA).json(f"{root}/_published")
-        newest = log.orderBy(F.desc("build_id")).limit(1).collect()
     except AnalysisException as err:
         raise NoPublishedBuild(f"no published build under {root}") from err
-    if not newest:
-        raise NoPublishedBuild(f"no published build under {root}")
-    return Manifest.from_json(root, newest[0]["manifest"])
+    return log
+
+
+def list_builds(spark: SparkSession, root: str) -> DataFrame:
+    """Every published build, newest first, with its tables' row counts.
+
+    Columns: ``build_id`` and one ``<table>_rows`` column per table.
+    """
+    counts = F.from_json("manifest", "struct<row_counts: map<string, bigint>>")
+    log = _manifest_log(spark, root).dropDuplicates(["build_id"])
+    return log.select(
+        "build_id",
+        *[counts["row_counts"][t].alias(f"{t}_rows") for t in TABLES],
+    ).orderBy(F.desc("build_id"))
+
+
+def build_manifest(spark: SparkSession, root: str, build_id: str) -> Manifest:
+    """The manifest of one published build, to read or compare an earlier build."""
+    rows = (_manifest_log(spark, root).where(F.col("build_id") == build_id)
+            .limit(1).collect())
+    if not rows:
+        raise NoPublishedBuild(f"build {build_id} was not published under {root}")
+    return Manifest.from_json(root, rows[0]["manifest"])
 
 
 def read_table(spark: SparkSession, manifest: Manifest, table: str) -> DataFrame:
