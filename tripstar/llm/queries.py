@@ -6,15 +6,47 @@ document, page or query, with digests in place of bulky outputs.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripstar.llm import simhash
+from tripstar.llm import bpe, exact_dedup, mixing, sharding, simhash
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def _vocabulary() -> str:
+    """The vocabulary file of the folder that ``TOKENIZER_DIR`` names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        return file.read()
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose 3-word SimHash fingerprints differ in 3 bits or fewer."""
     return simhash.near_duplicates(_table(spark, data_dir, "documents"), shingle_words=3, max_bits=3)
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard of each document when no shard may exceed 128 MB of text."""
+    return sharding.assign_shards(_table(spark, data_dir, "documents"), sharding.SHARD_BYTES)
+
+
+def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which document stays of those with the same text, and how many there are."""
+    return exact_dedup.duplicate_groups(_table(spark, data_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix of one and a half times the corpus takes of each document."""
+    return mixing.schedule(_table(spark, data_dir, "documents")).orderBy("positions", "doc_id")
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's token ids and of the text they decode to."""
+    encoded = bpe.encode_documents(_table(spark, data_dir, "documents"), _vocabulary())
+    return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+                          F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
