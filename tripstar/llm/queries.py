@@ -11,7 +11,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstar.llm import bpe, exact_dedup, mixing, sharding, simhash
+from tripstar.llm import (
+    bpe,
+    exact_dedup,
+    language_id,
+    mixing,
+    sharding,
+    simhash,
+    token_files,
+    vector_search,
+)
+from tripstar.session import run_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -50,3 +60,23 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offsets and checksums of all documents, read back from the token files written for them."""
+    path = run_dir(spark, "tokens")
+    token_files.write_token_files(_table(spark, data_dir, "documents"), path, _vocabulary(), end_id=2)
+    return token_files.read_token_files(spark, path)
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of each document; one document in three is held out from learning."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    found = language_id.predict_languages(docs, language_id.learn_prototypes(docs, ~held_out))
+    return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest inner products of every hundredth vector with all others."""
+    return vector_search.top_products(_table(spark, data_dir, "embeddings"), "id % 100 = 0")
