@@ -18,6 +18,7 @@ from tripstar.llm import (
     mixing,
     sharding,
     simhash,
+    substring_dedup,
     token_files,
     vector_search,
 )
@@ -80,3 +81,10 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest inner products of every hundredth vector with all others."""
     return vector_search.top_products(_table(spark, data_dir, "embeddings"), "id % 100 = 0")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when passages of 50 bytes stay in their first document only."""
+    found = substring_dedup.remove_repeats(_table(spark, data_dir, "documents"), width=50)
+    return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                        F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
