@@ -41,6 +41,30 @@ def split_words(text: str) -> list[str]:
     return text.split() if not SEPARATORS.search(text) else [w for w in SPACE.split(text) if w]
 
 
+class WordCutter:
+    """Cuts texts into normalised words, and finds special tokens written out in them."""
+
+    def __init__(self, special: Iterable[str]) -> None:
+        self.special = list(special)
+        longest_first = sorted(self.special, key=len, reverse=True)
+        self.pattern = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
+
+    def cut(self, text: str) -> list[str]:
+        """Words of a text; a special token is a word after a blank."""
+        if not any(t in text for t in self.special):
+            return self.cut_plain(text)
+        parts, at = [], 0
+        for match in self.pattern.finditer(text):
+            parts += [*self.cut_plain(text[at:match.start()]), " " + match[0]]
+            at = match.end()
+        return parts + self.cut_plain(text[at:])
+
+    @staticmethod
+    def cut_plain(text: str) -> list[str]:
+        # Lower-casing works letter by letter: a sigma at a word's end is no special case.
+        return split_words(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
+
+
 def byte_symbols() -> list[str]:
     """The character that stands for each byte in byte-level vocabularies.
 
@@ -61,7 +85,7 @@ class PairEncoder:
         self.special = {t["content"]: t["id"] for t in data["added_tokens"]}
         by_id = {i: t for t, i in ids.items()}
         self.tokens = np.array([by_id.get(i, "") for i in range(max(by_id) + 1)], object)
-        self.special_pattern = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or "(?!)")
+        self.cutter = WordCutter(self.special)
         symbols = byte_symbols()
         self.inner = np.array([ids[s] for s in symbols], np.int64)
         self.final = np.array([ids[s + end] for s in symbols], np.int64)
@@ -146,27 +170,12 @@ class PairEncoder:
             self.words[word] = parts[0] if len(parts) == 1 else (
                 b"".join([p[0] for p in parts]), " ".join([p[1] for p in parts]))
 
-    def cut(self, text: str) -> list[str]:
-        """Normalised words of a text; a special token is a word after a blank."""
-        if not any(t in text for t in self.special):
-            return self.cut_plain(text)
-        parts, at = [], 0
-        for match in self.special_pattern.finditer(text):
-            parts += [*self.cut_plain(text[at:match.start()]), " " + match[0]]
-            at = match.end()
-        return parts + self.cut_plain(text[at:])
-
-    @staticmethod
-    def cut_plain(text: str) -> list[str]:
-        # Lower-casing works letter by letter: a sigma at a word's end is no special case.
-        return split_words(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
-
     def encode(self, texts: list[str]) -> list[tuple[bytes, str]]:
         """Ids (little-endian, 32 bits each) and decoded text of each text."""
         if len(self.words) > KNOWN_WORDS or not self.words:
             self.words = {" " + t: (i.to_bytes(4, "little"), t) for t, i in self.special.items()}
         known = self.words
-        cut = [self.cut(t) for t in texts]
+        cut = [self.cutter.cut(t) for t in texts]
         found = [[known.get(w) for w in words] for words in cut]
         self.learn(w for words, entries in zip(cut, found, strict=True) if None in entries
                    for w, e in zip(words, entries, strict=True) if e is None)

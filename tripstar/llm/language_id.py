@@ -14,11 +14,10 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripstar.llm.batches import slices
-from tripstar.session import shared_dir
 
 UNKNOWN = "und"
 GRAM = 3
@@ -82,21 +81,18 @@ class Profiler:
 
 def learn_prototypes(docs: DataFrame, usable: Column, id_col: str = "doc_id", text_col: str = "text",
                      lang_col: str = "lang", sample_texts: int = SAMPLE_TEXTS) -> dict[str, np.ndarray]:
-    """Prototype of each language from up to ``sample_texts`` of its texts.
+    """Prototype of each language from about ``sample_texts`` of its texts, or all if there are fewer.
 
     Only documents for which ``usable`` holds and whose language isn't NULL are
     looked at. The sample is the documents with the smallest hashes of their
     ids, so it doesn't depend on their order. What reaches the driver is one
     vector per language.
     """
-    shared_dir(docs.sparkSession)
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("hash", "doc_id"))
-    sample = (docs.where(usable & F.col(lang_col).isNotNull())
-              .select(F.col(id_col).alias("doc_id"), F.col(lang_col).alias("lang"), F.xxhash64(id_col).alias("hash"))
-              .withColumn("rank", rank).where(F.col("rank") <= sample_texts)
-              .select("doc_id").distinct().checkpoint())
-    # A few thousand ids for each hundred languages; larger samples are left to Spark to join.
-    picked = F.broadcast(sample) if sample.count() <= 1_000_000 else sample
+    labelled = (docs.where(usable & F.col(lang_col).isNotNull())
+                .select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"),
+                        (F.shiftrightunsigned(F.xxhash64(id_col), 11) / F.lit(2.0 ** 53)).alias("draw")))
+    # One row per language.
+    chances = labelled.groupBy("lang").agg((F.lit(sample_texts) / F.count(F.lit(1))).alias("chance"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         profiler, sums = Profiler(), {}
@@ -109,9 +105,8 @@ def learn_prototypes(docs: DataFrame, usable: Column, id_col: str = "doc_id", te
             yield pa.RecordBatch.from_arrays([pa.array(list(sums)), pa.array([v.tolist() for v in sums.values()])],
                                              ["lang", "vector"])
 
-    texts = (docs.where(usable & F.col(lang_col).isNotNull())
-             .select(F.col(id_col).alias("doc_id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-             .join(picked, "doc_id", "left_semi").select("lang", "text").repartition("lang"))
+    texts = (labelled.join(F.broadcast(chances), "lang").where("draw < chance")
+             .select("lang", "text").repartition("lang"))
     sums: dict[str, np.ndarray] = {}
     for row in texts.mapInArrow(run, "lang string, vector array<double>").collect():
         sums[row.lang] = sums.get(row.lang, 0) + np.array(row.vector)

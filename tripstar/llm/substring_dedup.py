@@ -5,7 +5,7 @@ a document with a smaller id. Strings are judged on the input, so the result
 doesn't depend on any order of removal.
 
 All strings of that width can't be compared at 100 TB, so they are brought
-together by content. Of each window of ``width`` bytes, the 16 bytes with the
+together by content. Of each window of ``width`` bytes, the 24 bytes with the
 smallest hash are its anchor. Equal windows have equal anchors, and the windows
 that share one stand next to each other, so they form one short segment.
 
@@ -36,22 +36,25 @@ from pyspark.sql import functions as F
 from tripstar.llm.suffixes import least_owner
 
 WIDTH = 50
-ANCHOR = 16
+ANCHOR = 24
 # Text in a group of documents, and text whose anchors form one part.
 GROUP_BYTES = 8 << 20
 # Text whose anchors are searched at once, and strings sorted at once.
 SLICE_BYTES = 1 << 20
 COLLECTION = 8192
 NO_ID = np.iinfo(np.int64).max
-ONE, TWO, THREE = (np.uint64(n) for n in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
+ONE, TWO = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
 def _hashes(data: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the 16 bytes from each position on."""
+    """A 64-bit hash of the :data:`ANCHOR` bytes (a multiple of eight) from each position on."""
     eight = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
-    mixed = eight[:-8] * ONE + (eight[8:] ^ eight[8:] >> np.uint64(29)) * TWO
-    mixed ^= mixed >> np.uint64(32)
-    mixed *= THREE
+    count = len(data) - ANCHOR + 1
+    mixed = eight[:count] * ONE
+    for start in range(8, ANCHOR, 8):
+        mixed ^= mixed >> np.uint64(32)
+        mixed += eight[start:start + count]
+        mixed *= TWO
     return mixed ^ mixed >> np.uint64(29)
 
 

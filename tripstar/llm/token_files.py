@@ -22,7 +22,6 @@ leaves no half-written file.
 
 from __future__ import annotations
 
-import os
 import struct
 import zlib
 from collections.abc import Iterator
@@ -35,7 +34,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tripstar.llm.batches import slices
-from tripstar.llm.bpe import KNOWN_WORDS, split_words
+from tripstar.llm.bpe import KNOWN_WORDS, PIECE, WordCutter, byte_symbols
 
 HEADER = struct.Struct("<4sBBHIQII")
 SAMPLE = 256
@@ -104,26 +103,35 @@ class TokenFile:
 class WordEncoder:
     """Encodes texts with the ``tokenizers`` library, each distinct word once.
 
-    Right for vocabularies that only take white space as a separator, so that a
-    text's ids are those of its words.
+    For byte-level vocabularies with word ends, which only take white space as a
+    separator. Each piece of a new word goes to the library's model directly:
+    passing whole texts through the library takes several times as long.
     """
 
     def __init__(self, tokenizer: str, width: int) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
         self.library = Tokenizer.from_str(tokenizer)
-        self.library.no_truncation()
-        self.library.no_padding()
-        self.dtype = f"<u{width}"
+        self.special = {t.content: i for i, t in self.library.get_added_tokens_decoder().items()}
+        self.cutter = WordCutter(self.special)
+        self.symbols = dict(enumerate(byte_symbols()))
+        self.id_bytes = [i.to_bytes(width, "little") for i in range(max(self.library.get_vocab().values()) + 1)]
         self.words: dict[str, bytes] = {}
 
+    def _learn(self, words: list[str]) -> None:
+        cut = [PIECE.findall(w) for w in words]
+        tokenize, known = self.library.model.tokenize, {}
+        for piece in {p for found in cut for p in found}:
+            text = piece if piece.isascii() and piece.isalnum() else (
+                piece.encode().decode("latin-1").translate(self.symbols))
+            known[piece] = b"".join([self.id_bytes[t.id] for t in tokenize(text)])
+        self.words.update((w, b"".join([known[p] for p in found])) for w, found in zip(words, cut, strict=True))
+
     def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.words) > KNOWN_WORDS:
-            self.words = {}
-        cut = [split_words(t) for t in texts]
-        new = list({w for words in cut for w in words if w not in self.words})
-        found = self.library.encode_batch_fast(new, add_special_tokens=False)
+        """Ids of each text, one after the other."""
+        if len(self.words) > KNOWN_WORDS or not self.words:
+            self.words = {" " + t: self.id_bytes[i] for t, i in self.special.items()}
         known = self.words
-        known.update((w, np.array(e.ids, self.dtype).tobytes()) for w, e in zip(new, found, strict=True))
+        cut = [self.cutter.cut(t) for t in texts]
+        self._learn(list({w for words in cut for w in words if w not in known}))
         return [b"".join([known[w] for w in words]) for words in cut]
 
 
@@ -132,7 +140,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
     """Encode whole texts and write them as token files, in ascending order of ids.
 
     ``path`` is a new folder and ``tokenizer`` the content of a vocabulary file of
-    the ``tokenizers`` library, one that drops white space. ``end_id`` follows the
+    the ``tokenizers`` library (see :class:`WordEncoder`). ``end_id`` follows the
     ids of each document; a NULL or empty text is just that id.
     """
     size = max(Tokenizer.from_str(tokenizer).get_vocab_size(), end_id + 1)
