@@ -20,16 +20,26 @@ from tripstar.llm import (
     simhash,
     substring_dedup,
     token_files,
+    url_filter,
     vector_search,
 )
 from tripstar.session import run_dir
 
+# Verdicts on parts of the web, by host and path.
+URL_RULES = (
+    ("allow", "org/"),
+    ("block", "example.org/es/"),
+    ("block", "example.org/en/1"),
+    ("allow", "com/fr/"),
+    ("block", "com/de/"),
+)
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def _vocabulary() -> str:
+def word_vocabulary() -> str:
     """The vocabulary file of the folder that ``TOKENIZER_DIR`` names."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         return file.read()
@@ -57,7 +67,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the text they decode to."""
-    encoded = bpe.encode_documents(_table(spark, data_dir, "documents"), _vocabulary())
+    encoded = bpe.encode_documents(_table(spark, data_dir, "documents"), word_vocabulary())
     return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
@@ -66,7 +76,7 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offsets and checksums of all documents, read back from the token files written for them."""
     path = run_dir(spark, "tokens")
-    token_files.write_token_files(_table(spark, data_dir, "documents"), path, _vocabulary(), end_id=2)
+    token_files.write_token_files(_table(spark, data_dir, "documents"), path, word_vocabulary(), end_id=2)
     return token_files.read_token_files(spark, path)
 
 
@@ -88,3 +98,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     found = substring_dedup.remove_repeats(_table(spark, data_dir, "documents"), width=50)
     return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
                         F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed, by :data:`URL_RULES` or else by its host's links."""
+    return url_filter.judge_pages(_table(spark, data_dir, "pages"), URL_RULES)

@@ -73,7 +73,10 @@ def anchors(data: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.nd
         size = np.minimum(size[:len(keys) - places + 1], size[places - step:])
     at = size & np.uint64(0xFFFFFFFF)
     first = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
-    return first, np.r_[first[1:], len(at)] - 1, hashes[at[first].astype(np.int64)]
+    # The smallest hashes all begin alike; mixed again, they spread evenly over the parts.
+    found = hashes[at[first].astype(np.int64)]
+    found = (found ^ found >> np.uint64(32)) * TWO
+    return first, np.r_[first[1:], len(at)] - 1, found ^ found >> np.uint64(32)
 
 
 class Group:
@@ -170,6 +173,15 @@ def _as_strings(rows: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(rows).view(f"S{rows.shape[1]}").ravel()
 
 
+def _short(hashes: np.ndarray) -> bytes:
+    """The last 32 bits of hashes, which tell those of one part apart.
+
+    Two anchors that are taken for one are compared for nothing; the result is
+    the same.
+    """
+    return hashes.astype("<u4").tobytes()
+
+
 def _parts(hashes: np.ndarray, parts: int) -> np.ndarray:
     """Where each part of ascending hashes starts, and their end."""
     borders = [(p << 64) // parts for p in range(1, parts)]
@@ -186,9 +198,9 @@ def _blocks(hashes: np.ndarray, parts: int, group: int, pack: Callable[[slice],
 def _shared_anchors(table: pa.Table) -> pa.Table:
     """Tell each group which of its anchors occur in several documents."""
     blocks = table.column("block").to_pylist()
-    counts = [len(b) // 9 for b in blocks]
-    hashes = np.concatenate([np.frombuffer(b, "<u8", n) for b, n in zip(blocks, counts, strict=True)])
-    several = np.concatenate([np.frombuffer(b, bool, n, 8 * n) for b, n in zip(blocks, counts, strict=True)])
+    counts = [len(b) // 5 for b in blocks]
+    hashes = np.concatenate([np.frombuffer(b, "<u4", n) for b, n in zip(blocks, counts, strict=True)])
+    several = np.concatenate([np.frombuffer(b, bool, n, 4 * n) for b, n in zip(blocks, counts, strict=True)])
     order = np.argsort(hashes, kind="stable")
     same = hashes[order][1:] == hashes[order][:-1]
     several[order] |= np.r_[False, same] | np.r_[same, False]
@@ -250,7 +262,7 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, id_col: str = "doc_id",
 
     def send_anchors(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         hashes, several = Group(table, width).distinct_anchors()
-        return _blocks(hashes, groups, key[0].as_py(), lambda s: hashes[s].tobytes() + several[s].tobytes())
+        return _blocks(hashes, groups, key[0].as_py(), lambda s: _short(hashes[s]) + several[s].tobytes())
 
     def marked(group: Group, answers: pa.Table) -> np.ndarray:
         hashes, _ = group.distinct_anchors()
@@ -262,14 +274,19 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, id_col: str = "doc_id",
         group = Group(table, width)
         rows, hashes, ids = group.segments(marked(group, answers))
         return _blocks(hashes, groups, key[0].as_py(),
-                       lambda s: rows[s].tobytes() + hashes[s].tobytes() + ids[s].tobytes())
+                       lambda s: int(s.stop - s.start).to_bytes(4, "little") + pa.compress(
+                           rows[s].tobytes() + _short(hashes[s]) + ids[s].tobytes(), codec="zstd", asbytes=True))
 
     def compare_segments(table: pa.Table) -> pa.Table:
-        blocks = table.column("block").to_pylist()
-        counts = [len(b) // (longest + 17) for b in blocks]
-        rows, hashes, ids = (np.concatenate(x) for x in zip(*[
-            (np.frombuffer(b, np.uint8, n * (longest + 1)).reshape(n, -1), np.frombuffer(b, "<u8", n, n * (longest + 1)),
-             np.frombuffer(b, "<i8", n, n * (longest + 9))) for b, n in zip(blocks, counts, strict=True)], strict=True))
+        counts, rows, hashes, ids = [], [], [], []
+        for block in table.column("block").to_pylist():
+            n = int.from_bytes(block[:4], "little")
+            data = pa.decompress(block[4:], n * (longest + 13), codec="zstd", asbytes=True)
+            counts.append(n)
+            rows.append(np.frombuffer(data, np.uint8, n * (longest + 1)).reshape(n, -1))
+            hashes.append(np.frombuffer(data, "<u4", n, n * (longest + 1)))
+            ids.append(np.frombuffer(data, "<i8", n, n * (longest + 5)))
+        rows, hashes, ids = np.concatenate(rows), np.concatenate(hashes), np.concatenate(ids)
         earlier = earlier_windows(rows, hashes, ids, width)
         return _answer(table, earlier.ravel(), [n * offsets for n in counts])
 
