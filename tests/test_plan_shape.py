@@ -37,10 +37,17 @@ def test_checks_scan_the_fact_once_with_broadcast_lookups(spark, sf0001):
 def test_fact_keys_without_a_window_over_rows(spark, sf0001):
     for df in (runs.check_trip_keys(spark, sf0001), runs.check_raw_vs_fact(spark, sf0001)):
         text = plan(df)
-        assert "Window" not in text
+        # The only window runs over one row per file, and its result is cached.
+        assert text.index("InMemoryRelation") < text.index("Window")
         assert "BroadcastHashJoin" in text
 
 
+def test_trip_keys_are_counted_before_the_shuffle(spark, sf0001):
+    text = plan(runs.check_trip_keys(spark, sf0001))
+    assert "partial_bitmap_construct_agg" in text
+    assert "hashpartitioning(trip_key" not in text
+
+
 def test_top_k_is_not_a_full_sort(spark, sf0001):
     text = plan(runs.top_pickup_locations(spark, sf0001))
     assert "TakeOrderedAndProject" in text

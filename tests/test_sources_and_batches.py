@@ -162,7 +162,7 @@ def test_exploration_report_agrees_with_the_jobs(spark, odd_dir):
     assert sum(1 for k in report if k[0] == "top_pickup_locations") == len(top)
 
 
-def test_dense_keys_and_their_fallback(spark, sf0001, sf001):
+def test_dense_keys_over_files_with_one_name(spark, sf0001, sf001):
     from tripstar.operators import dense_keys
 
     # Two files with the same name in different folders: numbered by full path.
@@ -173,7 +173,41 @@ def test_dense_keys_and_their_fallback(spark, sf0001, sf001):
     dense = dense_keys(trips, "k", sources.SOURCE_PATH, sources.ROW_INDEX, key_base=100)
     r = dense.agg(F.min("k"), F.max("k"), F.count_distinct("k")).first()
     assert tuple(r) == (101, 100 + n, n)
-    # More files than the offset table may hold: keys stay unique, not dense.
-    sparse = dense_keys(trips, "k", sources.SOURCE_PATH, sources.ROW_INDEX, max_files=1)
-    r = sparse.agg(F.count_distinct("k"), F.count_if(F.col("k").isNull())).first()
-    assert tuple(r) == (n, 0)
+    again = dense_keys(trips.repartition(3), "k", sources.SOURCE_PATH, sources.ROW_INDEX, key_base=100)
+    assert dense.exceptAll(again).count() == 0
+
+
+def test_stable_keys_of_files_with_one_name(spark, sf0001, sf001):
+    def keys(*folders):
+        files = [sources.read_trips(spark, f"{f}/trip_records.parquet", with_position=True) for f in folders]
+        return [model.stable_trip_keys(f).select("trip_key") for f in files]
+
+    small, large = keys(sf0001, sf001)
+    assert small.intersect(large).count() == 0
+    assert small.distinct().count() == small.count()
+    assert keys(sf0001)[0].exceptAll(small).count() == 0
+
+
+def test_tables_are_found_by_uri_as_files_and_folders(spark, sf0001, tmp_path):
+    zones = spark.read.parquet(f"{sf0001}/zone_lookup.parquet")
+    trips = spark.read.parquet(f"{sf0001}/trip_records.parquet")
+    zones.write.parquet(f"{tmp_path}/zone_lookup")
+    trips.repartition(3).write.parquet(f"{tmp_path}/trip_records.parquet")
+    for folder in (f"{tmp_path}", f"file://{tmp_path}"):
+        assert (runs.raw_join_row_counts(spark, folder).collect()
+                == runs.raw_join_row_counts(spark, sf0001).collect())
+
+
+def test_built_tables_keep_their_readers(spark, sf0001):
+    first = runs.build_day_zone_aggregate(spark, sf0001)
+    second = runs.build_day_zone_aggregate(spark, sf0001)
+    assert first.count() == second.count() == runs.current_table(spark, sf0001, "aggregate_trip_day_zone").count()
+    assert set(second.inputFiles()) == set(
+        runs.current_table(spark, sf0001, "aggregate_trip_day_zone").inputFiles())
+    assert not set(first.inputFiles()) & set(second.inputFiles())
+
+
+def test_overlap_shuffles_each_file_once(spark, sf0001):
+    plan = runs.batch_overlap(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert "Join" not in plan

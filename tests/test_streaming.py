@@ -131,3 +131,17 @@ def test_hot_event_reduces_to_its_earliest_delivery(spark, sf0001):
     reduced = streaming.earliest_per_batch(events)
     want = streaming.earliest_deliveries(events).select(*reduced.columns)
     assert_same_rows(reduced.collect(), want.collect())
+
+
+def test_a_backlog_comes_in_several_batches_from_any_path(spark, tmp_path, sf0001):
+    events = spark.read.parquet(f"{sf0001}/trip_events.parquet")
+    events.repartition(4).write.parquet(f"{tmp_path}/in")
+    stream = streaming.event_stream(spark, f"file://{tmp_path}/in", max_bytes_per_trigger=1)
+    query = streaming.start_validation(stream, f"{tmp_path}/out")
+    query.awaitTermination()
+    assert len(list((tmp_path / "out/validated").glob("batch=*"))) >= 4
+    schema = streaming.validate_events(events).schema
+    assert streaming.read_validated(spark, f"{tmp_path}/out", schema).count() == events.count()
+    one_file = streaming.event_stream(spark, f"file://{sf0001}/trip_events.parquet")
+    streaming.start_validation(one_file, f"{tmp_path}/single").awaitTermination()
+    assert streaming.read_validated(spark, f"{tmp_path}/single", schema).count() == events.count()

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import weakref
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Largest dimension we broadcast, in rows. The zone list has a few hundred rows
@@ -83,31 +83,22 @@ def count_rows(df: DataFrame, name: str) -> DataFrame:
 
 
 def dense_keys(df: DataFrame, key: str, file_col: str, index_col: str,
-               key_base: int = 0, max_files: int = 200_000) -> DataFrame:
+               key_base: int = 0) -> DataFrame:
     """Add ``key``: ``key_base`` + 1..N, dense over all rows, from file positions.
 
     Rows are numbered by (file, position in file). One metadata-only pass
-    counts each file's rows; the per-file offsets (a running sum in path
-    order, one row per file) are broadcast back to the scan. No sort or
-    single-partition window touches the rows themselves.
-
-    With more than ``max_files`` files the offsets are not broadcast; the key is
-    then ``key_base`` + ``monotonically_increasing_id()`` + 1, unique but not
-    dense. Either way the key depends only on the input files, so a rerun over
-    the same files gives the same keys.
+    counts each file's rows; a running sum in path order, one row per file,
+    gives the offsets, which are joined back to the scan. They are cached, so
+    Spark knows their real size when it picks the join. No sort or
+    single-partition window touches the rows themselves. The key depends only on
+    the input files, so a rerun over the same files gives the same keys.
     """
-    spark = df.sparkSession
-    per_file = (df.groupBy(file_col).agg(F.count(F.lit(1)).alias("_rows"))
-                .limit(max_files + 1).collect())
-    if len(per_file) > max_files:
-        return df.withColumn(
-            key, (F.lit(key_base) + F.monotonically_increasing_id() + 1).cast("bigint"))
-    offsets, running = [], 0
-    for row in sorted(per_file, key=lambda r: r[file_col]):
-        offsets.append((row[file_col], running))
-        running += row["_rows"]
-    table = spark.createDataFrame(offsets, "_file string, _offset bigint")
-    keyed = df.join(F.broadcast(table), df[file_col] == table["_file"], "inner")
+    earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (df.groupBy(F.col(file_col).alias("_file")).agg(F.count(F.lit(1)).alias("_rows"))
+               .select("_file", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
+               .cache())
+    offsets.count()
+    keyed = df.join(offsets, df[file_col] == offsets["_file"], "inner")
     return keyed.withColumn(
         key, (F.lit(key_base) + F.col("_offset") + F.col(index_col) + 1).cast("bigint")
     ).drop("_file", "_offset")

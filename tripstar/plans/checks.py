@@ -7,18 +7,18 @@ At scale the fact is the only large input, so the fact-side measures of all
 checks come from one scan (:func:`fact_profile`): the dimension keys are
 reduced to (key, copies) tables, checked for size and broadcast, and one
 aggregation counts rows, distances, orphans per role and the rows the four
-dimension lookups would produce. Only the trip-key uniqueness check needs a
-shuffle of every key, and it runs on its own.
+dimension lookups would produce. The trip-key uniqueness check runs on its own.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripstar.functions import round2
-from tripstar.plans.model import build_day_zone_aggregate
 from tripstar.operators import count_rows, fits_broadcast, key_counts, lookup
 
 # Each orphan role: (role name, fact key column, dimension, dimension key).
@@ -51,11 +51,16 @@ def check_date_keys(dim_date: DataFrame) -> DataFrame:
 def check_trip_keys(fact: DataFrame) -> DataFrame:
     """Fact rows and distinct non-NULL trip keys; passes when equal.
 
-    The one check that shuffles every key: uniqueness cannot be decided from
-    partial counts.
+    Keys are counted exactly as bits of bitmaps, one bitmap per range of keys.
+    The keys of a build are dense, so each task sends a few bitmaps to the
+    shuffle instead of its keys.
     """
-    return fact.agg(F.count(F.lit(1)).alias("fact_rows"),
-                    F.count_distinct("trip_key").alias("distinct_trip_keys"))
+    ranges = fact.groupBy(F.bitmap_bucket_number("trip_key").alias("_range")).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position("trip_key"))).alias("_keys"))
+    return ranges.agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).alias("fact_rows"),
+        F.coalesce(F.sum(F.when(F.col("_range").isNotNull(), F.col("_keys"))), F.lit(0)).alias("distinct_trip_keys"))
 
 
 def check_raw_vs_fact(trips: DataFrame, fact: DataFrame) -> DataFrame:
@@ -211,11 +216,13 @@ def reconcile_borough_month(fact: DataFrame, summary: DataFrame, dim_zone: DataF
     Groups are paired null-safely on all three keys with a full outer join; an
     unpaired group has NULL measures on the missing side. The fact side is
     first reduced to per-(day, zone) partial sums, so the lookups never touch
-    individual trips.
+    individual trips. They are worked out here rather than by the summary's own
+    build, whose faults would otherwise be on both sides and stay unseen.
     """
-    # Same aggregation as the summary build, so that when the summary is derived
-    # from this very fact Spark computes the partial sums once and reuses them.
-    fact_partial = build_day_zone_aggregate(fact)
+    fact_partial = fact.groupBy("pickup_date_key", "pickup_zone_key").agg(
+        F.count(F.lit(1)).alias("trip_count"),
+        F.count_if(F.col("trip_distance").isNotNull()).alias("distance_count"),
+        F.sum("trip_distance").alias("distance_sum"))
     a = _borough_month_side(summary, dim_zone, dim_date, "aggregate").alias("a")
     f = _borough_month_side(fact_partial, dim_zone, dim_date, "fact").alias("f")
     keys = ("year", "month", "pickup_borough")
@@ -248,51 +255,58 @@ def sums_close(a, b) -> bool:
     return abs(round(a, 2) - round(b, 2)) <= SUM_TOLERANCE + 1e-9
 
 
-def check_measures(raw_rows: int, dim_zone: DataFrame, dim_date: DataFrame,
-                   fact: DataFrame, summary: DataFrame) -> dict:
-    """Every measure the build checks need, as plain values.
+def fact_measures(fact: DataFrame, dim_zone: DataFrame, dim_date: DataFrame) -> dict:
+    """What the build checks need of the fact, or of one month of it, as plain values.
 
-    Four small jobs: one over both dimensions, the trip-key uniqueness
-    shuffle, one scan of the fact for everything else on the fact side
-    (:func:`fact_profile`), and one over the summary, grouped by its grain once for both the
-    duplicate-grain count and the totals. Only one-row results reach the
-    driver.
+    One scan for everything but the trip keys (:func:`fact_profile`). Months
+    have key ranges of their own, so the measures of a whole fact are the sums
+    of its months' (:func:`add_measures`).
     """
-    keys = (dim_zone.select(F.lit("zone").alias("_dim"), F.col("zone_key").alias("_key"),
-                            F.lit(None).cast("date").alias("_day"))
-            .unionByName(dim_date.select(F.lit("date").alias("_dim"),
-                                         F.col("date_key").alias("_key"),
-                                         F.col("date_day").alias("_day"))))
+    return {"distinct_trip_keys": check_trip_keys(fact).first()["distinct_trip_keys"],
+            **fact_profile(fact, dim_zone, dim_date).first().asDict()}
+
+
+def add_measures(parts: Iterable[dict]) -> dict:
+    """Sum the measures of several months; a NULL sum counts only if all are NULL."""
+    total: dict = {}
+    for part in parts:
+        for name, value in part.items():
+            if value is not None or name not in total:
+                total[name] = value if total.get(name) is None else total[name] + value
+    return total
+
+
+def table_measures(dim_zone: DataFrame, dim_date: DataFrame, summary: DataFrame) -> dict:
+    """What the build checks need of the dimensions and the summary, as plain values.
+
+    Both dimensions are counted in one job; the summary is grouped by its grain
+    once for both the duplicate-grain count and the totals.
+    """
+    keys = (dim_zone.select(F.lit("zone").alias("_dim"), F.col("zone_key").alias("_key"))
+            .unionByName(dim_date.select(F.lit("date").alias("_dim"), F.col("date_key").alias("_key"))))
     dims = {r["_dim"]: r for r in keys.groupBy("_dim").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("_key").alias("keys")).collect()}
-    zk = {"zone_rows": dims["zone"]["rows"] if "zone" in dims else 0,
-          "distinct_zone_keys": dims["zone"]["keys"] if "zone" in dims else 0}
-    dk = {"date_rows": dims["date"]["rows"] if "date" in dims else 0,
-          "distinct_date_keys": dims["date"]["keys"] if "date" in dims else 0}
-    tk = check_trip_keys(fact).first()
-    prof = fact_profile(fact, dim_zone, dim_date).first().asDict()
     per_grain = summary.groupBy("pickup_date_key", "pickup_zone_key").agg(
         F.count(F.lit(1)).alias("_rows"), F.sum("trip_count").alias("_trips"),
         F.sum("distance_count").alias("_dist_n"), F.sum("distance_sum").alias("_dist"))
-    st = per_grain.agg(
+    totals = per_grain.agg(
         F.coalesce(F.sum("_rows"), F.lit(0)).alias("summary_rows"),
         F.count_if(F.col("_rows") > 1).alias("duplicate_groups"),
-        F.sum("_trips").cast("bigint").alias("aggregate_trip_count"),
-        F.sum("_dist_n").cast("bigint").alias("aggregate_distance_count"),
+        F.coalesce(F.sum("_trips"), F.lit(0)).cast("bigint").alias("aggregate_trip_count"),
+        F.coalesce(F.sum("_dist_n"), F.lit(0)).cast("bigint").alias("aggregate_distance_count"),
         F.sum("_dist").alias("aggregate_distance_sum")).first()
-    grain = st["duplicate_groups"]
-    return {
-        "raw_rows": raw_rows,
-        "zone_rows": zk["zone_rows"], "distinct_zone_keys": zk["distinct_zone_keys"],
-        "date_rows": dk["date_rows"], "distinct_date_keys": dk["distinct_date_keys"],
-        "distinct_trip_keys": tk["distinct_trip_keys"],
-        "duplicate_groups": grain,
-        "summary_rows": st["summary_rows"],
-        "aggregate_trip_count": st["aggregate_trip_count"] or 0,
-        "aggregate_distance_count": st["aggregate_distance_count"] or 0,
-        "aggregate_distance_sum": st["aggregate_distance_sum"],
-        **prof,
-    }
+    return {"zone_rows": dims["zone"]["rows"] if "zone" in dims else 0,
+            "distinct_zone_keys": dims["zone"]["keys"] if "zone" in dims else 0,
+            "date_rows": dims["date"]["rows"] if "date" in dims else 0,
+            "distinct_date_keys": dims["date"]["keys"] if "date" in dims else 0,
+            **totals.asDict()}
+
+
+def check_measures(raw_rows: int, dim_zone: DataFrame, dim_date: DataFrame,
+                   fact: DataFrame, summary: DataFrame) -> dict:
+    """Every measure the build checks need, as plain values; only one-row results reach the driver."""
+    return {"raw_rows": raw_rows, **table_measures(dim_zone, dim_date, summary),
+            **fact_measures(fact, dim_zone, dim_date)}
 
 
 def report_rows(m: dict) -> list[tuple[str, bool, bool]]:

@@ -152,22 +152,21 @@ _REPORT_SCHEMA = T.StructType([
 def explore_raw_sources(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """The whole exploration run as one long report: (section, item, value).
 
-    Sections: row counts, pickup time range, distinct pickup ids, the busiest
-    ids with mean distance, unmatched ids, join fan-out, and the schemas of
-    both sources, stacked as text so one table holds the run. The trips are
-    scanned twice: once for every one-row figure (:func:`raw_profile`, whose
-    single row is computed once) and once for the busiest ids.
+    Sections: row counts, pickup time range, distinct pickup ids, the busiest ids
+    with mean distance, both rankings of zones (unlisted ids kept, and listed
+    ones only), unmatched ids, join fan-out, ten rows of either source as JSON,
+    and their schemas, stacked as text so one table holds the run. Every one-row
+    figure comes from one scan (:func:`raw_profile`).
     """
     spark = trips.sparkSession
     p = raw_profile(trips, zones).first()
-    zone_count = zones.count()
 
     def text(v) -> str | None:
         return None if v is None else str(v)
 
     lines = [
         ("trip_rows", "trip_count", text(p["trip_count"])),
-        ("zone_rows", "zone_count", text(zone_count)),
+        ("zone_rows", "zone_count", text(zones.count())),
         ("pickup_time_range", "first_pickup", text(p["first_pickup"])),
         ("pickup_time_range", "last_pickup", text(p["last_pickup"])),
         ("distinct_pickup_locations", "location_count", text(p["location_count"])),
@@ -178,14 +177,20 @@ def explore_raw_sources(trips: DataFrame, zones: DataFrame) -> DataFrame:
     lines += [(f"schema_{name}", f.name, f.dataType.simpleString())
               for name, df in (("trips", trips), ("zones", zones))
               for f in df.schema.fields]
-    busiest = top_pickup_locations_distance(trips).select(
-        F.lit("top_pickup_locations").alias("section"),
-        F.col("PULocationID").cast("string").alias("item"),
-        F.concat_ws(" ", F.lit("trips"), F.col("trip_count").cast("string"),
-                    F.lit("avg_distance"),
-                    F.coalesce(F.col("avg_distance").cast("string"), F.lit("NULL"))
-                    ).alias("value"))
-    return spark.createDataFrame(lines, _REPORT_SCHEMA).unionByName(busiest)
+    tables = {
+        "top_pickup_locations": (top_pickup_locations_distance(trips), "PULocationID"),
+        "top_zones_left": (top_zones_left(trips, zones), "PULocationID"),
+        "top_zones_inner": (top_zones_inner(trips, zones), "Zone"),
+        "preview_trips": (preview_rows(trips), None),
+        "preview_zones": (preview_rows(zones), None),
+    }
+    report = spark.createDataFrame(lines, _REPORT_SCHEMA)
+    for section, (df, item) in tables.items():
+        report = report.unionByName(df.select(
+            F.lit(section).alias("section"),
+            (F.col(item) if item else F.lit(None)).cast("string").alias("item"),
+            F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("value")))
+    return report
 
 
 def trips_without_dropoff_time(trips: DataFrame) -> DataFrame:

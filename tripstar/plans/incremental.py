@@ -20,7 +20,7 @@ from tripstar.functions import null_safe_on
 from tripstar.operators import multiset_difference_counts
 from tripstar.plans import model, warehouse
 from tripstar.session import new_id
-from tripstar.sources import TRIP_MODEL_COLUMNS, check_sources, model_trips
+from tripstar.sources import TRIP_MODEL_COLUMNS, model_trips
 
 
 def month_bounds(month: str) -> tuple[date, date]:
@@ -120,10 +120,10 @@ def quarantine_out_of_month(batch: DataFrame, month: str) -> DataFrame:
     """
     start, end = month_bounds(month)
     pickup = F.col(_pickup_name(batch))
-    reason = (F.when(pickup.isNull(), F.lit("missing_pickup"))
-              .when((pickup < F.lit(start).cast("timestamp_ntz"))
-                    | (pickup >= F.lit(end).cast("timestamp_ntz")), F.lit("outside_month")))
-    return batch.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    # Filtered on the column itself, so that the scan can skip row groups inside the month.
+    return batch.where(pickup.isNull() | (pickup < F.lit(start).cast("timestamp_ntz"))
+                       | (pickup >= F.lit(end).cast("timestamp_ntz"))).withColumn(
+        "reason", F.when(pickup.isNull(), F.lit("missing_pickup")).otherwise(F.lit("outside_month")))
 
 
 MODEL_NAMES = tuple(name for name, _ in TRIP_MODEL_COLUMNS)
@@ -135,21 +135,16 @@ def batch_overlap(new: DataFrame, loaded: DataFrame) -> DataFrame:
     NULL equals NULL and values compare exactly. A repeated new row appears as
     often as it occurs; a new row matching several loaded rows appears once.
 
-    Both files are first reduced to their distinct model rows (partial
-    aggregation collapses repeats before any shuffle), so the join that finds
-    the matches has no hot key however often a row repeats. The matched rows,
-    usually few, then pick out the new file's rows with their repeats; once
-    their real size is known, adaptive execution broadcasts them.
+    Both files are stacked and grouped by the eight columns once. Repeats
+    collapse before that one shuffle, so no row is hot however often it occurs;
+    groups found on both sides are then repeated as often as in the new file.
     """
-    n = model_trips(new).select(*MODEL_NAMES)
-    seen = model_trips(loaded).select(*[F.col(c).alias(f"_l_{c}") for c in MODEL_NAMES]).distinct()
-    distinct_new = n.distinct()
-    matched = distinct_new.join(
-        seen, null_safe_on([distinct_new[c] for c in MODEL_NAMES],
-                           [seen[f"_l_{c}"] for c in MODEL_NAMES]), "left_semi")
-    hits = matched.select(*[F.col(c).alias(f"_m_{c}") for c in MODEL_NAMES])
-    return n.join(hits, null_safe_on([n[c] for c in MODEL_NAMES],
-                                     [hits[f"_m_{c}"] for c in MODEL_NAMES]), "left_semi")
+    stacked = (model_trips(new).select(*MODEL_NAMES, F.lit(1).alias("_new"))
+               .unionByName(model_trips(loaded).select(*MODEL_NAMES, F.lit(0).alias("_new"))))
+    both = stacked.groupBy(*MODEL_NAMES).agg(F.sum("_new").alias("_times"), F.count(F.lit(1)).alias("_all"))
+    return (both.where((F.col("_times") > 0) & (F.col("_all") > F.col("_times")))
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
+            .select(*MODEL_NAMES))
 
 
 def merge_summary_partials(*summaries: DataFrame) -> DataFrame:
@@ -165,22 +160,24 @@ def load_month(spark: SparkSession, root: str, batch_path: str | Sequence[str],
     model's types; columns the model lacks are not loaded. The month's fact
     and partial summary are written to new folders (other months' folders are
     reused as they are), the summary is re-merged from all months' partials,
-    the calendar is extended to the new dates, the new month is checked (raw
-    against fact, keys, orphans, summary totals) together with the merged
-    summary's totals, and a new build is published. Loading the same month again replaces it with identical
-    content, keys included. Returns one row per month now in the warehouse.
+    the calendar is extended to the new dates, the new month is checked together
+    with the merged tables, and a new build is published with the results. Loading
+    the same month again replaces it with identical content, keys included. If
+    another build is published meanwhile, the month is merged into that one.
+    Returns one row per month now in the warehouse.
     """
     current = warehouse.latest_manifest(spark, root)
-    first = batch_path if isinstance(batch_path, str) else batch_path[0]
-    counted = check_sources(spark, {f"trips {month}": first}).first()["row_count"]
-    single = isinstance(batch_path, str) or len(batch_path) == 1
-    load_id = new_id()
-    loaded = warehouse.write_month_loads(spark, root, {month: batch_path}, load_id,
-                                         {month: counted} if single else None)
-    months = {**current.months, **loaded}
-    dim_zone = spark.read.parquet(current.dim_zone)
-    manifest = warehouse.assemble_build(spark, root, load_id, dim_zone, months)
-    warehouse.verify_month_and_publish(spark, manifest, month, strict)
+    raw_rows = warehouse.check_month_files(spark, {month: batch_path})
+    loaded = warehouse.write_month_loads(spark, root, {month: batch_path}, new_id(), raw_rows)
+    while True:
+        months = {**current.months, **loaded}
+        manifest = warehouse.assemble_build(spark, root, new_id(), spark.read.parquet(current.dim_zone), months)
+        warehouse.verify(spark, manifest, strict)
+        if warehouse.publish(spark, manifest, current.number):
+            break
+        current = warehouse.latest_manifest(spark, root)
+        for load in loaded.values():
+            load.measures = {}  # the other build may have brought another zone list
     rows = [(m, v.raw_rows, v.fact_rows) for m, v in sorted(months.items())]
     return spark.createDataFrame(rows, "source_month string, raw_rows bigint, fact_rows bigint")
 
@@ -279,8 +276,9 @@ def compare_builds(spark: SparkSession, a: warehouse.Manifest,
             continue
         if table == "aggregate_trip_day_zone":
             only_a, only_b = _summary_only_counts(ta, tb)
-            out.append((table, a.row_counts.get(table, ta.count()),
-                        b.row_counts.get(table, tb.count()), only_a, only_b))
+            rows = [m.row_counts[table] if table in m.row_counts else t.count()
+                    for m, t in ((a, ta), (b, tb))]
+            out.append((table, *rows, only_a, only_b))
         else:
             d = multiset_difference_counts(ta, tb)
             out.append((table, d["rows_a"], d["rows_b"], d["only_a"], d["only_b"]))

@@ -204,15 +204,15 @@ def stable_trip_keys(trips: DataFrame) -> DataFrame:
     """Raw trips with ``source_file`` and a ``trip_key`` fixed by file and position.
 
     ``trips`` must carry positions (``read_trips(..., with_position=True)``).
-    The key is ``<file name>#<row index>``: it does not change on rerun or when
-    other files are added or removed, and identical rows get different keys.
-    File names must be unique across the inputs (monthly files are).
+    The key is ``<file path>#<row index>``: it does not change on rerun or when
+    other files are added or removed, files of the same name in different
+    folders get different keys, and so do identical rows.
     """
     typed = match_columns(trips, (("VendorID", "int"),) + TRIP_MODEL_COLUMNS,
-                          keep=(SOURCE_FILE, ROW_INDEX))
+                          keep=(SOURCE_FILE, SOURCE_PATH, ROW_INDEX))
     return typed.select(
         F.col(SOURCE_FILE).alias("source_file"),
-        F.concat_ws("#", F.col(SOURCE_FILE), F.col(ROW_INDEX).cast("string")).alias("trip_key"),
+        F.concat_ws("#", F.col(SOURCE_PATH), F.col(ROW_INDEX).cast("string")).alias("trip_key"),
         "VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime",
         "PULocationID", "DOLocationID", "passenger_count", "trip_distance",
         "fare_amount", "total_amount",

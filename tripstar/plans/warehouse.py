@@ -7,15 +7,18 @@ Layout under a warehouse root (any folder the cluster shares)::
     builds/<build_id>/dim_zone/                      dimensions and the summary
     builds/<build_id>/dim_date/                        of one build
     builds/<build_id>/aggregate_trip_day_zone/
-    _published/                                      one manifest line per build
+    _published/                                      one manifest file per build
 
 Data directories are written once and never changed. A build becomes visible
-only when its manifest line is committed to ``_published``, the last step, so
-readers see either the previous complete build or the new one, never a mix; a
-build that fails before that step leaves unreferenced folders and no
-manifest, and the previous build stays the newest. A manifest names, per
-table, the folders that hold it, so a monthly load can publish a new build
-that reuses the unchanged months' folders instead of copying them.
+only when its manifest appears in ``_published``, the last step, so readers see
+either the previous complete build or the new one, never a mix; a build that
+fails before that step leaves unreferenced folders and no manifest, and the
+previous build stays the newest. Manifests are numbered in the order of
+publication, and a number can be taken only once: of two builds that finish at
+the same time, the second notices and takes the first into account. A manifest
+names, per table, the folders that hold it, so a monthly load can publish a new
+build that reuses the unchanged months' folders instead of copying them. It
+also holds the results of the build's checks.
 """
 
 from __future__ import annotations
@@ -24,7 +27,9 @@ import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
+from functools import reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +41,8 @@ from tripstar.sources import check_sources, read_source, read_trips
 
 TABLES = ("dim_zone", "dim_date", "fact_trip", "aggregate_trip_day_zone")
 NO_MONTH = "unspecified"
+# Trip keys set aside for each month; a load with more trips is refused.
+MONTH_KEYS = 10**12
 
 
 class BuildError(RuntimeError):
@@ -55,6 +62,7 @@ class MonthLoad:
     fact_rows: int
     first_date: str | None
     last_date: str | None
+    measures: dict = field(default_factory=dict)
 
     @property
     def bounds(self) -> tuple[date | None, date | None]:
@@ -74,13 +82,15 @@ class Manifest:
     summary: str
     months: dict[str, MonthLoad] = field(default_factory=dict)
     row_counts: dict[str, int] = field(default_factory=dict)
+    report: list[tuple[str, bool, bool]] = field(default_factory=list)
+    number: int = 0
 
     def to_json(self) -> str:
         return json.dumps({
             "build_id": self.build_id, "dim_zone": self.dim_zone,
             "dim_date": self.dim_date, "summary": self.summary,
             "months": {m: vars(v) for m, v in self.months.items()},
-            "row_counts": self.row_counts,
+            "row_counts": self.row_counts, "report": self.report, "number": self.number,
         }, sort_keys=True)
 
     @classmethod
@@ -89,17 +99,15 @@ class Manifest:
         return cls(build_id=d["build_id"], root=root, dim_zone=d["dim_zone"],
                    dim_date=d["dim_date"], summary=d["summary"],
                    months={m: MonthLoad(**v) for m, v in d["months"].items()},
-                   row_counts=d.get("row_counts", {}))
+                   row_counts=d["row_counts"], report=[tuple(r) for r in d["report"]],
+                   number=d["number"])
 
     def month_paths(self, table: str) -> list[str]:
         return [month_dir(self.root, table, m, v.load_id)
                 for m, v in sorted(self.months.items())]
 
 
-_MANIFEST_SCHEMA = T.StructType([
-    T.StructField("build_id", T.StringType(), False),
-    T.StructField("manifest", T.StringType(), False),
-])
+_MANIFEST_SCHEMA = "number bigint, build_id string, manifest string"
 
 
 def write_table(df: DataFrame, path: str) -> None:
@@ -107,19 +115,60 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def publish(spark: SparkSession, manifest: Manifest) -> None:
-    """Make a build visible: append its manifest line (one small file)."""
-    row = spark.createDataFrame([(manifest.build_id, manifest.to_json())], _MANIFEST_SCHEMA)
-    row.coalesce(1).write.mode("append").json(f"{manifest.root}/_published")
+def write_new_file(spark: SparkSession, folder: str, name: str, text: str) -> bool:
+    """Write a small file that must not exist yet; False if it does.
+
+    The file is written under a hidden name and then renamed, which fails if the
+    name is taken, so readers never see half of it. Any file system that
+    Spark writes to will do.
+    """
+    hadoop, conf = spark._jvm.org.apache.hadoop, spark._jsc.hadoopConfiguration()
+    parent = hadoop.fs.Path(folder)
+    files = parent.getFileSystem(conf)
+    files.mkdirs(parent)
+    draft, target = (files.makeQualified(hadoop.fs.Path(parent, n)) for n in (f"_draft-{new_id()}", name))
+    stream = files.create(draft, False)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    no_options = spark.sparkContext._gateway.new_array(getattr(hadoop.fs, "Options$Rename"), 0)
+    try:
+        hadoop.fs.FileContext.getFileContext(files.getUri(), conf).rename(draft, target, no_options)
+    except Py4JJavaError as err:
+        files.delete(draft, False)
+        if "FileAlreadyExistsException" in err.java_exception.getClass().getName():
+            return False
+        raise
+    return True
+
+
+def publish(spark: SparkSession, manifest: Manifest, after: int) -> bool:
+    """Make a build visible as number ``after`` + 1; False if that number is taken."""
+    manifest.number = after + 1
+    line = json.dumps({"number": manifest.number, "build_id": manifest.build_id, "manifest": manifest.to_json()})
+    return write_new_file(spark, f"{manifest.root}/_published", f"build-{manifest.number:09d}.json", line)
+
+
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Store ``df`` as the newest version of the table at ``path`` and return what was stored."""
+    spark, version = df.sparkSession, new_id()
+    df.write.parquet(f"{path}/{version}")
+    write_new_file(spark, f"{path}/_versions", f"{version}.json",
+                   json.dumps({"version": version, "stored": new_id()}))
+    return spark.read.parquet(f"{path}/{version}")
+
+
+def current_table(spark: SparkSession, path: str) -> DataFrame:
+    """The version of the table at ``path`` that was completed last."""
+    versions = spark.read.schema("version string, stored string").json(f"{path}/_versions")
+    return spark.read.parquet(f"{path}/{versions.orderBy(F.desc('stored')).first()['version']}")
 
 
 def latest_manifest(spark: SparkSession, root: str) -> Manifest:
-    """The newest completely published build's manifest.
+    """The manifest of the build published last.
 
-    Build ids sort by creation time. Raises :class:`NoPublishedBuild` when
-    nothing was ever published.
+    Raises :class:`NoPublishedBuild` when nothing was ever published.
     """
-    newest = _manifest_log(spark, root).orderBy(F.desc("build_id")).limit(1).collect()
+    newest = _manifest_log(spark, root).orderBy(F.desc("number")).limit(1).collect()
     if not newest:
         raise NoPublishedBuild(f"no published build under {root}")
     return Manifest.from_json(root, newest[0]["manifest"])
@@ -127,10 +176,21 @@ def latest_manifest(spark: SparkSession, root: str) -> Manifest:
 
 def _manifest_log(spark: SparkSession, root: str) -> DataFrame:
     try:
-        log = spark.read.schema(_MANIFEST_SCHEMA).json(f"{root}/_published")
+        return spark.read.schema(_MANIFEST_SCHEMA).json(f"{root}/_published")
     except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
         raise NoPublishedBuild(f"no published build under {root}") from err
-    return log
+
+
+def check_report(spark: SparkSession, root: str, build_id: str | None = None) -> DataFrame:
+    """The check results stored with a published build, by default the newest.
+
+    Columns as :func:`tripstar.plans.checks.build_check_report`. They are those of
+    the time of publication, whatever has been built since.
+    """
+    manifest = build_manifest(spark, root, build_id) if build_id else latest_manifest(spark, root)
+    return spark.createDataFrame(manifest.report, checks.REPORT_SCHEMA)
 
 
 def list_builds(spark: SparkSession, root: str) -> DataFrame:
@@ -139,11 +199,8 @@ def list_builds(spark: SparkSession, root: str) -> DataFrame:
     Columns: ``build_id`` and one ``<table>_rows`` column per table.
     """
     counts = F.from_json("manifest", "struct<row_counts: map<string, bigint>>")
-    log = _manifest_log(spark, root).dropDuplicates(["build_id"])
-    return log.select(
-        "build_id",
-        *[counts["row_counts"][t].alias(f"{t}_rows") for t in TABLES],
-    ).orderBy(F.desc("build_id"))
+    return _manifest_log(spark, root).orderBy(F.desc("number")).select(
+        "build_id", *[counts["row_counts"][t].alias(f"{t}_rows") for t in TABLES])
 
 
 def build_manifest(spark: SparkSession, root: str, build_id: str) -> Manifest:
@@ -203,20 +260,21 @@ def month_trips(spark: SparkSession, month: str, paths: str | Sequence[str]) ->
     so files whose schemas drift (a renamed or retyped column, an added one)
     read as one source.
     """
-    df = model.model_trips(read_trips(spark, paths, with_position=True))
-    return df.withColumn("source_month", F.lit(month))
+    files = [paths] if isinstance(paths, str) else paths
+    frames = [model.model_trips(read_trips(spark, f, with_position=True)) for f in files]
+    return reduce(DataFrame.unionByName, frames).withColumn("source_month", F.lit(month))
 
 
 def month_key_base(month: str) -> int:
     """First trip key of a monthly load: keys of different months never overlap.
 
-    ``yyyy-MM`` maps to (year * 12 + month) * 10^12; a month holds fewer than
-    10^12 trips. A load without a month starts at 0.
+    ``yyyy-MM`` maps to (year * 12 + month) * :data:`MONTH_KEYS`. A load without a
+    month starts at 0.
     """
     if month == NO_MONTH:
         return 0
     year, mon = (int(x) for x in month.split("-"))
-    return (year * 12 + mon) * 10**12
+    return (year * 12 + mon) * MONTH_KEYS
 
 
 def month_dir(root: str, table: str, month: str, load_id: str) -> str:
@@ -257,6 +315,8 @@ def write_month_loads(spark: SparkSession, root: str,
                     month_dir(root, "summary_partial", month, load_id))
         seen = obs.get
         lo, hi = seen.get("lo"), seen.get("hi")
+        if int(seen.get("rows") or 0) >= MONTH_KEYS:
+            raise BuildError(f"month {month} has more trips than the {MONTH_KEYS} keys of a month")
         raw = (raw_rows or {}).get(month)
         loads[month] = MonthLoad(
             load_id=load_id,
@@ -294,86 +354,39 @@ _COUNTS_SCHEMA = T.StructType([
 ])
 
 
-def verify_and_publish(spark: SparkSession, manifest: Manifest,
-                       strict: bool) -> tuple[DataFrame, DataFrame]:
-    """Run the build checks on the stored tables, then publish.
+def verify(spark: SparkSession, manifest: Manifest, strict: bool) -> None:
+    """Check a build's stored tables and note the results in its manifest.
 
-    Raw row counts are those each monthly load counted in its raw file. With
-    ``strict`` a failed check stops publication, except orphan checks whose
-    orphans all have NULL keys. Returns (check report, row counts).
+    Month folders never change after they are checked, so only months without
+    measures are read; the others' are added up from the manifest, and the work
+    of a monthly load grows with the month, not with the warehouse. With
+    ``strict`` a failed check raises, except orphan checks whose orphans all have
+    NULL keys.
     """
-    tables = {t: read_table(spark, manifest, t) for t in TABLES}
-    raw_rows = sum(v.raw_rows for v in manifest.months.values())
-    measures = checks.check_measures(raw_rows, tables["dim_zone"], tables["dim_date"],
-                                     tables["fact_trip"], tables["aggregate_trip_day_zone"])
-    report_rows = checks.report_rows(measures)
-    failed = [name for name, passed, null_only in report_rows if not passed and not null_only]
+    tables = {t: read_table(spark, manifest, t) for t in ("dim_zone", "dim_date", "aggregate_trip_day_zone")}
+    for month, load in manifest.months.items():
+        if not load.measures:
+            fact = spark.read.parquet(month_dir(manifest.root, "fact_trip", month, load.load_id))
+            load.measures = checks.fact_measures(fact, tables["dim_zone"], tables["dim_date"])
+    measures = {"raw_rows": sum(v.raw_rows for v in manifest.months.values()),
+                **checks.table_measures(*tables.values()),
+                **checks.add_measures(v.measures for v in manifest.months.values())}
+    manifest.report = checks.report_rows(measures)
+    manifest.row_counts = {"dim_zone": measures["zone_rows"], "dim_date": measures["date_rows"],
+                           "fact_trip": measures["fact_rows"], "aggregate_trip_day_zone": measures["summary_rows"]}
+    failed = [name for name, passed, null_only in manifest.report if not passed and not null_only]
     if strict and failed:
         raise BuildError(f"build {manifest.build_id} not published; failed checks: {failed}")
-    report = spark.createDataFrame(report_rows, checks.REPORT_SCHEMA)
-    manifest.row_counts = {
-        "dim_zone": measures["zone_rows"],
-        "dim_date": measures["date_rows"],
-        "fact_trip": measures["fact_rows"],
-        "aggregate_trip_day_zone": measures["summary_rows"],
-    }
-    publish(spark, manifest)
-    counts = spark.createDataFrame(
-        [(t, manifest.row_counts[t]) for t in TABLES], _COUNTS_SCHEMA)
-    return report, counts
-
-
-def verify_month_and_publish(spark: SparkSession, manifest: Manifest, month: str,
-                             strict: bool) -> tuple[DataFrame, DataFrame]:
-    """Check one newly loaded month plus the merged summary, then publish.
-
-    Month folders never change after they are checked, so a load re-checks
-    only what it wrote: the new month's fact against its raw row count, its
-    keys (unique within the month and inside the month's key range, which
-    keeps them apart from every other month), its orphans and lookups, and
-    its partial summary's grain and totals; then the merged summary's totals
-    against the sum of all months' partials. The work grows with the month,
-    not with the warehouse.
-    """
-    load = manifest.months[month]
-    fact = spark.read.parquet(month_dir(manifest.root, "fact_trip", month, load.load_id))
-    partial = spark.read.parquet(month_dir(manifest.root, "summary_partial", month,
-                                           load.load_id))
-    dim_zone = read_table(spark, manifest, "dim_zone")
-    dim_date = read_table(spark, manifest, "dim_date")
-    summary = read_table(spark, manifest, "aggregate_trip_day_zone")
-    measures = checks.check_measures(load.raw_rows, dim_zone, dim_date, fact, partial)
-    rows = checks.report_rows(measures)
-
-    base = month_key_base(month)
-    keys = fact.agg(F.min("trip_key").alias("lo"), F.max("trip_key").alias("hi")).first()
-    in_range = keys["lo"] is None or (keys["lo"] > base and keys["hi"] < base + 10**12)
-    rows.append(("trip_key_range", bool(in_range), False))
 
-    partials = read_table(spark, manifest, "summary_partial")
-    totals = partials.agg(F.sum("trip_count").alias("n"), F.sum("distance_count").alias("c"),
-                          F.sum("distance_sum").alias("s")).first()
-    merged = summary.agg(F.count(F.lit(1)).alias("rows"), F.sum("trip_count").alias("n"),
-                         F.sum("distance_count").alias("c"),
-                         F.sum("distance_sum").alias("s")).first()
-    same = (totals["n"] == merged["n"] and totals["c"] == merged["c"]
-            and checks.sums_close(totals["s"], merged["s"]))
-    rows.append(("merged_summary_totals", bool(same), False))
-
-    failed = [name for name, passed, null_only in rows if not passed and not null_only]
-    if strict and failed:
-        raise BuildError(f"build {manifest.build_id} not published; failed checks: {failed}")
-    manifest.row_counts = {
-        "dim_zone": measures["zone_rows"],
-        "dim_date": measures["date_rows"],
-        "fact_trip": sum(v.fact_rows for v in manifest.months.values()),
-        "aggregate_trip_day_zone": merged["rows"],
-    }
-    publish(spark, manifest)
-    report = spark.createDataFrame(rows, checks.REPORT_SCHEMA)
-    counts = spark.createDataFrame(
-        [(t, manifest.row_counts[t]) for t in TABLES], _COUNTS_SCHEMA)
-    return report, counts
+
+def check_month_files(spark: SparkSession, trip_files: Mapping[str, str | Sequence[str]],
+                      **others: str) -> dict[str, int]:
+    """Check every source file of every month, and ``others``; raw rows per month."""
+    named = {(month, n): path for month, paths in trip_files.items()
+             for n, path in enumerate([paths] if isinstance(paths, str) else paths, 1)}
+    counted = check_sources(spark, {**others, **{f"trips {m} ({n})": p for (m, n), p in named.items()}})
+    rows = {r["source"]: r["row_count"] for r in counted.collect()}
+    return {month: sum(rows[f"trips {m} ({n})"] for m, n in named if m == month) for month in trip_files}
 
 
 def rebuild_warehouse(spark: SparkSession, root: str, zone_path: str,
@@ -385,21 +398,28 @@ def rebuild_warehouse(spark: SparkSession, root: str, zone_path: str,
     path(s); files whose schemas drift are matched by name ignoring case. The
     sources are checked first; then ``dim_zone``, ``dim_date``, ``fact_trip``
     and ``aggregate_trip_day_zone`` are written, checked and published.
-    Returns one row per published table with its row count. A rerun publishes
-    a new build; nothing is appended to a previous one.
+    Returns one row per published table with its row count; the check results are
+    stored with the build (:func:`check_report`). A rerun publishes a new build;
+    nothing is appended to a previous one.
     """
-    counted = check_sources(spark, {"zone_lookup": zone_path,
-                                    **{f"trips {m}": p if isinstance(p, str) else p[0]
-                                       for m, p in trip_files.items()}})
-    single = {m for m, p in trip_files.items() if isinstance(p, str) or len(p) == 1}
-    raw_rows = {r["source"][len("trips "):]: r["row_count"] for r in counted.collect()
-                if r["source"].startswith("trips ") and r["source"][len("trips "):] in single}
+    raw_rows = check_month_files(spark, trip_files, zone_lookup=zone_path)
     build_id = new_id()
     dim_zone = model.build_dim_zone(read_source(spark, zone_path))
     months = write_month_loads(spark, root, trip_files, build_id, raw_rows)
     manifest = assemble_build(spark, root, build_id, dim_zone, months)
-    _, counts = verify_and_publish(spark, manifest, strict)
-    return counts
+    verify(spark, manifest, strict)
+    # A rebuild replaces everything, so whatever was published meanwhile just comes before it.
+    while not publish(spark, manifest, latest_number(spark, root)):
+        pass
+    return spark.createDataFrame([(t, manifest.row_counts[t]) for t in TABLES], _COUNTS_SCHEMA)
+
+
+def latest_number(spark: SparkSession, root: str) -> int:
+    """Number of the build published last, 0 before any."""
+    try:
+        return latest_manifest(spark, root).number
+    except NoPublishedBuild:
+        return 0
 
 
 def check_rerun(summary: DataFrame, path: str) -> DataFrame:

@@ -40,14 +40,24 @@ def _star(spark: SparkSession, data_dir: str) -> Star:
 
 
 def tables_dir(spark: SparkSession, data_dir: str) -> str:
-    """Fixed folder for the tables built from ``data_dir``; a rebuild replaces them."""
+    """Folder for the tables built from ``data_dir``."""
     digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/tripstar/tables-{digest}"
 
 
-def _write_and_read(df: DataFrame, path: str) -> DataFrame:
-    warehouse.write_table(df, path)
-    return df.sparkSession.read.parquet(path)
+def _store(df: DataFrame, data_dir: str, table: str) -> DataFrame:
+    """Make ``df`` the current version of a built table and read it back.
+
+    Each version has a folder of its own, so whoever reads an earlier one isn't
+    disturbed, and the current one is only replaced when the new one is complete.
+    """
+    spark = df.sparkSession
+    return warehouse.replace_table(df, f"{tables_dir(spark, data_dir)}/{table}")
+
+
+def current_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """The version of a built table (such as ``fact_trip``) that was stored last."""
+    return warehouse.current_table(spark, f"{tables_dir(spark, data_dir)}/{table}")
 
 
 # Exploration of the raw files.
@@ -129,26 +139,25 @@ def raw_join_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_dim_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the zone dimension, replacing the previous one."""
     s = _star(spark, data_dir)
-    return _write_and_read(s.dim_zone, f"{tables_dir(spark, data_dir)}/dim_zone")
+    return _store(s.dim_zone, data_dir, "dim_zone")
 
 
 def build_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the gap-free calendar, replacing the previous one."""
     s = _star(spark, data_dir)
-    return _write_and_read(s.dim_date, f"{tables_dir(spark, data_dir)}/dim_date")
+    return _store(s.dim_date, data_dir, "dim_date")
 
 
 def build_fact_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the trip fact with surrogate keys, replacing the previous one."""
     s = _star(spark, data_dir)
-    return _write_and_read(s.fact, f"{tables_dir(spark, data_dir)}/fact_trip")
+    return _store(s.fact, data_dir, "fact_trip")
 
 
 def build_day_zone_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the day-by-zone summary, replacing the previous one."""
     s = _star(spark, data_dir)
-    return _write_and_read(s.summary,
-                           f"{tables_dir(spark, data_dir)}/aggregate_trip_day_zone")
+    return _store(s.summary, data_dir, "aggregate_trip_day_zone")
 
 
 def trip_star_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,14 +235,14 @@ def check_join_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_aggregate_grain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Day-by-zone pairs held by more than one summary row."""
-    return checks.check_aggregate_grain(_star(spark, data_dir).summary)
+    """Day-by-zone pairs held by more than one row of the stored summary."""
+    return checks.check_aggregate_grain(build_day_zone_aggregate(spark, data_dir))
 
 
 def check_aggregate_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trip count, distance count and distance sum of fact and summary."""
-    s = _star(spark, data_dir)
-    return checks.check_aggregate_totals(s.fact_measures, s.summary)
+    """Trip count, distance count and distance sum of the fact and the stored summary."""
+    return checks.check_aggregate_totals(_star(spark, data_dir).fact_measures,
+                                         build_day_zone_aggregate(spark, data_dir))
 
 
 def profile_distance_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,9 +262,10 @@ def check_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_borough_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summary and fact measures side by side per year, month and borough."""
+    """Measures of the stored summary and the fact side by side per year, month and borough."""
     s = _star(spark, data_dir)
-    return checks.reconcile_borough_month(s.fact_measures, s.summary, s.dim_zone, s.dim_date)
+    return checks.reconcile_borough_month(s.fact_measures, build_day_zone_aggregate(spark, data_dir),
+                                          s.dim_zone, s.dim_date)
 
 
 def build_check_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,6 +37,15 @@ class SourceError(RuntimeError):
     """A raw source is missing, empty or unreadable."""
 
 
+def path_kind(spark: SparkSession, path: str) -> str | None:
+    """``file``, ``folder``, or None if nothing is there; for any store that Spark reads."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(target):
+        return None
+    return "file" if files.getFileStatus(target).isFile() else "folder"
+
+
 def _is_csv(path: str) -> bool:
     return path.lower().rstrip("/").endswith((".csv", ".csv.gz"))
 

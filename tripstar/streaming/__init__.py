@@ -26,42 +26,46 @@ that state lives on executor disks and in the checkpoint rather than in memory.
 
 from __future__ import annotations
 
-import os
-
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tripstar.functions import date_key
+from tripstar.sources import path_kind
 
 # Validation rules, in the order they are tested; the first failure is the reason.
 REASONS = ("missing_pickup_time", "missing_pickup_zone", "pickup_after_receipt")
 
+# Files of a micro-batch: enough to fill a cluster, little enough for each task's memory.
+BATCH_BYTES = 10 << 30
+
 DAY_ZONE_COLUMNS = ("pickup_date_key", "pickup_zone_key", "trip_count",
                     "distance_sum", "distance_count")
 
 
 def event_stream(spark: SparkSession, path: str, schema: T.StructType | None = None,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None,
+                 max_bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
     """Stream the Parquet files of ``path`` (a folder, or one file) in arrival order.
 
-    The schema is taken from the files unless given. A single file is streamed
-    as its folder filtered to that file's name.
+    The schema is taken from the files unless given. A backlog is taken in
+    micro-batches of about ``max_bytes_per_trigger`` (or of that many files), so
+    that memory doesn't grow with it. A single file is streamed as its folder
+    filtered to that file's name.
     """
     if schema is None:
         schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if path.endswith(".parquet") and "://" not in path and os.path.isfile(local):
-        folder, name = os.path.split(path)
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
+    if path_kind(spark, path) == "file":
+        path, name = path.rsplit("/", 1) if "/" in path else (".", path)
         reader = reader.option("pathGlobFilter", name)
-        path = folder
     return reader.parquet(path)
 
 
@@ -128,10 +132,9 @@ def start_validation(events: DataFrame, out_root: str, available_now: bool = Tru
 
 
 def _read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.parquet(path).drop("batch")
-    except AnalysisException:
+    if path_kind(spark, path) is None:
         return spark.createDataFrame([], schema)
+    return spark.read.parquet(path).drop("batch")
 
 
 def read_validated(spark: SparkSession, out_root: str, schema: T.StructType) -> DataFrame:
@@ -277,11 +280,9 @@ _DAY_ZONE_SCHEMA = T.StructType([
 def read_day_zone(spark: SparkSession, out_root: str) -> DataFrame:
     """The newest committed version of the day-by-zone table (empty before any)."""
     table = f"{out_root}/day_zone"
-    try:
-        last = (spark.read.schema(_COMMIT_SCHEMA).json(f"{table}/_committed")
-                .agg(F.max("batch_id")).first()[0])
-    except AnalysisException:
-        last = None
+    commits = f"{table}/_committed"
+    last = (spark.read.schema(_COMMIT_SCHEMA).json(commits).agg(F.max("batch_id")).first()[0]
+            if path_kind(spark, commits) else None)
     if last is None:
         return spark.createDataFrame([], _DAY_ZONE_SCHEMA)
     return spark.read.parquet(f"{table}/versions/{last:012d}")

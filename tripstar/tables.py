@@ -10,14 +10,13 @@ A data folder holds one Parquet file (or folder) per raw table:
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripstar.plans import model
-from tripstar.sources import read_source, read_trips
+from tripstar.sources import path_kind, read_source, read_trips
 
 TRIPS = "trip_records"
 ZONES = "zone_lookup"
@@ -29,13 +28,15 @@ TRIPS_MONTH = "2026-03"
 INCOMING_MONTH = "2026-04"
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Path of raw table ``name`` in ``data_dir`` (a ``.parquet`` file or folder)."""
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Path of raw table ``name`` in ``data_dir``: a ``.parquet`` file or folder, or a plain folder.
+
+    Any store that Spark reads is looked at, not only local disks. A table that
+    isn't there gets its ``.parquet`` path, so that reading it says what is missing.
+    """
     base = data_dir.rstrip("/")
-    for candidate in (f"{base}/{name}.parquet", f"{base}/{name}"):
-        if "://" in candidate or os.path.exists(candidate):
-            return candidate
-    return f"{base}/{name}.parquet"
+    plain = f"{base}/{name}"
+    return plain if not path_kind(spark, f"{plain}.parquet") and path_kind(spark, plain) else f"{plain}.parquet"
 
 
 @dataclass
@@ -51,7 +52,7 @@ class Star:
     data_dir: str
 
     def path(self, name: str) -> str:
-        return table_path(self.data_dir, name)
+        return table_path(self.spark, self.data_dir, name)
 
     @cached_property
     def trips(self) -> DataFrame:
