@@ -8,6 +8,7 @@ checkpoint. Redeliveries straddle the runs.
 
 from __future__ import annotations
 
+import os
 import random
 from datetime import timedelta
 
@@ -37,6 +38,9 @@ def run_in_stages(spark, source: str, landing: str, start):
     for group in (files[:2], files[2:4], files[4:]):
         for path, part in group:
             pq.write_table(part, path)
+            # A second apart: files of the same time are read in any order.
+            time = 1_700_000_000 + int(path[-11:-8])
+            os.utime(path, (time, time))
         stream = streaming.event_stream(spark, landing, schema, max_files_per_trigger=1)
         queries = start(stream)
         for q in queries if isinstance(queries, list) else [queries]:

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripstar.functions import UNKNOWN_MONTH_LABEL, ratio, round2
+from tripstar.functions import UNKNOWN_MONTH_LABEL, ratio, round2, weekday_name
 from tripstar.operators import fits_broadcast, lookup, top_k
 
 
@@ -114,3 +114,30 @@ def summary_zone_month(summary: DataFrame, dim_zone: DataFrame,
     """
     grouped = _summary_month(summary, dim_zone, dim_date, "Zone", "pickup_zone")
     return top_k(grouped, k, *_month_order("trip_count", "pickup_zone"))
+
+
+def trips_between_zones(fact: DataFrame, dim_zone: DataFrame) -> DataFrame:
+    """Trips, mean distance and mean total amount from each pickup zone to each dropoff zone.
+
+    One row per pair of zone keys in the fact, with both zones' labels as stored;
+    NULL and unlisted keys have none. A zone listed twice with the same labels
+    counts once; with different labels the pair has a row for each.
+    """
+    pairs = fact.groupBy("pickup_zone_key", "dropoff_zone_key").agg(
+        F.count(F.lit(1)).alias("trip_count"), F.avg("trip_distance").alias("avg_distance"),
+        F.avg("total_amount").alias("avg_total_amount"))
+    small = fits_broadcast(dim_zone)
+    for role in ("pickup", "dropoff"):
+        labels = dim_zone.select(F.col("zone_key").alias(f"_{role}"), F.col("Borough").alias(f"{role}_borough"),
+                                 F.col("Zone").alias(f"{role}_zone")).distinct()
+        pairs = lookup(pairs, labels, F.col(f"{role}_zone_key") == F.col(f"_{role}"), "left", small=small)
+    return pairs.select("pickup_zone_key", "dropoff_zone_key", "pickup_borough", "pickup_zone", "dropoff_borough",
+                        "dropoff_zone", "trip_count", "avg_distance", "avg_total_amount")
+
+
+def trips_per_hour_of_day(fact: DataFrame) -> DataFrame:
+    """Trips and mean distance per weekday and pickup hour; trips without a pickup time are left out."""
+    return (fact.where("tpep_pickup_datetime IS NOT NULL")
+            .groupBy(weekday_name(F.to_date("tpep_pickup_datetime")).alias("weekday"),
+                     F.hour("tpep_pickup_datetime").alias("pickup_hour"))
+            .agg(F.count(F.lit(1)).alias("trip_count"), F.avg("trip_distance").alias("avg_distance")))

@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripstar.functions import null_safe_on
+from tripstar.functions import date_key, null_safe_on
 from tripstar.operators import multiset_difference_counts
 from tripstar.plans import model, warehouse
 from tripstar.session import new_id
-from tripstar.sources import TRIP_MODEL_COLUMNS, model_trips
+from tripstar.sources import TRIP_MODEL_COLUMNS, model_trips, read_trips
 
 
 def month_bounds(month: str) -> tuple[date, date]:
@@ -129,22 +129,28 @@ def quarantine_out_of_month(batch: DataFrame, month: str) -> DataFrame:
 MODEL_NAMES = tuple(name for name, _ in TRIP_MODEL_COLUMNS)
 
 
-def batch_overlap(new: DataFrame, loaded: DataFrame) -> DataFrame:
-    """Rows of a new file that equal some loaded row on all eight model columns.
-
-    NULL equals NULL and values compare exactly. A repeated new row appears as
-    often as it occurs; a new row matching several loaded rows appears once.
+def mark_delivered(new: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The model columns of every new row, with ``delivered``: whether some loaded row equals it.
 
-    Both files are stacked and grouped by the eight columns once. Repeats
-    collapse before that one shuffle, so no row is hot however often it occurs;
-    groups found on both sides are then repeated as often as in the new file.
+    NULL equals NULL and values compare exactly. Both files are stacked and
+    grouped by the eight columns once. Repeats collapse before that one shuffle,
+    so no row is hot however often it occurs; each group is then repeated as
+    often as it stands in the new file.
     """
     stacked = (model_trips(new).select(*MODEL_NAMES, F.lit(1).alias("_new"))
                .unionByName(model_trips(loaded).select(*MODEL_NAMES, F.lit(0).alias("_new"))))
-    both = stacked.groupBy(*MODEL_NAMES).agg(F.sum("_new").alias("_times"), F.count(F.lit(1)).alias("_all"))
-    return (both.where((F.col("_times") > 0) & (F.col("_all") > F.col("_times")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
-            .select(*MODEL_NAMES))
+    groups = stacked.groupBy(*MODEL_NAMES).agg(F.sum("_new").alias("_times"), F.count(F.lit(1)).alias("_all"))
+    return (groups.where("_times > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
+            .select(*MODEL_NAMES, (F.col("_all") > F.col("_times")).alias("delivered")))
+
+
+def batch_overlap(new: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Rows of a new file that equal some loaded row on all eight model columns.
+
+    A repeated new row appears as often as it occurs; a new row matching several
+    loaded rows appears once.
+    """
+    return mark_delivered(new, loaded).where("delivered").drop("delivered")
 
 
 def merge_summary_partials(*summaries: DataFrame) -> DataFrame:
@@ -182,6 +188,56 @@ def load_month(spark: SparkSession, root: str, batch_path: str | Sequence[str],
     return spark.createDataFrame(rows, "source_month string, raw_rows bigint, fact_rows bigint")
 
 
+def take_in_month(spark: SparkSession, root: str, batch_path: str | Sequence[str], month: str,
+                  expected: T.StructType, strict: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Take in a new monthly file: set aside trips already delivered and load the rest.
+
+    The file's rows are stored under ``<root>/intake/<id>``, those that equal a
+    trip of another month in the warehouse in ``delivered=true``. The others are
+    loaded with :func:`load_month`, which checks them and publishes every table at
+    once or none; if there are none, nothing is loaded. An earlier load of the
+    same month doesn't count, so taking in a file again changes nothing.
+
+    Returns the report on the file as it came (:func:`validate_batch` against the
+    schema ``expected``) and, per pickup date, how many rows were set aside and
+    loaded.
+    """
+    batch = read_trips(spark, batch_path)
+    report = validate_batch(batch, month, expected)
+    current = warehouse.latest_manifest(spark, root)
+    folder = f"{root}/intake/{new_id()}"
+    fact = warehouse.read_table(spark, current, "fact_trip").where(F.col("source_month") != month)
+    loaded = fact.withColumnsRenamed({"pickup_zone_key": "PULocationID", "dropoff_zone_key": "DOLocationID"})
+    mark_delivered(batch, loaded).write.partitionBy("delivered").parquet(folder)
+    marked = spark.read.schema(f"{', '.join(f'{n} {t}' for n, t in TRIP_MODEL_COLUMNS)}, delivered boolean").parquet(folder)
+    if not marked.where("NOT delivered").isEmpty():
+        load_month(spark, root, f"{folder}/delivered=false", month, strict)
+    per_day = marked.groupBy(date_key("tpep_pickup_datetime").alias("pickup_date_key")).agg(
+        F.count(F.lit(1)).alias("batch_rows"),
+        F.count_if("delivered").alias("already_delivered_rows"),
+        F.count_if(~F.col("delivered")).alias("loaded_rows"))
+    return report, per_day
+
+
+def restated_figures(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Day-by-zone figures of already published days that a later load changed.
+
+    ``before`` and ``after`` are two versions of the summary. One row per pair of
+    a published day and a zone whose trip count differs; a pair that is new on
+    such a day had 0 trips and no distance before.
+    """
+    days = before.select("pickup_date_key").where("pickup_date_key IS NOT NULL").distinct()
+    old = before.select(*[F.col(c).alias(f"_{c}") for c in model.SUMMARY_COLUMNS])
+    paired = after.join(days, "pickup_date_key", "left_semi").join(
+        old, (F.col("pickup_date_key") == F.col("_pickup_date_key"))
+        & F.col("pickup_zone_key").eqNullSafe(F.col("_pickup_zone_key")), "left")
+    was = F.coalesce("_trip_count", F.lit(0))
+    return paired.where(F.col("trip_count") != was).select(
+        "pickup_date_key", "pickup_zone_key", was.alias("trip_count_before"),
+        F.col("trip_count").alias("trip_count_after"), F.col("_distance_sum").alias("distance_sum_before"),
+        F.col("distance_sum").alias("distance_sum_after"))
+
+
 def rebuild_multi_month(spark: SparkSession, root: str, zone_path: str,
                         trip_files: Mapping[str, str | Sequence[str]],
                         strict: bool = False) -> DataFrame:

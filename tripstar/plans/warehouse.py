@@ -41,6 +41,7 @@ from tripstar.sources import check_sources, read_source, read_trips
 
 TABLES = ("dim_zone", "dim_date", "fact_trip", "aggregate_trip_day_zone")
 NO_MONTH = "unspecified"
+REPORT_FIELDS = ("check_name", "passed", "null_key_only")
 # Trip keys set aside for each month; a load with more trips is refused.
 MONTH_KEYS = 10**12
 
@@ -90,7 +91,8 @@ class Manifest:
             "build_id": self.build_id, "dim_zone": self.dim_zone,
             "dim_date": self.dim_date, "summary": self.summary,
             "months": {m: vars(v) for m, v in self.months.items()},
-            "row_counts": self.row_counts, "report": self.report, "number": self.number,
+            "row_counts": self.row_counts, "number": self.number,
+            "report": [dict(zip(REPORT_FIELDS, r, strict=True)) for r in self.report],
         }, sort_keys=True)
 
     @classmethod
@@ -99,7 +101,7 @@ class Manifest:
         return cls(build_id=d["build_id"], root=root, dim_zone=d["dim_zone"],
                    dim_date=d["dim_date"], summary=d["summary"],
                    months={m: MonthLoad(**v) for m, v in d["months"].items()},
-                   row_counts=d["row_counts"], report=[tuple(r) for r in d["report"]],
+                   row_counts=d["row_counts"], report=[tuple(r[f] for f in REPORT_FIELDS) for r in d["report"]],
                    number=d["number"])
 
     def month_paths(self, table: str) -> list[str]:
@@ -193,6 +195,15 @@ def check_report(spark: SparkSession, root: str, build_id: str | None = None) ->
     return spark.createDataFrame(manifest.report, checks.REPORT_SCHEMA)
 
 
+def check_reports(spark: SparkSession, root: str) -> DataFrame:
+    """The check results stored with every published build, numbered from 1 in order of publication."""
+    stored = F.from_json("manifest", "struct<report: array<struct<"
+                                     "check_name: string, passed: boolean, null_key_only: boolean>>>")
+    return (_manifest_log(spark, root)
+            .select(F.col("number").cast("int").alias("build_number"), F.explode(stored["report"]).alias("check"))
+            .select("build_number", "check.*"))
+
+
 def list_builds(spark: SparkSession, root: str) -> DataFrame:
     """Every published build, newest first, with its tables' row counts.
 

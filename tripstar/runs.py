@@ -300,6 +300,17 @@ def summary_zone_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.summary_zone_month(s.summary, s.dim_zone, s.dim_date)
 
 
+def trips_between_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and means from each pickup zone to each dropoff zone."""
+    s = _star(spark, data_dir)
+    return analyses.trips_between_zones(s.fact_measures, s.dim_zone)
+
+
+def trips_per_hour_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and mean distance per weekday and pickup hour."""
+    return analyses.trips_per_hour_of_day(_star(spark, data_dir).fact_measures)
+
+
 # Dashboard.
 
 def _base(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -431,6 +442,34 @@ def compare_builds(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.compare_builds(spark, before, after)
 
 
+def published_check_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish March, then load April; the check results stored with both builds."""
+    s = _star(spark, data_dir)
+    root = run_dir(spark, "warehouse")
+    _rebuild(spark, data_dir, root)
+    incremental.load_month(spark, root, s.path(INCOMING), INCOMING_MONTH)
+    return warehouse.check_reports(spark, root)
+
+
+def monthly_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take in the incoming file as April: per pickup date, rows set aside and rows loaded."""
+    s = _star(spark, data_dir)
+    root = run_dir(spark, "warehouse")
+    _rebuild(spark, data_dir, root)
+    _, per_day = incremental.take_in_month(spark, root, s.path(INCOMING), INCOMING_MONTH, s.trips.schema)
+    return per_day
+
+
+def restated_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Figures of March days that loading the April file changed."""
+    s = _star(spark, data_dir)
+    root = run_dir(spark, "warehouse")
+    _rebuild(spark, data_dir, root)
+    before = warehouse.read_published(spark, root, "aggregate_trip_day_zone")
+    incremental.load_month(spark, root, s.path(INCOMING), INCOMING_MONTH)
+    return incremental.restated_figures(before, warehouse.read_published(spark, root, "aggregate_trip_day_zone"))
+
+
 # Streaming over the trip events.
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -478,6 +517,13 @@ def stream_trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return streaming.read_day_zone(spark, out)
 
 
+def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream valid events into counts per arrival delay; the final counts."""
+    out = run_dir(spark, "stream")
+    _finish([streaming.start_delay_bands(_valid_events(spark, data_dir), out)])
+    return streaming.read_delay_bands(spark, out)
+
+
 def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The control totals of a build over the loaded trip file."""
     s = _star(spark, data_dir)

@@ -242,50 +242,77 @@ def read_dedup(spark: SparkSession, out_root: str) -> DataFrame:
 _COMMIT_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType(), False)])
 
 
-def start_day_zone(valid_events: DataFrame, out_root: str, available_now: bool = True,
-                   interval: str | None = None) -> StreamingQuery:
-    """Keep the day-by-zone table of valid, deduplicated events up to date.
+def _start_table(result: DataFrame, out_root: str, name: str, available_now: bool,
+                 interval: str | None) -> StreamingQuery:
+    """Keep a small aggregated result up to date as a table of versions.
 
-    Each event counts once, as its earliest delivery (:func:`dedup_events`).
-    The aggregation runs in complete mode: its result is bounded by days times
-    zones, not by the number of events. Each micro-batch writes the whole
-    table as a new version and then records the version as committed, so a
-    reader always sees a complete table and a replayed batch rewrites the same
-    version.
+    Each micro-batch writes the whole result as a new version and then records the
+    version as committed, so a reader always sees a complete table and a
+    replayed batch rewrites the same version.
     """
-    table = f"{out_root}/day_zone"
+    table = f"{out_root}/{name}"
 
     def write_version(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*DAY_ZONE_COLUMNS).write.mode("overwrite").parquet(
-            f"{table}/versions/{batch_id:012d}")
+        batch.write.mode("overwrite").parquet(f"{table}/versions/{batch_id:012d}")
         spark = batch.sparkSession
         spark.createDataFrame([(batch_id,)], _COMMIT_SCHEMA).coalesce(1).write.mode(
             "append").json(f"{table}/_committed")
 
-    writer = (day_zone_counts(dedup_events(valid_events)).writeStream.outputMode("complete")
-              .foreachBatch(write_version)
-              .option("checkpointLocation", _checkpoint(out_root, "day_zone")))
+    writer = (result.writeStream.outputMode("complete").foreachBatch(write_version)
+              .option("checkpointLocation", _checkpoint(out_root, name)))
     return _trigger(writer, available_now, interval).start()
 
 
-_DAY_ZONE_SCHEMA = T.StructType([
-    T.StructField("pickup_date_key", T.IntegerType()),
-    T.StructField("pickup_zone_key", T.IntegerType()),
-    T.StructField("trip_count", T.LongType()),
-    T.StructField("distance_sum", T.DoubleType()),
-    T.StructField("distance_count", T.LongType()),
-])
+def _read_table(spark: SparkSession, out_root: str, name: str, schema: str) -> DataFrame:
+    """The newest committed version of a table (empty before any)."""
+    commits = f"{out_root}/{name}/_committed"
+    last = (spark.read.schema(_COMMIT_SCHEMA).json(commits).agg(F.max("batch_id")).first()[0]
+            if path_kind(spark, commits) else None)
+    if last is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(f"{out_root}/{name}/versions/{last:012d}")
+
+
+def start_day_zone(valid_events: DataFrame, out_root: str, available_now: bool = True,
+                   interval: str | None = None) -> StreamingQuery:
+    """Keep the day-by-zone table of valid, deduplicated events up to date.
+
+    Each event counts once, as its earliest delivery (:func:`dedup_events`). The
+    table is bounded by days times zones, not by the number of events.
+    """
+    return _start_table(day_zone_counts(dedup_events(valid_events)).select(*DAY_ZONE_COLUMNS),
+                        out_root, "day_zone", available_now, interval)
 
 
 def read_day_zone(spark: SparkSession, out_root: str) -> DataFrame:
     """The newest committed version of the day-by-zone table (empty before any)."""
-    table = f"{out_root}/day_zone"
-    commits = f"{table}/_committed"
-    last = (spark.read.schema(_COMMIT_SCHEMA).json(commits).agg(F.max("batch_id")).first()[0]
-            if path_kind(spark, commits) else None)
-    if last is None:
-        return spark.createDataFrame([], _DAY_ZONE_SCHEMA)
-    return spark.read.parquet(f"{table}/versions/{last:012d}")
+    return _read_table(spark, out_root, "day_zone", "pickup_date_key int, pickup_zone_key int, "
+                       "trip_count bigint, distance_sum double, distance_count bigint")
+
+
+def delay_bands(events: DataFrame) -> DataFrame:
+    """Events per band of delay between dropoff and receipt (batch or stream).
+
+    ``seconds`` is under a minute, ``minutes`` under an hour, ``hours`` under a
+    day and ``days`` anything longer; ``unknown`` has no dropoff time, or one
+    after receipt.
+    """
+    received, finished = F.col("received_at"), F.col("tpep_dropoff_datetime")
+    band = F.when(finished.isNull() | (finished > received), "unknown")
+    for name, limit in (("seconds", "1 minute"), ("minutes", "1 hour"), ("hours", "24 hours")):
+        band = band.when(received < finished + F.expr(f"interval {limit}"), name)
+    return events.groupBy(band.otherwise("days").alias("delay_band")).agg(F.count(F.lit(1)).alias("event_count"))
+
+
+def start_delay_bands(valid_events: DataFrame, out_root: str, available_now: bool = True,
+                      interval: str | None = None) -> StreamingQuery:
+    """Count valid events per delay band, each once, by its earliest delivery."""
+    return _start_table(delay_bands(dedup_events(valid_events)), out_root, "delay_bands", available_now, interval)
+
+
+def read_delay_bands(spark: SparkSession, out_root: str) -> DataFrame:
+    """The newest committed counts of events per delay band (empty before any)."""
+    return _read_table(spark, out_root, "delay_bands", "delay_band string, event_count bigint")
 
 
 def start_trip_summary(events: DataFrame, out_root: str, available_now: bool = True,
