@@ -31,9 +31,9 @@ SEPARATORS = re.compile("[\x1c-\x1f]")
 SPACE = re.compile("[" + "".join(c for c in map(chr, range(0x3001)) if c.isspace() and not SEPARATORS.match(c)) + "]+")
 # The pieces of a word, which holds no white space.
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{L}\p{N}]+")
-TEXT_BYTES = 8 << 20
+TEXT_BYTES = 4 << 20
 # Words remembered by a task; beyond that it starts anew.
-KNOWN_WORDS = 200_000
+KNOWN_WORDS = 300_000
 
 
 def split_words(text: str) -> list[str]:
@@ -162,7 +162,7 @@ class PairEncoder:
     def learn(self, words: Iterable[str]) -> None:
         """Encode and decode new words."""
         new = list(set(words))
-        cut = [PIECE.findall(w) for w in new]
+        cut = [[w] if w.isalpha() else PIECE.findall(w) for w in new]  # most words are letters only
         pieces = list({p for found in cut for p in found})
         known = dict(zip(pieces, self.encode_pieces([p.encode() for p in pieces]), strict=True)) if pieces else {}
         for word, found in zip(new, cut, strict=True):

@@ -34,12 +34,15 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tripstar.llm.batches import slices
-from tripstar.llm.bpe import KNOWN_WORDS, PIECE, WordCutter, byte_symbols
+from tripstar.llm.bpe import PIECE, WordCutter, byte_symbols
 
 HEADER = struct.Struct("<4sBBHIQII")
 SAMPLE = 256
 # A file is closed when it has this many ids; a longer document makes a file of its own.
 FILE_IDS = 4 << 20
+# Text encoded at once, and words remembered by a task.
+TEXT_BYTES = 2 << 20
+KNOWN_WORDS = 600_000
 
 
 def pack(ids: bytes, lengths: np.ndarray, width: int) -> bytes:
@@ -117,7 +120,7 @@ class WordEncoder:
         self.words: dict[str, bytes] = {}
 
     def _learn(self, words: list[str]) -> None:
-        cut = [PIECE.findall(w) for w in words]
+        cut = [[w] if w.isalpha() else PIECE.findall(w) for w in words]  # most words are letters only
         tokenize, known = self.library.model.tokenize, {}
         for piece in {p for found in cut for p in found}:
             text = piece if piece.isascii() and piece.isalnum() else (
@@ -159,7 +162,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
                  pa.array([ids], pa.list_(pa.int64())), pa.array([pack(b"".join(texts), lengths, width)], pa.binary())],
                 ["part", "number", "n_ids", "doc_ids", "file"])
 
-        for batch in slices(batches, 1):
+        for batch in slices(batches, 1, TEXT_BYTES):
             encoded = encoder.encode([t or "" for t in batch.column(1).to_pylist()])
             for doc_id, text in zip(batch.column(0).to_pylist(), encoded, strict=True):
                 if ids and held + len(text) // width >= file_ids:
