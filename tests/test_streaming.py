@@ -149,3 +149,14 @@ def test_a_backlog_comes_in_several_batches_from_any_path(spark, tmp_path, sf000
     one_file = streaming.event_stream(spark, f"file://{sf0001}/trip_events.parquet")
     streaming.start_validation(one_file, f"{tmp_path}/single").awaitTermination()
     assert streaming.read_validated(spark, f"{tmp_path}/single", schema).count() == events.count()
+
+
+def test_old_versions_of_a_table_are_removed(spark, tmp_path, sf0001, monkeypatch):
+    monkeypatch.setattr(streaming, "KEPT_VERSIONS", 2)
+    events = spark.read.parquet(f"{sf0001}/trip_events.parquet").where("tpep_pickup_datetime IS NOT NULL")
+    events.repartition(4).write.parquet(f"{tmp_path}/in")
+    stream = streaming.event_stream(spark, f"{tmp_path}/in", max_files_per_trigger=1)
+    streaming.start_delay_bands(stream, f"{tmp_path}/out").awaitTermination()
+    assert len(list((tmp_path / "out/delay_bands/versions").iterdir())) == 2
+    total = streaming.read_delay_bands(spark, f"{tmp_path}/out").agg({"event_count": "sum"}).first()[0]
+    assert total == events.select("event_id").distinct().count()

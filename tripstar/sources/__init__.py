@@ -37,15 +37,32 @@ class SourceError(RuntimeError):
     """A raw source is missing, empty or unreadable."""
 
 
-def path_kind(spark: SparkSession, path: str) -> str | None:
-    """``file``, ``folder``, or None if nothing is there; for any store that Spark reads."""
+def _located(spark: SparkSession, path: str):
+    """A path and its file system, for any store that Spark reads."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    return target, target.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def path_kind(spark: SparkSession, path: str) -> str | None:
+    """``file``, ``folder``, or None if nothing is there."""
+    target, files = _located(spark, path)
     if not files.exists(target):
         return None
     return "file" if files.getFileStatus(target).isFile() else "folder"
 
 
+def folder_entries(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in a folder; none if the folder is missing."""
+    target, files = _located(spark, path)
+    return [f.getPath().getName() for f in files.listStatus(target)] if files.exists(target) else []
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has written itself."""
+    target, files = _located(spark, path)
+    files.delete(target, True)
+
+
 def _is_csv(path: str) -> bool:
     return path.lower().rstrip("/").endswith((".csv", ".csv.gz"))
 

@@ -34,7 +34,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tripstar.functions import date_key
-from tripstar.sources import path_kind
+from tripstar.sources import folder_entries, path_kind, remove_folder
 
 # Validation rules, in the order they are tested; the first failure is the reason.
 REASONS = ("missing_pickup_time", "missing_pickup_zone", "pickup_after_receipt")
@@ -239,24 +239,27 @@ def read_dedup(spark: SparkSession, out_root: str) -> DataFrame:
     return spark.read.parquet(f"{out_root}/events")
 
 
-_COMMIT_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType(), False)])
+# Versions of a table that stay for readers who have just opened them.
+KEPT_VERSIONS = 10
 
 
 def _start_table(result: DataFrame, out_root: str, name: str, available_now: bool,
                  interval: str | None) -> StreamingQuery:
     """Keep a small aggregated result up to date as a table of versions.
 
-    Each micro-batch writes the whole result as a new version and then records the
-    version as committed, so a reader always sees a complete table and a
-    replayed batch rewrites the same version.
+    Each micro-batch writes the whole result as a new version, which counts once
+    Spark has marked it complete, so a reader always sees a whole table and a
+    replayed batch rewrites the same version. Older versions that this query has
+    written since it was started are removed again.
     """
-    table = f"{out_root}/{name}"
+    versions, written = f"{out_root}/{name}/versions", []
 
     def write_version(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/versions/{batch_id:012d}")
-        spark = batch.sparkSession
-        spark.createDataFrame([(batch_id,)], _COMMIT_SCHEMA).coalesce(1).write.mode(
-            "append").json(f"{table}/_committed")
+        path = f"{versions}/{batch_id:012d}"
+        batch.write.mode("overwrite").parquet(path)
+        written.append(path)
+        if len(written) > KEPT_VERSIONS:
+            remove_folder(batch.sparkSession, written.pop(0))
 
     writer = (result.writeStream.outputMode("complete").foreachBatch(write_version)
               .option("checkpointLocation", _checkpoint(out_root, name)))
@@ -264,13 +267,12 @@ def _start_table(result: DataFrame, out_root: str, name: str, available_now: boo
 
 
 def _read_table(spark: SparkSession, out_root: str, name: str, schema: str) -> DataFrame:
-    """The newest committed version of a table (empty before any)."""
-    commits = f"{out_root}/{name}/_committed"
-    last = (spark.read.schema(_COMMIT_SCHEMA).json(commits).agg(F.max("batch_id")).first()[0]
-            if path_kind(spark, commits) else None)
-    if last is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(f"{out_root}/{name}/versions/{last:012d}")
+    """The newest complete version of a table (empty before any)."""
+    versions = f"{out_root}/{name}/versions"
+    for version in sorted(folder_entries(spark, versions), reverse=True):
+        if path_kind(spark, f"{versions}/{version}/_SUCCESS"):
+            return spark.read.parquet(f"{versions}/{version}")
+    return spark.createDataFrame([], schema)
 
 
 def start_day_zone(valid_events: DataFrame, out_root: str, available_now: bool = True,
