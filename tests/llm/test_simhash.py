@@ -6,7 +6,6 @@ import random
 
 import pytest
 import xxhash
-from pyspark.sql import functions as F
 
 from tripstar.llm import simhash
 from tripstar.llm.components import connected_components
