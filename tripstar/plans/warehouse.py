@@ -30,14 +30,13 @@ from datetime import date
 from functools import reduce
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripstar.plans import checks, model
 from tripstar.session import new_id
-from tripstar.sources import check_sources, read_source, read_trips
+from tripstar.sources import check_sources, path_kind, read_source, read_trips
 
 TABLES = ("dim_zone", "dim_date", "fact_trip", "aggregate_trip_day_zone")
 NO_MONTH = "unspecified"
@@ -177,12 +176,10 @@ def latest_manifest(spark: SparkSession, root: str) -> Manifest:
 
 
 def _manifest_log(spark: SparkSession, root: str) -> DataFrame:
-    try:
-        return spark.read.schema(_MANIFEST_SCHEMA).json(f"{root}/_published")
-    except AnalysisException as err:
-        if err.getCondition() != "PATH_NOT_FOUND":
-            raise
-        raise NoPublishedBuild(f"no published build under {root}") from err
+    published = f"{root}/_published"
+    if not path_kind(spark, published):
+        raise NoPublishedBuild(f"no published build under {root}")
+    return spark.read.schema(_MANIFEST_SCHEMA).json(published)
 
 
 def check_report(spark: SparkSession, root: str, build_id: str | None = None) -> DataFrame:
