@@ -2,16 +2,30 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterable, Iterator
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 # Text handled at once by a Python worker. Batches are sliced to it, so that
 # memory doesn't depend on how long the documents of a partition are.
 SLICE_BYTES = 8 << 20
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers import this package from the folder it was imported from here.
+
+    Where workers don't see that folder, the package has to be installed on them.
+    """
+    folder, environment = str(Path(__file__).resolve().parents[2]), spark.sparkContext.environment
+    known = environment.get("PYTHONPATH", "")
+    if folder not in known.split(os.pathsep):
+        environment["PYTHONPATH"] = os.pathsep.join(filter(None, [known, folder]))
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: int | str,
            max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that ``column`` holds about ``max_bytes`` in each piece.

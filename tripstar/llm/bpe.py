@@ -23,7 +23,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripstar.llm.batches import slices
+from tripstar.llm.batches import share_package, slices
 
 # str.split() also cuts at the separators U+001C to U+001F, which this kind of
 # vocabulary encodes; all other white space only separates words.
@@ -200,6 +200,7 @@ def encode_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id",
     Repeated rows are returned as often as they come; an empty table gives an
     empty result.
     """
+    share_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

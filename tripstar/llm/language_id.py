@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripstar.llm.batches import slices
+from tripstar.llm.batches import share_package, slices
 
 UNKNOWN = "und"
 GRAM = 3
@@ -88,6 +88,7 @@ def learn_prototypes(docs: DataFrame, usable: Column, id_col: str = "doc_id", te
     ids, so it doesn't depend on their order. What reaches the driver is one
     vector per language.
     """
+    share_package(docs.sparkSession)
     labelled = (docs.where(usable & F.col(lang_col).isNotNull())
                 .select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"),
                         (F.shiftrightunsigned(F.xxhash64(id_col), 11) / F.lit(2.0 ** 53)).alias("draw")))
@@ -135,6 +136,7 @@ def predict_languages(docs: DataFrame, prototypes: dict[str, np.ndarray], id_col
     Whole texts are read, whatever their length. A text that is NULL or has no
     letter is ``und`` with score 0, as is every text if no language was learned.
     """
+    share_package(docs.sparkSession)
     predict = _predictor(prototypes)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,6 +157,7 @@ def keep_identified(docs: DataFrame, prototypes: dict[str, np.ndarray], min_scor
 
     Columns are returned as they came.
     """
+    share_package(docs.sparkSession)
     predict, at = _predictor(prototypes), docs.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripstar.llm.batches import slices, utf8_values
+from tripstar.llm.batches import share_package, slices, utf8_values
 from tripstar.llm.components import connected_components
 from tripstar.session import shared_dir
 
@@ -75,6 +75,7 @@ def fingerprints(docs: DataFrame, shingle_words: int, id_col: str = "doc_id",
                 [batch.column(0), pa.array(np.array(values, np.uint64).view(np.int64))],
                 ["doc_id", "fp"])
 
+    share_package(docs.sparkSession)
     return (docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
             .mapInArrow(run, "doc_id bigint, fp bigint"))
 

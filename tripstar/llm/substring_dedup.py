@@ -33,6 +33,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripstar.llm.batches import share_package
 from tripstar.llm.suffixes import least_owner
 
 WIDTH = 50
@@ -253,6 +254,7 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, id_col: str = "doc_id",
     document without an id counts as the last one. An empty table gives an empty
     result. ``width`` is from 32 to 100.
     """
+    share_package(docs.sparkSession)
     total = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     groups = max(1, math.ceil(total / group_bytes))
     longest, offsets = 2 * width - ANCHOR, width - ANCHOR + 1

@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tripstar.llm.batches import slices
+from tripstar.llm.batches import share_package, slices
 from tripstar.llm.bpe import PIECE, WordCutter, byte_symbols
 
 HEADER = struct.Struct("<4sBBHIQII")
@@ -148,6 +148,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
     """
     size = max(Tokenizer.from_str(tokenizer).get_vocab_size(), end_id + 1)
     width = 2 if size <= 1 << 16 else 4
+    share_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
     end = end_id.to_bytes(width, "little")
 
@@ -187,6 +188,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     ``n_tokens`` (with the end id) and ``ids_crc32`` (CRC-32 of its ids as
     little-endian 32-bit integers).
     """
+    share_package(spark)
     files = spark.read.parquet(path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripstar.llm.batches import share_package
 from tripstar.session import shared_dir
 
 LEAF = 128
@@ -161,6 +162,7 @@ def top_products(vectors: DataFrame, is_query: str, k: int = 10, scale: int = 10
     empty table gives an empty result.
     """
     shared_dir(vectors.sparkSession)
+    share_package(vectors.sparkSession)
     rows = whole_vectors(vectors, scale, id_col, vector_col).checkpoint()
     shards = math.ceil(rows.count() / max(1, min(MOST, SPREAD * math.sqrt(max(1, rows.count())))))
     size = F.size("vector")
