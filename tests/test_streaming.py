@@ -160,3 +160,20 @@ def test_old_versions_of_a_table_are_removed(spark, tmp_path, sf0001, monkeypatc
     assert len(list((tmp_path / "out/delay_bands/versions").iterdir())) == 2
     total = streaming.read_delay_bands(spark, f"{tmp_path}/out").agg({"event_count": "sum"}).first()[0]
     assert total == events.select("event_id").distinct().count()
+
+
+def test_files_may_be_read_in_any_order(spark, tmp_path, odd_dir):
+    source, landing, out = f"{odd_dir}/trip_events.parquet", tmp_path / "landing", str(tmp_path / "out")
+    landing.mkdir()
+    for n, (path, part) in enumerate(reversed(staged_files(source, str(landing)))):
+        pq.write_table(part, path)
+        os.utime(path, (1_700_000_000 + n, 1_700_000_000 + n))
+    events = streaming.event_stream(spark, str(landing), max_files_per_trigger=1)
+    valid = streaming.validate_events(events).where("is_valid").drop("is_valid", "reason")
+    for start in (streaming.start_dedup, streaming.start_day_zone, streaming.start_delay_bands):
+        start(valid, out).awaitTermination()
+    first = streaming.earliest_deliveries(batch_valid(spark, source))
+    for got, want in ((streaming.read_dedup(spark, out), first),
+                      (streaming.read_day_zone(spark, out), streaming.day_zone_counts(first)),
+                      (streaming.read_delay_bands(spark, out), streaming.delay_bands(first))):
+        assert_same_rows(got.collect(), want.select(*got.columns).collect())

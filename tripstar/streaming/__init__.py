@@ -6,8 +6,8 @@ as Structured Streaming queries over a folder the queue's deliveries land in:
 
 * :func:`start_validation` separates valid deliveries from invalid ones and
   keeps the invalid ones in a quarantine output, with the failed rule;
-* :func:`start_dedup` emits each event once, as its earliest delivery,
-  however late a redelivery comes;
+* :func:`start_dedup` keeps each event once, as its earliest delivery,
+  however late a redelivery comes and in whatever order files are read;
 * :func:`start_day_zone` keeps trips per pickup day and zone, by event time, so
   a late event updates its own day;
 * :func:`start_trip_summary` runs validation with quarantine and the day-by-zone
@@ -18,14 +18,17 @@ query resumes where it left off: no event is lost or counted twice, including
 redeliveries that straddle a restart. Outputs written per micro-batch are
 keyed by the batch id and overwritten on replay, which makes them exactly-once.
 
-Deduplication must hold however late a redelivery arrives, so the set of seen
-event ids is state without expiry; it grows with the number of distinct events.
-Use the RocksDB state store (set in :data:`tripstar.session.BATCH_CONF`) so
-that state lives on executor disks and in the checkpoint rather than in memory.
+An event's earliest delivery may be read after a later one, as files are taken
+by modification time and not by what they hold. So each micro-batch stores its
+earliest delivery of every event, and what was stored is settled across all
+micro-batches before events are returned or counted. The store grows with the
+number of events and redeliveries.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,9 +45,6 @@ REASONS = ("missing_pickup_time", "missing_pickup_zone", "pickup_after_receipt")
 # Files of a micro-batch: enough to fill a cluster, little enough for each task's memory.
 BATCH_BYTES = 10 << 30
 
-DAY_ZONE_COLUMNS = ("pickup_date_key", "pickup_zone_key", "trip_count",
-                    "distance_sum", "distance_count")
-
 
 def event_stream(spark: SparkSession, path: str, schema: T.StructType | None = None,
                  max_files_per_trigger: int | None = None,
@@ -194,28 +194,15 @@ def earliest_per_batch(valid_events: DataFrame) -> DataFrame:
             .mapInArrow(reduce_partition, schema))
 
 
-def dedup_events(valid_events: DataFrame) -> DataFrame:
-    """Each event once, as its earliest delivery, across all micro-batches.
-
-    The earliest delivery is the first under :func:`delivery_order`. Each
-    micro-batch is first reduced to one delivery per event
-    (:func:`earliest_per_batch`); the state store then drops events seen in
-    earlier micro-batches, keeping only event ids as state. Because the queue
-    lands deliveries in received order, an event's first micro-batch holds its
-    earliest delivery.
-    """
-    return earliest_per_batch(valid_events).dropDuplicates(["event_id"])
-
-
 def earliest_deliveries(valid_events: DataFrame) -> DataFrame:
-    """Batch form of :func:`dedup_events`: each event's earliest delivery.
+    """Each event once, as its earliest delivery (batch).
 
     Deliveries are ordered as in :func:`delivery_order`; each sort key is
     paired with its NULL flag so that NULLs sort last.
 
-    For replaying stored deliveries (repairs, audits). ``min_by`` over a struct
-    of the columns runs with partial aggregation, so a hot event id is reduced
-    before the shuffle.
+    Settles what the micro-batches have stored, and replays stored deliveries
+    (repairs, audits). ``min_by`` over a struct of the columns runs with partial
+    aggregation, so a hot event id is reduced before the shuffle.
     """
     cols = [c for c in valid_events.columns if c != "event_id"]
     rank = F.struct(*[x for c in delivery_order(valid_events.columns)
@@ -225,70 +212,106 @@ def earliest_deliveries(valid_events: DataFrame) -> DataFrame:
             .select("event_id", *[F.col(f"_first.{c}").alias(c) for c in cols]))
 
 
+def _store_deliveries(batch: DataFrame, batch_id: int, folder: str) -> None:
+    """Store a micro-batch's earliest delivery of each event, replaced on replay."""
+    earliest_per_batch(batch).write.mode("overwrite").parquet(f"{folder}/batch={batch_id:012d}")
+
+
+def _newest_batch(spark: SparkSession, folder: str) -> int:
+    """Number of the newest micro-batch that is stored completely, -1 before any."""
+    for name in sorted((n for n in folder_entries(spark, folder) if n.startswith("batch=")), reverse=True):
+        if path_kind(spark, f"{folder}/{name}/_SUCCESS"):
+            return int(name.removeprefix("batch="))
+    return -1
+
+
+def _settled(spark: SparkSession, folder: str, newest: int) -> DataFrame:
+    """Each event's earliest delivery over the micro-batches up to ``newest``."""
+    stored = spark.read.parquet(folder)
+    return earliest_deliveries(stored.where(F.col("batch") <= newest).drop("batch")).select(
+        *[c for c in stored.columns if c != "batch"])
+
+
 def start_dedup(valid_events: DataFrame, out_root: str, available_now: bool = True,
                 interval: str | None = None) -> StreamingQuery:
-    """Write each event's earliest delivery once to ``<out_root>/events`` (file sink)."""
-    writer = (dedup_events(valid_events).writeStream.format("parquet")
-              .option("path", f"{out_root}/events")
-              .option("checkpointLocation", _checkpoint(out_root, "dedup")))
+    """Store deliveries under ``<out_root>/deliveries``, at most one per event and micro-batch.
+
+    :func:`read_dedup` returns each event once from them.
+    """
+    folder = f"{out_root}/deliveries"
+    writer = (valid_events.writeStream.foreachBatch(lambda batch, n: _store_deliveries(batch, n, folder))
+              .option("checkpointLocation", _checkpoint(out_root, "deliveries")))
     return _trigger(writer, available_now, interval).start()
 
 
 def read_dedup(spark: SparkSession, out_root: str) -> DataFrame:
-    """The deduplicated events written by :func:`start_dedup`."""
-    return spark.read.parquet(f"{out_root}/events")
+    """Each event that :func:`start_dedup` has processed, as its earliest delivery."""
+    folder = f"{out_root}/deliveries"
+    return _settled(spark, folder, _newest_batch(spark, folder))
 
 
 # Versions of a table that stay for readers who have just opened them.
 KEPT_VERSIONS = 10
 
 
-def _start_table(result: DataFrame, out_root: str, name: str, available_now: bool,
-                 interval: str | None) -> StreamingQuery:
-    """Keep a small aggregated result up to date as a table of versions.
+def _start_table(valid_events: DataFrame, count: Callable[[DataFrame], DataFrame], out_root: str, name: str,
+                 available_now: bool, interval: str | None) -> StreamingQuery:
+    """Keep a small result over events, each counted once, as a table of versions.
 
-    Each micro-batch writes the whole result as a new version, which counts once
-    Spark has marked it complete, so a reader always sees a whole table and a
-    replayed batch rewrites the same version. Older versions that this query has
-    written since it was started are removed again.
+    Each micro-batch stores its deliveries. Whenever the number of micro-batches
+    has doubled, the whole result is counted and written as a new version, so
+    that all versions together cost about two passes over the deliveries. A
+    version counts once Spark has marked it complete, and a replayed batch
+    rewrites the same one. Older versions that this query has written since it
+    was started are removed again.
     """
-    versions, written = f"{out_root}/{name}/versions", []
+    folder, versions, written = f"{out_root}/{name}/deliveries", f"{out_root}/{name}/versions", []
 
-    def write_version(batch: DataFrame, batch_id: int) -> None:
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        _store_deliveries(batch, batch_id, folder)
+        if batch_id & (batch_id + 1):
+            return
         path = f"{versions}/{batch_id:012d}"
-        batch.write.mode("overwrite").parquet(path)
+        count(_settled(batch.sparkSession, folder, batch_id)).write.mode("overwrite").parquet(path)
         written.append(path)
         if len(written) > KEPT_VERSIONS:
             remove_folder(batch.sparkSession, written.pop(0))
 
-    writer = (result.writeStream.outputMode("complete").foreachBatch(write_version)
-              .option("checkpointLocation", _checkpoint(out_root, name)))
+    writer = (valid_events.writeStream.foreachBatch(write_batch)
+              .option("checkpointLocation", _checkpoint(out_root, f"{name}_deliveries")))
     return _trigger(writer, available_now, interval).start()
 
 
-def _read_table(spark: SparkSession, out_root: str, name: str, schema: str) -> DataFrame:
-    """The newest complete version of a table (empty before any)."""
-    versions = f"{out_root}/{name}/versions"
-    for version in sorted(folder_entries(spark, versions), reverse=True):
-        if path_kind(spark, f"{versions}/{version}/_SUCCESS"):
-            return spark.read.parquet(f"{versions}/{version}")
-    return spark.createDataFrame([], schema)
+def _read_table(spark: SparkSession, count: Callable[[DataFrame], DataFrame], out_root: str, name: str,
+                schema: str) -> DataFrame:
+    """The result over all stored micro-batches (empty before any).
+
+    That is the version written with the newest one, or else the stored
+    deliveries are counted.
+    """
+    folder = f"{out_root}/{name}/deliveries"
+    newest = _newest_batch(spark, folder)
+    if newest < 0:
+        return spark.createDataFrame([], schema)
+    version = f"{out_root}/{name}/versions/{newest:012d}"
+    if path_kind(spark, f"{version}/_SUCCESS"):
+        return spark.read.parquet(version)
+    return count(_settled(spark, folder, newest))
 
 
 def start_day_zone(valid_events: DataFrame, out_root: str, available_now: bool = True,
                    interval: str | None = None) -> StreamingQuery:
     """Keep the day-by-zone table of valid, deduplicated events up to date.
 
-    Each event counts once, as its earliest delivery (:func:`dedup_events`). The
-    table is bounded by days times zones, not by the number of events.
+    Each event counts once, as its earliest delivery (:func:`earliest_deliveries`).
+    The table is bounded by days times zones, not by the number of events.
     """
-    return _start_table(day_zone_counts(dedup_events(valid_events)).select(*DAY_ZONE_COLUMNS),
-                        out_root, "day_zone", available_now, interval)
+    return _start_table(valid_events, day_zone_counts, out_root, "day_zone", available_now, interval)
 
 
 def read_day_zone(spark: SparkSession, out_root: str) -> DataFrame:
-    """The newest committed version of the day-by-zone table (empty before any)."""
-    return _read_table(spark, out_root, "day_zone", "pickup_date_key int, pickup_zone_key int, "
+    """The day-by-zone table over all stored deliveries (empty before any)."""
+    return _read_table(spark, day_zone_counts, out_root, "day_zone", "pickup_date_key int, pickup_zone_key int, "
                        "trip_count bigint, distance_sum double, distance_count bigint")
 
 
@@ -309,12 +332,12 @@ def delay_bands(events: DataFrame) -> DataFrame:
 def start_delay_bands(valid_events: DataFrame, out_root: str, available_now: bool = True,
                       interval: str | None = None) -> StreamingQuery:
     """Count valid events per delay band, each once, by its earliest delivery."""
-    return _start_table(delay_bands(dedup_events(valid_events)), out_root, "delay_bands", available_now, interval)
+    return _start_table(valid_events, delay_bands, out_root, "delay_bands", available_now, interval)
 
 
 def read_delay_bands(spark: SparkSession, out_root: str) -> DataFrame:
-    """The newest committed counts of events per delay band (empty before any)."""
-    return _read_table(spark, out_root, "delay_bands", "delay_band string, event_count bigint")
+    """Events per delay band over all stored deliveries (empty before any)."""
+    return _read_table(spark, delay_bands, out_root, "delay_bands", "delay_band string, event_count bigint")
 
 
 def start_trip_summary(events: DataFrame, out_root: str, available_now: bool = True,
