@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tripstar.llm import substring_dedup
@@ -64,3 +65,31 @@ def test_empty_tables(spark):
     assert substring_dedup.remove_repeats(df).count() == 0
     short = spark.createDataFrame([(1, None), (2, "x")], "doc_id bigint, text string")
     assert sorted(bytes(r.kept) for r in substring_dedup.remove_repeats(short).collect()) == [b"", b"x"]
+
+
+@pytest.mark.parametrize(("width", "crowd"), [(50, 0), (50, 4), (32, 4), (100, 2)])
+def test_anchors_with_many_segments(spark, width, crowd):
+    rows = invented_rows(width + 1, 60)
+    df = spark.createDataFrame(rows, "doc_id bigint, text string, group int")
+    got = substring_dedup.remove_repeats(df, width, group_bytes=4000, crowd=crowd).collect()
+    assert sorted(((r.doc_id, r.n_bytes, [tuple(s) for s in r.removed], bytes(r.kept)) for r in got),
+                  key=str) == brute_force(rows, width)
+
+
+def test_a_common_phrase_does_not_meet_in_one_task(spark):
+    # Texts made up for this test: one phrase, with different words around it each time.
+    rng = random.Random(3)
+    phrase = "all rights reserved by the owners of"
+    rows = [(i, f"{rng.getrandbits(160):x} {phrase} {rng.getrandbits(160):x}") for i in range(3000)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string").toArrow()
+    sizes = []
+    for crowd in (10_000, 100):
+        group = substring_dedup.Group(table.set_column(1, "text", table.column("text").cast(pa.binary())), 50)
+        hashes, several, runs = group.distinct_anchors()
+        notes = substring_dedup._anchor_notes(several, runs)
+        blocks = substring_dedup._blocks(hashes, 1, 0, lambda s: substring_dedup._short(hashes[s]) + notes[s].tobytes())
+        marks = substring_dedup._unpack(substring_dedup._shared_anchors(blocks, crowd), hashes, 1, 2)
+        _, found, _, crowded = group.segments(*marks.reshape(-1, 2).T)
+        sizes.append(np.unique(found[~crowded], return_counts=True)[1].max(initial=0))
+    assert sizes[0] > 500
+    assert sizes[1] < 200

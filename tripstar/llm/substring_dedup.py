@@ -16,7 +16,10 @@ that share one stand next to each other, so they form one short segment.
    collection (:mod:`tripstar.llm.suffixes`), and equal windows are those that
    share a prefix of the full width. The group learns which windows of its
    segments occur in a smaller document.
-3. Each group removes what these windows cover.
+3. An anchor in a very common phrase has ever more segments as the corpus grows.
+   Its windows are dealt by a hash of all their bytes instead, each once per
+   group, so that no task gets all of them.
+4. Each group removes what these windows cover.
 
 Anchors and segments travel as packed blocks, one for each group and part of
 the hashes. A passage that very many documents share is sent once per group.
@@ -43,6 +46,8 @@ GROUP_BYTES = 8 << 20
 # Text whose anchors are searched at once, and strings sorted at once.
 SLICE_BYTES = 1 << 20
 COLLECTION = 8192
+# Segments of one anchor that are compared in one place.
+CROWD = 4096
 NO_ID = np.iinfo(np.int64).max
 ONE, TWO = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -120,21 +125,21 @@ class Group:
         good = last_all >= first_all
         return first_all[good] + start, last_all[good] + start, found[good], doc[good]
 
-    def distinct_anchors(self) -> tuple[np.ndarray, np.ndarray]:
-        """Distinct hashes in ascending order, and whether two documents here have each."""
+    def distinct_anchors(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Distinct hashes in ascending order, whether two documents here have each, and its runs."""
         by_hash = np.argsort(self.hash, kind="stable")
         hashes, ids = self.hash[by_hash], self.order[self.doc[by_hash]]
         starts = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]]) if len(hashes) else np.empty(0, np.int64)
         ends = np.r_[starts[1:], len(hashes)][:len(starts)] - 1
         self.anchor = np.empty(len(hashes), np.int64)
         self.anchor[by_hash] = np.cumsum(np.r_[False, hashes[1:] != hashes[:-1]]) if len(hashes) else 0
-        return hashes[starts], ids[starts] != ids[ends]
+        return hashes[starts], ids[starts] != ids[ends], ends - starts + 1
 
-    def segments(self, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def segments(self, shared: np.ndarray, crowded: np.ndarray) -> tuple[np.ndarray, ...]:
         """Distinct segments of the anchors marked in ``shared``, in order of their hashes.
 
-        Returns their bytes (length first, filled up with zeros), hashes and the
-        smallest document id that has each.
+        Returns their bytes (length first, filled up with zeros), hashes, the
+        smallest document id that has each, and whether its anchor is ``crowded``.
         """
         self.runs = np.flatnonzero(shared[self.anchor])
         first, last = self.first[self.runs], self.last[self.runs]
@@ -152,7 +157,7 @@ class Group:
         least = np.full(len(order), NO_ID)
         np.minimum.at(least, self.segment, self.order[self.doc[self.runs]])
         self.least = least
-        return rows[at[order]], hashes[order], least
+        return rows[at[order]], hashes[order], least, crowded[self.anchor[self.runs[at[order]]]]
 
     def covered(self, earlier: np.ndarray) -> np.ndarray:
         """Mark each byte that goes; ``earlier`` marks windows of segments found in a smaller document."""
@@ -196,16 +201,29 @@ def _blocks(hashes: np.ndarray, parts: int, group: int, pack: Callable[[slice],
                      "block": pa.array([pack(slice(cuts[p], cuts[p + 1])) for p in full.tolist()], pa.binary())})
 
 
-def _shared_anchors(table: pa.Table) -> pa.Table:
-    """Tell each group which of its anchors occur in several documents."""
+def _packed(places: slice, data: bytes) -> bytes:
+    return int(places.stop - places.start).to_bytes(4, "little") + pa.compress(data, codec="zstd", asbytes=True)
+
+
+def _shared_anchors(table: pa.Table, crowd: int) -> pa.Table:
+    """Tell each group which of its anchors occur in several documents, and which have more than ``crowd`` runs."""
     blocks = table.column("block").to_pylist()
     counts = [len(b) // 5 for b in blocks]
     hashes = np.concatenate([np.frombuffer(b, "<u4", n) for b, n in zip(blocks, counts, strict=True)])
-    several = np.concatenate([np.frombuffer(b, bool, n, 4 * n) for b, n in zip(blocks, counts, strict=True)])
+    notes = np.concatenate([np.frombuffer(b, np.uint8, n, 4 * n) for b, n in zip(blocks, counts, strict=True)])
     order = np.argsort(hashes, kind="stable")
     same = hashes[order][1:] == hashes[order][:-1]
-    several[order] |= np.r_[False, same] | np.r_[same, False]
-    return _answer(table, several, counts)
+    marks = np.empty((len(hashes), 2), bool)
+    marks[order, 0] = (notes[order] >= 128) | np.r_[False, same] | np.r_[same, False]
+    new = np.r_[True, ~same]
+    runs = np.add.reduceat(np.int64(1) << (notes[order] & 127).astype(np.int64), np.flatnonzero(new))
+    marks[order, 1] = (runs > crowd)[np.cumsum(new) - 1]
+    return _answer(table, marks.ravel(), [2 * n for n in counts])
+
+
+def _anchor_notes(several: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    """A byte for each anchor: the power of two in its number of runs, and 128 if several documents have it."""
+    return (np.frexp(runs.astype(np.float64))[1] - 1 + 128 * several).astype(np.uint8)
 
 
 def _answer(table: pa.Table, marks: np.ndarray, counts: list[int]) -> pa.Table:
@@ -241,8 +259,59 @@ def earlier_windows(rows: np.ndarray, hashes: np.ndarray, ids: np.ndarray, width
     return found[segment] < ids[:, None]
 
 
+def _sort_windows(data: np.ndarray, at: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+    """Bring equal windows of ``data`` together.
+
+    Returns the order of the windows that start ``at``, their bytes and hashes in
+    that order, and where the next different one starts. The hashes ascend;
+    only the bytes decide what is equal.
+    """
+    hashes = _hashes(data)
+    keys = hashes[at]
+    for start in [*range(ANCHOR, width - ANCHOR, ANCHOR), width - ANCHOR]:
+        keys = (keys ^ keys >> np.uint64(32)) * TWO + hashes[at + start]
+    keys = (keys ^ keys >> np.uint64(32)) * ONE
+    keys ^= keys >> np.uint64(32)
+    windows = np.lib.stride_tricks.sliding_window_view(data, width)
+    order = np.argsort(keys, kind="stable")
+    texts, sorted_keys = windows[at[order]], keys[order]
+    differs = (texts[1:] != texts[:-1]).any(axis=1)
+    if (differs & (sorted_keys[1:] == sorted_keys[:-1])).any():
+        # Different windows with the same hash may alternate.
+        order = np.lexsort((_as_strings(windows[at]), keys))
+        texts = windows[at[order]]
+        differs = (texts[1:] != texts[:-1]).any(axis=1)
+    return order, texts, sorted_keys, np.flatnonzero(np.r_[True, differs])
+
+
+class Windows:
+    """The different windows of segments, in order of their hashes."""
+
+    def __init__(self, rows: np.ndarray, least: np.ndarray, width: int) -> None:
+        """``rows`` and ``least`` as :meth:`Group.segments` returns them."""
+        self.segment_least, longest = least, rows.shape[1] - 1
+        self.window = np.full((len(rows), longest - width + 1), -1)
+        self.texts, self.hashes, self.least = np.empty((0, width), np.uint8), np.empty(0, np.uint64), least[:0]
+        if len(rows):
+            segment, offset = np.nonzero(np.arange(longest - width + 1) <= rows[:, :1].astype(np.int64) - width)
+            order, texts, hashes, starts = _sort_windows(rows[:, 1:].ravel(), segment * longest + offset, width)
+            self.texts, self.hashes = texts[starts], hashes[starts]
+            self.least = np.minimum.reduceat(least[segment[order]], starts)
+            self.window[segment[order], offset[order]] = np.repeat(
+                np.arange(len(starts)), np.diff(np.r_[starts, len(order)]))
+
+    def earlier(self, marks: np.ndarray) -> np.ndarray:
+        """For each window of each segment, whether a document before the segment's has it.
+
+        ``marks`` tells which different windows a smaller document of another group has.
+        """
+        if not len(self.window):
+            return np.zeros(self.window.shape, bool)
+        return (self.window >= 0) & (marks[self.window] | (self.least[self.window] < self.segment_least[:, None]))
+
+
 def remove_repeats(docs: DataFrame, width: int = WIDTH, id_col: str = "doc_id", text_col: str = "text",
-                   group_bytes: int = GROUP_BYTES) -> DataFrame:
+                   group_bytes: int = GROUP_BYTES, crowd: int = CROWD) -> DataFrame:
     """Take repeated passages out of all documents but the one with the smallest id.
 
     Returns one row per document: ``doc_id``, ``n_bytes``, ``removed`` (the
@@ -252,7 +321,8 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, id_col: str = "doc_id",
     A NULL text counts as empty, and a text shorter than ``width`` stays whole.
     Rows with the same id don't remove anything from each other; a
     document without an id counts as the last one. An empty table gives an empty
-    result. ``width`` is from 32 to 100.
+    result. ``width`` is from 32 to 100. ``crowd`` is about how many segments of one
+    anchor are compared in one task; it doesn't change the result.
     """
     share_package(docs.sparkSession)
     total = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
@@ -263,21 +333,48 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, id_col: str = "doc_id",
     block, marks = "part int, group int, block binary", "group int, part int, marks binary"
 
     def send_anchors(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        hashes, several = Group(table, width).distinct_anchors()
-        return _blocks(hashes, groups, key[0].as_py(), lambda s: _short(hashes[s]) + several[s].tobytes())
+        hashes, several, runs = Group(table, width).distinct_anchors()
+        notes = _anchor_notes(several, runs)
+        return _blocks(hashes, groups, key[0].as_py(), lambda s: _short(hashes[s]) + notes[s].tobytes())
 
-    def marked(group: Group, answers: pa.Table) -> np.ndarray:
-        hashes, _ = group.distinct_anchors()
-        return _unpack(answers, hashes, groups)
+    def share_anchors(table: pa.Table) -> pa.Table:
+        return _shared_anchors(table, crowd)
+
+    def segments(group: Group, answers: pa.Table) -> tuple[np.ndarray, ...]:
+        hashes, _, _ = group.distinct_anchors()
+        return group.segments(*_unpack(answers, hashes, groups, 2).reshape(-1, 2).T)
 
     def send_segments(key: tuple[pa.Scalar, ...], table: pa.Table, answers: pa.Table) -> pa.Table:
         if not table.num_rows:
             return _blocks(np.empty(0, np.uint64), groups, 0, lambda s: b"")
         group = Group(table, width)
-        rows, hashes, ids = group.segments(marked(group, answers))
-        return _blocks(hashes, groups, key[0].as_py(),
-                       lambda s: int(s.stop - s.start).to_bytes(4, "little") + pa.compress(
-                           rows[s].tobytes() + _short(hashes[s]) + ids[s].tobytes(), codec="zstd", asbytes=True))
+        rows, hashes, ids, crowded = segments(group, answers)
+        windows = Windows(rows[crowded], ids[crowded], width)
+        rows, hashes, ids = rows[~crowded], hashes[~crowded], ids[~crowded]
+        whole = _blocks(hashes, groups, key[0].as_py(),
+                        lambda s: _packed(s, rows[s].tobytes() + _short(hashes[s]) + ids[s].tobytes()))
+        single = _blocks(windows.hashes, groups, key[0].as_py(),
+                         lambda s: _packed(s, windows.texts[s].tobytes() + windows.least[s].tobytes()))
+        # Windows have parts of their own, after those of the segments.
+        return pa.concat_tables([whole, single.set_column(0, "part", pc.add(
+            single.column("part"), pa.scalar(groups, pa.int32())))])
+
+    def compare_windows(table: pa.Table) -> pa.Table:
+        counts, texts, ids = [], [], []
+        for block in table.column("block").to_pylist():
+            n = int.from_bytes(block[:4], "little")
+            data = pa.decompress(block[4:], n * (width + 8), codec="zstd", asbytes=True)
+            counts.append(n)
+            texts.append(np.frombuffer(data, np.uint8, n * width))
+            ids.append(np.frombuffer(data, "<i8", n, n * width))
+        ids = np.concatenate(ids)
+        order, _, _, starts = _sort_windows(np.concatenate(texts), np.arange(len(ids)) * width, width)
+        least = np.empty(len(ids), np.int64)
+        least[order] = np.repeat(np.minimum.reduceat(ids[order], starts), np.diff(np.r_[starts, len(order)]))
+        return _answer(table, least < ids, counts)
+
+    def compare(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        return compare_segments(table) if key[0].as_py() < groups else compare_windows(table)
 
     def compare_segments(table: pa.Table) -> pa.Table:
         counts, rows, hashes, ids = [], [], [], []
@@ -297,9 +394,14 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, id_col: str = "doc_id",
             return pa.table({"doc_id": pa.array([], pa.int64()), "n_bytes": pa.array([], pa.int64()),
                              "removed": pa.array([], removed_type), "kept": pa.array([], pa.binary())})
         group = Group(table, width)
-        _, hashes, _ = group.segments(marked(group, answers.filter(pc.field("kind") == 0)))
-        earlier = _unpack(answers.filter(pc.field("kind") == 1), hashes, groups, offsets)
-        gone = group.covered(earlier.reshape(-1, offsets))
+        rows, hashes, least, crowded = segments(group, answers.filter(pc.field("kind") == 0))
+        found = answers.filter(pc.field("kind") == 1)
+        windows = Windows(rows[crowded], least[crowded], width)
+        earlier = np.empty((len(rows), offsets), bool)
+        earlier[~crowded] = _unpack(found.filter(pc.field("part") < groups), hashes[~crowded], groups,
+                                    offsets).reshape(-1, offsets)
+        earlier[crowded] = windows.earlier(_unpack(found.filter(pc.field("part") >= groups), windows.hashes, groups))
+        gone = group.covered(earlier)
         spans, kept = [], []
         for a, b in zip(group.starts.tolist(), group.ends.tolist(), strict=True):
             mark = gone[a:b]
@@ -311,9 +413,9 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, id_col: str = "doc_id",
 
     removed_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
     several = (dealt.groupBy("group").applyInArrow(send_anchors, block)
-               .groupBy("part").applyInArrow(_shared_anchors, marks))
+               .groupBy("part").applyInArrow(share_anchors, marks))
     earlier = (dealt.groupBy("group").cogroup(several.groupBy("group")).applyInArrow(send_segments, block)
-               .groupBy("part").applyInArrow(compare_segments, marks))
+               .groupBy("part").applyInArrow(compare, marks))
     answers = several.withColumn("kind", F.lit(0)).union(earlier.withColumn("kind", F.lit(1)))
     return dealt.groupBy("group").cogroup(answers.groupBy("group")).applyInArrow(
         cut, "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary")
@@ -324,6 +426,7 @@ def _unpack(answers: pa.Table, hashes: np.ndarray, parts: int, marks_each: int =
     cuts = _parts(hashes, parts) * marks_each
     out = np.zeros(len(hashes) * marks_each, bool)
     for part, packed in zip(answers.column("part").to_pylist(), answers.column("marks").to_pylist(), strict=True):
+        part %= parts
         count = cuts[part + 1] - cuts[part]
         out[cuts[part]:cuts[part + 1]] = np.unpackbits(np.frombuffer(packed, np.uint8), count=count)
     return out
