@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tripstar.llm import exact_dedup, mixing, sharding
+from tripstar.llm import exact_dedup, mixing, queries, sharding
 
 SCHEMA = "doc_id bigint, text string, source string, size int, row string, doc string"
 
@@ -124,6 +124,14 @@ def test_shards_are_written(spark, scratch):
     assert all(r[1] <= 25 for r in back.groupBy("shard").count().collect())
 
 
+def test_document_shards_are_stored(spark, sf0001):
+    found = queries.document_shards(spark, sf0001)
+    assert all("/shard=s" in f for f in found.inputFiles())
+    want = sharding.assign_shards(spark.read.parquet(f"{sf0001}/documents.parquet"))
+    assert found.columns == want.columns
+    assert sorted(found.collect()) == sorted(want.collect())
+
+
 def test_empty_tables(spark):
     empty = frame(spark, [])
     assert exact_dedup.duplicate_groups(empty).count() == 0

@@ -51,8 +51,10 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shard of each document when no shard may exceed 128 MB of text."""
-    return sharding.assign_shards(_table(spark, data_dir, "documents"), sharding.SHARD_BYTES)
+    """Store the documents in shards of at most 128 MB of text; the shard that holds each."""
+    docs, folder = _table(spark, data_dir, "documents"), run_dir(spark, "shards")
+    sharding.write_shards(docs, folder, sharding.SHARD_BYTES)
+    return sharding.stored_shards(spark, folder, docs.schema)
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,8 +17,9 @@ from __future__ import annotations
 import math
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripstar.session import shared_dir
 
@@ -100,8 +101,36 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES, id_col: str = "
 
 def write_shards(docs: DataFrame, path: str, max_bytes: int = SHARD_BYTES, id_col: str = "doc_id",
                  text_col: str = "text") -> None:
-    """Write ``docs`` to the new folder ``path``, each shard into a folder of its own."""
-    shards = (assign_shards(docs.select(id_col, text_col), max_bytes, id_col, text_col)
-              .select("doc_id", F.concat(F.lit("s"), "shard").alias("shard")).distinct())
-    (docs.join(shards.withColumnRenamed("doc_id", "_doc"), F.col(id_col).eqNullSafe(F.col("_doc")))
-     .drop("_doc").repartition("shard").write.partitionBy("shard").parquet(path))
+    """Write ``docs`` to the new folder ``path``, each shard into a folder of its own.
+
+    Tasks take ranges of the hash whose prefixes name the shards, so each writes
+    few shards and about as much as the others.
+    """
+    shared_dir(docs.sparkSession)
+    bits = F.lpad(F.bin(F.xxhash64(id_col)), 64, "0")
+    rows = docs.select(bits.alias("bits"), F.coalesce(F.octet_length(text_col), F.lit(0)).cast("bigint").alias("bytes"))
+    shards = directory(rows.checkpoint(), max_bytes).select("shard").distinct().checkpoint()
+    names = []
+    # Only the shards' names are sent to the texts; each text's hash starts with one of them.
+    for depth in sorted(r[0] for r in shards.select(F.length("shard")).distinct().collect()):
+        names.append(f"_shard{depth}")
+        some = shards.where(F.length("shard") == depth).select(F.col("shard").alias(names[-1]))
+        docs = docs.join(F.broadcast(some), _prefix(bits, depth) == F.col(names[-1]), "left")
+    (docs.withColumn("shard", F.concat(F.lit("s"), F.coalesce(*names, F.lit("")))).drop(*names)
+     .repartitionByRange(F.xxhash64(id_col)).write.partitionBy("shard").parquet(path))
+
+
+def stored_shards(spark: SparkSession, path: str, schema: T.StructType, id_col: str = "doc_id",
+                  text_col: str = "text") -> DataFrame:
+    """The columns of :func:`assign_shards`, from the shards that :func:`write_shards` has written.
+
+    ``schema`` is that of the documents.
+    """
+    stored = (spark.read.schema(T.StructType([*schema.fields, T.StructField("shard", T.StringType())])).parquet(path)
+              .select(F.col(id_col).alias("doc_id"),
+                      F.coalesce(F.octet_length(text_col), F.lit(0)).cast("bigint").alias("n_bytes"),
+                      F.expr("substring(shard, 2)").alias("shard")))
+    # One row per shard.
+    sizes = stored.groupBy("shard").agg(F.sum("n_bytes").alias("shard_bytes"), F.count(F.lit(1)).alias("shard_rows"))
+    return (stored.join(F.broadcast(sizes), "shard")
+            .select("doc_id", "n_bytes", "shard", "shard_bytes", "shard_rows"))
