@@ -64,3 +64,11 @@ def test_ranks(spark):
         spark.createDataFrame([(*e, n) for e, n in links.items()], "source string, target string, links bigint"), rounds=5)
     rows = {r.host: (r.trust, r.distrust) for r in got.collect()}
     assert rows == {h: (pytest.approx(trust[h]), pytest.approx(distrust[h])) for h in trust}
+
+
+def test_distrust_reaches_hosts_many_links_away(spark):
+    links = [(f"h{i + 1}", f"h{i}", 1) for i in range(24)]
+    got = url_filter.propagate(spark.createDataFrame([("h0", 0.0, 1.0)], "host string, trust double, distrust double"),
+                               spark.createDataFrame(links, "source string, target string, links bigint"))
+    assert {r.host: r.distrust for r in got.collect()} == {
+        f"h{i}": pytest.approx(0.15 * 0.85 ** i) for i in range(25)}

@@ -11,6 +11,7 @@ be compared: a host is blocked where distrust outweighs trust.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,9 +22,13 @@ UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 # Links with a host of their own; others stay within their page's host.
 LINK = r"""(?i)\bhref\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
-# The share of a rank that is passed on, and the rounds after which little of it is left to move.
+# The share of a rank that is passed on.
 DAMPING = 0.85
-ROUNDS = 20
+# Ranks are final when a round changes none by more than this share of itself. A
+# host that is reached for the first time changes by all of its rank.
+TOLERANCE = 1e-6
+# Ranks too small for their digits to count.
+NOTHING = 1e-300
 
 
 def _plain_lower(text: Column) -> Column:
@@ -60,12 +65,14 @@ def host_links(pages: DataFrame, html_col: str = "html") -> DataFrame:
             .groupBy("source", "target").agg(F.count(F.lit(1)).alias("links")))
 
 
-def propagate(seeds: DataFrame, links: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING) -> DataFrame:
+def propagate(seeds: DataFrame, links: DataFrame, rounds: int | None = None, damping: float = DAMPING) -> DataFrame:
     """Spread trust forwards and distrust backwards over links.
 
     ``seeds`` has one row per host with ``trust`` and ``distrust``; hosts that are
     only linked to are added. Returns ``host``, ``trust`` and ``distrust``. Each
-    round is checkpointed; rounds end early when nothing moves any more.
+    round is checkpointed. Rounds end when no rank changes by more than
+    :data:`TOLERANCE`, so every host that links lead to has its share, however
+    far away; or after ``rounds``, if given.
     """
     out = links.groupBy("source").agg(F.sum("links").alias("all_out"))
     into = links.groupBy("target").agg(F.sum("links").alias("all_in"))
@@ -80,7 +87,7 @@ def propagate(seeds: DataFrame, links: DataFrame, rounds: int = ROUNDS, damping:
     ranks = start.select("host", F.col("trust0").alias("trust"), F.col("distrust0").alias("distrust"))
     if shares.isEmpty():
         return ranks
-    for _ in range(rounds):
+    for _ in count() if rounds is None else range(rounds):
         # An edge carries trust to its target and distrust to its source.
         forward = (shares.join(ranks, shares["source"] == ranks["host"])
                    .select(F.col("target").alias("to"), (F.col("trust") * F.col("forward")).alias("trust"),
@@ -90,9 +97,13 @@ def propagate(seeds: DataFrame, links: DataFrame, rounds: int = ROUNDS, damping:
                             (F.col("distrust") * F.col("backward")).alias("distrust")))
         moved = (forward.union(backward).groupBy("to")
                  .agg(F.sum("trust").alias("more_trust"), F.sum("distrust").alias("more_distrust")))
+        before = ranks.select("host", F.col("trust").alias("old_trust"), F.col("distrust").alias("old_distrust"))
         ranks = (start.join(moved, start["host"] == moved["to"], "left")
                  .select("host", *[((1 - damping) * F.col(f"{n}0") + damping * F.coalesce(f"more_{n}", zero)).alias(n)
                                    for n in ("trust", "distrust")]).checkpoint())
+        changes = [F.abs(F.col(n) - F.col(f"old_{n}")) > TOLERANCE * F.col(n) + NOTHING for n in ("trust", "distrust")]
+        if ranks.join(before, "host").where(changes[0] | changes[1]).isEmpty():
+            break
     return ranks
 
 
