@@ -19,14 +19,16 @@ redeliveries that straddle a restart. Outputs written per micro-batch are
 keyed by the batch id and overwritten on replay, which makes them exactly-once.
 
 An event's earliest delivery may be read after a later one, as files are taken
-by modification time and not by what they hold. So each micro-batch stores its
-earliest delivery of every event, and what was stored is settled across all
-micro-batches before events are returned or counted. The store grows with the
-number of events and redeliveries.
+by modification time and not by what they hold. Tables over events are therefore
+kept with retractions: Spark's streaming state remembers each event's deliveries,
+and when an earlier one arrives, the delivery counted so far is subtracted and
+the new one added. A micro-batch costs as much as its own events, however long
+the history is.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 import pyarrow as pa
@@ -37,6 +39,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tripstar.functions import date_key
+from tripstar.plans import model
 from tripstar.sources import folder_entries, path_kind, remove_folder
 
 # Validation rules, in the order they are tested; the first failure is the reason.
@@ -86,18 +89,24 @@ def validate_events(events: DataFrame) -> DataFrame:
         *events.columns, F.col("reason").isNull().alias("is_valid"), "reason")
 
 
-def day_zone_counts(events: DataFrame) -> DataFrame:
+def day_zone_counts(events: DataFrame, weight: Column | int = 1) -> DataFrame:
     """Trips, distance sum and distance count per pickup day and zone.
 
-    ``events`` holds each event once (batch or stream); distances are summed
-    as delivered, negatives included.
+    ``events`` holds each event once; distances are summed as delivered,
+    negatives included. ``weight`` is -1 for an event to take back.
     """
     return (events
             .groupBy(date_key("tpep_pickup_datetime").alias("pickup_date_key"),
                      F.col("PULocationID").alias("pickup_zone_key"))
-            .agg(F.count(F.lit(1)).alias("trip_count"),
-                 F.sum("trip_distance").alias("distance_sum"),
-                 F.count("trip_distance").alias("distance_count")))
+            .agg(F.sum(F.lit(weight)).alias("trip_count"),
+                 F.sum(F.col("trip_distance") * weight).alias("distance_sum"),
+                 F.sum(F.when(F.col("trip_distance").isNull(), 0).otherwise(weight)).alias("distance_count")))
+
+
+def _add_day_zones(counted: DataFrame, change: DataFrame) -> DataFrame:
+    """A day-by-zone table with the changes of a micro-batch added."""
+    return model.merge_summaries(counted, change).where("trip_count != 0").withColumn(
+        "distance_sum", F.when(F.col("distance_count") != 0, F.col("distance_sum")))
 
 
 def _checkpoint(out_root: str, name: str) -> str:
@@ -157,20 +166,15 @@ def delivery_order(columns: list[str]) -> list[str]:
     return ["received_at"] + [c for c in columns if c not in ("event_id", "received_at")]
 
 
-def earliest_per_batch(valid_events: DataFrame) -> DataFrame:
-    """Within each micro-batch, keep each event's earliest delivery.
+def _first_per_event(columns: list[str]) -> Callable:
+    """A function for ``mapInArrow`` that leaves a partition one row per event, its earliest delivery.
 
-    A partition is reduced with vectorised Arrow sorts: every Arrow batch is
-    cut down to one row per event, then the reduced batches are merged the
-    same way. This runs twice: on the incoming partitions, so that the shuffle
-    by ``event_id`` carries at most one row per event and input partition
-    however often an event was redelivered, and again after the shuffle,
-    where all rows of an event meet. Memory is bounded by the distinct events
-    of a partition. The function is defined here so that it travels to the
+    Every Arrow batch is cut down with a vectorised sort, then the reduced
+    batches are merged the same way, so memory is bounded by the distinct events
+    of a partition. The function is made here so that it travels to the
     executors by value.
     """
-    order = delivery_order(valid_events.columns)
-    sort_keys = [("event_id", "ascending")] + [(c, "ascending") for c in order]
+    sort_keys = [("event_id", "ascending")] + [(c, "ascending") for c in delivery_order(columns)]
 
     def first_per_event(table: pa.Table) -> pa.Table:
         table = table.sort_by(sort_keys, null_placement="at_end")
@@ -186,8 +190,19 @@ def earliest_per_batch(valid_events: DataFrame) -> DataFrame:
         if reduced:
             yield from first_per_event(pa.concat_tables(reduced)).to_batches()
 
-    spark = valid_events.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return reduce_partition
+
+
+def earliest_per_batch(valid_events: DataFrame) -> DataFrame:
+    """Within each micro-batch, keep each event's earliest delivery.
+
+    Partitions are reduced twice: as they come, so that the shuffle by
+    ``event_id`` carries at most one row per event and input partition however
+    often an event was redelivered, and again after the shuffle, where all rows
+    of an event meet.
+    """
+    reduce_partition = _first_per_event(valid_events.columns)
+    partitions = int(valid_events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     schema = valid_events.schema
     return (valid_events.mapInArrow(reduce_partition, schema)
             .repartition(partitions, "event_id")
@@ -200,7 +215,7 @@ def earliest_deliveries(valid_events: DataFrame) -> DataFrame:
     Deliveries are ordered as in :func:`delivery_order`; each sort key is
     paired with its NULL flag so that NULLs sort last.
 
-    Settles what the micro-batches have stored, and replays stored deliveries
+    Settles what micro-batches have stored, and recounts stored deliveries
     (repairs, audits). ``min_by`` over a struct of the columns runs with partial
     aggregation, so a hot event id is reduced before the shuffle.
     """
@@ -212,34 +227,68 @@ def earliest_deliveries(valid_events: DataFrame) -> DataFrame:
             .select("event_id", *[F.col(f"_first.{c}").alias(c) for c in cols]))
 
 
-def _store_deliveries(batch: DataFrame, batch_id: int, folder: str) -> None:
-    """Store a micro-batch's earliest delivery of each event, replaced on replay."""
-    earliest_per_batch(batch).write.mode("overwrite").parquet(f"{folder}/batch={batch_id:012d}")
+# Stored micro-batches are merged ten at a time, so few folders are left to read.
+MERGE = 10
+_SPAN = re.compile(r"batches-(\d+)-(\d+)")
 
 
-def _newest_batch(spark: SparkSession, folder: str) -> int:
-    """Number of the newest micro-batch that is stored completely, -1 before any."""
-    for name in sorted((n for n in folder_entries(spark, folder) if n.startswith("batch=")), reverse=True):
-        if path_kind(spark, f"{folder}/{name}/_SUCCESS"):
-            return int(name.removeprefix("batch="))
-    return -1
+def _span(first: int, last: int) -> str:
+    """Folder of the deliveries of micro-batches ``first`` to ``last``."""
+    return f"batches-{first:012d}-{last:012d}"
 
 
-def _settled(spark: SparkSession, folder: str, newest: int) -> DataFrame:
-    """Each event's earliest delivery over the micro-batches up to ``newest``."""
-    stored = spark.read.parquet(folder)
-    return earliest_deliveries(stored.where(F.col("batch") <= newest).drop("batch")).select(
-        *[c for c in stored.columns if c != "batch"])
+def stored_spans(spark: SparkSession, folder: str) -> list[str]:
+    """The fewest complete folders that hold every stored micro-batch once, oldest first."""
+    ends: dict[int, list[int]] = {}
+    for first, last in (map(int, m.groups()) for m in map(_SPAN.fullmatch, folder_entries(spark, folder)) if m):
+        ends.setdefault(first, []).append(last)
+    spans, at = [], 0
+    while at in ends:
+        complete = (_span(at, last) for last in sorted(ends[at], reverse=True))
+        found = next((name for name in complete if path_kind(spark, f"{folder}/{name}/_SUCCESS")), None)
+        if found is None:
+            break
+        spans.append(found)
+        at = int(_SPAN.fullmatch(found).group(2)) + 1
+    return spans
 
 
 def start_dedup(valid_events: DataFrame, out_root: str, available_now: bool = True,
                 interval: str | None = None) -> StreamingQuery:
-    """Store deliveries under ``<out_root>/deliveries``, at most one per event and micro-batch.
-
-    :func:`read_dedup` returns each event once from them.
+    """Store deliveries under ``<out_root>/deliveries``; :func:`read_dedup` returns each event once.
+
+    A micro-batch stores at most one delivery per event and input partition.
+    Every tenth micro-batch merges the last ten folders into one with each event
+    once, every hundredth merges ten of those, and so on: a delivery is rewritten
+    once for every digit of the number of micro-batches, and no more than nine
+    folders of each size are read. Merged folders that this query has written since
+    it was started are removed at the next merge, when readers who had
+    opened them are done. A replayed micro-batch replaces its own folders.
     """
-    folder = f"{out_root}/deliveries"
-    writer = (valid_events.writeStream.foreachBatch(lambda batch, n: _store_deliveries(batch, n, folder))
+    folder, schema = f"{out_root}/deliveries", valid_events.schema
+    written: set[str] = set()
+    merged: list[str] = []
+
+    def write_batch(batch: DataFrame, number: int) -> None:
+        def store(deliveries: DataFrame, first: int) -> None:
+            name = _span(first, number)
+            deliveries.write.mode("overwrite").parquet(f"{folder}/{name}")
+            written.add(name)
+
+        store(batch.mapInArrow(_first_per_event(schema.names), schema), number)
+        # Merged in a session of its own, where small results become few files.
+        spark, size = batch.sparkSession.newSession(), MERGE
+        while (number + 1) % size == 0:
+            step = size // MERGE
+            parts = [_span(n, n + step - 1) for n in range(number + 1 - size, number + 1, step)]
+            stored = spark.read.schema(schema).parquet(*[f"{folder}/{part}" for part in parts])
+            store(earliest_deliveries(stored), number + 1 - size)
+            while merged:
+                remove_folder(spark, f"{folder}/{merged.pop()}")
+            merged.extend(written.intersection(parts))
+            size *= MERGE
+
+    writer = (valid_events.writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", _checkpoint(out_root, "deliveries")))
     return _trigger(writer, available_now, interval).start()
 
@@ -247,56 +296,79 @@ def start_dedup(valid_events: DataFrame, out_root: str, available_now: bool = Tr
 def read_dedup(spark: SparkSession, out_root: str) -> DataFrame:
     """Each event that :func:`start_dedup` has processed, as its earliest delivery."""
     folder = f"{out_root}/deliveries"
-    return _settled(spark, folder, _newest_batch(spark, folder))
+    stored = spark.read.parquet(*[f"{folder}/{name}" for name in stored_spans(spark, folder)])
+    return earliest_deliveries(stored).select(*stored.columns)
+
+
+def _event_history(valid_events: DataFrame) -> DataFrame:
+    """The deliveries of each event that has a new one, from Spark's streaming state.
+
+    ``deliveries`` has one entry per micro-batch that delivered the event, marked
+    with that micro-batch's time. Entries compare by :func:`delivery_order`.
+    """
+    entry = [x for c in delivery_order(valid_events.columns)
+             for x in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))]
+    return (earliest_per_batch(valid_events)
+            .select("event_id", F.struct(*entry, F.current_timestamp().alias("read_at")).alias("delivery"))
+            .groupBy("event_id").agg(F.collect_list("delivery").alias("deliveries")))
+
+
+def _changes(history: DataFrame, columns: list[str]) -> DataFrame:
+    """Deliveries that count from this micro-batch on (``weight`` 1) and those that no longer do (-1)."""
+    newest = F.array_max(F.transform("deliveries", lambda d: d["read_at"]))
+    before = F.array_min(F.filter("deliveries", lambda d: d["read_at"] < F.col("newest")))
+    change = F.explode(F.array(F.struct(F.lit(1).alias("weight"), F.col("now").alias("delivery")),
+                               F.struct(F.lit(-1).alias("weight"), F.col("before").alias("delivery"))))
+    return (history.withColumn("newest", newest)
+            .select("event_id", F.array_min("deliveries").alias("now"), before.alias("before"))
+            .where(F.col("before").isNull() | (F.col("now") != F.col("before")))
+            .select("event_id", change.alias("change")).where("change.delivery IS NOT NULL")
+            .select("change.weight", *[c if c == "event_id" else F.col(f"change.delivery.{c}").alias(c) for c in columns]))
 
 
 # Versions of a table that stay for readers who have just opened them.
 KEPT_VERSIONS = 10
 
 
-def _start_table(valid_events: DataFrame, count: Callable[[DataFrame], DataFrame], out_root: str, name: str,
+def _start_table(valid_events: DataFrame, count: Callable[[DataFrame, Column], DataFrame],
+                 add: Callable[[DataFrame, DataFrame], DataFrame], out_root: str, name: str,
                  available_now: bool, interval: str | None) -> StreamingQuery:
-    """Keep a small result over events, each counted once, as a table of versions.
-
-    Each micro-batch stores its deliveries. Whenever the number of micro-batches
-    has doubled, the whole result is counted and written as a new version, so
-    that all versions together cost about two passes over the deliveries. A
-    version counts once Spark has marked it complete, and a replayed batch
-    rewrites the same one. Older versions that this query has written since it
-    was started are removed again.
-    """
-    folder, versions, written = f"{out_root}/{name}/deliveries", f"{out_root}/{name}/versions", []
+    """Keep a small table over events, each counted once, by its earliest delivery.
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        _store_deliveries(batch, batch_id, folder)
-        if batch_id & (batch_id + 1):
-            return
-        path = f"{versions}/{batch_id:012d}"
-        count(_settled(batch.sparkSession, folder, batch_id)).write.mode("overwrite").parquet(path)
+    Each micro-batch writes a version: the one before, with what changed added.
+    ``count`` counts weighted events and ``add`` adds such counts to a table. The
+    versions are numbered like the micro-batches, so a replayed one starts from the
+    same version again and replaces what it had written. Older versions that this query
+    has written since it was started are removed.
+    """
+    folder, written = f"{out_root}/{name}/versions", []
+
+    def write_batch(history: DataFrame, number: int) -> None:
+        spark = history.sparkSession
+        table = count(_changes(history, valid_events.columns), F.col("weight"))
+        before = spark.read.parquet(f"{folder}/{number - 1:012d}") if number else table.limit(0)
+        path = f"{folder}/{number:012d}"
+        add(before, table).coalesce(1).write.mode("overwrite").parquet(path)
         written.append(path)
         if len(written) > KEPT_VERSIONS:
-            remove_folder(batch.sparkSession, written.pop(0))
+            remove_folder(spark, written.pop(0))
 
-    writer = (valid_events.writeStream.foreachBatch(write_batch)
-              .option("checkpointLocation", _checkpoint(out_root, f"{name}_deliveries")))
+    writer = (_event_history(valid_events).writeStream.outputMode("update").foreachBatch(write_batch)
+              .option("checkpointLocation", _checkpoint(out_root, name)))
     return _trigger(writer, available_now, interval).start()
 
 
-def _read_table(spark: SparkSession, count: Callable[[DataFrame], DataFrame], out_root: str, name: str,
-                schema: str) -> DataFrame:
-    """The result over all stored micro-batches (empty before any).
+def _read_table(spark: SparkSession, out_root: str, name: str, schema: str) -> DataFrame:
+    """The newest complete version of a streamed table, empty before any."""
+    folder = f"{out_root}/{name}/versions"
+    for version in sorted(folder_entries(spark, folder), reverse=True):
+        if path_kind(spark, f"{folder}/{version}/_SUCCESS"):
+            return spark.read.parquet(f"{folder}/{version}")
+    return spark.createDataFrame([], schema)
 
-    That is the version written with the newest one, or else the stored
-    deliveries are counted.
-    """
-    folder = f"{out_root}/{name}/deliveries"
-    newest = _newest_batch(spark, folder)
-    if newest < 0:
-        return spark.createDataFrame([], schema)
-    version = f"{out_root}/{name}/versions/{newest:012d}"
-    if path_kind(spark, f"{version}/_SUCCESS"):
-        return spark.read.parquet(version)
-    return count(_settled(spark, folder, newest))
+
+DAY_ZONE_SCHEMA = ("pickup_date_key int, pickup_zone_key int, "
+                   "trip_count bigint, distance_sum double, distance_count bigint")
 
 
 def start_day_zone(valid_events: DataFrame, out_root: str, available_now: bool = True,
@@ -306,38 +378,43 @@ def start_day_zone(valid_events: DataFrame, out_root: str, available_now: bool =
     Each event counts once, as its earliest delivery (:func:`earliest_deliveries`).
     The table is bounded by days times zones, not by the number of events.
     """
-    return _start_table(valid_events, day_zone_counts, out_root, "day_zone", available_now, interval)
+    return _start_table(valid_events, day_zone_counts, _add_day_zones, out_root, "day_zone", available_now, interval)
 
 
 def read_day_zone(spark: SparkSession, out_root: str) -> DataFrame:
-    """The day-by-zone table over all stored deliveries (empty before any)."""
-    return _read_table(spark, day_zone_counts, out_root, "day_zone", "pickup_date_key int, pickup_zone_key int, "
-                       "trip_count bigint, distance_sum double, distance_count bigint")
+    """The day-by-zone table as of the last micro-batch (empty before any)."""
+    return _read_table(spark, out_root, "day_zone", DAY_ZONE_SCHEMA)
 
 
-def delay_bands(events: DataFrame) -> DataFrame:
-    """Events per band of delay between dropoff and receipt (batch or stream).
+def delay_bands(events: DataFrame, weight: Column | int = 1) -> DataFrame:
+    """Events per band of delay between dropoff and receipt.
 
     ``seconds`` is under a minute, ``minutes`` under an hour, ``hours`` under a
     day and ``days`` anything longer; ``unknown`` has no dropoff time, or one
-    after receipt.
+    after receipt. ``weight`` is -1 for an event to take back.
     """
     received, finished = F.col("received_at"), F.col("tpep_dropoff_datetime")
     band = F.when(finished.isNull() | (finished > received), "unknown")
     for name, limit in (("seconds", "1 minute"), ("minutes", "1 hour"), ("hours", "24 hours")):
         band = band.when(received < finished + F.expr(f"interval {limit}"), name)
-    return events.groupBy(band.otherwise("days").alias("delay_band")).agg(F.count(F.lit(1)).alias("event_count"))
+    return events.groupBy(band.otherwise("days").alias("delay_band")).agg(F.sum(F.lit(weight)).alias("event_count"))
+
+
+def _add_delay_bands(counted: DataFrame, change: DataFrame) -> DataFrame:
+    """A delay table with the changes of a micro-batch added."""
+    return (counted.unionByName(change).groupBy("delay_band").agg(F.sum("event_count").alias("event_count"))
+            .where("event_count != 0"))
 
 
 def start_delay_bands(valid_events: DataFrame, out_root: str, available_now: bool = True,
                       interval: str | None = None) -> StreamingQuery:
     """Count valid events per delay band, each once, by its earliest delivery."""
-    return _start_table(valid_events, delay_bands, out_root, "delay_bands", available_now, interval)
+    return _start_table(valid_events, delay_bands, _add_delay_bands, out_root, "delay_bands", available_now, interval)
 
 
 def read_delay_bands(spark: SparkSession, out_root: str) -> DataFrame:
-    """Events per delay band over all stored deliveries (empty before any)."""
-    return _read_table(spark, delay_bands, out_root, "delay_bands", "delay_band string, event_count bigint")
+    """Events per delay band as of the last micro-batch (empty before any)."""
+    return _read_table(spark, out_root, "delay_bands", "delay_band string, event_count bigint")
 
 
 def start_trip_summary(events: DataFrame, out_root: str, available_now: bool = True,
