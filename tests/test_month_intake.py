@@ -71,6 +71,16 @@ def test_take_in_a_month(spark, scratch, tmp_path):
         after = warehouse.read_published(spark, scratch, "aggregate_trip_day_zone")
         assert warehouse.read_published(spark, scratch, "fact_trip").count() == 6
         assert rows(incremental.restated_figures(before, after)) == [(20260331, 1, 1, 2, 2.0, 3.0)]
-    # A file that was delivered whole before brings nothing new.
-    incremental.take_in_month(spark, scratch, f"{tmp_path}/march.parquet", "2026-05", TRIP_SCHEMA)
-    assert warehouse.read_published(spark, scratch, "fact_trip").count() == 6
+    # A file that was delivered whole before leaves the month it replaces empty.
+    for month, left in (("2026-05", 6), ("2026-04", 2)):
+        incremental.take_in_month(spark, scratch, f"{tmp_path}/march.parquet", month, TRIP_SCHEMA)
+        assert warehouse.read_published(spark, scratch, "fact_trip").count() == left
+    assert rows(warehouse.read_published(spark, scratch, "aggregate_trip_day_zone").exceptAll(before)) == []
+
+
+def test_only_days_of_the_new_file_are_compared(spark):
+    days = [datetime(2026, 4, 3, 5), datetime(2026, 4, 2, 23), datetime(2009, 1, 1), None]
+    batch = spark.createDataFrame([(d,) for d in days], "TPEP_pickup_datetime timestamp_ntz")
+    loaded = [*days, datetime(2026, 4, 1, 23, 59, 59), datetime(2026, 4, 4), datetime(2009, 1, 2), datetime(2015, 1, 1)]
+    fact = spark.createDataFrame([(d,) for d in loaded], "tpep_pickup_datetime timestamp_ntz")
+    assert Counter(rows(fact.where(incremental.pickup_days(batch)))) == Counter((d,) for d in days)

@@ -27,9 +27,9 @@ def test_rebuild_publishes_and_rerun_replaces(spark, sf0001, scratch):
                                         {MARCH: p["trip_records"]})
     counts = {r["table_name"]: r["row_count"] for r in first.collect()}
     assert counts["fact_trip"] == spark.read.parquet(p["trip_records"]).count()
-    m1 = warehouse.latest_manifest(spark, scratch)
+    m1 = warehouse.find_build(spark, scratch)
     warehouse.rebuild_warehouse(spark, scratch, p["zone_lookup"], {MARCH: p["trip_records"]})
-    m2 = warehouse.latest_manifest(spark, scratch)
+    m2 = warehouse.find_build(spark, scratch)
     assert m2.build_id > m1.build_id
     for table in warehouse.TABLES:
         assert warehouse.read_table(spark, m2, table).count() == counts[table]
@@ -40,7 +40,7 @@ def test_rebuild_publishes_and_rerun_replaces(spark, sf0001, scratch):
 def test_failed_build_leaves_previous_readable(spark, sf0001, scratch, tmp_path):
     p = paths(sf0001)
     warehouse.rebuild_warehouse(spark, scratch, p["zone_lookup"], {MARCH: p["trip_records"]})
-    before = warehouse.latest_manifest(spark, scratch)
+    before = warehouse.find_build(spark, scratch)
     expected = summary_rows(warehouse.read_published(spark, scratch, "aggregate_trip_day_zone"))
     # A zone file whose id is not a number, made up for this test: the dimension
     # build fails after the month's fact is already written.
@@ -48,7 +48,7 @@ def test_failed_build_leaves_previous_readable(spark, sf0001, scratch, tmp_path)
     bad.write_text("LocationID,Borough,Zone,service_zone\n1,North,Alder,Core\nx7,South,Birch,Outer\n")
     with pytest.raises(Exception):
         warehouse.rebuild_warehouse(spark, scratch, str(bad), {MARCH: p["trip_records"]})
-    after = warehouse.latest_manifest(spark, scratch)
+    after = warehouse.find_build(spark, scratch)
     assert after.build_id == before.build_id
     assert_same_rows(summary_rows(warehouse.read_published(spark, scratch,
                                                            "aggregate_trip_day_zone")), expected)
@@ -61,7 +61,7 @@ def test_strict_build_refuses_failed_checks(spark, sf0001, scratch):
         warehouse.rebuild_warehouse(spark, scratch, p["zone_lookup"],
                                     {MARCH: p["trip_records"]}, strict=True)
     with pytest.raises(warehouse.NoPublishedBuild):
-        warehouse.latest_manifest(spark, scratch)
+        warehouse.find_build(spark, scratch)
 
 
 def test_missing_source_stops_build(spark, sf0001, scratch):
@@ -76,13 +76,13 @@ def test_missing_source_stops_build(spark, sf0001, scratch):
 def test_load_month_equals_full_rebuild_and_is_idempotent(spark, sf0001, scratch, tmp_path):
     p = paths(sf0001)
     warehouse.rebuild_warehouse(spark, scratch, p["zone_lookup"], {MARCH: p["trip_records"]})
-    a = warehouse.latest_manifest(spark, scratch)
+    a = warehouse.find_build(spark, scratch)
     months = incremental.load_month(spark, scratch, p["incoming_trips"], APRIL)
     got = {r["source_month"]: (r["raw_rows"], r["fact_rows"]) for r in months.collect()}
     n_march = spark.read.parquet(p["trip_records"]).count()
     n_april = spark.read.parquet(p["incoming_trips"]).count()
     assert got == {MARCH: (n_march, n_march), APRIL: (n_april, n_april)}
-    b = warehouse.latest_manifest(spark, scratch)
+    b = warehouse.find_build(spark, scratch)
 
     full_root = str(tmp_path / "full")
     full = incremental.rebuild_multi_month(
@@ -94,7 +94,7 @@ def test_load_month_equals_full_rebuild_and_is_idempotent(spark, sf0001, scratch
     assert_same_rows(warehouse.read_table(spark, b, "dim_date").collect(), full_dates.collect())
 
     incremental.load_month(spark, scratch, p["incoming_trips"], APRIL)
-    c = warehouse.latest_manifest(spark, scratch)
+    c = warehouse.find_build(spark, scratch)
     same = {r["table_name"]: r for r in incremental.compare_builds(spark, b, c).collect()}
     for table, r in same.items():
         assert r["only_in_a"] == 0 and r["only_in_b"] == 0, table
@@ -151,7 +151,7 @@ def test_check_results_are_stored_with_each_build(spark, sf0001, scratch):
     incremental.load_month(spark, scratch, p["incoming_trips"], APRIL)
     both = reports(spark, scratch)
     assert len(both) == 2 and first.items() <= both.items()
-    m = warehouse.latest_manifest(spark, scratch)
+    m = warehouse.find_build(spark, scratch)
     tables = {t: warehouse.read_table(spark, m, t) for t in warehouse.TABLES}
     raw = sum(spark.read.parquet(p[t]).count() for t in ("trip_records", "incoming_trips"))
     direct = checks.build_check_report(raw, *tables.values())
@@ -172,7 +172,7 @@ def test_loads_that_overlap_keep_both_months(spark, sf0001, scratch, monkeypatch
 
     monkeypatch.setattr(warehouse, "verify", load_another_month_first)
     incremental.load_month(spark, scratch, p["incoming_trips"], APRIL)
-    m = warehouse.latest_manifest(spark, scratch)
+    m = warehouse.find_build(spark, scratch)
     assert sorted(m.months) == [MARCH, APRIL, "2026-05"]
     assert warehouse.read_table(spark, m, "fact_trip").count() == sum(v.fact_rows for v in m.months.values())
 
@@ -189,7 +189,7 @@ def test_the_build_published_last_is_shown(spark, sf0001, scratch, monkeypatch):
 
     monkeypatch.setattr(warehouse, "verify", publish_another_build_first)
     warehouse.rebuild_warehouse(spark, scratch, p["zone_lookup"], {MARCH: p["trip_records"]})
-    assert list(warehouse.latest_manifest(spark, scratch).months) == [MARCH]
+    assert list(warehouse.find_build(spark, scratch).months) == [MARCH]
 
 
 def test_every_file_of_a_month_is_checked(spark, sf0001, scratch, tmp_path):
@@ -200,7 +200,7 @@ def test_every_file_of_a_month_is_checked(spark, sf0001, scratch, tmp_path):
         warehouse.rebuild_warehouse(spark, scratch, p["zone_lookup"], {MARCH: [p["trip_records"], empty]})
     # Files of one month may differ in their columns.
     warehouse.rebuild_warehouse(spark, scratch, p["zone_lookup"], {MARCH: [p["trip_records"], p["incoming_trips"]]})
-    m = warehouse.latest_manifest(spark, scratch)
+    m = warehouse.find_build(spark, scratch)
     assert m.row_counts["fact_trip"] == m.months[MARCH].raw_rows == sum(
         spark.read.parquet(p[t]).count() for t in ("trip_records", "incoming_trips"))
 
@@ -211,20 +211,20 @@ def test_a_month_never_leaves_its_keys(spark, sf0001, scratch, monkeypatch):
     with pytest.raises(warehouse.BuildError):
         warehouse.rebuild_warehouse(spark, scratch, p["zone_lookup"], {MARCH: p["trip_records"]})
     with pytest.raises(warehouse.NoPublishedBuild):
-        warehouse.latest_manifest(spark, scratch)
+        warehouse.find_build(spark, scratch)
 
 
 def test_list_and_read_earlier_builds(spark, sf0001, scratch):
     p = paths(sf0001)
     warehouse.rebuild_warehouse(spark, scratch, p["zone_lookup"], {MARCH: p["trip_records"]})
-    first = warehouse.latest_manifest(spark, scratch)
+    first = warehouse.find_build(spark, scratch)
     incremental.load_month(spark, scratch, p["incoming_trips"], APRIL)
     builds = warehouse.list_builds(spark, scratch).collect()
     assert [b["build_id"] for b in builds][1] == first.build_id
     n_march = spark.read.parquet(p["trip_records"]).count()
     n_april = spark.read.parquet(p["incoming_trips"]).count()
     assert [b["fact_trip_rows"] for b in builds] == [n_march + n_april, n_march]
-    earlier = warehouse.build_manifest(spark, scratch, first.build_id)
+    earlier = warehouse.find_build(spark, scratch, first.build_id)
     assert warehouse.read_table(spark, earlier, "fact_trip").count() == n_march
     with pytest.raises(warehouse.NoPublishedBuild):
-        warehouse.build_manifest(spark, scratch, "no-such-build")
+        warehouse.find_build(spark, scratch, "no-such-build")

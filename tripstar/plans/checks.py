@@ -351,8 +351,8 @@ CONTROL_TOTALS_SCHEMA = T.StructType([
     T.StructField("date_rows", T.LongType(), False),
     T.StructField("summary_rows", T.LongType(), False),
     T.StructField("duplicate_summary_grains", T.LongType(), False),
-    T.StructField("summary_trip_count", T.LongType(), False),
-    T.StructField("summary_distance_sum", T.DoubleType(), True),
+    T.StructField("aggregate_trip_count", T.LongType(), False),
+    T.StructField("aggregate_distance_sum", T.DoubleType(), True),
     T.StructField("unmatched_pickup_zone", T.LongType(), False),
     T.StructField("unmatched_dropoff_zone", T.LongType(), False),
     T.StructField("unmatched_pickup_date", T.LongType(), False),
@@ -361,6 +361,16 @@ CONTROL_TOTALS_SCHEMA = T.StructType([
 ])
 
 
+def control_figures(m: dict) -> tuple:
+    """The values of a run report, in the order of its columns, from the measures of a build."""
+    dist = m["aggregate_distance_sum"]
+    return (m["raw_rows"], m["fact_rows"], m["zone_rows"], m["distinct_zone_keys"],
+            m["date_rows"], m["summary_rows"], m["duplicate_groups"],
+            m["aggregate_trip_count"], None if dist is None else round(dist, 2),
+            m["pickup_zone_orphans"], m["dropoff_zone_orphans"],
+            m["pickup_date_orphans"], m["dropoff_date_orphans"], m["rows_after_joins"])
+
+
 def control_totals(raw_rows: int, dim_zone: DataFrame, dim_date: DataFrame,
                    fact: DataFrame, summary: DataFrame) -> DataFrame:
     """The run report of one build: its control totals in one row.
@@ -372,10 +382,4 @@ def control_totals(raw_rows: int, dim_zone: DataFrame, dim_date: DataFrame,
     figures to record with every build and to compare between builds.
     """
     m = check_measures(raw_rows, dim_zone, dim_date, fact, summary)
-    dist = m["aggregate_distance_sum"]
-    row = (m["raw_rows"], m["fact_rows"], m["zone_rows"], m["distinct_zone_keys"],
-           m["date_rows"], m["summary_rows"], m["duplicate_groups"],
-           m["aggregate_trip_count"], None if dist is None else round(dist, 2),
-           m["pickup_zone_orphans"], m["dropoff_zone_orphans"],
-           m["pickup_date_orphans"], m["dropoff_date_orphans"], m["rows_after_joins"])
-    return fact.sparkSession.createDataFrame([row], CONTROL_TOTALS_SCHEMA)
+    return fact.sparkSession.createDataFrame([control_figures(m)], CONTROL_TOTALS_SCHEMA)

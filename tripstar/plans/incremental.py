@@ -10,9 +10,9 @@ compare two builds table by table.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -163,60 +163,93 @@ def load_month(spark: SparkSession, root: str, batch_path: str | Sequence[str],
     """Add or replace one month in the published warehouse.
 
     The batch's columns are matched by name ignoring case and cast to the
-    model's types; columns the model lacks are not loaded. The month's fact
-    and partial summary are written to new folders (other months' folders are
-    reused as they are), the summary is re-merged from all months' partials,
-    the calendar is extended to the new dates, the new month is checked together
-    with the merged tables, and a new build is published with the results. Loading
-    the same month again replaces it with identical content, keys included. If
-    another build is published meanwhile, the month is merged into that one.
-    Returns one row per month now in the warehouse.
+    model's types; columns the model lacks are not loaded. The month's fact,
+    summary and calendar are written to new folders (other months' folders are
+    reused as they are), checked together with the other months, and published
+    with the results. Loading the same month again replaces it with identical
+    content, keys included. A load of another month may run at the same time: the
+    warehouse then holds both. Returns one row per month now in the warehouse.
     """
-    current = warehouse.latest_manifest(spark, root)
     raw_rows = warehouse.check_month_files(spark, {month: batch_path})
-    loaded = warehouse.write_month_loads(spark, root, {month: batch_path}, new_id(), raw_rows)
-    while True:
-        months = {**current.months, **loaded}
-        manifest = warehouse.assemble_build(spark, root, new_id(), spark.read.parquet(current.dim_zone), months)
-        warehouse.verify(spark, manifest, strict)
-        if warehouse.publish(spark, manifest, current.number):
-            break
-        current = warehouse.latest_manifest(spark, root)
-        for load in loaded.values():
-            load.measures = {}  # the other build may have brought another zone list
-    rows = [(m, v.raw_rows, v.fact_rows) for m, v in sorted(months.items())]
-    return spark.createDataFrame(rows, "source_month string, raw_rows bigint, fact_rows bigint")
+    months = _load(spark, root, batch_path, month, raw_rows, strict).months
+    return spark.createDataFrame([(m, v.raw_rows, v.fact_rows) for m, v in sorted(months.items())],
+                                 "source_month string, raw_rows bigint, fact_rows bigint")
 
 
-def take_in_month(spark: SparkSession, root: str, batch_path: str | Sequence[str], month: str,
-                  expected: T.StructType, strict: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Take in a new monthly file: set aside trips already delivered and load the rest.
+def _load(spark: SparkSession, root: str, batch_path: str | Sequence[str], month: str,
+          raw_rows: Mapping[str, int], strict: bool) -> warehouse.Build:
+    """Write, check and publish one month, which may be empty."""
+    load_id = new_id()
+    current = warehouse.find_build(spark, root)
+    loaded = warehouse.write_month_loads(spark, root, {month: batch_path}, load_id, raw_rows)
+    build = warehouse.Build(root, load_id, current.zones_id, {**current.months, **loaded})
+    warehouse.verify(spark, build, strict)
+    warehouse.publish(spark, build, loaded, replaces_all=False)
+    return build
+
+
+# Most ranges of days that a scan is asked for; beyond it, neighbouring ranges are joined.
+MAX_RANGES = 100
+
 
-    The file's rows are stored under ``<root>/intake/<id>``, those that equal a
-    trip of another month in the warehouse in ``delivered=true``. The others are
-    loaded with :func:`load_month`, which checks them and publishes every table at
-    once or none; if there are none, nothing is loaded. An earlier load of the
-    same month doesn't count, so taking in a file again changes nothing.
+def pickup_days(batch: DataFrame) -> Column:
+    """A condition on the pickup time that holds for every day on which ``batch`` has a pickup.
 
-    Returns the report on the file as it came (:func:`validate_batch` against the
-    schema ``expected``) and, per pickup date, how many rows were set aside and
-    loaded.
+    Successive days make one range, so that the scan it is pushed to can skip files and
+    row groups of other days. Only the days reach the driver, at most one for each
+    in the calendar. A missing pickup time counts as a day.
+    """
+    pickup = F.to_date(_pickup_name(batch))
+    days = [r[0] for r in batch.select(pickup).distinct().collect()]
+    known = sorted(d for d in days if d)
+    gaps = sorted(range(1, len(known)), key=lambda i: known[i] - known[i - 1], reverse=True)[:MAX_RANGES - 1]
+    cuts = [0, *sorted(i for i in gaps if (known[i] - known[i - 1]).days > 1), len(known)]
+    time = F.col("tpep_pickup_datetime")
+    wanted = time.isNull() if None in days else F.lit(False)
+    for start, end in zip(cuts, cuts[1:]):
+        if start < end:
+            first, after = (F.lit(d).cast("timestamp_ntz") for d in (known[start], known[end - 1] + timedelta(days=1)))
+            wanted = wanted | ((time >= first) & (time < after))
+    return wanted
+
+
+def take_in_month(spark: SparkSession, root: str, batch_path: str | Sequence[str], month: str,
+                  expected: T.StructType, strict: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Take in a new monthly file: report on it, set aside trips already delivered and load the rest.
+
+    First the report on the file as it came (:func:`validate_batch` against the
+    schema ``expected``) is stored, in ``<root>/intake/<id>/report``. The file's rows are
+    then stored beside it in ``trips``, those that equal a trip of another month in the
+    warehouse in ``delivered=true``. Of the other months only days that occur in the
+    new file are read. The remaining rows are loaded with the checks of
+    :func:`load_month` and replace whatever the month held before, also when
+    none remain. An earlier load of the same month doesn't count as delivered, so taking in
+    a file again changes nothing.
+
+    Returns the report and, per pickup date, how many rows were set aside and loaded.
     """
     batch = read_trips(spark, batch_path)
-    report = validate_batch(batch, month, expected)
-    current = warehouse.latest_manifest(spark, root)
     folder = f"{root}/intake/{new_id()}"
-    fact = warehouse.read_table(spark, current, "fact_trip").where(F.col("source_month") != month)
-    loaded = fact.withColumnsRenamed({"pickup_zone_key": "PULocationID", "dropoff_zone_key": "DOLocationID"})
-    mark_delivered(batch, loaded).write.partitionBy("delivered").parquet(folder)
-    marked = spark.read.schema(f"{', '.join(f'{n} {t}' for n, t in TRIP_MODEL_COLUMNS)}, delivered boolean").parquet(folder)
-    if not marked.where("NOT delivered").isEmpty():
-        load_month(spark, root, f"{folder}/delivered=false", month, strict)
+    validate_batch(batch, month, expected).write.parquet(f"{folder}/report")
+    build = warehouse.find_build(spark, root)
+    others = [m for m in build.months if m != month]
+    columns = ", ".join(f"{name} {kind}" for name, kind in TRIP_MODEL_COLUMNS)
+    loaded = spark.createDataFrame([], columns)
+    if others:
+        loaded = (warehouse.read_parts(spark, build, "fact_trip", others).where(pickup_days(batch))
+                  .withColumnsRenamed({"pickup_zone_key": "PULocationID", "dropoff_zone_key": "DOLocationID"}))
+    mark_delivered(batch, loaded).write.partitionBy("delivered").parquet(f"{folder}/trips")
+    marked = spark.read.schema(f"{columns}, delivered boolean").parquet(f"{folder}/trips")
+    rest = f"{folder}/trips/delivered=false"
+    remaining = marked.where("NOT delivered").count()
+    if not remaining:
+        spark.createDataFrame([], columns).write.parquet(rest)
+    _load(spark, root, rest, month, {month: remaining}, strict)
     per_day = marked.groupBy(date_key("tpep_pickup_datetime").alias("pickup_date_key")).agg(
         F.count(F.lit(1)).alias("batch_rows"),
         F.count_if("delivered").alias("already_delivered_rows"),
         F.count_if(~F.col("delivered")).alias("loaded_rows"))
-    return report, per_day
+    return spark.read.parquet(f"{folder}/report"), per_day
 
 
 def restated_figures(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -284,12 +317,11 @@ def _summary_only_counts(a: DataFrame, b: DataFrame) -> tuple[int, int]:
     return row["only_a"], row["only_b"]
 
 
-def _compare_facts(spark: SparkSession, a: warehouse.Manifest,
-                   b: warehouse.Manifest) -> tuple[int, int, int, int]:
+def _compare_facts(spark: SparkSession, a: warehouse.Build, b: warehouse.Build) -> tuple[int, int, int, int]:
     """Fact rows of both builds and their multiset differences.
 
     Month folders are written once, so a month both builds read from the
-    same folder holds the same rows in both: it is counted from the manifests
+    same folder holds the same rows in both: it is counted from the table of loads
     and only the other months are compared row by row, without trip key and
     month tag.
     """
@@ -298,12 +330,9 @@ def _compare_facts(spark: SparkSession, a: warehouse.Manifest,
     rows_a = sum(v.fact_rows for v in a.months.values())
     rows_b = sum(v.fact_rows for v in b.months.values())
 
-    def differing(m: warehouse.Manifest) -> DataFrame | None:
-        paths = [warehouse.month_dir(m.root, "fact_trip", month, v.load_id)
-                 for month, v in sorted(m.months.items()) if month not in shared]
-        if not paths:
-            return None
-        return spark.read.parquet(*paths).drop("trip_key")
+    def differing(m: warehouse.Build) -> DataFrame | None:
+        months = set(m.months) - shared
+        return warehouse.read_parts(spark, m, "fact_trip", months).drop("trip_key", "source_month") if months else None
 
     da, db = differing(a), differing(b)
     if da is None and db is None:
@@ -316,8 +345,7 @@ def _compare_facts(spark: SparkSession, a: warehouse.Manifest,
     return rows_a, rows_b, d["only_a"], d["only_b"]
 
 
-def compare_builds(spark: SparkSession, a: warehouse.Manifest,
-                   b: warehouse.Manifest) -> DataFrame:
+def compare_builds(spark: SparkSession, a: warehouse.Build, b: warehouse.Build) -> DataFrame:
     """Row counts and multiset differences of two builds, table by table.
 
     Fact rows are compared without the surrogate key and the month tag, and

@@ -2,35 +2,30 @@
 
 Layout under a warehouse root (any folder the cluster shares)::
 
-    fact_trip/source_month=<m>/load_id=<id>/         fact rows of one monthly load
-    summary_partial/source_month=<m>/load_id=<id>/   that load's day-by-zone sums
-    builds/<build_id>/dim_zone/                      dimensions and the summary
-    builds/<build_id>/dim_date/                        of one build
-    builds/<build_id>/aggregate_trip_day_zone/
-    _published/                                      one manifest file per build
-
-Data directories are written once and never changed. A build becomes visible
-only when its manifest appears in ``_published``, the last step, so readers see
-either the previous complete build or the new one, never a mix; a build that
-fails before that step leaves unreferenced folders and no manifest, and the
-previous build stays the newest. Manifests are numbered in the order of
-publication, and a number can be taken only once: of two builds that finish at
-the same time, the second notices and takes the first into account. A manifest
-names, per table, the folders that hold it, so a monthly load can publish a new
-build that reuses the unchanged months' folders instead of copying them. It
-also holds the results of the build's checks.
+    fact_trip/source_month=<m>/load_id=<id>/                 trips of one monthly load
+    aggregate_trip_day_zone/source_month=<m>/load_id=<id>/   their day-by-zone summary
+    dim_date/source_month=<m>/load_id=<id>/                  the days they span
+    dim_zone/load_id=<id>/                                   the zone list of a full rebuild
+    loads/build_id=<id>/                                     the loads that a build has published
+
+Data folders are written once and never changed. A build becomes visible when its
+rows appear in the table of loads, which is its last step and a single file, so
+readers see all of a build or nothing of it; a build that fails before leaves only
+folders that nobody reads.
+
+The warehouse holds the newest full rebuild and, of every month loaded after it,
+the newest load. Loads of different months therefore never undo each other, also
+when they overlap. Summary and calendar are put together from the months' parts
+when they are read. The table of loads also keeps the results of each build's checks.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import date
 from functools import reduce
 
-from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,10 +35,14 @@ from tripstar.sources import check_sources, path_kind, read_source, read_trips
 
 TABLES = ("dim_zone", "dim_date", "fact_trip", "aggregate_trip_day_zone")
 NO_MONTH = "unspecified"
-REPORT_FIELDS = ("check_name", "passed", "null_key_only")
 # Trip keys set aside for each month; a load with more trips is refused.
 MONTH_KEYS = 10**12
 
+LOADS_SCHEMA = """
+    published string, replaces_all boolean, zones_id string, source_month string, load_id string,
+    raw_rows bigint, fact_rows bigint, measures map<string, double>, row_counts map<string, bigint>,
+    report array<struct<check_name: string, passed: boolean, null_key_only: boolean>>"""
+
 
 class BuildError(RuntimeError):
     """A build was stopped before publication."""
@@ -55,60 +54,25 @@ class NoPublishedBuild(RuntimeError):
 
 @dataclass
 class MonthLoad:
-    """One monthly load as recorded in a manifest."""
+    """One monthly load: its rows, and what the checks have measured of them."""
 
     load_id: str
     raw_rows: int
     fact_rows: int
-    first_date: str | None
-    last_date: str | None
     measures: dict = field(default_factory=dict)
 
-    @property
-    def bounds(self) -> tuple[date | None, date | None]:
-        lo = date.fromisoformat(self.first_date) if self.first_date else None
-        hi = date.fromisoformat(self.last_date) if self.last_date else None
-        return lo, hi
-
 
 @dataclass
-class Manifest:
-    """The tables of one published build."""
+class Build:
+    """The loads that make up the warehouse after one build."""
 
-    build_id: str
     root: str
-    dim_zone: str
-    dim_date: str
-    summary: str
-    months: dict[str, MonthLoad] = field(default_factory=dict)
+    build_id: str
+    zones_id: str
+    months: dict[str, MonthLoad]
     row_counts: dict[str, int] = field(default_factory=dict)
     report: list[tuple[str, bool, bool]] = field(default_factory=list)
-    number: int = 0
-
-    def to_json(self) -> str:
-        return json.dumps({
-            "build_id": self.build_id, "dim_zone": self.dim_zone,
-            "dim_date": self.dim_date, "summary": self.summary,
-            "months": {m: vars(v) for m, v in self.months.items()},
-            "row_counts": self.row_counts, "number": self.number,
-            "report": [dict(zip(REPORT_FIELDS, r, strict=True)) for r in self.report],
-        }, sort_keys=True)
-
-    @classmethod
-    def from_json(cls, root: str, text: str) -> Manifest:
-        d = json.loads(text)
-        return cls(build_id=d["build_id"], root=root, dim_zone=d["dim_zone"],
-                   dim_date=d["dim_date"], summary=d["summary"],
-                   months={m: MonthLoad(**v) for m, v in d["months"].items()},
-                   row_counts=d["row_counts"], report=[tuple(r[f] for f in REPORT_FIELDS) for r in d["report"]],
-                   number=d["number"])
-
-    def month_paths(self, table: str) -> list[str]:
-        return [month_dir(self.root, table, m, v.load_id)
-                for m, v in sorted(self.months.items())]
-
-
-_MANIFEST_SCHEMA = "number bigint, build_id string, manifest string"
+    totals: dict = field(default_factory=dict)
 
 
 def write_table(df: DataFrame, path: str) -> None:
@@ -116,70 +80,48 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def write_new_file(spark: SparkSession, folder: str, name: str, text: str) -> bool:
-    """Write a small file that must not exist yet; False if it does.
-
-    The file is written under a hidden name and then renamed, which fails if the
-    name is taken, so readers never see half of it. Any file system that
-    Spark writes to will do.
-    """
-    hadoop, conf = spark._jvm.org.apache.hadoop, spark._jsc.hadoopConfiguration()
-    parent = hadoop.fs.Path(folder)
-    files = parent.getFileSystem(conf)
-    files.mkdirs(parent)
-    draft, target = (files.makeQualified(hadoop.fs.Path(parent, n)) for n in (f"_draft-{new_id()}", name))
-    stream = files.create(draft, False)
-    stream.write(bytearray(text.encode()))
-    stream.close()
-    no_options = spark.sparkContext._gateway.new_array(getattr(hadoop.fs, "Options$Rename"), 0)
-    try:
-        hadoop.fs.FileContext.getFileContext(files.getUri(), conf).rename(draft, target, no_options)
-    except Py4JJavaError as err:
-        files.delete(draft, False)
-        if "FileAlreadyExistsException" in err.java_exception.getClass().getName():
-            return False
-        raise
-    return True
-
-
-def publish(spark: SparkSession, manifest: Manifest, after: int) -> bool:
-    """Make a build visible as number ``after`` + 1; False if that number is taken."""
-    manifest.number = after + 1
-    line = json.dumps({"number": manifest.number, "build_id": manifest.build_id, "manifest": manifest.to_json()})
-    return write_new_file(spark, f"{manifest.root}/_published", f"build-{manifest.number:09d}.json", line)
-
-
-def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Store ``df`` as the newest version of the table at ``path`` and return what was stored."""
-    spark, version = df.sparkSession, new_id()
-    df.write.parquet(f"{path}/{version}")
-    write_new_file(spark, f"{path}/_versions", f"{version}.json",
-                   json.dumps({"version": version, "stored": new_id()}))
-    return spark.read.parquet(f"{path}/{version}")
-
-
-def current_table(spark: SparkSession, path: str) -> DataFrame:
-    """The version of the table at ``path`` that was completed last."""
-    versions = spark.read.schema("version string, stored string").json(f"{path}/_versions")
-    return spark.read.parquet(f"{path}/{versions.orderBy(F.desc('stored')).first()['version']}")
-
-
-def latest_manifest(spark: SparkSession, root: str) -> Manifest:
-    """The manifest of the build published last.
-
-    Raises :class:`NoPublishedBuild` when nothing was ever published.
-    """
-    newest = _manifest_log(spark, root).orderBy(F.desc("number")).limit(1).collect()
-    if not newest:
+def read_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Every monthly load ever published, with its build's check results and row counts."""
+    if not path_kind(spark, f"{root}/loads"):
         raise NoPublishedBuild(f"no published build under {root}")
-    return Manifest.from_json(root, newest[0]["manifest"])
+    return spark.read.schema(f"{LOADS_SCHEMA}, build_id string").parquet(f"{root}/loads")
 
 
-def _manifest_log(spark: SparkSession, root: str) -> DataFrame:
-    published = f"{root}/_published"
-    if not path_kind(spark, published):
-        raise NoPublishedBuild(f"no published build under {root}")
-    return spark.read.schema(_MANIFEST_SCHEMA).json(published)
+def find_build(spark: SparkSession, root: str, build_id: str | None = None) -> Build:
+    """The warehouse as it is now, or as it was after an earlier build.
+
+    Raises :class:`NoPublishedBuild` when there is no such build. The table of loads
+    has one row per load, so it is small enough to be looked through here.
+    """
+    build, months = None, {}
+    for row in read_loads(spark, root).orderBy("published").collect():
+        if build and row["published"] != build["published"]:
+            if build["build_id"] == build_id:
+                break
+            if row["replaces_all"]:
+                months = {}
+        build = row
+        measures = {k: v if k == "distance_sum" or v is None else int(v) for k, v in row["measures"].items()}
+        months[row["source_month"]] = MonthLoad(row["load_id"], row["raw_rows"], row["fact_rows"], measures)
+    if not build or build_id not in (None, build["build_id"]):
+        raise NoPublishedBuild(f"build {build_id or ''} was not published under {root}")
+    return Build(root, build["build_id"], build["zones_id"], months, build["row_counts"],
+                 [tuple(r) for r in build["report"]])
+
+
+def publish(spark: SparkSession, build: Build, months: Iterable[str], replaces_all: bool) -> None:
+    """Make a build's new ``months`` visible by adding them to the table of loads."""
+    published = new_id()
+    rows = [(published, replaces_all, build.zones_id, month, load.load_id, load.raw_rows, load.fact_rows,
+             {k: None if v is None else float(v) for k, v in load.measures.items()}, build.row_counts, build.report)
+            for month, load in build.months.items() if month in months]
+    spark.createDataFrame(rows, LOADS_SCHEMA).coalesce(1).write.parquet(f"{build.root}/loads/build_id={build.build_id}")
+
+
+def _builds(spark: SparkSession, root: str) -> DataFrame:
+    """One row per published build."""
+    return read_loads(spark, root).groupBy("published", "build_id").agg(
+        F.first("row_counts").alias("row_counts"), F.first("report").alias("report"))
 
 
 def check_report(spark: SparkSession, root: str, build_id: str | None = None) -> DataFrame:
@@ -188,17 +130,13 @@ def check_report(spark: SparkSession, root: str, build_id: str | None = None) ->
     Columns as :func:`tripstar.plans.checks.build_check_report`. They are those of
     the time of publication, whatever has been built since.
     """
-    manifest = build_manifest(spark, root, build_id) if build_id else latest_manifest(spark, root)
-    return spark.createDataFrame(manifest.report, checks.REPORT_SCHEMA)
+    return spark.createDataFrame(find_build(spark, root, build_id).report, checks.REPORT_SCHEMA)
 
 
 def check_reports(spark: SparkSession, root: str) -> DataFrame:
     """The check results stored with every published build, numbered from 1 in order of publication."""
-    stored = F.from_json("manifest", "struct<report: array<struct<"
-                                     "check_name: string, passed: boolean, null_key_only: boolean>>>")
-    return (_manifest_log(spark, root)
-            .select(F.col("number").cast("int").alias("build_number"), F.explode(stored["report"]).alias("check"))
-            .select("build_number", "check.*"))
+    number = F.row_number().over(Window.orderBy("published")).alias("build_number")
+    return _builds(spark, root).select(number, F.explode("report").alias("check")).select("build_number", "check.*")
 
 
 def list_builds(spark: SparkSession, root: str) -> DataFrame:
@@ -206,59 +144,55 @@ def list_builds(spark: SparkSession, root: str) -> DataFrame:
 
     Columns: ``build_id`` and one ``<table>_rows`` column per table.
     """
-    counts = F.from_json("manifest", "struct<row_counts: map<string, bigint>>")
-    return _manifest_log(spark, root).orderBy(F.desc("number")).select(
-        "build_id", *[counts["row_counts"][t].alias(f"{t}_rows") for t in TABLES])
+    return _builds(spark, root).orderBy(F.desc("published")).select(
+        "build_id", *[F.col("row_counts")[t].alias(f"{t}_rows") for t in TABLES])
+
 
+def read_parts(spark: SparkSession, build: Build, table: str, months: Iterable[str] | None = None) -> DataFrame:
+    """Rows of ``table`` as loaded for each of ``months`` (by default all), with their ``source_month``."""
+    paths = [month_dir(build.root, table, m, build.months[m].load_id)
+             for m in sorted(build.months if months is None else months)]
+    return spark.read.option("basePath", f"{build.root}/{table}").parquet(*paths).drop("load_id")
 
-def build_manifest(spark: SparkSession, root: str, build_id: str) -> Manifest:
-    """The manifest of one published build, to read or compare an earlier build."""
-    rows = (_manifest_log(spark, root).where(F.col("build_id") == build_id)
-            .limit(1).collect())
-    if not rows:
-        raise NoPublishedBuild(f"build {build_id} was not published under {root}")
-    return Manifest.from_json(root, rows[0]["manifest"])
 
+def read_table(spark: SparkSession, build: Build, table: str) -> DataFrame:
+    """Read one table of a build.
 
-def read_table(spark: SparkSession, manifest: Manifest, table: str) -> DataFrame:
-    """Read one table of a published build."""
+    The summary adds up the months' summaries. The calendar runs from the first
+    to the last day of any month, without gaps between them.
+    """
     if table == "dim_zone":
-        return spark.read.parquet(manifest.dim_zone)
+        return spark.read.parquet(f"{build.root}/dim_zone/load_id={build.zones_id}")
     if table == "dim_date":
-        return spark.read.parquet(manifest.dim_date)
-    if table == "aggregate_trip_day_zone":
-        return spark.read.parquet(manifest.summary)
+        days = read_parts(spark, build, "dim_date").agg(F.min("date_day"), F.max("date_day")).first()
+        return model.calendar(spark, *days)
     if table == "fact_trip":
-        paths = manifest.month_paths("fact_trip")
-        return (spark.read.option("basePath", f"{manifest.root}/fact_trip")
-                .parquet(*paths).drop("load_id"))
-    if table == "summary_partial":
-        paths = manifest.month_paths("summary_partial")
-        return (spark.read.option("basePath", f"{manifest.root}/summary_partial")
-                .parquet(*paths).drop("load_id"))
+        return read_parts(spark, build, "fact_trip")
+    if table == "aggregate_trip_day_zone":
+        return model.merge_summaries(read_parts(spark, build, table))
     raise KeyError(table)
 
 
 def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Rows of ``table`` in the newest completely published build.
 
-    The manifest is resolved once, so the returned frame keeps reading the same
-    build even if a newer one is published meanwhile.
+    The build is looked up once, so the returned frame keeps reading the same
+    loads even if newer ones are published meanwhile.
     """
-    return read_table(spark, latest_manifest(spark, root), table)
+    return read_table(spark, find_build(spark, root), table)
 
 
-def register_views(spark: SparkSession, root: str) -> Manifest:
+def register_views(spark: SparkSession, root: str) -> Build:
     """Register the newest published build's tables as temporary views.
 
     ``dim_zone``, ``dim_date``, ``fact_trip`` and ``aggregate_trip_day_zone``
     then answer ad hoc ``spark.sql`` queries; all four come from the same
-    build, resolved once. Returns that build's manifest.
+    build, looked up once. Returns that build.
     """
-    manifest = latest_manifest(spark, root)
+    build = find_build(spark, root)
     for table in TABLES:
-        read_table(spark, manifest, table).createOrReplaceTempView(table)
-    return manifest
+        read_table(spark, build, table).createOrReplaceTempView(table)
+    return build
 
 
 def month_trips(spark: SparkSession, month: str, paths: str | Sequence[str]) -> DataFrame:
@@ -293,14 +227,15 @@ def month_dir(root: str, table: str, month: str, load_id: str) -> str:
 def write_month_loads(spark: SparkSession, root: str,
                       trip_files: Mapping[str, str | Sequence[str]], load_id: str,
                       raw_rows: Mapping[str, int] | None = None) -> dict[str, MonthLoad]:
-    """Write the fact and partial summary of each monthly file under ``load_id``.
+    """Write the fact, summary and calendar of each monthly file under ``load_id``.
 
     Each month is written straight into its own folder, so no partitioned
     write has to sort rows by month. Keys are dense per month from that
     month's key base. The fact is written in one pass over the raw file; its
     row count and date bounds are observed during that write (the observation
     sits in the write's own stage, whose per-task metrics Spark applies once
-    per partition). The partial summary comes from one pass over the stored
+    per partition). Files are sorted by pickup time, so a reader who wants
+    certain days skips the rest. The summary comes from one pass over the stored
     fact. ``raw_rows`` are the raw files' row counts when the source check
     already counted them; otherwise each file is counted on its own, so the
     build checks always compare two independent counts.
@@ -318,73 +253,52 @@ def write_month_loads(spark: SparkSession, root: str,
                                 F.to_date("tpep_dropoff_datetime"))).alias("lo"),
                   F.max(F.greatest(F.to_date("tpep_pickup_datetime"),
                                    F.to_date("tpep_dropoff_datetime"))).alias("hi"))
+         .sortWithinPartitions("tpep_pickup_datetime")
          .write.mode("overwrite").parquet(fact_dir))
         write_table(model.build_day_zone_aggregate(spark.read.parquet(fact_dir)),
-                    month_dir(root, "summary_partial", month, load_id))
+                    month_dir(root, "aggregate_trip_day_zone", month, load_id))
         seen = obs.get
-        lo, hi = seen.get("lo"), seen.get("hi")
+        write_table(model.calendar(spark, seen.get("lo"), seen.get("hi")), month_dir(root, "dim_date", month, load_id))
         if int(seen.get("rows") or 0) >= MONTH_KEYS:
             raise BuildError(f"month {month} has more trips than the {MONTH_KEYS} keys of a month")
         raw = (raw_rows or {}).get(month)
         loads[month] = MonthLoad(
             load_id=load_id,
             raw_rows=raw if raw is not None else read_trips(spark, paths).count(),
-            fact_rows=int(seen.get("rows") or 0),
-            first_date=lo.isoformat() if lo else None,
-            last_date=hi.isoformat() if hi else None)
+            fact_rows=int(seen.get("rows") or 0))
     return loads
 
 
-def calendar_for(spark: SparkSession, months: Mapping[str, MonthLoad]) -> DataFrame:
-    """The calendar spanning every loaded month's trip dates."""
-    los = [v.bounds[0] for v in months.values() if v.bounds[0]]
-    his = [v.bounds[1] for v in months.values() if v.bounds[1]]
-    return model.calendar(spark, min(los) if los else None, max(his) if his else None)
-
-
-def assemble_build(spark: SparkSession, root: str, build_id: str, dim_zone: DataFrame,
-                   months: dict[str, MonthLoad]) -> Manifest:
-    """Write a build's dimensions and merged summary for the given month loads."""
-    base = f"{root}/builds/{build_id}"
-    manifest = Manifest(build_id=build_id, root=root, dim_zone=f"{base}/dim_zone",
-                        dim_date=f"{base}/dim_date",
-                        summary=f"{base}/aggregate_trip_day_zone", months=months)
-    write_table(dim_zone, manifest.dim_zone)
-    write_table(calendar_for(spark, months), manifest.dim_date)
-    partials = read_table(spark, manifest, "summary_partial")
-    write_table(model.merge_summaries(partials), manifest.summary)
-    return manifest
-
-
 _COUNTS_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType(), False),
     T.StructField("row_count", T.LongType(), False),
 ])
 
 
-def verify(spark: SparkSession, manifest: Manifest, strict: bool) -> None:
-    """Check a build's stored tables and note the results in its manifest.
+def verify(spark: SparkSession, build: Build, strict: bool) -> None:
+    """Check a build's stored tables and note the results in it.
 
-    Month folders never change after they are checked, so only months without
-    measures are read; the others' are added up from the manifest, and the work
+    Month folders never change after they are checked, so only new months
+    are read; the others' measures are added up from the table of loads, and the work
     of a monthly load grows with the month, not with the warehouse. With
     ``strict`` a failed check raises, except orphan checks whose orphans all have
     NULL keys.
     """
-    tables = {t: read_table(spark, manifest, t) for t in ("dim_zone", "dim_date", "aggregate_trip_day_zone")}
-    for month, load in manifest.months.items():
+    tables = {t: read_table(spark, build, t) for t in ("dim_zone", "dim_date", "aggregate_trip_day_zone")}
+    for month, load in build.months.items():
         if not load.measures:
-            fact = spark.read.parquet(month_dir(manifest.root, "fact_trip", month, load.load_id))
+            fact = spark.read.parquet(month_dir(build.root, "fact_trip", month, load.load_id))
             load.measures = checks.fact_measures(fact, tables["dim_zone"], tables["dim_date"])
-    measures = {"raw_rows": sum(v.raw_rows for v in manifest.months.values()),
-                **checks.table_measures(*tables.values()),
-                **checks.add_measures(v.measures for v in manifest.months.values())}
-    manifest.report = checks.report_rows(measures)
-    manifest.row_counts = {"dim_zone": measures["zone_rows"], "dim_date": measures["date_rows"],
-                           "fact_trip": measures["fact_rows"], "aggregate_trip_day_zone": measures["summary_rows"]}
-    failed = [name for name, passed, null_only in manifest.report if not passed and not null_only]
+    build.totals = {"raw_rows": sum(v.raw_rows for v in build.months.values()),
+                    **checks.table_measures(*tables.values()),
+                    **checks.add_measures(v.measures for v in build.months.values())}
+    build.report = checks.report_rows(build.totals)
+    build.row_counts = {"dim_zone": build.totals["zone_rows"], "dim_date": build.totals["date_rows"],
+                        "fact_trip": build.totals["fact_rows"],
+                        "aggregate_trip_day_zone": build.totals["summary_rows"]}
+    failed = [name for name, passed, null_only in build.report if not passed and not null_only]
     if strict and failed:
-        raise BuildError(f"build {manifest.build_id} not published; failed checks: {failed}")
+        raise BuildError(f"build {build.build_id} not published; failed checks: {failed}")
 
 
 def check_month_files(spark: SparkSession, trip_files: Mapping[str, str | Sequence[str]],
@@ -397,6 +311,17 @@ def check_month_files(spark: SparkSession, trip_files: Mapping[str, str | Sequen
     return {month: sum(rows[f"trips {m} ({n})"] for m, n in named if m == month) for month in trip_files}
 
 
+def prepare_rebuild(spark: SparkSession, root: str, zone_path: str,
+                    trip_files: Mapping[str, str | Sequence[str]], strict: bool = False) -> Build:
+    """Write and check every table of a full rebuild, without publishing it."""
+    raw_rows = check_month_files(spark, trip_files, zone_lookup=zone_path)
+    build_id = new_id()
+    write_table(model.build_dim_zone(read_source(spark, zone_path)), f"{root}/dim_zone/load_id={build_id}")
+    build = Build(root, build_id, build_id, write_month_loads(spark, root, trip_files, build_id, raw_rows))
+    verify(spark, build, strict)
+    return build
+
+
 def rebuild_warehouse(spark: SparkSession, root: str, zone_path: str,
                       trip_files: Mapping[str, str | Sequence[str]],
                       strict: bool = False) -> DataFrame:
@@ -410,24 +335,34 @@ def rebuild_warehouse(spark: SparkSession, root: str, zone_path: str,
     stored with the build (:func:`check_report`). A rerun publishes a new build;
     nothing is appended to a previous one.
     """
-    raw_rows = check_month_files(spark, trip_files, zone_lookup=zone_path)
-    build_id = new_id()
-    dim_zone = model.build_dim_zone(read_source(spark, zone_path))
-    months = write_month_loads(spark, root, trip_files, build_id, raw_rows)
-    manifest = assemble_build(spark, root, build_id, dim_zone, months)
-    verify(spark, manifest, strict)
-    # A rebuild replaces everything, so whatever was published meanwhile just comes before it.
-    while not publish(spark, manifest, latest_number(spark, root)):
-        pass
-    return spark.createDataFrame([(t, manifest.row_counts[t]) for t in TABLES], _COUNTS_SCHEMA)
-
-
-def latest_number(spark: SparkSession, root: str) -> int:
-    """Number of the build published last, 0 before any."""
-    try:
-        return latest_manifest(spark, root).number
-    except NoPublishedBuild:
-        return 0
+    build = prepare_rebuild(spark, root, zone_path, trip_files, strict)
+    publish(spark, build, build.months, replaces_all=True)
+    return spark.createDataFrame([(t, build.row_counts[t]) for t in TABLES], _COUNTS_SCHEMA)
+
+
+_RESTORED_SCHEMA = "figure string, recorded double, restored double, matches boolean"
+
+
+def restore_warehouse(spark: SparkSession, root: str, zone_path: str,
+                      trip_files: Mapping[str, str | Sequence[str]], recorded: Mapping[str, float | None]) -> DataFrame:
+    """Rebuild a lost warehouse from the raw files, and publish it only if nothing has changed.
+
+    ``recorded`` is the lost warehouse's run report (a row of
+    :func:`tripstar.plans.checks.control_totals`), kept outside it. Returns every
+    figure as recorded and as restored, and whether they match: counts exactly, the
+    distance within a relative 1e-9, as its sum depends on the order of the
+    trips. If one differs, the new build is not published.
+    """
+    build = prepare_rebuild(spark, root, zone_path, trip_files)
+    rows = []
+    for figure, new in zip(checks.CONTROL_TOTALS_SCHEMA.names, checks.control_figures(build.totals), strict=True):
+        old = recorded[figure]
+        same = old == new if None in (old, new) else abs(old - new) <= (
+            1e-9 * abs(old) if figure.endswith("_sum") else 0)
+        rows.append((figure, *[None if v is None else float(v) for v in (old, new)], same))
+    if all(row[-1] for row in rows):
+        publish(spark, build, build.months, replaces_all=True)
+    return spark.createDataFrame(rows, _RESTORED_SCHEMA)
 
 
 def check_rerun(summary: DataFrame, path: str) -> DataFrame:

@@ -23,7 +23,7 @@ from tripstar.plans import (
     model,
     warehouse,
 )
-from tripstar.session import run_dir, shared_dir
+from tripstar.session import new_id, run_dir, shared_dir
 from tripstar.tables import (
     EVENTS,
     INCOMING,
@@ -51,13 +51,14 @@ def _store(df: DataFrame, data_dir: str, table: str) -> DataFrame:
     Each version has a folder of its own, so whoever reads an earlier one isn't
     disturbed, and the current one is only replaced when the new one is complete.
     """
-    spark = df.sparkSession
-    return warehouse.replace_table(df, f"{tables_dir(spark, data_dir)}/{table}")
+    path = f"{tables_dir(df.sparkSession, data_dir)}/{table}/{new_id()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def current_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The version of a built table (such as ``fact_trip``) that was stored last."""
-    return warehouse.current_table(spark, f"{tables_dir(spark, data_dir)}/{table}")
+    return spark.read.parquet(sources.newest_version(spark, f"{tables_dir(spark, data_dir)}/{table}"))
 
 
 # Exploration of the raw files.
@@ -367,7 +368,7 @@ def dashboard_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a build, then compute every dashboard dataset from what was published."""
     root = run_dir(spark, "warehouse")
     _rebuild(spark, data_dir, root)
-    m = warehouse.latest_manifest(spark, root)
+    m = warehouse.find_build(spark, root)
     base = dashboard.dashboard_base(warehouse.read_table(spark, m, "aggregate_trip_day_zone"),
                                     warehouse.read_table(spark, m, "dim_zone"),
                                     warehouse.read_table(spark, m, "dim_date"))
@@ -436,9 +437,9 @@ def compare_builds(spark: SparkSession, data_dir: str) -> DataFrame:
     s = _star(spark, data_dir)
     root = run_dir(spark, "warehouse")
     _rebuild(spark, data_dir, root)
-    before = warehouse.latest_manifest(spark, root)
+    before = warehouse.find_build(spark, root)
     incremental.load_month(spark, root, s.path(INCOMING), INCOMING_MONTH)
-    after = warehouse.latest_manifest(spark, root)
+    after = warehouse.find_build(spark, root)
     return incremental.compare_builds(spark, before, after)
 
 

@@ -57,6 +57,14 @@ def folder_entries(spark: SparkSession, path: str) -> list[str]:
     return [f.getPath().getName() for f in files.listStatus(target)] if files.exists(target) else []
 
 
+def newest_version(spark: SparkSession, folder: str) -> str | None:
+    """Path of the last complete table in a folder of versions, whose names sort by age; None if there is none."""
+    for name in sorted(folder_entries(spark, folder), reverse=True):
+        if path_kind(spark, f"{folder}/{name}/_SUCCESS"):
+            return f"{folder}/{name}"
+    return None
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder that the caller has written itself."""
     target, files = _located(spark, path)

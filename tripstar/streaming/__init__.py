@@ -40,7 +40,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripstar.functions import date_key
 from tripstar.plans import model
-from tripstar.sources import folder_entries, path_kind, remove_folder
+from tripstar.sources import folder_entries, newest_version, path_kind, remove_folder
 
 # Validation rules, in the order they are tested; the first failure is the reason.
 REASONS = ("missing_pickup_time", "missing_pickup_zone", "pickup_after_receipt")
@@ -360,11 +360,8 @@ def _start_table(valid_events: DataFrame, count: Callable[[DataFrame, Column], D
 
 def _read_table(spark: SparkSession, out_root: str, name: str, schema: str) -> DataFrame:
     """The newest complete version of a streamed table, empty before any."""
-    folder = f"{out_root}/{name}/versions"
-    for version in sorted(folder_entries(spark, folder), reverse=True):
-        if path_kind(spark, f"{folder}/{version}/_SUCCESS"):
-            return spark.read.parquet(f"{folder}/{version}")
-    return spark.createDataFrame([], schema)
+    newest = newest_version(spark, f"{out_root}/{name}/versions")
+    return spark.read.parquet(newest) if newest else spark.createDataFrame([], schema)
 
 
 DAY_ZONE_SCHEMA = ("pickup_date_key int, pickup_zone_key int, "
