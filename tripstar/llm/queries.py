@@ -16,8 +16,10 @@ from tripstar.llm import (
     exact_dedup,
     language_id,
     mixing,
+    packing,
     sharding,
     simhash,
+    source_audit,
     substring_dedup,
     token_files,
     url_filter,
@@ -39,9 +41,9 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def word_vocabulary() -> str:
-    """The vocabulary file of the folder that ``TOKENIZER_DIR`` names."""
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+def word_vocabulary(name: str = "word_bpe_49k.json") -> str:
+    """A vocabulary file of the folder that ``TOKENIZER_DIR`` names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
         return file.read()
 
 
@@ -105,3 +107,15 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed, by :data:`URL_RULES` or else by its host's links."""
     return url_filter.judge_pages(_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def audited_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the words that set each of them off."""
+    return source_audit.audit_sources(_table(spark, data_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 1024 tokens."""
+    docs = _table(spark, data_dir, "documents")
+    packed = packing.pack_documents(docs, word_vocabulary("byte_bpe_50k.json"), end_id=0)
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
