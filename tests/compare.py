@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-RAW_TABLES = ("trip_records", "zone_lookup", "incoming_trips", "trip_events")
+RAW_TABLES = ("trip_records", "zone_lookup", "incoming_trips", "trip_events", "past_trips")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -182,6 +182,13 @@ def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
     return read_table(spark, find_build(spark, root), table)
 
 
+def run_report(spark: SparkSession, root: str) -> DataFrame:
+    """The control totals of the newest published build, to be kept outside the warehouse."""
+    build = find_build(spark, root)
+    return checks.control_totals(sum(v.raw_rows for v in build.months.values()),
+                                 *[read_table(spark, build, table) for table in TABLES])
+
+
 def register_views(spark: SparkSession, root: str) -> Build:
     """Register the newest published build's tables as temporary views.
 

@@ -21,6 +21,7 @@ from tripstar.plans import (
     explore,
     incremental,
     model,
+    reviews,
     warehouse,
 )
 from tripstar.session import new_id, run_dir, shared_dir
@@ -28,6 +29,8 @@ from tripstar.tables import (
     EVENTS,
     INCOMING,
     INCOMING_MONTH,
+    PAST,
+    PAST_DAYS,
     TRIPS,
     TRIPS_MONTH,
     ZONES,
@@ -312,6 +315,22 @@ def trips_per_hour_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.trips_per_hour_of_day(_star(spark, data_dir).fact_measures)
 
 
+def fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips whose fare per mile lies far outside that of their zone pair."""
+    return reviews.fare_outliers(_star(spark, data_dir).trips)
+
+
+def vendor_day_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days of the months before on which a vendor has far fewer trips than it should."""
+    past = sources.read_trips(spark, _star(spark, data_dir).path(PAST))
+    return reviews.vendor_day_gaps(past, *PAST_DAYS)
+
+
+def busiest_moment_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most trips under way at the same moment of each day, and when."""
+    return reviews.busiest_moment_per_day(_star(spark, data_dir).trips)
+
+
 # Dashboard.
 
 def _base(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -471,6 +490,17 @@ def restated_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.restated_figures(before, warehouse.read_published(spark, root, "aggregate_trip_day_zone"))
 
 
+def restore_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build March and April, keep the run report, and restore both months from the raw files alone."""
+    s = _star(spark, data_dir)
+    lost, report = run_dir(spark, "warehouse"), run_dir(spark, "run-report")
+    _rebuild(spark, data_dir, lost)
+    incremental.load_month(spark, lost, s.path(INCOMING), INCOMING_MONTH)
+    warehouse.run_report(spark, lost).write.parquet(report)
+    return warehouse.restore_warehouse(spark, run_dir(spark, "warehouse"), s.path(ZONES), _month_files(s),
+                                       spark.read.parquet(report).first().asDict())
+
+
 # Streaming over the trip events.
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -525,6 +555,14 @@ def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return streaming.read_delay_bands(spark, out)
 
 
+def settle_streamed_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the events, then settle March by its complete trip file; the settled table."""
+    out = run_dir(spark, "stream")
+    _finish([streaming.start_day_zone(_valid_events(spark, data_dir), out)])
+    streaming.settle_month(_star(spark, data_dir).trips, TRIPS_MONTH, out)
+    return streaming.read_settled(spark, out)
+
+
 def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The control totals of a build over the loaded trip file."""
     s = _star(spark, data_dir)

@@ -40,6 +40,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripstar.functions import date_key
 from tripstar.plans import model
+from tripstar.session import new_id
 from tripstar.sources import folder_entries, newest_version, path_kind, remove_folder
 
 # Validation rules, in the order they are tested; the first failure is the reason.
@@ -383,6 +384,41 @@ def read_day_zone(spark: SparkSession, out_root: str) -> DataFrame:
     return _read_table(spark, out_root, "day_zone", DAY_ZONE_SCHEMA)
 
 
+def settle_month(trips: DataFrame, month: str, out_root: str) -> None:
+    """Store the figures of a month's complete trip file, to stand in for the streamed ones.
+
+    Only trips with a pickup in ``month`` ('yyyy-MM') count. Settling a month again replaces its figures.
+    """
+    in_month = F.date_format("tpep_pickup_datetime", "yyyy-MM") == month
+    fact = model.build_fact_trip(trips.where(in_month), keyed=False)
+    model.build_day_zone_aggregate(fact).write.parquet(f"{out_root}/settled/{month}/{new_id()}")
+
+
+def read_settled(spark: SparkSession, out_root: str) -> DataFrame:
+    """The day-by-zone table with settled months as settled and all other days as streamed.
+
+    ``streamed_trip_count`` is what the stream has for the same day and zone, now: events that
+    arrive later change it, but no figure of a settled month. A pair that only the stream
+    has gets no trips there.
+    """
+    settled, months = spark.createDataFrame([], DAY_ZONE_SCHEMA), folder_entries(spark, f"{out_root}/settled")
+    for month in months:
+        newest = newest_version(spark, f"{out_root}/settled/{month}")
+        settled = settled.union(spark.read.parquet(newest).select(*settled.columns)) if newest else settled
+    keys, figures = model.SUMMARY_KEYS, model.SUMMARY_COLUMNS[2:]
+    sides = [df.select(*keys, *[(F.col(c) if side == own else F.lit(None)).alias(f"{own}_{c}")
+                                for own in ("settled", "streamed") for c in figures])
+             for side, df in (("settled", settled), ("streamed", read_day_zone(spark, out_root)))]
+    both = sides[0].union(sides[1]).groupBy(*keys).agg(
+        *[F.max(c).alias(c) for c in sides[0].columns if c not in keys])
+    is_settled = F.floor(F.col("pickup_date_key") / 100).isin([int(m.replace("-", "")) for m in months])
+    chosen = {c: F.when(is_settled, F.col(f"settled_{c}")).otherwise(F.col(f"streamed_{c}")) for c in figures}
+    return both.select(*keys, F.coalesce(chosen["trip_count"], F.lit(0)).alias("trip_count"),
+                       chosen["distance_sum"].alias("distance_sum"),
+                       F.coalesce(chosen["distance_count"], F.lit(0)).alias("distance_count"),
+                       F.coalesce("streamed_trip_count", F.lit(0)).alias("streamed_trip_count"))
+
+
 def delay_bands(events: DataFrame, weight: Column | int = 1) -> DataFrame:
     """Events per band of delay between dropoff and receipt.
 

@@ -5,12 +5,14 @@ A data folder holds one Parquet file (or folder) per raw table:
 * ``trip_records``: the loaded monthly trip file;
 * ``zone_lookup``: the zone list;
 * ``incoming_trips``: the next monthly file, with a drifted schema;
-* ``trip_events``: finished-trip events as a queue delivers them.
+* ``trip_events``: finished-trip events as a queue delivers them;
+* ``past_trips``: trips of the months before, as the vendors delivered them.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,10 +24,13 @@ TRIPS = "trip_records"
 ZONES = "zone_lookup"
 INCOMING = "incoming_trips"
 EVENTS = "trip_events"
+PAST = "past_trips"
 
 # Month of each monthly file, as 'yyyy-MM'.
 TRIPS_MONTH = "2026-03"
 INCOMING_MONTH = "2026-04"
+# First and last day that the trips of the months before cover.
+PAST_DAYS = (date(2025, 12, 1), date(2026, 2, 28))
 
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
