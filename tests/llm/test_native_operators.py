@@ -139,3 +139,13 @@ def test_empty_tables(spark):
     assert mixing.schedule(empty).count() == 0
     assert mixing.mix(empty).count() == 0
     assert sharding.assign_shards(empty).count() == 0
+
+
+def test_documents_with_a_column_named_shard_come_back_whole(spark, scratch):
+    rows = [(i, "text " * i, f"own {i}", i) for i in range(200)]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string, shard string, shard_3 int")
+    sharding.write_shards(df, f"{scratch}/shards", 5_000)
+    assert sorted(spark.read.parquet(f"{scratch}/shards").select(*df.columns).collect()) == sorted(df.collect())
+    found = sharding.stored_shards(spark, f"{scratch}/shards", df.schema)
+    assert {r.doc_id: r.n_bytes for r in found.collect()} == {i: len(t) for i, t, *_ in rows}
+    assert len({r.shard for r in found.collect()}) > 10

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 import corpus_pipeline
 
 
@@ -22,3 +24,9 @@ def test_stages(spark, odd_dir, scratch):
 
 def test_run(spark, sf0001):
     assert corpus_pipeline.run(spark, sf0001).columns == ["doc_id", "ids", "decoded"]
+
+
+def test_documents_without_labels_are_an_error(spark):
+    docs = spark.createDataFrame([(1, "some text", None, "a", 9)], "doc_id bigint, text string, lang string, source string, n_chars int")
+    with pytest.raises(ValueError, match="no language"):
+        corpus_pipeline.identify_language(spark, docs, "")

@@ -155,8 +155,11 @@ def keep_identified(docs: DataFrame, prototypes: dict[str, np.ndarray], min_scor
                     text_col: str = "text") -> DataFrame:
     """The documents whose language is identified with at least ``min_score``.
 
-    Columns are returned as they came.
+    Columns are returned as they came. Without any learned language, no document could stay,
+    so that is an error.
     """
+    if not prototypes:
+        raise ValueError("no language was learned: no usable document has both a text and a language")
     share_package(docs.sparkSession)
     predict, at = _predictor(prototypes), docs.columns.index(text_col)
 

@@ -99,25 +99,36 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES, id_col: str = "
             F.col("bytes").alias("shard_bytes"), F.col("bytes").alias("shard_rows"))])
 
 
+def shard_column(columns: list[str]) -> str:
+    """Name of the column that the folders of shards are named by; no column of the documents begins with it."""
+    name = "shard"
+    while any(c.lower().startswith(name) for c in columns):
+        name += "_of"
+    return name
+
+
 def write_shards(docs: DataFrame, path: str, max_bytes: int = SHARD_BYTES, id_col: str = "doc_id",
                  text_col: str = "text") -> None:
     """Write ``docs`` to the new folder ``path``, each shard into a folder of its own.
 
     Tasks take ranges of the hash whose prefixes name the shards, so each writes
-    few shards and about as much as the others.
+    few shards and about as much as the others. Rows are stored as they come, with all
+    columns, also if they repeat, have no text or share an id; an empty table leaves
+    an empty folder.
     """
     shared_dir(docs.sparkSession)
+    column = shard_column(docs.columns)
     bits = F.lpad(F.bin(F.xxhash64(id_col)), 64, "0")
     rows = docs.select(bits.alias("bits"), F.coalesce(F.octet_length(text_col), F.lit(0)).cast("bigint").alias("bytes"))
     shards = directory(rows.checkpoint(), max_bytes).select("shard").distinct().checkpoint()
     names = []
     # Only the shards' names are sent to the texts; each text's hash starts with one of them.
     for depth in sorted(r[0] for r in shards.select(F.length("shard")).distinct().collect()):
-        names.append(f"_shard{depth}")
+        names.append(f"{column}_{depth}")
         some = shards.where(F.length("shard") == depth).select(F.col("shard").alias(names[-1]))
         docs = docs.join(F.broadcast(some), _prefix(bits, depth) == F.col(names[-1]), "left")
-    (docs.withColumn("shard", F.concat(F.lit("s"), F.coalesce(*names, F.lit("")))).drop(*names)
-     .repartitionByRange(F.xxhash64(id_col)).write.partitionBy("shard").parquet(path))
+    (docs.withColumn(column, F.concat(F.lit("s"), F.coalesce(*names, F.lit("")))).drop(*names)
+     .repartitionByRange(F.xxhash64(id_col)).write.partitionBy(column).parquet(path))
 
 
 def stored_shards(spark: SparkSession, path: str, schema: T.StructType, id_col: str = "doc_id",
@@ -126,10 +137,11 @@ def stored_shards(spark: SparkSession, path: str, schema: T.StructType, id_col:
 
     ``schema`` is that of the documents.
     """
-    stored = (spark.read.schema(T.StructType([*schema.fields, T.StructField("shard", T.StringType())])).parquet(path)
+    column = shard_column(schema.names)
+    stored = (spark.read.schema(T.StructType([*schema.fields, T.StructField(column, T.StringType())])).parquet(path)
               .select(F.col(id_col).alias("doc_id"),
                       F.coalesce(F.octet_length(text_col), F.lit(0)).cast("bigint").alias("n_bytes"),
-                      F.expr("substring(shard, 2)").alias("shard")))
+                      F.expr(f"substring({column}, 2)").alias("shard")))
     # One row per shard.
     sizes = stored.groupBy("shard").agg(F.sum("n_bytes").alias("shard_bytes"), F.count(F.lit(1)).alias("shard_rows"))
     return (stored.join(F.broadcast(sizes), "shard")
