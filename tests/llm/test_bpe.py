@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from tripstar.llm import bpe
+from tripstar.llm import bpe, token_files
 
 PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 
@@ -46,6 +46,17 @@ def test_matches_the_library(vocabulary, library):
         assert decoded == library.decode(want.ids, skip_special_tokens=False), repr(text)
 
 
+def test_every_character_is_encoded_as_by_the_library(vocabulary, library):
+    words, files = bpe.PairEncoder(vocabulary), token_files.WordEncoder(vocabulary, 4)
+    # All characters of the planes in use, and one in 64 of the others.
+    codes = [c for c in range(0x110000) if not 0xD800 <= c < 0xE000 and (c < 0x40000 or c % 64 == 0)]
+    for at in range(0, len(codes), 50_000):
+        texts = [f"a{chr(c)}b" for c in codes[at:at + 50_000]]
+        want = [np.array(e.ids, "<u4").tobytes() for e in library.encode_batch_fast(texts, add_special_tokens=False)]
+        assert [ids for ids, _ in words.encode(texts)] == want
+        assert files.encode(texts) == want
+
+
 def test_documents(spark, vocabulary, library):
     rows = [(i, t, "x") for i, t in enumerate([None, "", "Hello  wörld", "hello", "hello"] + odd_texts()[:50])]
     rows.append((None, "no id", "x"))

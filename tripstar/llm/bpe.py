@@ -16,12 +16,14 @@ import json
 import re
 import unicodedata
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tripstar.llm.batches import share_package, slices
 
@@ -42,10 +44,10 @@ def split_words(text: str) -> list[str]:
 
 
 class WordCutter:
-    """Cuts texts into normalised words, and finds special tokens written out in them."""
+    """Cuts texts into normalised words and words into pieces, and finds special tokens written out in texts."""
 
-    def __init__(self, special: Iterable[str]) -> None:
-        self.special = list(special)
+    def __init__(self, special: Iterable[str], vocabulary: str) -> None:
+        self.special, self.vocabulary = list(special), vocabulary
         longest_first = sorted(self.special, key=len, reverse=True)
         self.pattern = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
 
@@ -65,6 +67,21 @@ class WordCutter:
         return split_words(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
 
 
+    @cached_property
+    def library(self) -> Tokenizer:
+        return Tokenizer.from_str(self.vocabulary)
+
+    def pieces(self, word: str) -> list[str]:
+        """The pieces of a word. Characters newer than Python's tables are left to the vocabulary's library."""
+        if word.isalpha():
+            return [word]
+        if word.isascii() or all(unicodedata.category(c) != "Cn" for c in word):
+            return PIECE.findall(word)
+        found = self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(word))
+        byte = {symbol: i for i, symbol in enumerate(byte_symbols())}
+        return [bytes(byte[c] for c in piece).decode() for piece, _ in found]
+
+
 def byte_symbols() -> list[str]:
     """The character that stands for each byte in byte-level vocabularies.
 
@@ -85,7 +102,7 @@ class PairEncoder:
         self.special = {t["content"]: t["id"] for t in data["added_tokens"]}
         by_id = {i: t for t, i in ids.items()}
         self.tokens = np.array([by_id.get(i, "") for i in range(max(by_id) + 1)], object)
-        self.cutter = WordCutter(self.special)
+        self.cutter = WordCutter(self.special, vocabulary)
         symbols = byte_symbols()
         self.inner = np.array([ids[s] for s in symbols], np.int64)
         self.final = np.array([ids[s + end] for s in symbols], np.int64)
@@ -162,7 +179,7 @@ class PairEncoder:
     def learn(self, words: Iterable[str]) -> None:
         """Encode and decode new words."""
         new = list(set(words))
-        cut = [[w] if w.isalpha() else PIECE.findall(w) for w in new]  # most words are letters only
+        cut = [self.cutter.pieces(w) for w in new]
         pieces = list({p for found in cut for p in found})
         known = dict(zip(pieces, self.encode_pieces([p.encode() for p in pieces]), strict=True)) if pieces else {}
         for word, found in zip(new, cut, strict=True):

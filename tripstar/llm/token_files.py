@@ -24,7 +24,7 @@ from __future__ import annotations
 
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tripstar.llm.batches import share_package, slices
-from tripstar.llm.bpe import PIECE, WordCutter, byte_symbols
+from tripstar.llm.bpe import WordCutter, byte_symbols
 
 HEADER = struct.Struct("<4sBBHIQII")
 SAMPLE = 256
@@ -103,6 +103,18 @@ class TokenFile:
         return self.all_ids[self.end(i - 1):self.end(i)]
 
 
+class Known(dict):
+    """Remembers what a function returns; a new key is passed to it when it is first looked up."""
+
+    def __init__(self, find: Callable[[str], bytes]) -> None:
+        super().__init__()
+        self.find = find
+
+    def __missing__(self, key: str) -> bytes:
+        found = self[key] = self.find(key)
+        return found
+
+
 class WordEncoder:
     """Encodes texts with the ``tokenizers`` library, each distinct word once.
 
@@ -114,28 +126,30 @@ class WordEncoder:
     def __init__(self, tokenizer: str, width: int) -> None:
         self.library = Tokenizer.from_str(tokenizer)
         self.special = {t.content: i for i, t in self.library.get_added_tokens_decoder().items()}
-        self.cutter = WordCutter(self.special)
+        self.cutter = WordCutter(self.special, tokenizer)
         self.symbols = dict(enumerate(byte_symbols()))
         self.id_bytes = [i.to_bytes(width, "little") for i in range(max(self.library.get_vocab().values()) + 1)]
-        self.words: dict[str, bytes] = {}
-
-    def _learn(self, words: list[str]) -> None:
-        cut = [[w] if w.isalpha() else PIECE.findall(w) for w in words]  # most words are letters only
-        tokenize, known = self.library.model.tokenize, {}
-        for piece in {p for found in cut for p in found}:
-            text = piece if piece.isascii() and piece.isalnum() else (
-                piece.encode().decode("latin-1").translate(self.symbols))
-            known[piece] = b"".join([self.id_bytes[t.id] for t in tokenize(text)])
-        self.words.update((w, b"".join([known[p] for p in found])) for w, found in zip(words, cut, strict=True))
+        self.tokenize = self.library.model.tokenize
+        self.forget()
+
+    def forget(self) -> None:
+        """Start anew, with the special tokens as the only known words."""
+        self.words = Known(self._word)
+        self.words.update((" " + t, self.id_bytes[i]) for t, i in self.special.items())
+
+    def _word(self, word: str) -> bytes:
+        pieces = self.cutter.pieces(word)
+        if len(pieces) > 1:
+            return b"".join(map(self.words.__getitem__, pieces))  # a piece is a word too
+        text = word if word.isascii() and word.isalnum() else (
+            pieces[0].encode().decode("latin-1").translate(self.symbols))
+        return b"".join([self.id_bytes[t.id] for t in self.tokenize(text)])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, one after the other."""
-        if len(self.words) > KNOWN_WORDS or not self.words:
-            self.words = {" " + t: self.id_bytes[i] for t, i in self.special.items()}
-        known = self.words
-        cut = [self.cutter.cut(t) for t in texts]
-        self._learn(list({w for words in cut for w in words if w not in known}))
-        return [b"".join([known[w] for w in words]) for words in cut]
+        if len(self.words) > KNOWN_WORDS:
+            self.forget()
+        return [b"".join(map(self.words.__getitem__, self.cutter.cut(t))) for t in texts]
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_col: str = "doc_id",
