@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
 import pytest
 
 from tripstar.llm import vector_search
@@ -41,3 +42,33 @@ def test_few_rows(spark):
     assert vector_search.top_products(spark.createDataFrame([], schema), "id % 10 = 0").count() == 0
     one = spark.createDataFrame([(0, [1.0])], schema)
     assert vector_search.top_products(one, "id % 10 = 0").count() == 0
+
+
+def test_queries_skip_shards_that_cannot_win(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "SPREAD", 1)
+    searched = []
+    search = vector_search._search
+
+    def counted(rows, k):
+        searched.append(rows.where("floor IS NOT NULL").count())
+        searched.append(rows.where("floor IS NULL").select("shard").distinct().count())
+        return search(rows, k)
+
+    monkeypatch.setattr(vector_search, "_search", counted)
+    rng = random.Random(4)
+    middles = [[rng.gauss(0, 3) for _ in range(4)] for _ in range(20)]
+    rows = [(i, [m + rng.gauss(0, 0.1) for m in middles[i % 20]]) for i in range(1500)]
+    got = vector_search.top_products(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"), "id % 11 = 0")
+    assert sorted(map(tuple, got.collect())) == brute_force(rows, 11, 10)
+    queries, shards, others, _ = searched
+    assert shards > 20
+    assert others < queries * (shards - 1) / 3
+
+
+def test_a_third_of_all_vectors_in_one_place():
+    rows = [np.array([1.0, 2.0])] * 500 + [np.array([float(i), -1.0]) for i in range(1000)] + [np.zeros(3)]
+    cells = vector_search.Cells(rows, 16)
+    cell, far = cells.place(np.array(rows[:1500]))
+    assert len(set(cell.tolist())) > 8
+    assert (far >= 0).all()
+    assert cells.place(np.ones((2, 5)))[0].tolist() == [0, 0]

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripstar.operators import lookup
 from tripstar.session import shared_dir
 
 SHARD_BYTES = 128 << 20
@@ -126,7 +127,7 @@ def write_shards(docs: DataFrame, path: str, max_bytes: int = SHARD_BYTES, id_co
     for depth in sorted(r[0] for r in shards.select(F.length("shard")).distinct().collect()):
         names.append(f"{column}_{depth}")
         some = shards.where(F.length("shard") == depth).select(F.col("shard").alias(names[-1]))
-        docs = docs.join(F.broadcast(some), _prefix(bits, depth) == F.col(names[-1]), "left")
+        docs = lookup(docs, some, _prefix(bits, depth) == F.col(names[-1]))
     (docs.withColumn(column, F.concat(F.lit("s"), F.coalesce(*names, F.lit("")))).drop(*names)
      .repartitionByRange(F.xxhash64(id_col)).write.partitionBy(column).parquet(path))
 
@@ -143,6 +144,7 @@ def stored_shards(spark: SparkSession, path: str, schema: T.StructType, id_col:
                       F.coalesce(F.octet_length(text_col), F.lit(0)).cast("bigint").alias("n_bytes"),
                       F.expr(f"substring({column}, 2)").alias("shard")))
     # One row per shard.
-    sizes = stored.groupBy("shard").agg(F.sum("n_bytes").alias("shard_bytes"), F.count(F.lit(1)).alias("shard_rows"))
-    return (stored.join(F.broadcast(sizes), "shard")
+    sizes = (stored.groupBy(F.col("shard").alias("of"))
+             .agg(F.sum("n_bytes").alias("shard_bytes"), F.count(F.lit(1)).alias("shard_rows")).checkpoint())
+    return (lookup(stored, sizes, F.col("shard") == F.col("of"), "inner")
             .select("doc_id", "n_bytes", "shard", "shard_bytes", "shard_rows"))

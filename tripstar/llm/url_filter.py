@@ -16,6 +16,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripstar.operators import lookup
 from tripstar.session import shared_dir
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -42,19 +43,23 @@ def with_host_and_path(pages: DataFrame, url_col: str = "url") -> DataFrame:
                         F.regexp_extract(url, URL, 2).alias("path"))
 
 
-def host_rules(hosts: DataFrame, rules: DataFrame) -> DataFrame:
-    """The rules that may fit each host's pages: those of the host and of its parent domains.
+def longest_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add ``fit`` to pages: the longest rule that fits each, with its verdict, or NULL.
 
-    ``rules`` has ``rule`` (a host and a path, like ``example.org/en/``) and ``verdict``.
+    ``pages`` has ``page_id``, ``host``, ``path`` and ``row``, which tells all rows apart;
+    ``rules`` has ``rule`` (a host and a path, like ``example.org/en/``) and ``verdict``. A page
+    looks up the rules of its host and of all parent domains. The rules are sent to the
+    pages if they are few enough, and pages are never gathered by host, so a very popular
+    one is no burden on any task.
     """
-    parts = rules.select("rule", "verdict", F.substring_index("rule", "/", 1).alias("domain"),
-                         F.expr("substring(rule, instr(rule, '/'))").alias("prefix"))
+    parts = rules.select(F.substring_index("rule", "/", 1).alias("of"), F.expr("substring(rule, instr(rule, '/'))").alias("prefix"),
+                         F.struct(F.length("rule").alias("length"), "rule", "verdict").alias("fit"))
     labels = F.split("host", r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)),
                           lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    return (hosts.select("host", F.explode(domains).alias("domain")).join(parts, "domain")
-            .groupBy("host").agg(F.collect_list(F.struct(F.length("rule").alias("length"), "rule", "prefix", "verdict"))
-                                 .alias("rules")))
+    fits = (F.col("domain") == F.col("of")) & F.startswith("path", "prefix")
+    return (lookup(pages.select("*", F.explode(domains).alias("domain")), parts, fits)
+            .groupBy("row").agg(*[F.first(c).alias(c) for c in ("page_id", "host", "path")], F.max("fit").alias("fit")))
 
 
 def host_links(pages: DataFrame, html_col: str = "html") -> DataFrame:
@@ -114,7 +119,7 @@ def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str]] | DataFrame,
     ``rules`` are pairs of a verdict (``allow`` or ``block``) and a rule, a host
     followed by a path, or a DataFrame with ``verdict`` and ``rule``. A rule fits
     its host and all subdomains if the URL's path starts with the rule's; the
-    longest one that fits counts.
+    longest one that fits counts, and of equal rules with two verdicts ``block``.
 
     Returns ``page_id``, ``host``, ``path``, ``rule`` (NULL if none fits) and
     ``verdict``. Pages without a rule are blocked if their host's distrust times
@@ -128,16 +133,15 @@ def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str]] | DataFrame,
         rules = spark.createDataFrame(list(rules), "verdict string, rule string")
     placed = with_host_and_path(pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"),
                                              F.col(html_col).alias("html")))
-    slim = placed.select("page_id", "host", "path")
-    fitting = F.array_max(F.filter("rules", lambda r: F.startswith(F.col("path"), r["prefix"])))
-    ruled = (slim.join(host_rules(slim.select("host").distinct(), rules), "host", "left")
-             .select("page_id", "host", "path", fitting.alias("fit"))
-             .select("page_id", "host", "path", "fit.rule", "fit.verdict").checkpoint())
+    # Stored, so that the row numbers stay the same.
+    slim = placed.select("page_id", "host", "path", F.monotonically_increasing_id().alias("row")).checkpoint()
+    ruled = longest_rules(slim, rules).select("page_id", "host", "path", "fit.rule", "fit.verdict").checkpoint()
     total = max(1, ruled.count())
     seeds = ruled.where("host <> ''").groupBy("host").agg(
         (F.count_if(F.col("verdict") == "allow") / total).alias("trust"),
         (F.count_if(F.col("verdict") == "block") / total).alias("distrust"))
     ranks = propagate(seeds, host_links(placed, "html"))
-    blocked = ranks.where(F.col("distrust") * caution > F.col("trust")).select("host", F.lit("block").alias("by_links"))
-    return (ruled.join(blocked, "host", "left")
+    blocked = (ranks.where(F.col("distrust") * caution > F.col("trust"))
+               .select(F.col("host").alias("blocked"), F.lit("block").alias("by_links")))
+    return (lookup(ruled, blocked, F.col("host") == F.col("blocked"))
             .select("page_id", "host", "path", "rule", F.coalesce("verdict", "by_links", F.lit("allow")).alias("verdict")))

@@ -5,8 +5,11 @@ inner product with a query than the query's product with the centre plus its
 length times the radius. Balls are therefore visited in descending order of
 that bound, and the search ends when it falls below the k-th best score so far.
 
-Candidates are dealt into shards. A query first searches one shard; its k-th
-score there is a floor that the searches of all other shards start from.
+Candidates are dealt into cells by their position in space. A query first
+searches one shard, in the cell that lies farthest in its direction. Its k-th
+score there is a floor: only shards whose ball can hold a higher score get the
+query, and their searches start from that floor. A cell with more vectors than a
+shard holds, such as that of a very common vector, is cut into several shards.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstar.llm.batches import share_package
@@ -29,6 +32,81 @@ LEAF = 128
 SPREAD = 16
 MOST = 500_000
 SMALLEST = -(1 << 63)
+# Cells are laid out by about SAMPLE vectors for each, and are at most CELLS, so
+# that their centres fit in every task.
+CELLS, SAMPLE = 1024, 16
+
+
+def _far_line(rows: np.ndarray, centre: np.ndarray) -> np.ndarray:
+    """From the row farthest from the centre to the one farthest from that."""
+    far = rows[((rows - centre) ** 2).sum(axis=1).argmax()]
+    return rows[((rows - far) ** 2).sum(axis=1).argmax()] - far
+
+
+class Cells:
+    """Parts of space, laid out by halving a sample of vectors again and again.
+
+    Cell 0 takes the vectors of every length that the sample lacks. Its centre is
+    the origin.
+    """
+
+    def __init__(self, sample: list[np.ndarray], cells: int) -> None:
+        self.centres: list[np.ndarray | None] = [None]
+        self.trees: dict[int, tuple] = {}
+        self.of_size: dict[int, np.ndarray] = {}
+        for size in sorted({len(v) for v in sample} - {0}):
+            rows = np.array([v for v in sample if len(v) == size], np.float64)
+            first = len(self.centres)
+            self.trees[size] = self._split(rows, max(1, cells * len(rows) // len(sample)))
+            self.of_size[size] = np.arange(first, len(self.centres))
+
+    def _split(self, rows: np.ndarray, cells: int) -> tuple:
+        centre = rows.mean(axis=0)
+        line = _far_line(rows, centre)
+        if cells == 1 or not line.any():
+            self.centres.append(centre)
+            return (len(self.centres) - 1,)
+        along = rows @ line
+        border = np.median(along)
+        if not (along < border).any():
+            border = along[along > border].min(initial=along.max())
+        low = along < border
+        if low.all() or not low.any():
+            self.centres.append(centre)
+            return (len(self.centres) - 1,)
+        return line, border, self._split(rows[low], cells // 2), self._split(rows[~low], cells - cells // 2)
+
+    def place(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The cell of each of some vectors of one length, and how far from its centre each lies."""
+        cell = np.zeros(len(rows), np.int64)
+
+        def descend(node: tuple, at: np.ndarray) -> None:
+            if len(node) == 1 or not len(at):
+                cell[at] = node[0] if len(node) == 1 else 0
+                return
+            low = rows[at] @ node[0] < node[1]
+            descend(node[2], at[low])
+            descend(node[3], at[~low])
+
+        if rows.shape[1] not in self.trees:
+            return cell, np.sqrt((rows ** 2).sum(axis=1))
+        descend(self.trees[rows.shape[1]], np.arange(len(rows)))
+        far = np.empty(len(rows))
+        for c in np.unique(cell):
+            far[cell == c] = np.sqrt(((rows[cell == c] - self.centres[c]) ** 2).sum(axis=1))
+        return cell, far
+
+    def bounds(self, point: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Cells with vectors of a query's length, its products with their centres, and the most that any vector can reach."""
+        length = float(np.linalg.norm(point))
+        if len(point) not in self.of_size:
+            return np.zeros(1, np.int64), np.zeros(1), length * radii[:1] * (1 + 1e-9)
+        cells = self.of_size[len(point)]
+        centres = np.array([self.centres[c] for c in cells])
+        products = centres @ point
+        # Rounding must never hide a row whose score equals the floor.
+        spare = 1e-9 * length * (np.linalg.norm(centres, axis=1) + radii[cells])
+        return cells, products, products + length * radii[cells] + spare
 
 
 class BallTree:
@@ -48,11 +126,8 @@ class BallTree:
             centres.append(centre)
             radii.append(float(np.sqrt(((rows - centre) ** 2).sum(axis=1).max(initial=0.0))))
             if end - first > LEAF and radii[node] > 0:
-                # Halve along the line from the row farthest from the centre to the one farthest from that.
-                far = rows[((rows - centre) ** 2).sum(axis=1).argmax()]
-                line = rows[((rows - far) ** 2).sum(axis=1).argmax()] - far
                 middle = (end - first) // 2
-                order[first:end] = order[first:end][np.argpartition(rows @ line, middle)]
+                order[first:end] = order[first:end][np.argpartition(rows @ _far_line(rows, centre), middle)]
                 self.nodes[node] = (first, end, build(first, first + middle), build(first + middle, end))
             return node
 
@@ -148,6 +223,65 @@ def whole_vectors(vectors: DataFrame, scale: int, id_col: str, vector_col: str)
                     F.transform(vector_col, lambda x: F.floor(F.lit(scale) * x.cast("double")).cast("bigint")).alias("vector")))
 
 
+def _vectors(column: pa.Array) -> list[np.ndarray]:
+    flat = column.flatten().to_numpy()
+    ends = np.cumsum(column.value_lengths().to_numpy())
+    return np.split(flat, ends[:-1]) if len(ends) else []
+
+
+def _placed(rows: DataFrame, cells: Cells) -> DataFrame:
+    """``id``, ``vector``, its ``cell`` and how ``far`` it lies from the cell's centre."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors = _vectors(batch.column(1))
+            sizes = np.array([len(v) for v in vectors], np.int64)
+            cell, far = np.zeros(len(sizes), np.int64), np.zeros(len(sizes))
+            for size in np.unique(sizes):
+                at = np.flatnonzero(sizes == size)
+                cell[at], far[at] = cells.place(np.array([vectors[i] for i in at], np.float64).reshape(len(at), size))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cell), pa.array(far)], ["id", "vector", "cell", "far"])
+
+    return rows.select("id", "vector").mapInArrow(run, "id bigint, vector array<bigint>, cell bigint, far double")
+
+
+def _visits(queries: DataFrame, cells: Cells, radii: np.ndarray, cuts: np.ndarray, home: bool) -> DataFrame:
+    """A row for each shard that a query has to search.
+
+    ``queries`` has ``id``, ``vector`` and ``floor``. At ``home`` is one shard of the
+    cell that lies farthest in the query's direction; the others are those
+    whose ball reaches the floor. ``cuts`` is the number of shards of each cell.
+    """
+
+    def places(query_id: int, point: np.ndarray, floor: int) -> list[dict[str, int]]:
+        at, products, bounds = cells.bounds(point.astype(np.float64), radii)
+        full = cuts[at] > 0
+        at, products, bounds = at[full], products[full], bounds[full]
+        if not len(at):
+            return []
+        nearest = int(at[products.argmax()])
+        first = (nearest, query_id % int(cuts[nearest]))
+        shards = [first] if home else [(c, i) for c in at[bounds >= floor].tolist() for i in range(cuts[c])
+                                       if (c, i) != first]
+        return [{"cell": c, "cut": i} for c, i in shards]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [places(*row) for row in zip(batch.column(0).to_pylist(), _vectors(batch.column(1)),
+                                                 batch.column(2).to_pylist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, place)], ["id", "vector", "floor", "places"])
+
+    place = pa.list_(pa.struct([("cell", pa.int64()), ("cut", pa.int64())]))
+    return (queries.select("id", "vector", "floor")
+            .mapInArrow(run, "id bigint, vector array<bigint>, floor bigint, places array<struct<cell: bigint, cut: bigint>>")
+            .select("id", "vector", "floor", F.explode("places").alias("at"))
+            .select(_shard(F.col("at.cell"), F.col("at.cut")), "floor", "id", "vector"))
+
+
+def _shard(cell: Column, cut: Column) -> Column:
+    return F.struct(F.size("vector").alias("size"), cell.alias("cell"), cut.alias("cut")).alias("shard")
+
+
 def top_products(vectors: DataFrame, is_query: str, k: int = 10, scale: int = 1024, id_col: str = "vec_id",
                  vector_col: str = "embedding") -> DataFrame:
     """The ``k`` rows with the highest integer inner product for each query.
@@ -164,23 +298,27 @@ def top_products(vectors: DataFrame, is_query: str, k: int = 10, scale: int = 10
     shared_dir(vectors.sparkSession)
     share_package(vectors.sparkSession)
     rows = whole_vectors(vectors, scale, id_col, vector_col).checkpoint()
-    shards = math.ceil(rows.count() / max(1, min(MOST, SPREAD * math.sqrt(max(1, rows.count())))))
-    size = F.size("vector")
-    home = F.pmod(F.xxhash64("id"), F.lit(max(1, shards)))
-    candidates = rows.select(F.struct(size.alias("size"), home.alias("part")).alias("shard"),
-                             F.lit(None).cast("bigint").alias("floor"), "id", "vector")
+    total = rows.count()
+    most = max(1, math.ceil(min(MOST, SPREAD * math.sqrt(total))))
+    wanted = min(CELLS, math.ceil(total / most))
+    draw = F.shiftrightunsigned(F.xxhash64("id"), 11) / F.lit(2.0 ** 53)
+    sample = rows.where(draw * total < SAMPLE * wanted).select("vector").toArrow().column(0).combine_chunks()
+    cells = Cells(_vectors(sample), wanted)
+    placed = _placed(rows, cells).checkpoint()
+    # One row per cell.
+    radii, cuts = np.zeros(len(cells.centres)), np.zeros(len(cells.centres), np.int64)
+    for cell, far, n in placed.groupBy("cell").agg(F.max("far"), F.count(F.lit(1))).collect():
+        radii[cell], cuts[cell] = far, math.ceil(n / (2 * most))
+    cuts_of = F.element_at(F.lit(cuts.tolist()), (F.col("cell") + 1).cast("int"))
+    candidates = placed.select(_shard(F.col("cell"), F.pmod(F.xxhash64("id"), cuts_of)),
+                               F.lit(None).cast("bigint").alias("floor"), "id", "vector")
     queries = rows.where(is_query).groupBy("id").agg(F.min("vector").alias("vector"))
-    at_home = queries.select(F.struct(size.alias("size"), home.alias("part")).alias("shard"),
-                             F.lit(SMALLEST).alias("floor"), "id", "vector")
+    at_home = _visits(queries.withColumn("floor", F.lit(SMALLEST)), cells, radii, cuts, home=True)
     first = _search(candidates.union(at_home), k).checkpoint()
     floors = (first.groupBy("query_id").agg(F.count(F.lit(1)).alias("n"), F.min("score").alias("least"))
               .where(F.col("n") >= k).select(F.col("query_id").alias("id"), "least"))
-    # The given queries against all rows, in blocks: each visits every other shard.
-    others = (queries.join(floors, "id", "left")
-              .select("*", home.alias("home"), F.explode(F.sequence(F.lit(0), F.lit(max(0, shards - 1)))).alias("part"))
-              .where("part <> home")
-              .select(F.struct(size.alias("size"), F.col("part").cast("bigint").alias("part")).alias("shard"),
-                      F.coalesce("least", F.lit(SMALLEST)).alias("floor"), "id", "vector"))
+    others = _visits(queries.join(floors, "id", "left").withColumn("floor", F.coalesce("least", F.lit(SMALLEST))),
+                     cells, radii, cuts, home=False)
     rest = _search(candidates.union(others), k)
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (first.union(rest).withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
