@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,3 +44,20 @@ def test_odd_texts(spark, learned):
 def test_nothing_to_learn_from(spark):
     df = spark.createDataFrame([(1, "text", None)], "doc_id bigint, text string, lang string")
     assert language_id.learn_prototypes(df, F.lit(True)) == {}
+
+
+@pytest.mark.parametrize("text", ["a", "The cat, the dog!", "\u00e9t\u00e9 123 \u4e2d\u6587x", "word " * 3000])
+def test_profile_matches_a_plain_loop(text):
+    letters, codes = language_id._letter_vectors().astype(float), [0]
+    for c in text.lower():
+        symbol = 0 if not c.isalpha() else ord(c) - 96 if "a" <= c <= "z" else 27 + ord(c) % 37
+        if symbol or codes[-1]:
+            codes.append(symbol)
+    codes += [0]
+    want = np.zeros(language_id.DIMENSIONS)
+    for i in range(len(codes) - language_id.GRAM + 1):
+        gram = np.ones(language_id.DIMENSIONS)
+        for place in range(language_id.GRAM):
+            gram *= np.roll(letters[codes[i + place]], place)
+        want += gram
+    assert language_id.Profiler().profile(text) == pytest.approx(want / np.linalg.norm(want), abs=1e-5)

@@ -93,3 +93,10 @@ def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame(rows, "u bigint, v bigint")
     got = {r.vertex: r.component for r in connected_components(edges).collect()}
     assert got == {**{i: 0 for i in range(1, 501)}, 701: 700}
+
+
+def test_texts_that_share_an_id_are_not_lost(spark):
+    text = " ".join(f"word{i}" for i in range(300))
+    rows = [(1, text), (2, text + " end"), (2, "something else entirely"), (3, text), (None, text)]
+    kept = simhash.keep_one(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted((i or 0, t) for i, t in rows if i != 3)

@@ -155,7 +155,8 @@ def keep_identified(docs: DataFrame, prototypes: dict[str, np.ndarray], min_scor
                     text_col: str = "text") -> DataFrame:
     """The documents whose language is identified with at least ``min_score``.
 
-    Columns are returned as they came. Without any learned language, no document could stay,
+    Texts of a few words score low although their language is right, so the default
+    only rejects texts without letters. Columns are returned as they came. Without any learned language, no document could stay,
     so that is an error.
     """
     if not prototypes:

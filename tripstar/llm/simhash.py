@@ -175,8 +175,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3,
 def keep_one(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """The documents without near copies: of each group the smallest id stays.
 
-    Columns are returned as they came. Rows without an id stay.
+    Columns are returned as they came. Rows without an id stay, and so do rows whose id
+    several different texts share, as the id can't tell which of them is the copy.
     """
     groups = near_duplicates(docs, shingle_words, max_bits)
-    dropped = groups.where("component_id <> doc_id").select("doc_id").distinct()
+    dropped = (groups.groupBy("doc_id")
+               .agg(F.min("component_id").alias("stays"), F.min("fingerprint").alias("first"), F.max("fingerprint").alias("last"))
+               .where("stays <> doc_id AND first = last").select("doc_id"))
     return docs.join(dropped, "doc_id", "left_anti")
