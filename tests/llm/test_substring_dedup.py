@@ -86,10 +86,36 @@ def test_a_common_phrase_does_not_meet_in_one_task(spark):
     for crowd in (10_000, 100):
         group = substring_dedup.Group(table.set_column(1, "text", table.column("text").cast(pa.binary())), 50)
         hashes, several, runs = group.distinct_anchors()
-        notes = substring_dedup._anchor_notes(several, runs)
-        blocks = substring_dedup._blocks(hashes, 1, 0, lambda s: substring_dedup._short(hashes[s]) + notes[s].tobytes())
-        marks = substring_dedup._unpack(substring_dedup._shared_anchors(blocks, crowd), hashes, 1, 2)
-        _, found, _, crowded = group.segments(*marks.reshape(-1, 2).T)
+        marks = substring_dedup.Anchors(hashes, substring_dedup._anchor_notes(several, runs)).marks(crowd)
+        _, found, _, crowded = group.segments(*marks.T)
         sizes.append(np.unique(found[~crowded], return_counts=True)[1].max(initial=0))
     assert sizes[0] > 500
     assert sizes[1] < 200
+
+
+def shuffled_rows(node) -> int:
+    """Rows that all exchanges of an executed plan wrote."""
+    name = node.getClass().getSimpleName()
+    if name == "AdaptiveSparkPlanExec":
+        return shuffled_rows(node.executedPlan())
+    if name.endswith("QueryStageExec"):
+        return shuffled_rows(node.plan())
+    if name == "ReusedExchangeExec":
+        return 0
+    rows = node.metrics().apply("shuffleRecordsWritten").value() if name == "ShuffleExchangeExec" else 0
+    children = node.children()
+    return rows + sum(shuffled_rows(children.apply(i)) for i in range(children.size()))
+
+
+def test_blocks_grow_less_than_with_the_square_of_the_text(spark):
+    # Random letters made up for this test: every group has anchors in every region.
+    rng = random.Random(4)
+    rows = [(i, "".join(rng.choices("abcdefgh", k=2000))) for i in range(1024)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    sent = []
+    for docs in (256, 1024):
+        found = substring_dedup.remove_repeats(table.where(f"doc_id < {docs}"), group_bytes=8000)
+        assert not any(r.removed for r in found.collect())
+        sent.append(shuffled_rows(found._jdf.queryExecution().executedPlan()))
+    # Four times the text: 16 times the blocks if each group sent one to each part, 8 times by way of bands.
+    assert sent[1] < 10 * sent[0]

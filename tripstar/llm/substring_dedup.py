@@ -21,14 +21,17 @@ that share one stand next to each other, so they form one short segment.
    group, so that no task gets all of them.
 4. Each group removes what these windows cover.
 
-Anchors and segments travel as packed blocks, one for each group and part of
-the hashes. A passage that very many documents share is sent once per group.
+Anchors, segments and windows travel as packed blocks, by way of bands: a band
+takes in about as many groups as there are bands. A group sends a block to each
+region of the hashes, its band keeps one of equal strings, and sends a block to
+each part of the region. The answers come back the same way. So the number of
+blocks grows with the power 1.5 of the text and not with its square, and a
+passage that very many documents share reaches its part once per band.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +51,8 @@ SLICE_BYTES = 1 << 20
 COLLECTION = 8192
 # Segments of one anchor that are compared in one place.
 CROWD = 4096
+# Leading bits of a hash that are sent. Anchors taken for one are compared for nothing; the result is the same.
+HASH_BITS = 48
 NO_ID = np.iinfo(np.int64).max
 ONE, TWO = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -82,7 +87,11 @@ def anchors(data: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.nd
     # The smallest hashes all begin alike; mixed again, they spread evenly over the parts.
     found = hashes[at[first].astype(np.int64)]
     found = (found ^ found >> np.uint64(32)) * TWO
-    return first, np.r_[first[1:], len(at)] - 1, found ^ found >> np.uint64(32)
+    return first, np.r_[first[1:], len(at)] - 1, _leading(found ^ found >> np.uint64(32))
+
+
+def _leading(hashes: np.ndarray) -> np.ndarray:
+    return hashes >> np.uint64(64 - HASH_BITS)
 
 
 class Group:
@@ -179,58 +188,150 @@ def _as_strings(rows: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(rows).view(f"S{rows.shape[1]}").ravel()
 
 
-def _short(hashes: np.ndarray) -> bytes:
-    """The last 32 bits of hashes, which tell those of one part apart.
-
-    Two anchors that are taken for one are compared for nothing; the result is
-    the same.
-    """
-    return hashes.astype("<u4").tobytes()
-
-
-def _parts(hashes: np.ndarray, parts: int) -> np.ndarray:
-    """Where each part of ascending hashes starts, and their end."""
-    borders = [(p << 64) // parts for p in range(1, parts)]
+def _cuts(hashes: np.ndarray, first: int, count: int, parts: int) -> np.ndarray:
+    """Where each of ``count`` parts from ``first`` on starts in ascending hashes, and their end."""
+    borders = [(p << HASH_BITS) // parts for p in range(first + 1, first + count)]
     return np.r_[0, np.searchsorted(hashes, np.array(borders, np.uint64)), len(hashes)]
 
 
-def _blocks(hashes: np.ndarray, parts: int, group: int, pack: Callable[[slice], bytes]) -> pa.Table:
-    cuts = _parts(hashes, parts)
-    full = np.flatnonzero(cuts[1:] > cuts[:-1])
-    return pa.table({"part": pa.array(full.astype(np.int32)), "group": pa.array(np.full(len(full), group, np.int32)),
-                     "block": pa.array([pack(slice(cuts[p], cuts[p + 1])) for p in full.tolist()], pa.binary())})
+def _hash_bytes(hashes: np.ndarray) -> bytes:
+    """Ascending hashes as distances, all first bytes before all second ones; the leading bytes are mostly zero."""
+    steps = np.diff(hashes, prepend=np.uint64(0)).astype("<u8")
+    return steps.view(np.uint8).reshape(-1, 8)[:, :HASH_BITS // 8].T.tobytes()
+
+
+def _read_hashes(data: bytes, count: int) -> np.ndarray:
+    steps = np.zeros((count, 8), np.uint8)
+    steps[:, :HASH_BITS // 8] = np.frombuffer(data, np.uint8, count * HASH_BITS // 8).reshape(-1, count).T
+    return np.cumsum(steps.view("<u8").ravel(), dtype=np.uint64)
+
+
+def _pack(hashes: np.ndarray, *values: np.ndarray) -> bytes:
+    data = b"".join([_hash_bytes(hashes), *(v.tobytes() for v in values)])
+    return len(hashes).to_bytes(4, "little") + pa.compress(data, codec="zstd", asbytes=True)
+
+
+def _unpack(blocks: list[bytes], *types: tuple[str, int]) -> tuple[list[int], list[np.ndarray]]:
+    """How many strings each block holds, and hashes and values of all; a type is that of an item and their number."""
+    counts, columns = [], [[] for _ in range(len(types) + 1)]
+    each = HASH_BITS // 8 + sum(np.dtype(kind).itemsize * items for kind, items in types)
+    for block in blocks:
+        count = int.from_bytes(block[:4], "little")
+        data = pa.decompress(block[4:], count * each, codec="zstd", asbytes=True)
+        counts.append(count)
+        columns[0].append(_read_hashes(data, count))
+        at = count * HASH_BITS // 8
+        for column, (kind, items) in zip(columns[1:], types, strict=True):
+            values = np.frombuffer(data, kind, count * items, at)
+            column.append(values.reshape(count, items) if items > 1 else values)
+            at += values.nbytes
+    return counts, [np.concatenate(column) for column in columns]
+
+
+class Anchors:
+    """Anchors in order of their hashes within each sender, and a note for each (:func:`_anchor_notes`)."""
+
+    def __init__(self, hashes: np.ndarray, notes: np.ndarray) -> None:
+        self.hashes, self.notes = hashes, notes
+
+    @classmethod
+    def read(cls, blocks: list[bytes]) -> tuple[list[int], Anchors]:
+        counts, columns = _unpack(blocks, ("u1", 1))
+        return counts, cls(*columns)
+
+    def pack(self, places: slice) -> bytes:
+        return _pack(self.hashes[places], self.notes[places])
+
+    def merge(self) -> tuple[Anchors, np.ndarray]:
+        """The different anchors, and which of them each one here is."""
+        hashes, item, senders = np.unique(self.hashes, return_inverse=True, return_counts=True)
+        several = np.bincount(item, self.notes >= 128, len(hashes)) > 0
+        runs = np.bincount(item, np.ldexp(1.0, self.notes & 127), len(hashes))
+        return Anchors(hashes, _anchor_notes(several | (senders > 1), runs)), item
+
+    def marks(self, crowd: int) -> np.ndarray:
+        """Whether several documents have each anchor, and whether it has more than about ``crowd`` runs."""
+        merged, item = self.merge()
+        return np.stack([merged.notes >= 128, np.ldexp(1.0, merged.notes & 127) > crowd], axis=1)[item]
+
+    def pass_on(self, merged: Anchors, item: np.ndarray, marks: np.ndarray) -> np.ndarray:
+        """Marks of the anchors here from those of the merged ones."""
+        return marks[item]
+
+
+class Strings:
+    """Strings of one length in order of their hashes within each sender, and the least document id that has each."""
+
+    def __init__(self, hashes: np.ndarray, texts: np.ndarray, least: np.ndarray) -> None:
+        self.hashes, self.texts, self.least = hashes, texts, least
+
+    @classmethod
+    def read(cls, blocks: list[bytes], length: int) -> tuple[list[int], Strings]:
+        counts, columns = _unpack(blocks, ("u1", length), ("<i8", 1))
+        return counts, cls(*columns)
+
+    def pack(self, places: slice) -> bytes:
+        return _pack(self.hashes[places], self.texts[places], self.least[places])
+
+    def merge(self) -> tuple[Strings, np.ndarray]:
+        """The different strings, and which of them each one here is; their order doesn't depend on that of the senders."""
+        length = self.texts.shape[1]
+        words = np.zeros((len(self.texts), -(-length // 8) * 8), np.uint8)
+        words[:, :length] = self.texts
+        keys = np.zeros(len(words), np.uint64)
+        for word in words.view("<u8").T:
+            keys = (keys ^ keys >> np.uint64(32)) * TWO + word
+        order = np.lexsort((keys, self.hashes))
+        new = self._differs(order, self.texts)
+        if (new & ~self._differs(order, keys[:, None]) & ~self._differs(order, self.hashes[:, None])).any():
+            # Different strings with the same keys may alternate.
+            order = np.lexsort((_as_strings(self.texts), self.hashes))
+            new = self._differs(order, self.texts)
+        starts = np.flatnonzero(np.r_[True, new])[:len(order)]
+        item = np.empty(len(order), np.int64)
+        item[order] = np.repeat(np.arange(len(starts)), np.diff(np.r_[starts, len(order)]))
+        first = order[starts]
+        return Strings(self.hashes[first], self.texts[first], np.minimum.reduceat(self.least[order], starts)), item
+
+    @staticmethod
+    def _differs(order: np.ndarray, values: np.ndarray) -> np.ndarray:
+        values = values[order]
+        return (values[1:] != values[:-1]).any(axis=1)
+
+    def pass_on(self, merged: Strings, item: np.ndarray, marks: np.ndarray) -> np.ndarray:
+        """Marks of the strings here from those of the merged ones; where another sender is earlier, it has all windows."""
+        return marks[item] | (self.least > merged.least[item])[:, None]
 
 
-def _packed(places: slice, data: bytes) -> bytes:
-    return int(places.stop - places.start).to_bytes(4, "little") + pa.compress(data, codec="zstd", asbytes=True)
+def _anchor_notes(several: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    """A byte for each anchor: the power of two in its number of runs, and 128 if several documents have it."""
+    return (np.frexp(runs.astype(np.float64))[1] - 1 + 128 * several).astype(np.uint8)
 
 
-def _shared_anchors(table: pa.Table, crowd: int) -> pa.Table:
-    """Tell each group which of its anchors occur in several documents, and which have more than ``crowd`` runs."""
-    blocks = table.column("block").to_pylist()
-    counts = [len(b) // 5 for b in blocks]
-    hashes = np.concatenate([np.frombuffer(b, "<u4", n) for b, n in zip(blocks, counts, strict=True)])
-    notes = np.concatenate([np.frombuffer(b, np.uint8, n, 4 * n) for b, n in zip(blocks, counts, strict=True)])
-    order = np.argsort(hashes, kind="stable")
-    same = hashes[order][1:] == hashes[order][:-1]
-    marks = np.empty((len(hashes), 2), bool)
-    marks[order, 0] = (notes[order] >= 128) | np.r_[False, same] | np.r_[same, False]
-    new = np.r_[True, ~same]
-    runs = np.add.reduceat(np.int64(1) << (notes[order] & 127).astype(np.int64), np.flatnonzero(new))
-    marks[order, 1] = (runs > crowd)[np.cumsum(new) - 1]
-    return _answer(table, marks.ravel(), [2 * n for n in counts])
+def _blocks(items: Anchors | Strings, places: range, parts: int, offset: int = 0) -> pa.Table:
+    """A block for each of the ``places`` among ``parts`` that has items; ``offset`` is added to its number."""
+    cuts = _cuts(items.hashes, places.start, len(places), parts)
+    full = np.flatnonzero(cuts[1:] > cuts[:-1])
+    return pa.table({"place": pa.array((full + places.start + offset).astype(np.int32)),
+                     "block": pa.array([items.pack(slice(cuts[p], cuts[p + 1])) for p in full.tolist()], pa.binary())})
 
 
-def _anchor_notes(several: np.ndarray, runs: np.ndarray) -> np.ndarray:
-    """A byte for each anchor: the power of two in its number of runs, and 128 if several documents have it."""
-    return (np.frexp(runs.astype(np.float64))[1] - 1 + 128 * several).astype(np.uint8)
+def _answer(marks: np.ndarray, counts: list[int]) -> pa.Array:
+    """Marks of all strings, packed for each block."""
+    ends = np.cumsum(counts).tolist()
+    return pa.array([np.packbits(marks[e - n:e]).tobytes() for e, n in zip(ends, counts, strict=True)], pa.binary())
 
 
-def _answer(table: pa.Table, marks: np.ndarray, counts: list[int]) -> pa.Table:
-    ends = np.cumsum(counts)
-    return pa.table({"group": table.column("group"), "part": table.column("part"),
-                     "marks": pa.array([np.packbits(marks[e - n:e]).tobytes()
-                                        for e, n in zip(ends.tolist(), counts, strict=True)], pa.binary())})
+def _read_answers(answers: pa.Table, hashes: np.ndarray, places: range, parts: int, marks_each: int,
+                  offset: int = 0) -> np.ndarray:
+    """A row of marks for each of ascending ``hashes``, put together from the answers to :func:`_blocks`."""
+    cuts = _cuts(hashes, places.start, len(places), parts)
+    out = np.zeros((len(hashes), marks_each), bool)
+    for place, packed in zip(answers.column("place").to_pylist(), answers.column("marks").to_pylist(), strict=True):
+        if place - offset in places:
+            a, b = cuts[place - offset - places.start:][:2]
+            out[a:b] = np.unpackbits(np.frombuffer(packed, np.uint8), count=(b - a) * marks_each).reshape(-1, marks_each)
+    return out
 
 
 def earlier_windows(rows: np.ndarray, hashes: np.ndarray, ids: np.ndarray, width: int) -> np.ndarray:
@@ -295,7 +396,7 @@ class Windows:
         if len(rows):
             segment, offset = np.nonzero(np.arange(longest - width + 1) <= rows[:, :1].astype(np.int64) - width)
             order, texts, hashes, starts = _sort_windows(rows[:, 1:].ravel(), segment * longest + offset, width)
-            self.texts, self.hashes = texts[starts], hashes[starts]
+            self.texts, self.hashes = texts[starts], _leading(hashes[starts])
             self.least = np.minimum.reduceat(least[segment[order]], starts)
             self.window[segment[order], offset[order]] = np.repeat(
                 np.arange(len(starts)), np.diff(np.r_[starts, len(order)]))
@@ -327,80 +428,84 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, id_col: str = "doc_id",
     share_package(docs.sparkSession)
     total = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     groups = max(1, math.ceil(total / group_bytes))
+    side = math.isqrt(groups - 1) + 1  # of bands, of groups in a band, of regions, and of parts in a region
+    regions, parts = range(side), side * side
     longest, offsets = 2 * width - ANCHOR, width - ANCHOR + 1
     dealt = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("binary").alias("text"),
                         F.pmod(F.xxhash64(id_col), F.lit(groups)).cast("int").alias("group"))
-    block, marks = "part int, group int, block binary", "group int, part int, marks binary"
+
+    def read(region: int, table: pa.Table, anchors: bool) -> tuple[list[int], Anchors | Strings, int]:
+        """Blocks, and how many marks each string gets. Windows have regions of their own, after those of segments."""
+        blocks = table.column("block").to_pylist()
+        if anchors:
+            return *Anchors.read(blocks), 2
+        return (*Strings.read(blocks, longest + 1), offsets) if region < side else (*Strings.read(blocks, width), 1)
+
+    def ask(blocks: DataFrame, anchors: bool) -> DataFrame:
+        """Send the blocks of each group and region to the parts by way of bands, and bring back the marks."""
+
+        def merge(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+            band, region = (k.as_py() for k in key)
+            merged, _ = read(region, table, anchors)[1].merge()
+            return _add(_blocks(merged, _inner(region), parts, region // side * parts), band=band)
+
+        def judge(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+            region = key[0].as_py() // side
+            counts, items, each = read(region, table, anchors)
+            if anchors:
+                found = items.marks(crowd)
+            elif region < side:
+                found = earlier_windows(items.texts, items.hashes, items.least, width)
+            else:
+                merged, item = items.merge()
+                found = merged.least[item] < items.least
+            return _add(pa.table({"band": table.column("band"), "place": table.column("place"),
+                                  "marks": _answer(found.ravel(), [n * each for n in counts])}), region=region)
+
+        def split(key: tuple[pa.Scalar, ...], table: pa.Table, answers: pa.Table) -> pa.Table:
+            region = key[1].as_py()
+            counts, items, each = read(region, table, anchors)
+            merged, item = items.merge()
+            found = _read_answers(answers, merged.hashes, _inner(region), parts, each, region // side * parts)
+            found = items.pass_on(merged, item, found)
+            return pa.table({"group": table.column("group"), "place": table.column("place"),
+                             "marks": _answer(found.ravel(), [n * each for n in counts])})
+
+        def _inner(region: int) -> range:
+            return range(region % side * side, (region % side + 1) * side)
+
+        by_band = blocks.groupBy("band", "place")
+        judged = (by_band.applyInArrow(merge, "place int, block binary, band int")
+                  .groupBy("place").applyInArrow(judge, "band int, place int, marks binary, region int"))
+        return by_band.cogroup(judged.groupBy("band", "region")).applyInArrow(
+            split, "group int, place int, marks binary")
 
     def send_anchors(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         hashes, several, runs = Group(table, width).distinct_anchors()
-        notes = _anchor_notes(several, runs)
-        return _blocks(hashes, groups, key[0].as_py(), lambda s: _short(hashes[s]) + notes[s].tobytes())
-
-    def share_anchors(table: pa.Table) -> pa.Table:
-        return _shared_anchors(table, crowd)
+        group = key[0].as_py()
+        return _add(_blocks(Anchors(hashes, _anchor_notes(several, runs)), regions, side), group=group,
+                    band=group // side)
 
     def segments(group: Group, answers: pa.Table) -> tuple[np.ndarray, ...]:
         hashes, _, _ = group.distinct_anchors()
-        return group.segments(*_unpack(answers, hashes, groups, 2).reshape(-1, 2).T)
+        return group.segments(*_read_answers(answers, hashes, regions, side, 2).T)
 
     def send_segments(key: tuple[pa.Scalar, ...], table: pa.Table, answers: pa.Table) -> pa.Table:
-        if not table.num_rows:
-            return _blocks(np.empty(0, np.uint64), groups, 0, lambda s: b"")
-        group = Group(table, width)
-        rows, hashes, ids, crowded = segments(group, answers)
+        rows, hashes, ids, crowded = segments(Group(table, width), answers)
         windows = Windows(rows[crowded], ids[crowded], width)
-        rows, hashes, ids = rows[~crowded], hashes[~crowded], ids[~crowded]
-        whole = _blocks(hashes, groups, key[0].as_py(),
-                        lambda s: _packed(s, rows[s].tobytes() + _short(hashes[s]) + ids[s].tobytes()))
-        single = _blocks(windows.hashes, groups, key[0].as_py(),
-                         lambda s: _packed(s, windows.texts[s].tobytes() + windows.least[s].tobytes()))
-        # Windows have parts of their own, after those of the segments.
-        return pa.concat_tables([whole, single.set_column(0, "part", pc.add(
-            single.column("part"), pa.scalar(groups, pa.int32())))])
-
-    def compare_windows(table: pa.Table) -> pa.Table:
-        counts, texts, ids = [], [], []
-        for block in table.column("block").to_pylist():
-            n = int.from_bytes(block[:4], "little")
-            data = pa.decompress(block[4:], n * (width + 8), codec="zstd", asbytes=True)
-            counts.append(n)
-            texts.append(np.frombuffer(data, np.uint8, n * width))
-            ids.append(np.frombuffer(data, "<i8", n, n * width))
-        ids = np.concatenate(ids)
-        order, _, _, starts = _sort_windows(np.concatenate(texts), np.arange(len(ids)) * width, width)
-        least = np.empty(len(ids), np.int64)
-        least[order] = np.repeat(np.minimum.reduceat(ids[order], starts), np.diff(np.r_[starts, len(order)]))
-        return _answer(table, least < ids, counts)
-
-    def compare(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        return compare_segments(table) if key[0].as_py() < groups else compare_windows(table)
-
-    def compare_segments(table: pa.Table) -> pa.Table:
-        counts, rows, hashes, ids = [], [], [], []
-        for block in table.column("block").to_pylist():
-            n = int.from_bytes(block[:4], "little")
-            data = pa.decompress(block[4:], n * (longest + 13), codec="zstd", asbytes=True)
-            counts.append(n)
-            rows.append(np.frombuffer(data, np.uint8, n * (longest + 1)).reshape(n, -1))
-            hashes.append(np.frombuffer(data, "<u4", n, n * (longest + 1)))
-            ids.append(np.frombuffer(data, "<i8", n, n * (longest + 5)))
-        rows, hashes, ids = np.concatenate(rows), np.concatenate(hashes), np.concatenate(ids)
-        earlier = earlier_windows(rows, hashes, ids, width)
-        return _answer(table, earlier.ravel(), [n * offsets for n in counts])
+        whole = _blocks(Strings(hashes[~crowded], rows[~crowded], ids[~crowded]), regions, side)
+        single = _blocks(Strings(windows.hashes, windows.texts, windows.least), regions, side, side)
+        group = key[0].as_py()
+        return _add(pa.concat_tables([whole, single]), group=group, band=group // side)
 
     def cut(key: tuple[pa.Scalar, ...], table: pa.Table, answers: pa.Table) -> pa.Table:
-        if not table.num_rows:
-            return pa.table({"doc_id": pa.array([], pa.int64()), "n_bytes": pa.array([], pa.int64()),
-                             "removed": pa.array([], removed_type), "kept": pa.array([], pa.binary())})
         group = Group(table, width)
         rows, hashes, least, crowded = segments(group, answers.filter(pc.field("kind") == 0))
         found = answers.filter(pc.field("kind") == 1)
         windows = Windows(rows[crowded], least[crowded], width)
         earlier = np.empty((len(rows), offsets), bool)
-        earlier[~crowded] = _unpack(found.filter(pc.field("part") < groups), hashes[~crowded], groups,
-                                    offsets).reshape(-1, offsets)
-        earlier[crowded] = windows.earlier(_unpack(found.filter(pc.field("part") >= groups), windows.hashes, groups))
+        earlier[~crowded] = _read_answers(found, hashes[~crowded], regions, side, offsets)
+        earlier[crowded] = windows.earlier(_read_answers(found, windows.hashes, regions, side, 1, side).ravel())
         gone = group.covered(earlier)
         spans, kept = [], []
         for a, b in zip(group.starts.tolist(), group.ends.tolist(), strict=True):
@@ -412,21 +517,17 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, id_col: str = "doc_id",
                          "removed": pa.array(spans, removed_type), "kept": pa.array(kept, pa.binary())})
 
     removed_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-    several = (dealt.groupBy("group").applyInArrow(send_anchors, block)
-               .groupBy("part").applyInArrow(share_anchors, marks))
-    earlier = (dealt.groupBy("group").cogroup(several.groupBy("group")).applyInArrow(send_segments, block)
-               .groupBy("part").applyInArrow(compare, marks))
+    blocks = "place int, block binary, group int, band int"
+    several = ask(dealt.groupBy("group").applyInArrow(send_anchors, blocks), anchors=True)
+    earlier = ask(dealt.groupBy("group").cogroup(several.groupBy("group")).applyInArrow(send_segments, blocks),
+                  anchors=False)
     answers = several.withColumn("kind", F.lit(0)).union(earlier.withColumn("kind", F.lit(1)))
     return dealt.groupBy("group").cogroup(answers.groupBy("group")).applyInArrow(
         cut, "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary")
 
 
-def _unpack(answers: pa.Table, hashes: np.ndarray, parts: int, marks_each: int = 1) -> np.ndarray:
-    """Marks of all hashes, put together from the answers of all parts."""
-    cuts = _parts(hashes, parts) * marks_each
-    out = np.zeros(len(hashes) * marks_each, bool)
-    for part, packed in zip(answers.column("part").to_pylist(), answers.column("marks").to_pylist(), strict=True):
-        part %= parts
-        count = cuts[part + 1] - cuts[part]
-        out[cuts[part]:cuts[part + 1]] = np.unpackbits(np.frombuffer(packed, np.uint8), count=count)
-    return out
+def _add(table: pa.Table, **values: int) -> pa.Table:
+    """``table`` with a column for each value."""
+    for name, value in values.items():
+        table = table.append_column(name, pa.array(np.full(len(table), value, np.int32)))
+    return table
