@@ -53,6 +53,7 @@ COLLECTION = 8192
 CROWD = 4096
 # Leading bits of a hash that are sent. Anchors taken for one are compared for nothing; the result is the same.
 HASH_BITS = 48
+CODEC = pa.Codec("zstd", compression_level=3)
 NO_ID = np.iinfo(np.int64).max
 ONE, TWO = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -157,16 +158,11 @@ class Group:
         rows[:, 0] = last - first + self.width
         rows[:, 1:] = np.lib.stride_tricks.sliding_window_view(self.data, longest)[first]
         rows[:, 1:][np.arange(longest) >= rows[:, :1]] = 0
-        keys, at, segment = np.unique(_as_strings(rows), return_index=True, return_inverse=True)
-        hashes = self.hash[self.runs[at]]
-        order = np.argsort(hashes, kind="stable")
-        back = np.empty(len(order), np.int64)
-        back[order] = np.arange(len(order))
-        self.segment = back[segment]
-        least = np.full(len(order), NO_ID)
-        np.minimum.at(least, self.segment, self.order[self.doc[self.runs]])
-        self.least = least
-        return rows[at[order]], hashes[order], least, crowded[self.anchor[self.runs[at[order]]]]
+        merged, self.segment = Strings(self.hash[self.runs], rows, self.order[self.doc[self.runs]]).merge()
+        self.least = merged.least
+        crowd = np.empty(len(merged.hashes), bool)
+        crowd[self.segment] = crowded[self.anchor[self.runs]]
+        return merged.texts, merged.hashes, merged.least, crowd
 
     def covered(self, earlier: np.ndarray) -> np.ndarray:
         """Mark each byte that goes; ``earlier`` marks windows of segments found in a smaller document."""
@@ -208,24 +204,14 @@ def _read_hashes(data: bytes, count: int) -> np.ndarray:
 
 def _pack(hashes: np.ndarray, *values: np.ndarray) -> bytes:
     data = b"".join([_hash_bytes(hashes), *(v.tobytes() for v in values)])
-    return len(hashes).to_bytes(4, "little") + pa.compress(data, codec="zstd", asbytes=True)
-
-
-def _unpack(blocks: list[bytes], *types: tuple[str, int]) -> tuple[list[int], list[np.ndarray]]:
-    """How many strings each block holds, and hashes and values of all; a type is that of an item and their number."""
-    counts, columns = [], [[] for _ in range(len(types) + 1)]
-    each = HASH_BITS // 8 + sum(np.dtype(kind).itemsize * items for kind, items in types)
-    for block in blocks:
-        count = int.from_bytes(block[:4], "little")
-        data = pa.decompress(block[4:], count * each, codec="zstd", asbytes=True)
-        counts.append(count)
-        columns[0].append(_read_hashes(data, count))
-        at = count * HASH_BITS // 8
-        for column, (kind, items) in zip(columns[1:], types, strict=True):
-            values = np.frombuffer(data, kind, count * items, at)
-            column.append(values.reshape(count, items) if items > 1 else values)
-            at += values.nbytes
-    return counts, [np.concatenate(column) for column in columns]
+    return np.array([len(hashes), len(data)], "<u4").tobytes() + CODEC.compress(data, asbytes=True)
+
+
+def _unpack(block: bytes) -> tuple[int, np.ndarray, bytes]:
+    """Number of strings in a block, their hashes, and the bytes of their values."""
+    count, size = np.frombuffer(block, "<u4", 2).tolist()
+    data = CODEC.decompress(block[8:], size, asbytes=True)
+    return count, _read_hashes(data, count), data[count * HASH_BITS // 8:]
 
 
 class Anchors:
@@ -236,8 +222,8 @@ class Anchors:
 
     @classmethod
     def read(cls, blocks: list[bytes]) -> tuple[list[int], Anchors]:
-        counts, columns = _unpack(blocks, ("u1", 1))
-        return counts, cls(*columns)
+        counts, hashes, notes = zip(*map(_unpack, blocks), strict=True)
+        return list(counts), cls(np.concatenate(hashes), np.frombuffer(b"".join(notes), np.uint8))
 
     def pack(self, places: slice) -> bytes:
         return _pack(self.hashes[places], self.notes[places])
@@ -260,21 +246,35 @@ class Anchors:
 
 
 class Strings:
-    """Strings of one length in order of their hashes within each sender, and the least document id that has each."""
+    """Strings in order of their hashes within each sender, and the least document id that has each.
+
+    A row of ``texts`` is the length of a string and its bytes, filled up with zeros.
+    """
 
     def __init__(self, hashes: np.ndarray, texts: np.ndarray, least: np.ndarray) -> None:
         self.hashes, self.texts, self.least = hashes, texts, least
 
     @classmethod
-    def read(cls, blocks: list[bytes], length: int) -> tuple[list[int], Strings]:
-        counts, columns = _unpack(blocks, ("u1", length), ("<i8", 1))
-        return counts, cls(*columns)
+    def read(cls, blocks: list[bytes], longest: int) -> tuple[list[int], Strings]:
+        counts, hashes, values = zip(*map(_unpack, blocks), strict=True)
+        least = [np.frombuffer(v, "<i8", n) for n, v in zip(counts, values, strict=True)]
+        lengths = [np.frombuffer(v, np.uint8, n, 8 * n) for n, v in zip(counts, values, strict=True)]
+        texts = np.zeros((sum(counts), longest + 1), np.uint8)
+        texts[:, 0] = np.concatenate(lengths)
+        texts[:, 1:][np.arange(longest) < texts[:, :1]] = np.concatenate(
+            [np.frombuffer(v, np.uint8, -1, 9 * n) for n, v in zip(counts, values, strict=True)])
+        return list(counts), cls(np.concatenate(hashes), texts, np.concatenate(least))
 
     def pack(self, places: slice) -> bytes:
-        return _pack(self.hashes[places], self.texts[places], self.least[places])
+        texts = self.texts[places]
+        used = np.arange(texts.shape[1] - 1) < texts[:, :1]
+        return _pack(self.hashes[places], self.least[places], texts[:, 0], texts[:, 1:][used])
 
     def merge(self) -> tuple[Strings, np.ndarray]:
-        """The different strings, and which of them each one here is; their order doesn't depend on that of the senders."""
+        """The different strings in order of their hashes, and which of them each one here is.
+
+        The order doesn't depend on that of the senders.
+        """
         length = self.texts.shape[1]
         words = np.zeros((len(self.texts), -(-length // 8) * 8), np.uint8)
         words[:, :length] = self.texts
@@ -299,7 +299,7 @@ class Strings:
         return (values[1:] != values[:-1]).any(axis=1)
 
     def pass_on(self, merged: Strings, item: np.ndarray, marks: np.ndarray) -> np.ndarray:
-        """Marks of the strings here from those of the merged ones; where another sender is earlier, it has all windows."""
+        """Marks of the strings here from those of the merged ones; an earlier sender has all windows of its strings."""
         return marks[item] | (self.least > merged.least[item])[:, None]
 
 
@@ -330,30 +330,28 @@ def _read_answers(answers: pa.Table, hashes: np.ndarray, places: range, parts: i
     for place, packed in zip(answers.column("place").to_pylist(), answers.column("marks").to_pylist(), strict=True):
         if place - offset in places:
             a, b = cuts[place - offset - places.start:][:2]
-            out[a:b] = np.unpackbits(np.frombuffer(packed, np.uint8), count=(b - a) * marks_each).reshape(-1, marks_each)
+            found = np.unpackbits(np.frombuffer(packed, np.uint8), count=(b - a) * marks_each)
+            out[a:b] = found.reshape(-1, marks_each)
     return out
 
 
 def earlier_windows(rows: np.ndarray, hashes: np.ndarray, ids: np.ndarray, width: int) -> np.ndarray:
     """For each window of each segment, whether a document before ``ids`` has it."""
     offsets = 2 * width - ANCHOR - width + 1
-    _, at, segment = np.unique(_as_strings(rows), return_index=True, return_inverse=True)
-    least = np.full(len(at), NO_ID)
-    np.minimum.at(least, segment, ids)
+    merged, segment = Strings(hashes, rows, ids).merge()
+    hashes, least = merged.hashes, merged.least
     found = np.repeat(least[:, None], offsets, axis=1)
     # Only where an anchor has several different segments can parts of them be equal.
-    order = np.argsort(hashes[at], kind="stable")
-    sorted_hashes = hashes[at][order]
-    same = sorted_hashes[1:] == sorted_hashes[:-1]
-    order = order[np.r_[False, same] | np.r_[same, False]] if len(order) else order
+    same = hashes[1:] == hashes[:-1]
+    order = np.flatnonzero((np.r_[False, same] | np.r_[same, False])[:len(hashes)])
     first = 0
     while first < len(order):
         end = min(first + COLLECTION, len(order))
         # An anchor's segments stay together.
-        while end < len(order) and hashes[at[order[end]]] == hashes[at[order[end - 1]]]:
+        while end < len(order) and hashes[order[end]] == hashes[order[end - 1]]:
             end += 1
         chosen = order[first:end]
-        texts = rows[at[chosen]]
+        texts = merged.texts[chosen]
         found[chosen] = least_owner(np.ascontiguousarray(texts[:, 1:]), texts[:, 0].astype(np.int64),
                                     least[chosen], width)[:, :offsets]
         first = end
@@ -392,11 +390,12 @@ class Windows:
         """``rows`` and ``least`` as :meth:`Group.segments` returns them."""
         self.segment_least, longest = least, rows.shape[1] - 1
         self.window = np.full((len(rows), longest - width + 1), -1)
-        self.texts, self.hashes, self.least = np.empty((0, width), np.uint8), np.empty(0, np.uint64), least[:0]
+        self.texts, self.hashes, self.least = np.empty((0, width + 1), np.uint8), np.empty(0, np.uint64), least[:0]
         if len(rows):
             segment, offset = np.nonzero(np.arange(longest - width + 1) <= rows[:, :1].astype(np.int64) - width)
             order, texts, hashes, starts = _sort_windows(rows[:, 1:].ravel(), segment * longest + offset, width)
-            self.texts, self.hashes = texts[starts], _leading(hashes[starts])
+            self.texts = np.insert(texts[starts], 0, width, axis=1)  # as in Strings
+            self.hashes = _leading(hashes[starts])
             self.least = np.minimum.reduceat(least[segment[order]], starts)
             self.window[segment[order], offset[order]] = np.repeat(
                 np.arange(len(starts)), np.diff(np.r_[starts, len(order)]))
@@ -439,7 +438,7 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, id_col: str = "doc_id",
         blocks = table.column("block").to_pylist()
         if anchors:
             return *Anchors.read(blocks), 2
-        return (*Strings.read(blocks, longest + 1), offsets) if region < side else (*Strings.read(blocks, width), 1)
+        return (*Strings.read(blocks, longest), offsets) if region < side else (*Strings.read(blocks, width), 1)
 
     def ask(blocks: DataFrame, anchors: bool) -> DataFrame:
         """Send the blocks of each group and region to the parts by way of bands, and bring back the marks."""
