@@ -15,6 +15,7 @@ from datetime import timedelta
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
@@ -177,3 +178,15 @@ def test_files_may_be_read_in_any_order(spark, tmp_path, odd_dir):
                       (streaming.read_day_zone(spark, out), streaming.day_zone_counts(first)),
                       (streaming.read_delay_bands(spark, out), streaming.delay_bands(first))):
         assert_same_rows(got.collect(), want.select(*got.columns).collect())
+
+
+def test_a_version_is_added_up_in_several_tasks(spark, tmp_path, sf0001, monkeypatch):
+    task = F.udf(lambda: TaskContext.get().partitionId(), "int").asNondeterministic()
+    add = streaming._add_day_zones
+    monkeypatch.setattr(streaming, "_add_day_zones", lambda *tables: add(*tables).withColumn("task", task()))
+    events = streaming.event_stream(spark, f"{sf0001}/trip_events.parquet")
+    valid = streaming.validate_events(events).where("is_valid").drop("is_valid", "reason")
+    streaming.start_day_zone(valid, str(tmp_path)).awaitTermination()
+    table = streaming.read_day_zone(spark, str(tmp_path))
+    assert table.select("task").distinct().count() > 1
+    assert len(table.inputFiles()) == 1

@@ -349,7 +349,8 @@ def _start_table(valid_events: DataFrame, count: Callable[[DataFrame, Column], D
         table = count(_changes(history, valid_events.columns), F.col("weight"))
         before = spark.read.parquet(f"{folder}/{number - 1:012d}") if number else table.limit(0)
         path = f"{folder}/{number:012d}"
-        add(before, table).coalesce(1).write.mode("overwrite").parquet(path)
+        # Dealt anew, so that only the finished rows meet in one task and not the sums of all partitions.
+        add(before, table).repartition(1).write.mode("overwrite").parquet(path)
         written.append(path)
         if len(written) > KEPT_VERSIONS:
             remove_folder(spark, written.pop(0))
