@@ -72,3 +72,11 @@ def test_similar_documents_are_near_each_other():
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id bigint, text string")
     assert packing.pack_documents(df, vocabulary(), end_id=0).count() == 0
+
+
+def test_ids_of_laid_pieces_are_bytes_that_arrow_frees():
+    ids = memoryview(np.arange(3, dtype="<u4").tobytes())
+    rows, left = packing.lay([(7, 0, ids, 3)], [2], 0)
+    assert [type(row[2]) for row in rows] == [bytes]
+    assert rows[0][2] == ids[:8]
+    assert left == [(7, 2, ids[8:], 3)]

@@ -97,7 +97,8 @@ def lay(pieces: Iterable[Piece], sizes: Iterable[int], first: int) -> tuple[list
     """Lay pieces into sequences of the given sizes, numbered from ``first``.
 
     Returns rows of (document, start, ids, tokens of the document, sequence, offset)
-    and the pieces that are left over.
+    and the pieces that are left over. The ids of rows are copied to bytes, because
+    Arrow never frees a memory view that it made an array of.
     """
     rows, pending = [], list(reversed(list(pieces)))
     for number, size in enumerate(sizes, first):
@@ -105,7 +106,7 @@ def lay(pieces: Iterable[Piece], sizes: Iterable[int], first: int) -> tuple[list
         while offset < size:
             doc, start, ids, tokens = pending.pop()
             taken = min(len(ids) // 4, size - offset)
-            rows.append((doc, start, ids[:4 * taken], tokens, number, offset))
+            rows.append((doc, start, bytes(ids[:4 * taken]), tokens, number, offset))
             if 4 * taken < len(ids):
                 pending.append((doc, start + taken, ids[4 * taken:], tokens))
             offset += taken
