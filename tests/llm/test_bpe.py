@@ -6,10 +6,12 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from tripstar.llm import bpe, token_files
+from tripstar.llm.batches import slices
 
 PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 
@@ -68,3 +70,10 @@ def test_documents(spark, vocabulary, library):
         assert np.frombuffer(got[i].ids, "<u4").tolist() == want
         assert got[i].decoded == library.decode(want, skip_special_tokens=False)
     assert bpe.encode_documents(df.limit(0), vocabulary).count() == 0
+
+
+def test_a_task_encodes_about_a_megabyte_at_once():
+    texts = pa.record_batch([pa.array(["word " * 20_000] * 40)], names=["text"])
+    parts = list(slices([texts], 0, bpe.TEXT_BYTES))
+    assert max(sum(map(len, part.column(0).to_pylist())) for part in parts) <= 1 << 20
+    assert sum(part.num_rows for part in parts) == 40

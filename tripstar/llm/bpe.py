@@ -33,9 +33,9 @@ SEPARATORS = re.compile("[\x1c-\x1f]")
 SPACE = re.compile("[" + "".join(c for c in map(chr, range(0x3001)) if c.isspace() and not SEPARATORS.match(c)) + "]+")
 # The pieces of a word, which holds no white space.
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{L}\p{N}]+")
-TEXT_BYTES = 4 << 20
+TEXT_BYTES = 1 << 20
 # Words remembered by a task; beyond that it starts anew.
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 150_000
 
 
 def split_words(text: str) -> list[str]:
